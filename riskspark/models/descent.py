@@ -1,0 +1,126 @@
+"""The arithmetic of one mini-batch: a network in training and its AdamW update.
+
+Each hidden layer is dense, then batch normalisation, ReLU and dropout. ``network_training`` decides which
+rows a task sees and combines what the tasks have learned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from riskspark.models.networks import Network
+
+ADAM_DECAYS = (0.9, 0.999)
+ADAM_EPSILON = 1e-8
+NORM_EPSILON = 1e-5
+NORM_MOMENTUM = 0.1
+EMBEDDING_SPREAD = 0.1
+# The rows of a state matrix.
+WEIGHTS, FIRST_MOMENT, SECOND_MOMENT = range(3)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The shapes of a network. Its state is one matrix, so that states can be shipped and averaged whole."""
+
+    n_numbers: int
+    embeddings: Sequence[tuple[int, int]]
+    hidden: Sequence[int]
+
+    def shapes(self) -> list[tuple[int, ...]]:
+        """All embedding tables end to end; per hidden layer its weights and its scale, shift, running mean
+        and running variance; then the output weights and bias."""
+        widths = [self.n_numbers + sum(dim for _, dim in self.embeddings), *self.hidden]
+        layers = [shape for n_in, n_out in zip(widths, self.hidden) for shape in ((n_in, n_out), (4, n_out))]
+        return [(sum(n * dim for n, dim in self.embeddings),), *layers, (widths[-1],), (1,)]
+
+    def views(self, flat: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+        """Embeddings, (weights, norm) per hidden layer, output weights and bias, all sharing ``flat``'s memory."""
+        shapes = self.shapes()
+        pieces = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes])[:-1])
+        tables, *layers, out_weights, out_bias = (piece.reshape(shape) for piece, shape in zip(pieces, shapes))
+        return tables, list(zip(layers[::2], layers[1::2])), out_weights, out_bias
+
+    def initial_state(self, rng: np.random.Generator) -> np.ndarray:
+        """Random weights and an optimiser at rest. The output starts at 0, so early steps add no noise."""
+        state = np.zeros((3, sum(np.prod(shape) for shape in self.shapes())), np.float32)
+        tables, layers, _, _ = self.views(state[WEIGHTS])
+        tables[:] = rng.normal(0, EMBEDDING_SPREAD, tables.shape)
+        for weights, (scale, _, _, variance) in layers:
+            weights[:] = rng.uniform(-1, 1, weights.shape) / np.sqrt(len(weights))
+            scale[:] = variance[:] = 1
+        return state
+
+    def embedding_slots(self, codes: np.ndarray) -> np.ndarray:
+        """For each row, where the entries of its category vectors lie among all embeddings."""
+        sizes, dims = np.array(self.embeddings, int).reshape(-1, 2).T
+        feature = np.repeat(np.arange(len(dims)), dims)
+        first_slots = (np.cumsum(sizes * dims) - sizes * dims) - (np.cumsum(dims) - dims)
+        return codes[:, feature] * dims[feature] + first_slots[feature] + np.arange(len(feature))
+
+    def network(self, state: np.ndarray) -> Network:
+        """The network for scoring, with each batch normalisation folded into the layer before it."""
+        tables, layers, out_weights, out_bias = self.views(state[WEIGHTS].astype(np.float64))
+        ends = np.cumsum([n * dim for n, dim in self.embeddings], dtype=int)
+        dense = []
+        for weights, (scale, shift, mean, variance) in layers:
+            factor = scale / np.sqrt(variance + NORM_EPSILON)
+            dense.append(((weights * factor).T, shift - mean * factor))
+        embeddings = [table.reshape(shape) for table, shape in zip(np.split(tables, ends), self.embeddings)]
+        return Network(embeddings, [*dense, (out_weights[None, :], out_bias)])
+
+    def gradient(
+        self,
+        flat: np.ndarray,
+        numbers: np.ndarray,
+        codes: np.ndarray,
+        labels: np.ndarray,
+        row_weights: np.ndarray,
+        dropout: float,
+        rng: np.random.Generator,
+    ) -> tuple[float, np.ndarray]:
+        """The weighted cross-entropy of a mini-batch and its gradient. Moves the running statistics in ``flat``."""
+        tables, layers, out_weights, out_bias = self.views(flat)
+        slots = self.embedding_slots(codes)
+        signal, trace = np.hstack([numbers, tables[slots]]), []
+        for weights, (scale, shift, running_mean, running_variance) in layers:
+            raw = signal @ weights
+            mean, variance = raw.mean(0), raw.var(0)
+            running_mean += NORM_MOMENTUM * (mean - running_mean)
+            running_variance += NORM_MOMENTUM * (variance - running_variance)
+            deviation = np.sqrt(variance + NORM_EPSILON)
+            normal = (raw - mean) / deviation
+            active = normal * scale + shift
+            gate = ((active > 0) & (rng.random(raw.shape, np.float32) >= dropout)) / flat.dtype.type(1 - dropout)
+            trace.append((signal, normal, deviation, gate))
+            signal = active * gate
+        log_odds = signal @ out_weights + out_bias
+        loss = np.mean(row_weights * (np.logaddexp(0, log_odds) - labels * log_odds))
+
+        gradient = np.zeros_like(flat)
+        d_tables, d_layers, d_out_weights, d_out_bias = self.views(gradient)
+        error = row_weights * ((1 + np.tanh(log_odds / 2)) / 2 - labels) / len(labels)
+        d_out_weights[:], d_out_bias[:] = error @ signal, error.sum()
+        back = np.outer(error, out_weights)
+        for (weights, norm), (d_weights, d_norm), step in reversed(list(zip(layers, d_layers, trace))):
+            signal, normal, deviation, gate = step
+            back = back * gate
+            d_norm[0], d_norm[1] = (back * normal).sum(0), back.sum(0)
+            back = (back - (d_norm[1] + normal * d_norm[0]) / len(labels)) * (norm[0] / deviation)
+            d_weights[:] = signal.T @ back
+            back = back @ weights.T
+        d_tables[:] = np.bincount(slots.ravel(), back[:, self.n_numbers :].ravel(), len(tables))
+        return float(loss), gradient
+
+
+def adamw_step(state: np.ndarray, gradient: np.ndarray, step_no: int, lr: float, weight_decay: float) -> None:
+    """Move the state against the gradient, in place. ``step_no`` counts from 1."""
+    first_decay, second_decay = ADAM_DECAYS
+    state[FIRST_MOMENT] += (1 - first_decay) * (gradient - state[FIRST_MOMENT])
+    state[SECOND_MOMENT] += (1 - second_decay) * (gradient * gradient - state[SECOND_MOMENT])
+    typical_size = np.sqrt(state[SECOND_MOMENT] / (1 - second_decay**step_no)) + ADAM_EPSILON
+    state[WEIGHTS] *= 1 - lr * weight_decay
+    state[WEIGHTS] -= lr / (1 - first_decay**step_no) * state[FIRST_MOMENT] / typical_size

@@ -1,0 +1,86 @@
+"""Exact validation ROC-AUC of many stages of a model, such as all its boosting rounds, from shared passes."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskspark.operators import ranking
+from riskspark.operators.ranking import FRAUDS, LEGITS
+from riskspark.operators.splits import ClassCounts
+from riskspark.schema import LABEL, SCORE
+from riskspark.workspace import BROADCAST_BYTES, cached
+
+StagedScores = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+
+
+def staged_auc(
+    rows: DataFrame,
+    counts: ClassCounts,
+    scores: StagedScores,
+    n_stages: int,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> list[float | None]:
+    """The ROC-AUC of each of the ``n_stages`` score arrays that ``scores`` yields for a batch of ``rows``.
+
+    Frauds are rare. While all their scores fit in ``broadcast_bytes``, each legitimate row is ranked among
+    them where it lies and nothing is shuffled. Beyond that the scores take the sliced order of ``ranking``.
+    """
+    if not (counts.n_fraud and counts.n_legit):
+        return [None] * n_stages
+    if 8 * counts.n_fraud * n_stages <= broadcast_bytes:
+        by_stage = _against_broadcast_frauds(rows, counts, scores, n_stages)
+    else:
+        by_stage = _by_shuffle(rows, scores)
+    return [by_stage[stage] for stage in range(n_stages)]
+
+
+def _against_broadcast_frauds(
+    rows: DataFrame, counts: ClassCounts, scores: StagedScores, n_stages: int
+) -> dict[int, float]:
+    def all_stages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({SCORE: np.stack(list(scores(batch)), axis=1, dtype=np.float64).ravel()})
+
+    collected = rows.where(F.col(LABEL) == 1).mapInArrow(all_stages, f"{SCORE} double").toArrow()
+    ladders = np.sort(np.ascontiguousarray(collected[SCORE].to_numpy().reshape(-1, n_stages).T))
+    shared = rows.sparkSession.sparkContext.broadcast(ladders)
+
+    def lost_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        halves = np.zeros(n_stages, np.int64)
+        for batch in batches:
+            for stage, (frauds, legits) in enumerate(zip(shared.value, scores(batch))):
+                halves[stage] += frauds.searchsorted(legits, "left").sum() + frauds.searchsorted(legits, "right").sum()
+        yield pa.record_batch({"stage": np.arange(n_stages), "halves": halves})
+
+    try:
+        per_task = rows.where(F.col(LABEL) == 0).mapInArrow(lost_pairs, "stage bigint, halves bigint")
+        lost = per_task.groupBy("stage").sum("halves").collect()
+    finally:
+        shared.destroy()
+    all_halves = 2 * counts.n_fraud * counts.n_legit
+    return {stage: (all_halves - halves) / all_halves for stage, halves in lost}
+
+
+def _by_shuffle(rows: DataFrame, scores: StagedScores) -> dict[int, float]:
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_fraud = batch[LABEL].to_numpy() == 1
+            for stage, values in enumerate(scores(batch)):
+                distinct, position = np.unique(values.astype(np.float64), return_inverse=True)
+                yield pa.record_batch(
+                    {
+                        "stage": np.full(len(distinct), stage),
+                        SCORE: distinct + 0.0,
+                        FRAUDS: np.bincount(position[is_fraud], minlength=len(distinct)),
+                        LEGITS: np.bincount(position[~is_fraud], minlength=len(distinct)),
+                    }
+                )
+
+    schema = f"stage bigint, {SCORE} double, {FRAUDS} bigint, {LEGITS} bigint"
+    with cached(rows.where(F.col(LABEL).isin(0, 1)).mapInArrow(tallies, schema)) as outcomes:
+        return dict(ranking.curve_points(outcomes, ["stage"]).groupBy("stage").agg(ranking.roc_auc()).collect())
