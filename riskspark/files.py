@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. Without one, parts of Spark disagree on which file system is meant."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _locate(spark, pattern)
@@ -25,17 +31,22 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(system.globStatus(location) or ()) > 0
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> str:
-    """Write a new UTF-8 file and return its path. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a new file and return its path. An existing file is an error."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     return path
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a new UTF-8 file and return its path."""
+    return write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> str:
     """Write a new JSON file and return its path."""
     return write_text(spark, path, json.dumps(content, indent=2) + "\n")

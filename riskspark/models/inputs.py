@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.batches import as_numbers
 from riskspark.functions.missing import MISSING_WORD, text_sql
 from riskspark.functions.sql_text import quoted
 
@@ -30,7 +31,7 @@ class ModelInputs:
 
     def numbers(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         """One array per numeric feature, with NaN where it is missing."""
-        return [batch[NUMBER_PREFIX + name].to_numpy(zero_copy_only=False) for name in self.numeric]
+        return [as_numbers(batch[NUMBER_PREFIX + name]) for name in self.numeric]
 
     def codes(self, batch: pa.RecordBatch, null_as_word: bool) -> list[np.ndarray]:
         """One array per categorical feature: the value's position among the known ones from 1, else ``UNKNOWN``.
@@ -42,7 +43,7 @@ class ModelInputs:
             texts = batch[TEXT_PREFIX + name]
             texts = texts.fill_null(MISSING_WORD) if null_as_word else texts
             position = pc.add(pc.index_in(texts, pa.array(known, texts.type)), 1).fill_null(UNKNOWN)
-            columns.append(pc.if_else(texts.is_null(), ABSENT, position).to_numpy())
+            columns.append(pc.if_else(texts.is_null(), ABSENT, position).to_numpy().astype(np.intp))
         return columns
 
 

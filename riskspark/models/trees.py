@@ -4,7 +4,7 @@
 goes left if its ``feature`` is missing and ``missing_left`` holds, is a number up to ``threshold``, or is a
 string in ``categories``. The model's log-odds are the sum of the leaves reached.
 
-Trees are walked with NumPy on Arrow batches. As nested CASE expressions, even a modest model is more code than
+Rows are scored with NumPy on Arrow batches. As nested CASE expressions, even a modest model is more code than
 the JVM will compile.
 """
 
@@ -17,14 +17,14 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark import files
+from riskspark.batches import Batches, chunks, map_batches
 from riskspark.functions.rates import sigmoid
 from riskspark.models.inputs import ABSENT, ModelInputs, load_in_parts, select_inputs
-from riskspark.models.validation import staged_auc
-from riskspark.operators.splits import ClassCounts
+from riskspark.operators.column_auc import auc_list
 from riskspark.schema import LABEL, SCORE
 from riskspark.workspace import BROADCAST_BYTES, materialize
 
@@ -37,94 +37,141 @@ TREE_SCHEMA = """
 LOG_ODDS = "log_odds"
 TOP_FEATURES = 30
 
+Node = Mapping[str, Any]
 
-class _Fork(NamedTuple):
-    """An inner node. A categorical one lists the codes that go left, that of a missing value among them."""
 
+class _NumberTest(NamedTuple):
     input_no: int
-    threshold: float | None
+    threshold: float
     missing_left: bool
-    left_codes: np.ndarray | None
-    left_child: int
-    right_child: int
 
     def goes_left(self, values: np.ndarray) -> np.ndarray:
-        if self.left_codes is not None:
-            return np.isin(values, self.left_codes, kind="table")
         return ~(values > self.threshold) if self.missing_left else values <= self.threshold
 
 
+class _CategoryTest(NamedTuple):
+    """``left_codes`` includes that of a missing value, if those go left."""
+
+    input_no: int
+    left_codes: np.ndarray
+    n_codes: int
+
+    def goes_left(self, codes: np.ndarray) -> np.ndarray:
+        is_left = np.zeros(self.n_codes, bool)
+        is_left[self.left_codes] = True
+        return is_left.take(codes)
+
+
+class _Tree(NamedTuple):
+    """``steps`` lists a fork after its right and then its left subtree, and a leaf as its number in that order."""
+
+    steps: Sequence[_NumberTest | _CategoryTest | int]
+    leaf_values: np.ndarray
+
+    def values_reached(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Test every fork on all rows, bottom up, which vectorises far better than following each row down."""
+        leaf_number = np.min_scalar_type(len(self.leaf_values)).type
+        reached = []
+        for step in self.steps:
+            if isinstance(step, int):
+                reached.append(leaf_number(step))
+            else:
+                # The leaves on the left have the higher numbers, so they prevail wherever they are not zeroed.
+                on_the_left = reached.pop() * step.goes_left(columns[step.input_no]).view(np.uint8)
+                reached.append(np.maximum(on_the_left, reached.pop()))
+        return self.leaf_values.take(reached.pop())
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Consecutive trees in the form in which tasks walk them. A node is a ``_Fork`` or a leaf's value."""
+    """Consecutive trees in the form in which tasks score with them."""
 
     inputs: ModelInputs
-    trees: Sequence[Sequence[_Fork | float]]
+    trees: Sequence[_Tree]
 
     @classmethod
     def of(cls, rows: Sequence[Mapping[str, Any]]) -> Forest:
+        """Number the features and categories that some rows of a tree table use, and put their nodes in order."""
+        trees = [_bottom_up(row["nodes"]) for row in rows]
         numeric, codes = {}, {}
-        for node in (node for row in rows for node in row["nodes"] if node["feature"] is not None):
-            if node["categories"] is None:
-                numeric.setdefault(node["feature"], len(numeric))
+        for fork in (node for nodes in trees for node in nodes if node["feature"] is not None):
+            if fork["categories"] is None:
+                numeric.setdefault(fork["feature"], len(numeric))
                 continue
-            known = codes.setdefault(node["feature"], {})
-            for value in node["categories"]:
+            known = codes.setdefault(fork["feature"], {})
+            for value in fork["categories"]:
                 known.setdefault(value, len(known) + 1)
         categorical = {feature: number for number, feature in enumerate(codes, len(numeric))}
 
-        def prepare(node: Mapping[str, Any]) -> _Fork | float:
-            feature, children = node["feature"], (node["left_child"], node["right_child"])
-            if feature is None:
-                return node["leaf_value"]
-            if node["categories"] is None:
-                return _Fork(numeric[feature], node["threshold"], node["missing_left"], None, *children)
-            left = [codes[feature][value] for value in node["categories"]] + [ABSENT] * node["missing_left"]
-            return _Fork(categorical[feature], None, node["missing_left"], np.array(left, np.int64), *children)
+        def test_of(fork: Node) -> _NumberTest | _CategoryTest:
+            feature = fork["feature"]
+            if fork["categories"] is None:
+                return _NumberTest(numeric[feature], fork["threshold"], fork["missing_left"])
+            left = [codes[feature][value] for value in fork["categories"]] + ([ABSENT] if fork["missing_left"] else [])
+            return _CategoryTest(categorical[feature], np.array(left, np.intp), len(codes[feature]) + 2)
+
+        def prepare(nodes: Sequence[Node]) -> _Tree:
+            steps, leaf_values = [], []
+            for node in nodes:
+                if node["feature"] is None:
+                    steps.append(len(leaf_values))
+                    leaf_values.append(node["leaf_value"])
+                else:
+                    steps.append(test_of(node))
+            return _Tree(steps, np.array(leaf_values, np.float64))
 
         inputs = ModelInputs(list(numeric), [(feature, list(known)) for feature, known in codes.items()])
-        return cls(inputs, [[prepare(node) for node in row["nodes"]] for row in rows])
+        return cls(inputs, [prepare(nodes) for nodes in trees])
+
+    def columns(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """The batch's inputs: the numeric ones, then the codes of the categorical ones."""
+        return self.inputs.numbers(batch) + self.inputs.codes(batch, null_as_word=False)
 
     def running_log_odds(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The batch's ``log_odds`` after each further tree."""
-        columns = self.inputs.numbers(batch) + self.inputs.codes(batch, null_as_word=False)
-        total = batch[LOG_ODDS].to_numpy()
-        for nodes in self.trees:
-            reached = np.empty(batch.num_rows)
-            waiting = [(nodes[0], np.arange(batch.num_rows))]
-            while waiting:
-                node, rows = waiting.pop()
-                if not isinstance(node, _Fork):
-                    reached[rows] = node
-                elif len(rows):
-                    left = node.goes_left(columns[node.input_no].take(rows))
-                    waiting.append((nodes[node.left_child], rows.compress(left)))
-                    waiting.append((nodes[node.right_child], rows.compress(~left)))
-            total = total + reached
+        columns, total = self.columns(batch), batch[LOG_ODDS].to_numpy()
+        for tree in self.trees:
+            total = total + tree.values_reached(columns)
             yield total
 
+    def log_odds(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The batch's ``log_odds`` after all these trees."""
+        columns = self.columns(batch)
+        return sum((tree.values_reached(columns) for tree in self.trees), batch[LOG_ODDS].to_numpy())
+
     def add_log_odds(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep``, and ``log_odds`` raised by these trees."""
         shared = df.sparkSession.sparkContext.broadcast(self)
 
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                (total,) = deque(shared.value.running_log_odds(batch), maxlen=1)
-                yield batch.select(keep).append_column(LOG_ODDS, pa.array(total))
+        def score(batches: Batches) -> Batches:
+            for chunk in chunks(batches):
+                yield chunk.select(keep).append_column(LOG_ODDS, pa.array(shared.value.log_odds(chunk)))
 
         rows = select_inputs(df, [self.inputs], [*keep, LOG_ODDS])
-        return rows.mapInArrow(walk, rows.schema[: len(keep) + 1])
+        return map_batches(rows, score, rows.schema[: len(keep) + 1])
 
-    def auc_by_round(self, valid: DataFrame, counts: ClassCounts) -> list[float | None]:
+    def auc_by_round(self, valid: DataFrame, n_rows: int) -> list[float | None]:
         """The ROC-AUC on ``valid``, which has ``log_odds`` to start from, after each of these trees."""
         shared = valid.sparkSession.sparkContext.broadcast(self)
         rows = select_inputs(valid, [self.inputs], [LABEL, LOG_ODDS])
         try:
-            return staged_auc(rows, counts, lambda batch: shared.value.running_log_odds(batch), len(self.trees))
+            return auc_list(rows, n_rows, lambda batch: shared.value.running_log_odds(batch), len(self.trees))
         finally:
             shared.destroy()
 
 
+def _bottom_up(nodes: Sequence[Node]) -> list[Node]:
+    """The nodes of a tree, each after its right and then its left subtree."""
+    top_down, waiting = [], [nodes[0]]
+    while waiting:
+        top_down.append(node := waiting.pop())
+        if node["feature"] is not None:
+            waiting += [nodes[node["right_child"]], nodes[node["left_child"]]]
+        if len(top_down) > len(nodes):
+            raise ValueError("the nodes do not form a tree")
+    return top_down[::-1]
+
+
 def _passes(df: DataFrame, model: DataFrame, part_bytes: int) -> Iterator[tuple[Forest, DataFrame]]:
     """Each part of the model that is small enough to broadcast, with the rows scored by the parts before it."""
     scored, previous = df.withColumn(LOG_ODDS, F.lit(0.0)), None
@@ -140,18 +187,21 @@ def score_with_trees(
     df: DataFrame, model: DataFrame, keep: Sequence[str], part_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The columns in ``keep``, ``log_odds`` and ``score``. A model beyond ``part_bytes`` takes several passes."""
-    scored = df.select(*keep, F.lit(0.0).alias(LOG_ODDS))
-    for forest, rows in deque(_passes(df, model, part_bytes), maxlen=1):
+    last_pass = deque(_passes(df, model, part_bytes), maxlen=1)
+    if last_pass:
+        forest, rows = last_pass.pop()
         scored = forest.add_log_odds(rows, keep)
+    else:
+        scored = df.select(*keep, F.lit(0.0).alias(LOG_ODDS))
     return scored.withColumn(SCORE, sigmoid(F.col(LOG_ODDS)))
 
 
 def auc_by_round(
-    valid: DataFrame, counts: ClassCounts, model: DataFrame, part_bytes: int = BROADCAST_BYTES
+    valid: DataFrame, n_rows: int, model: DataFrame, part_bytes: int = BROADCAST_BYTES
 ) -> Iterator[float | None]:
-    """The exact ROC-AUC on ``valid`` after each boosting round. Parts never asked for are never walked."""
+    """The exact ROC-AUC on the ``n_rows`` valid rows after each round. Parts never asked for are never scored."""
     for forest, rows in _passes(valid, model, part_bytes):
-        yield from forest.auc_by_round(rows, counts)
+        yield from forest.auc_by_round(rows, n_rows)
 
 
 def feature_gains(model: DataFrame) -> DataFrame:
@@ -163,16 +213,20 @@ def feature_gains(model: DataFrame) -> DataFrame:
 
 
 def top_features(model: DataFrame, limit: int = TOP_FEATURES) -> DataFrame:
-    """The features of highest gain, ranked. The window holds one row per feature."""
-    features = Window.partitionBy(F.lit(0))
-    return feature_gains(model).select(
-        "feature",
-        F.row_number().over(features.orderBy(F.desc("total_gain"), "feature")).alias("importance_rank"),
-        "total_gain",
-        F.try_divide("total_gain", F.sum("total_gain").over(features)).alias("gain_share"),
-        "n_splits",
-        "n_trees",
-    ).where(F.col("importance_rank") <= limit)
+    """The features of highest gain, ranked, with their share of the gain of all features."""
+    gains = feature_gains(model)
+    entry = F.struct((-F.col("total_gain")).alias("regret"), *gains.columns)
+    # The list has one entry per column of the transaction table, whatever the number of rows or trees.
+    summary = gains.agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sum("total_gain").alias("all_gain"))
+    ranked = summary.select("all_gain", F.posexplode(F.slice("entries", 1, limit)).alias("position", "entry"))
+    return ranked.select(
+        "entry.feature",
+        (F.col("position") + 1).alias("importance_rank"),
+        "entry.total_gain",
+        F.try_divide("entry.total_gain", "all_gain").alias("gain_share"),
+        "entry.n_splits",
+        "entry.n_trees",
+    )
 
 
 def write_importance(top: DataFrame, path: str) -> str:

@@ -8,10 +8,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.batches import map_groups
 from riskspark.functions.rates import sigmoid
 from riskspark.operators import ranking
 from riskspark.operators.joins import left_join
@@ -55,10 +56,13 @@ class SigmoidCalibration:
         """
         points = materialize(ranking.tally(outcomes, [MODEL]))
         state = settle(_newton_start(points))
-        step_size = F.greatest(F.abs("da"), F.abs("db")) / (1 + F.abs("a") + F.abs("b"))
+        derivatives, next_step = _newton_derivatives(), _newton_step()
+        is_moving = F.greatest(F.abs("da"), F.abs("db")) / (1 + F.abs("a") + F.abs("b")) > NEWTON_TOLERANCE
         for _ in range(MAX_NEWTON_PASSES):
-            state = settle(_newton_pass(points, state))
-            if state.where(step_size > NEWTON_TOLERANCE).isEmpty():
+            fitted = left_join(points, state, [MODEL]).where(F.col("width").isNotNull())
+            measured = fitted.groupBy(*state.columns).agg(*derivatives)
+            state = settle(measured.withColumns(next_step).selectExpr(*state.columns))
+            if state.where(is_moving).isEmpty():
                 slope = (F.col("a") + F.col("da")) / F.col("width")
                 intercept = F.col("b") + F.col("db") - slope * F.col("center")
                 return cls(state.select(MODEL, slope.alias("slope"), intercept.alias("intercept")))
@@ -86,29 +90,27 @@ def _newton_start(points: DataFrame) -> DataFrame:
     return start.where("can_fit").drop("can_fit").withColumns(at_rest)
 
 
-def _newton_pass(points: DataFrame, state: DataFrame) -> DataFrame:
-    """Try the step (da, db). Where the loss falls, take it and propose the next; elsewhere halve it."""
-    a, b = F.col("a") + F.col("da"), F.col("b") + F.col("db")
-    x, z, p = F.col("x"), F.col("z"), sigmoid(F.col("z"))
-    n_rows = F.col(FRAUDS) + F.col(LEGITS)
+def _newton_derivatives() -> list[Column]:
+    """Aggregates over a model's points: the loss, its gradient and its Hessian after the step (da, db)."""
+    x = (F.col(SCORE) - F.col("center")) / F.col("width")
+    z = (F.col("a") + F.col("da")) * x + F.col("b") + F.col("db")
+    p, n_rows = sigmoid(z), F.col(FRAUDS) + F.col(LEGITS)
     target = F.col(FRAUDS) * F.col("fraud_target") + F.col(LEGITS) * F.col("legit_target")
     softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
     residual, curvature = n_rows * p - target, n_rows * p * (1 - p)
-    sums = (
-        left_join(points, state, [MODEL])
-        .where(F.col("width").isNotNull())
-        .withColumn("x", (F.col(SCORE) - F.col("center")) / F.col("width"))
-        .withColumn("z", a * x + b)
-        .groupBy(*state.columns)
-        .agg(
-            F.sum(n_rows * softplus - target * z).alias("new_loss"),
-            F.sum(residual * x).alias("ga"),
-            F.sum(residual).alias("gb"),
-            (F.sum(curvature * x * x) * (1 + HESSIAN_RIDGE)).alias("haa"),
-            F.sum(curvature * x).alias("hab"),
-            (F.sum(curvature) * (1 + HESSIAN_RIDGE)).alias("hbb"),
-        )
-    )
+    return [
+        F.sum(n_rows * softplus - target * z).alias("new_loss"),
+        F.sum(residual * x).alias("ga"),
+        F.sum(residual).alias("gb"),
+        (F.sum(curvature * x * x) * (1 + HESSIAN_RIDGE)).alias("haa"),
+        F.sum(curvature * x).alias("hab"),
+        (F.sum(curvature) * (1 + HESSIAN_RIDGE)).alias("hbb"),
+    ]
+
+
+def _newton_step() -> dict[str, Column]:
+    """Where the step (da, db) lowered the loss, take it and propose the next; elsewhere halve it."""
+    a, b = F.col("a") + F.col("da"), F.col("b") + F.col("db")
     ga, gb, haa, hab, hbb = map(F.col, ("ga", "gb", "haa", "hab", "hbb"))
     determinant = haa * hbb - hab * hab
     is_better = (F.col("new_loss") <= F.col("loss") * (1 + LOSS_ROUNDING)) & (determinant > 0)
@@ -116,15 +118,13 @@ def _newton_pass(points: DataFrame, state: DataFrame) -> DataFrame:
     def choose(taken: Column, refused: Column) -> Column:
         return F.when(is_better, taken).otherwise(refused)
 
-    return sums.withColumns(
-        {
-            "a": choose(a, F.col("a")),
-            "b": choose(b, F.col("b")),
-            "da": choose((hab * gb - hbb * ga) / determinant, F.col("da") / 2),
-            "db": choose((hab * ga - haa * gb) / determinant, F.col("db") / 2),
-            "loss": choose(F.col("new_loss"), F.col("loss")),
-        }
-    ).select(*state.columns)
+    return {
+        "a": choose(a, F.col("a")),
+        "b": choose(b, F.col("b")),
+        "da": choose((hab * gb - hbb * ga) / determinant, F.col("da") / 2),
+        "db": choose((hab * ga - haa * gb) / determinant, F.col("db") / 2),
+        "loss": choose(F.col("new_loss"), F.col("loss")),
+    }
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,7 @@ class IsotonicCalibration:
         )
         n_slices = order.n_slices
         while True:
-            blocks = blocks.groupBy(MODEL, SLICE).applyInPandas(_pool_violators, blocks.schema)
+            blocks = map_groups(blocks, [MODEL, SLICE], _pool_violators, blocks.schema)
             if n_slices == 1:
                 return cls(order, blocks.drop(SLICE))
             blocks = blocks.withColumn(SLICE, F.expr(f"int({SLICE} div {SLICES_PER_MERGE})"))
@@ -179,10 +179,10 @@ class IsotonicCalibration:
         return segments.withColumn(SLICE, F.explode(touched))
 
 
-def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
+def _pool_violators(blocks: pa.Table) -> pa.Table:
     """Merge runs of neighbouring blocks whose fraud rate does not rise, until it rises throughout."""
-    blocks = blocks.sort_values("low")
-    frauds, rows = (np.append(0, blocks[name].cumsum()) for name in (FRAUDS, "n_rows"))
+    blocks = blocks.sort_by("low")
+    frauds, rows = (np.append(0, np.cumsum(blocks[name].to_numpy())) for name in (FRAUDS, "n_rows"))
     bounds = np.arange(len(blocks) + 1)
     while True:
         rates = np.diff(frauds[bounds]) / np.diff(rows[bounds])
@@ -190,5 +190,6 @@ def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
         if rises.all():
             break
         bounds = bounds[np.concatenate(([True], rises, [True]))]
-    pooled = {"high": blocks["high"].to_numpy()[bounds[1:] - 1], FRAUDS: np.diff(frauds[bounds])}
-    return blocks.iloc[bounds[:-1]].assign(n_rows=np.diff(rows[bounds]), **pooled)
+    openers = {name: blocks[name].take(bounds[:-1]) for name in (MODEL, SLICE, "low")}
+    totals = {FRAUDS: np.diff(frauds[bounds]), "n_rows": np.diff(rows[bounds])}
+    return pa.table({**openers, "high": blocks["high"].take(bounds[1:] - 1), **totals})

@@ -1,14 +1,20 @@
-"""The long view of a wide table, in which one aggregation serves all columns in a single scan."""
+"""The long view of a wide table, in which one aggregation serves all columns in a single scan.
+
+Cells are cleaned after they have been unpivoted. One expression per column would make the generated method too
+large for the JVM to compile, and several times slower.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.missing import number_sql, text_sql, word_sql
-from riskspark.functions.sql_text import constant
+from riskspark.functions.missing import MISSING_WORD, number_sql, text_sql
+from riskspark.functions.sql_text import constant, quoted
+from riskspark.workspace import concurrently
 
 COLUMN_NO = "column_no"
 COLUMN_NAME = "column_name"
@@ -21,27 +27,42 @@ def cells(df: DataFrame, values: Iterable[str], data_type: str, keep: Sequence[s
     return df.selectExpr(*keep, f"{row} AS _row").selectExpr(*keep, f"posexplode(_row) AS ({COLUMN_NO}, {VALUE})")
 
 
+def all_number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The cells of numeric columns as doubles, the missing ones as null."""
+    long_view = cells(df, (f"double({quoted(name)})" for name in columns), "double", keep)
+    return long_view.withColumn(VALUE, F.expr(number_sql(VALUE)))
+
+
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The cells of numeric columns that are not missing, as doubles."""
-    return cells(df, map(number_sql, columns), "double", keep).where(F.col(VALUE).isNotNull())
+    return all_number_cells(df, columns, keep).where(F.col(VALUE).isNotNull())
+
+
+def all_text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The cells as text, the missing ones as null."""
+    types = dict(df.dtypes)
+    return cells(df, (text_sql(name, types[name]) for name in columns), "string", keep)
 
 
 def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The cells that are not missing, as text."""
-    types = dict(df.dtypes)
-    values = (text_sql(name, types[name]) for name in columns)
-    return cells(df, values, "string", keep).where(F.col(VALUE).isNotNull())
+    return all_text_cells(df, columns, keep).where(F.col(VALUE).isNotNull())
 
 
 def word_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """All cells as text, the missing ones as the word ``missing``."""
-    types = dict(df.dtypes)
-    return cells(df, (word_sql(name, types[name]) for name in columns), "string", keep)
+    return all_text_cells(df, columns, keep).fillna(MISSING_WORD, [VALUE])
+
 
+def as_doubles(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The wide counterpart, for tasks that work column by column: ``columns`` as doubles, then ``keep``."""
+    return df.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns), *keep)
 
-def count_values(long_view: DataFrame) -> DataFrame:
-    """``n_rows`` per column and value. A dominant value shrinks to one row per task before the shuffle."""
-    return long_view.groupBy(COLUMN_NO, VALUE).agg(F.count("*").alias("n_rows"))
+
+def count_values(long_view: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``n_rows`` per ``column_name`` and ``value``. A dominant value is one row per task before the shuffle."""
+    counts = long_view.groupBy(COLUMN_NO, VALUE).agg(F.count("*").alias("n_rows"))
+    return counts.select(column_name(columns), VALUE, "n_rows")
 
 
 def column_name(columns: Sequence[str]) -> Column:
@@ -55,3 +76,9 @@ def for_every_column(summary: DataFrame, columns: Sequence[str], zero: Sequence[
     figures = [name for name in summary.columns if name != COLUMN_NO]
     complete = numbers.join(F.broadcast(summary), COLUMN_NO, "left").select(column_name(columns), *figures)
     return complete.fillna(0, list(zero))
+
+
+def for_each_part(parts: Sequence[DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report with rows per column, on a table whose columns are divided over ``parts``."""
+    reports = concurrently(parts[0].sparkSession, [partial(report, part) for part in parts])
+    return reduce(DataFrame.union, reports)

@@ -12,18 +12,25 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.missing import text_sql
 from riskspark.functions.sql_text import constant
-from riskspark.operators.cells import COLUMN_NAME, COLUMN_NO, VALUE, column_name, count_values, text_cells
+from riskspark.operators.cells import COLUMN_NAME, VALUE, count_values, text_cells
 from riskspark.operators.joins import left_join
 from riskspark.operators.sliced_order import SlicedOrder
+from riskspark.schema import categorical_features
 from riskspark.workspace import BROADCAST_BYTES, materialize
 
 ENTRY_OVERHEAD_BYTES = 48
 INLINE_BYTES = 8 << 10
 
 
+def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``n_rows`` of each value that is not missing, by default for all categorical features."""
+    columns = categorical_features(df) if columns is None else columns
+    return count_values(text_cells(df, columns), columns)
+
+
 def frequency_table(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each value's count and its share of the column's cells that are not missing."""
-    return with_frequencies(count_values(text_cells(train, columns)).select(column_name(columns), VALUE, "n_rows"))
+    return with_frequencies(value_counts(train, columns))
 
 
 def with_frequencies(counts: DataFrame) -> DataFrame:
@@ -39,11 +46,11 @@ def with_frequency_features(df: DataFrame, frequencies: DataFrame, columns: Sequ
     return look_up(df, entries, "frequency", {name: f"{name}_freq" for name in columns}, default=0)
 
 
-def code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value's ``code``: its position, from 0, among the column's values in code point order."""
-    values = materialize(text_cells(df, columns).distinct())
-    ranked = SlicedOrder.sampled(values, VALUE).scan(values.withColumn("one", F.lit(1)), [COLUMN_NO], ["one"])
-    return ranked.select(column_name(columns), VALUE, (F.col("one_so_far") - 1).cast("int").alias("code"))
+def code_table(counts: DataFrame) -> DataFrame:
+    """From ``value_counts``, each value's ``code``: its position in its column, from 0, in code point order."""
+    values = materialize(counts.select(COLUMN_NAME, VALUE))
+    ranked = SlicedOrder.sampled(values, VALUE).scan(values.withColumn("one", F.lit(1)), [COLUMN_NAME], ["one"])
+    return ranked.select(COLUMN_NAME, VALUE, (F.col("one_so_far") - 1).cast("int").alias("code"))
 
 
 def with_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.sql_text import quoted
-from riskspark.schema import DELIVERY, ID, RECEIVED
+from riskspark.schema import DELIVERY, ID, LABEL, RECEIVED
 from riskspark.workspace import estimated_bytes
 
 HOT_KEY_ROWS = 100_000
@@ -82,6 +82,18 @@ def attach_identity(transactions: DataFrame, identities: DataFrame | None, uniqu
     return joined if joined.columns == order else joined.selectExpr(*map(quoted, order))
 
 
+def column_parts(transactions: DataFrame, identities: DataFrame | None) -> list[DataFrame]:
+    """The join of two tables with unique ids, as parts that have the same rows but different features.
+
+    Statistics per column need no more than that. Only ids and labels are joined, and the wide transaction rows,
+    which are most of the data, are never shuffled.
+    """
+    if identities is None:
+        return [transactions]
+    keys = transactions.select(*(name for name in (ID, LABEL) if name in transactions.columns))
+    return [transactions, keys.join(identities, ID, "left")]
+
+
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of every group, numbered from 1 in the column ``rank``.
 

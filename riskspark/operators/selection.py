@@ -1,70 +1,73 @@
 """Exact cuts in a global order, found without sorting or shuffling any row.
 
 To tell the first k rows from the rest it is enough to know the key of row k. That key is found by counting:
-each pass divides the key range that still holds the row into at most ``FANOUT`` slices and keeps the slice in
-which the running count passes k. A pass reads only the key columns, its range filter reaches the scan, and it
-collects only the slice counts. When the first key has narrowed to one value, however many rows share it, the
-search goes on in the next key.
+
+1. The first pass counts the rows on a logarithmic grid over the first key, which needs no knowledge of its range.
+2. While the slice in which the running count passes k is large, a further pass divides it evenly. Once the first
+   key has narrowed to one value, however many rows share it, the next key is divided.
+3. The last pass fetches the keys of that slice, of which there are at most ``FEW_ROWS``.
+
+A pass reads only the key columns, and from the second on its range filter reaches the scan.
 """
 
 from __future__ import annotations
 
 import operator
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FANOUT_BITS = 12
-FANOUT = 1 << FANOUT_BITS
-MAX_STRATA = 16
+SLICES_PER_LOG_UNIT = 256
+FANOUT_BITS = 13
+FEW_ROWS = 1 << FANOUT_BITS
+# The grid has about 22,000 slices per stratum, of which real keys occupy a small part.
+MAX_GRID_SLICES = 200_000
 
 
-@dataclass(frozen=True)
-class _Range:
-    """Rows that are adjacent in the order, described by their count and the bounds of every key."""
+class _Slice(NamedTuple):
+    """Rows of one stratum that are adjacent in the order: the bounds of every key, and their count."""
 
-    stratum: Any
-    n_rows: int
+    stratum: int
     lows: tuple[int, ...]
     highs: tuple[int, ...]
+    n_rows: int
 
-    @classmethod
-    def of(cls, stratum: Any, summary: Row) -> _Range:
-        return cls(stratum, summary.n_rows, tuple(summary.lows), tuple(summary.highs))
+    def holds(self, other: _Slice) -> bool:
+        bounds = zip(self.lows, other.lows, self.highs)
+        return self.stratum == other.stratum and all(low <= key <= high for low, key, high in bounds)
 
-    def contains(self, stratum: Column, keys: Sequence[Column]) -> Column:
-        bounds = (key.between(low, high) for key, low, high in zip(keys, self.lows, self.highs))
-        return reduce(operator.and_, bounds, stratum == self.stratum)
+    def member_sql(self) -> str:
+        bounds = (f"key{i} BETWEEN {low}L AND {high}L" for i, (low, high) in enumerate(zip(self.lows, self.highs)))
+        return f"(stratum = {self.stratum}L AND {' AND '.join(bounds)})"
 
-    def slice_of(self, keys: Sequence[Column]) -> Column:
-        key, width = next((key, high - low) for key, low, high in zip(keys, self.lows, self.highs) if low < high)
-        return F.shiftright(key, max(0, width.bit_length() - FANOUT_BITS))
+    def finer_slice_sql(self) -> str:
+        """SQL that divides the first key that still varies into about 2 ** ``FANOUT_BITS`` parts."""
+        i, width = next((i, high - low) for i, (low, high) in enumerate(zip(self.lows, self.highs)) if low < high)
+        return f"shiftright(key{i}, {max(0, width.bit_length() - FANOUT_BITS)})"
 
 
 @dataclass
 class _Search:
-    """The search for one cut: the row wanted comes after ``skip`` other rows of the range ``within``."""
+    """The search for one cut: the row wanted comes after ``skip`` other rows of the slice ``within``."""
 
     cut_no: int
-    within: _Range
     skip: int
     slack: float
+    within: _Slice | None = None
 
     @property
     def is_done(self) -> bool:
-        lows, highs = self.within.lows, self.within.highs
-        return self.skip <= self.slack or lows == highs
+        return self.skip <= self.slack or self.within.lows == self.within.highs
 
-    def descend(self, slices: Sequence[_Range]) -> None:
+    def descend(self, slices: Sequence[_Slice]) -> _Search:
         for part in slices:
             if self.skip < part.n_rows:
                 self.within = part
-                return
+                return self
             self.skip -= part.n_rows
         raise RuntimeError("the input changed between two passes over it")
 
@@ -75,31 +78,32 @@ def rank_cuts(
     positions: Callable[[int], Sequence[int]],
     stratum: Column | None = None,
     tolerance: float = 0.0,
+    few_rows: int = FEW_ROWS,
 ) -> list[Column]:
     """Predicates that are true for all rows but the first ``positions(n)[i]`` of the n rows in key order.
 
     The keys are integers and together unique; rows with equal keys stay on the same side. With ``stratum``,
-    a column of few values such as the label, each of its values is ordered and cut by itself. Rows with a
-    null key or stratum are not counted and fail every predicate. ``tolerance`` lets a cut fall early by that
-    share of n, which saves passes.
+    an integer column of few values such as the label, each of its values is ordered and cut by itself. Rows
+    with a null key or stratum are not counted and fail every predicate. ``tolerance`` lets a cut fall early by
+    that share of n, which saves passes.
     """
-    stratum = F.lit(0) if stratum is None else stratum
+    stratum = (F.lit(0) if stratum is None else stratum).cast("bigint")
     keys = [key.cast("bigint") for key in keys]
     is_ranked = reduce(operator.and_, (column.isNotNull() for column in (stratum, *keys)))
+    ranked = df.where(is_ranked).select(stratum, *keys).toDF("stratum", *(f"key{i}" for i in range(len(keys))))
+
+    searches, grid = [], _grid_slices(ranked)
+    for value in sorted({part.stratum for part in grid}):
+        slices = [part for part in grid if part.stratum == value]
+        n_rows = sum(part.n_rows for part in slices)
+        for cut_no, position in enumerate(positions(n_rows)):
+            if position < n_rows:
+                searches.append(_Search(cut_no, position, tolerance * n_rows).descend(slices))
 
-    strata = df.where(is_ranked).groupBy(stratum.alias("stratum")).agg(*_summary(keys)).take(MAX_STRATA + 1)
-    if len(strata) > MAX_STRATA:
-        raise ValueError(f"cannot cut more than {MAX_STRATA} strata")
-    searches = [
-        _Search(cut_no, _Range.of(row.stratum, row), position, tolerance * row.n_rows)
-        for row in strata
-        for cut_no, position in enumerate(positions(row.n_rows))
-        if position < row.n_rows
-    ]
     while pending := [search for search in searches if not search.is_done]:
-        slices = _slice_ranges(df, stratum, keys, list({search.within for search in pending}))
+        slices = _finer_slices(ranked, sorted({search.within for search in pending}), few_rows)
         for search in pending:
-            search.descend(slices[search.within])
+            search.descend([part for part in slices if search.within.holds(part)])
 
     cuts = [F.lit(False) for _ in positions(0)]
     for search in searches:
@@ -107,31 +111,45 @@ def rank_cuts(
     return [is_ranked & cut for cut in cuts]
 
 
-def _summary(keys: Sequence[Column]) -> list[Column]:
-    return [
-        F.count("*").alias("n_rows"),
+def _grid_slices(ranked: DataFrame) -> list[_Slice]:
+    slice_no = f"floor(signum(key0) * log1p(abs(double(key0))) * {SLICES_PER_LOG_UNIT})"
+    slices = _fetch(_count_by(ranked, slice_no).limit(MAX_GRID_SLICES + 1))
+    if len(slices) > MAX_GRID_SLICES:
+        raise ValueError("too many strata to cut")
+    return slices
+
+
+def _finer_slices(ranked: DataFrame, parents: Sequence[_Slice], few_rows: int) -> list[_Slice]:
+    """Divide disjoint slices, with one pass for all of them. Small ones fall apart into their rows."""
+    members = ranked.where(" OR ".join(parent.member_sql() for parent in parents))
+
+    def by_parent(values: Iterable[object]) -> str:
+        cases = (f"WHEN {parent.member_sql()} THEN {value}" for parent, value in zip(parents, values))
+        return f"CASE {' '.join(cases)} END"
+
+    if all(parent.n_rows <= few_rows for parent in parents):
+        return sorted(_Slice(row[0], row[1:], row[1:], 1) for row in _tuples(members))
+    finer = by_parent(parent.finer_slice_sql() for parent in parents)
+    return _fetch(_count_by(members, by_parent(range(len(parents))), finer))
+
+
+def _count_by(ranked: DataFrame, *slice_sql: str) -> DataFrame:
+    keys = ranked.columns[1:]
+    counted = ranked.groupBy("stratum", *map(F.expr, slice_sql)).agg(
         F.array(*map(F.min, keys)).alias("lows"),
         F.array(*map(F.max, keys)).alias("highs"),
-    ]
-
-
-def _slice_ranges(
-    df: DataFrame, stratum: Column, keys: Sequence[Column], ranges: Sequence[_Range]
-) -> dict[_Range, list[_Range]]:
-    """Divide disjoint ranges into their non-empty slices, in order, with one pass for all of them."""
-    members = [part.contains(stratum, keys) for part in ranges]
-    range_no = F.coalesce(*(F.when(member, number) for number, member in enumerate(members)))
-    slice_no = F.coalesce(*(F.when(member, part.slice_of(keys)) for part, member in zip(ranges, members)))
-    counted = (
-        df.where(reduce(operator.or_, members))
-        .groupBy(range_no.alias("range_no"), slice_no.alias("slice_no"))
-        .agg(*_summary(keys))
+        F.count("*").alias("n_rows"),
     )
-    slices = defaultdict(list)
-    for row in sorted(counted.collect()):
-        parent = ranges[row.range_no]
-        slices[parent].append(_Range.of(parent.stratum, row))
-    return slices
+    return counted.select(*_Slice._fields)
+
+
+def _tuples(df: DataFrame) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in df.toArrow().columns))
+
+
+def _fetch(slices: DataFrame) -> list[_Slice]:
+    """The counted slices in key order."""
+    return sorted(_Slice(stratum, tuple(lows), tuple(highs), n) for stratum, lows, highs, n in _tuples(slices))
 
 
 def _at_or_after(keys: Sequence[Column], bounds: Sequence[int]) -> Column:
@@ -143,5 +161,7 @@ def _at_or_after(keys: Sequence[Column], bounds: Sequence[int]) -> Column:
 
 def first_rows(df: DataFrame, key: str, limit: int) -> DataFrame:
     """The ``limit`` rows of lowest key. It is a filter, so even a huge limit gathers nothing in one task."""
+    if limit < 0:
+        raise ValueError("a row limit must not be negative")
     (beyond,) = rank_cuts(df, [F.col(key)], lambda n_rows: [limit])
     return df.where(F.col(key).isNotNull() & ~beyond)

@@ -9,6 +9,7 @@ from riskspark.functions.features import BASIC_FEATURES, with_basic_features
 from riskspark.functions.packing import pack_families
 from riskspark.jobs.training_tables import DataOptions, TrainingRows, store_network_table, store_tree_table
 from riskspark.operators import dictionaries, vocabulary
+from riskspark.operators.cells import for_each_part
 from riskspark.operators.joins import first_per_key
 from riskspark.operators.scaling import Scaler
 from riskspark.operators.vocabulary import Vocabulary
@@ -31,10 +32,11 @@ BASIC_FEATURES_SQL = f"WITH {sql.HISTORY} SELECT transactionid, {sql.feature_col
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string column as dense codes in the order of its values, with -1 for null."""
-    history = DataFolder(spark, data_dir).history()
+    data = DataFolder(spark, data_dir)
+    values = for_each_part(data.history_parts(), dictionaries.value_counts)
+    history = data.history()
     columns = categorical_features(history)
-    strings = history.selectExpr(ID, *columns)
-    return dictionaries.with_codes(strings, dictionaries.code_table(strings, columns), columns)
+    return dictionaries.with_codes(history.selectExpr(ID, *columns), dictionaries.code_table(values), columns)
 
 
 CATEGORY_CODES_SQL = f"""
@@ -47,8 +49,8 @@ GROUP BY transactionid"""
 
 def frequency_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each value among the train rows, for the string columns and the card code."""
-    train = DataFolder(spark, data_dir).train_history()
-    return dictionaries.frequency_table(train, [*categorical_features(train), "card1"])
+    parts = DataFolder(spark, data_dir).train_parts()
+    return for_each_part(parts, lambda part: dictionaries.frequency_table(part, categorical_features(part, ["card1"])))
 
 
 FREQUENCIES_SQL = f"""
@@ -60,9 +62,14 @@ WHERE value IS NOT NULL GROUP BY column_name, value"""
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-cardinality columns of all transactions as their frequencies among the train rows."""
-    data, columns = DataFolder(spark, data_dir), HIGH_CARDINALITY
+
+    def chosen(df: DataFrame) -> list[str]:
+        return [name for name in HIGH_CARDINALITY if name in df.columns]
+
+    data = DataFolder(spark, data_dir)
+    frequencies = for_each_part(data.train_parts(), lambda part: dictionaries.frequency_table(part, chosen(part)))
     history = data.history()
-    frequencies = dictionaries.frequency_table(history.where(data.time_split.is_train), columns)
+    columns = chosen(history)
     return dictionaries.with_frequency_features(history.select(ID, *columns), frequencies, columns).drop(*columns)
 
 
@@ -78,7 +85,7 @@ WITH {sql.HISTORY} SELECT transactionid, {", ".join(map(_train_frequency, HIGH_C
 
 def numeric_state_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, mean and deviation that fill and scale each numeric feature."""
-    return Scaler.fit(DataFolder(spark, data_dir).train_history()).table(spark)
+    return for_each_part(DataFolder(spark, data_dir).train_parts(), lambda part: Scaler.fit(part).table(spark))
 
 
 NUMERIC_STATE_SQL = f"""
@@ -105,8 +112,7 @@ FROM (SELECT delivery_id, transactionid,
 
 def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent train values of each string column, and their indexes."""
-    train = DataFolder(spark, data_dir).train_history()
-    return vocabulary.vocabulary_table(train, categorical_features(train))
+    return vocabulary.most_frequent(for_each_part(DataFolder(spark, data_dir).train_parts(), vocabulary.word_counts))
 
 
 VOCABULARY_SQL = f"WITH {sql.HISTORY}, {sql.ranked_words('train', sql.STRINGS)} FROM words WHERE vocab_index <= 199"
@@ -115,8 +121,9 @@ VOCABULARY_SQL = f"WITH {sql.HISTORY}, {sql.ranked_words('train', sql.STRINGS)}
 def vocabulary_encode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The string columns of the incoming transactions as indexes, with 0 for rare and unseen values."""
     data = DataFolder(spark, data_dir)
-    fitted = Vocabulary.fit(data.train_history())
-    return fitted.apply(data.feed().selectExpr(ID, *fitted.columns))
+    counts, feed = for_each_part(data.train_parts(), vocabulary.word_counts), data.feed()
+    fitted = Vocabulary.from_counts(counts, categorical_features(feed))
+    return fitted.apply(feed.selectExpr(ID, *fitted.columns))
 
 
 INDEXED_FEED_SQL = f"""
@@ -128,8 +135,8 @@ GROUP BY transactionid"""
 
 def embedding_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the network's embedding table for each string feature, the mail providers included."""
-    train = with_basic_features(DataFolder(spark, data_dir).train_history())
-    return vocabulary.embedding_table(train, categorical_features(train))
+    parts = [with_basic_features(part) for part in DataFolder(spark, data_dir).train_parts()]
+    return for_each_part(parts, lambda part: vocabulary.embedding_table(part, categorical_features(part)))
 
 
 EMBEDDING_SIZES_SQL = f"""

@@ -9,6 +9,7 @@ from riskspark.functions.missing import nan_as_null
 from riskspark.functions.packing import pack_families
 from riskspark.functions.sql_text import project
 from riskspark.jobs.loading import arrival_batches, merge_deliveries, read_inputs, store_merged
+from riskspark.operators.cells import for_each_part
 from riskspark.operators.joins import attach_identity, join_report
 from riskspark.operators.narrowing import INTEGER_BITS, narrow_fractions, type_plan
 from riskspark.operators.selection import first_rows
@@ -82,7 +83,8 @@ LOAD_REPORT_SQL = " UNION ALL ".join(
 
 def narrow_type_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of every numeric column of the merged table, and the narrowest type to store it in."""
-    return type_plan(DataFolder(spark, data_dir).history())
+    transactions, *identities = DataFolder(spark, data_dir).history_parts()
+    return for_each_part([transactions, *(part.drop(ID, LABEL) for part in identities)], type_plan)
 
 
 TYPE_PLAN_SQL = f"""

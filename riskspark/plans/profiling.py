@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.features import provider_sql, time_features
 from riskspark.functions.missing import number_sql
-from riskspark.operators import profiling, vocabulary
+from riskspark.operators import profiling, sketches, vocabulary
+from riskspark.operators.cells import for_each_part
 from riskspark.operators.joins import latest_deliveries
-from riskspark.operators.medians import sketched_medians
 from riskspark.operators.scaling import Scaler
 from riskspark.operators.splits import ClassCounts
 from riskspark.plans import sql_parts as sql
@@ -24,7 +24,7 @@ def _fraud_figures() -> list[Column]:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's role, how often it is missing in each class, and how many values it has."""
-    return profiling.feature_profile(DataFolder(spark, data_dir).history())
+    return for_each_part(DataFolder(spark, data_dir).history_parts(), profiling.feature_profile)
 
 
 COLUMN_PROFILE_SQL = f"WITH {sql.HISTORY}" + " UNION ALL ".join(
@@ -79,8 +79,9 @@ FROM (SELECT isfraud, {sql.feature_columns({})} FROM train_transaction) GROUP BY
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC-AUC that each numeric feature reaches alone on the train rows; near 0 or 1 it suggests a leak."""
-    train = DataFolder(spark, data_dir).train_history()
-    return profiling.lone_feature_auc(train, numeric_features(train))
+    data = DataFolder(spark, data_dir)
+    parts, n_rows = data.train_parts(), data.transactions.where(data.time_split.is_train).count()
+    return for_each_part(parts, lambda part: profiling.lone_feature_auc(part, numeric_features(part), n_rows))
 
 
 FEATURE_AUC_SQL = f"""
@@ -94,8 +95,7 @@ FROM (SELECT unnest({sql.NUMBERS}) AS column_name) LEFT JOIN quality USING (colu
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the incoming data falls outside the train vocabularies, to tell when they need refitting."""
     data = DataFolder(spark, data_dir)
-    train = data.train_history()
-    return vocabulary.coverage(train, data.feed(), categorical_features(train))
+    return vocabulary.coverage(for_each_part(data.train_parts(), vocabulary.word_counts), data.feed())
 
 
 UNSEEN_CATEGORIES_SQL = f"""
@@ -127,18 +127,25 @@ FROM scales LEFT JOIN scaled USING (column_name)"""
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fill value for every numeric feature, from a single pass over the whole history."""
-    history = DataFolder(spark, data_dir).history()
-    return sketched_medians(history, numeric_features(history))
+    parts = DataFolder(spark, data_dir).history_parts()
+    return for_each_part(parts, lambda part: sketches.sketched_medians(part, numeric_features(part)))
 
 
 def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many values each string column and numeric code has, for choosing encoders and caps."""
-    history = DataFolder(spark, data_dir).history()
-    return profiling.sketched_cardinalities(history, [*categorical_features(history), *NUMERIC_CODES])
+
+    def estimate(part: DataFrame) -> DataFrame:
+        return sketches.sketched_cardinalities(part, categorical_features(part, NUMERIC_CODES))
+
+    return for_each_part(DataFolder(spark, data_dir).history_parts(), estimate)
 
 
 def approx_frequent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that hold half a per cent of the rows or more: vocabulary candidates and hot keys."""
     data = DataFolder(spark, data_dir)
-    history = data.history()
-    return profiling.dominant_values(history, [*categorical_features(history), "card1"], data.transactions.count())
+    n_rows = data.transactions.count()
+
+    def search(part: DataFrame) -> DataFrame:
+        return sketches.dominant_values(part, categorical_features(part, ["card1"]), n_rows)
+
+    return for_each_part(data.history_parts(), search)

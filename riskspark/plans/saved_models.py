@@ -61,7 +61,7 @@ def early_stopping_round(spark: SparkSession, data_dir: str, patience: int = TRE
     counts = ClassCounts.of(data.transactions.where(is_valid))
     history = EarlyStopping(patience)
     if counts.n_fraud and counts.n_legit:
-        history.replay(trees.auc_by_round(data.history().where(is_valid), counts, data.table("saved_tree")))
+        history.replay(trees.auc_by_round(data.history().where(is_valid), counts.n_rows, data.table("saved_tree")))
     rows = [(*step, refit_rounds(step.best_number)) for step in history.steps]
     return local_table(spark, rows, "round_no int, valid_auc double, best_round int, refit_rounds int")
 

@@ -18,8 +18,11 @@ FEATURE_STRINGS = [*STRINGS, "p_emaildomain_bin", "r_emaildomain_bin"]
 
 
 def known(name: str) -> str:
-    """A numeric column as a double, with NaN as null."""
-    return f"nullif({name}::DOUBLE, 'NaN'::DOUBLE)"
+    """A numeric column as a double, with NaN as null.
+
+    NaN is always tested by ``isnan``. DuckDB may decide a comparison from Parquet statistics, which omit NaN.
+    """
+    return f"if(isnan({name}::DOUBLE), NULL, {name}::DOUBLE)"
 
 
 def packed(names: Iterable[str], cell: Callable[[str], str]) -> str:
@@ -94,7 +97,8 @@ feed AS (
     QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY delivery_id DESC) = 1)"""
 
 HOLDOUT = """
-probabilities AS (SELECT * REPLACE (abs(score) AS score) FROM holdout_score WHERE score BETWEEN 0 AND 1),
+probabilities AS (
+    SELECT * REPLACE (abs(score) AS score) FROM holdout_score WHERE score BETWEEN 0 AND 1 AND NOT isnan(score)),
 labelled AS (SELECT * FROM probabilities WHERE isfraud IN (0, 1))"""
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -66,9 +68,10 @@ def numeric_features(df: DataFrame) -> list[str]:
     return _features_of_type(df, (T.NumericType, T.BooleanType))
 
 
-def categorical_features(df: DataFrame) -> list[str]:
-    """Feature columns that hold strings, in column order."""
-    return _features_of_type(df, (T.StringType,))
+def categorical_features(df: DataFrame, codes: Iterable[str] = ()) -> list[str]:
+    """Feature columns that hold strings, in column order, followed by those numeric ``codes`` that ``df`` has."""
+    strings = _features_of_type(df, (T.StringType,))
+    return [*strings, *(name for name in codes if name in df.columns and name not in strings)]
 
 
 def _features_of_type(df: DataFrame, kinds: tuple[type, ...]) -> list[str]:

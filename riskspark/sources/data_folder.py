@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from riskspark import files
-from riskspark.operators.joins import attach_identity, current_identities, latest_deliveries
+from riskspark.operators.joins import attach_identity, column_parts, current_identities, latest_deliveries
 from riskspark.operators.ranking import probabilities
 from riskspark.operators.splits import Split, split_by_time
 from riskspark.schema import ID
@@ -66,6 +66,14 @@ class DataFolder:
         """The same rows without their identity facts."""
         return spread(self.transactions, ID).where(self.time_split.is_train)
 
+    def history_parts(self) -> list[DataFrame]:
+        """``history`` for statistics per column; see ``column_parts``."""
+        return column_parts(spread(self.transactions, ID), self.identities)
+
+    def train_parts(self) -> list[DataFrame]:
+        """``train_history`` for statistics per column."""
+        return column_parts(self.train_transactions(), self.identities)
+
     def feed_identities(self) -> DataFrame:
         """The newest identity facts of each incoming transaction."""
         return current_identities(self.table("feed_identity"))

@@ -85,7 +85,7 @@ def start_frequency_counts(
 
     table = StoredTable(deliveries.sparkSession, f"{output_dir}/frequencies")
     totals = RunningTotals(table, [COLUMN_NAME, VALUE], finish)
-    opening = count_values(text_cells(history, columns)).select(column_name(columns), VALUE, "n_rows")
+    opening = count_values(text_cells(history, columns), columns)
     totals.start_from(opening.withColumn("n_from_feed", F.lit(0).cast("bigint")))
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ trigger interval such as ``"1 minute"``, it works off what has arrived and stops
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskspark.batches import Batches, map_batches, ship_library
 from riskspark.schema import DELIVERY, IDENTITY_TYPES, RECEIVED, TRANSACTION_TYPES
 from riskspark.sources.export_lines import LINE_SCHEMA
 
@@ -57,7 +58,7 @@ def thin(stream: DataFrame, key: str, ranks: Sequence[str]) -> DataFrame:
     the rows reaches its task as a trickle.
     """
 
-    def keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_winners(batches: Batches) -> Batches:
         for batch in batches:
             keys = batch[key].to_numpy()
             wins = np.zeros(batch.num_rows, bool)
@@ -67,7 +68,7 @@ def thin(stream: DataFrame, key: str, ranks: Sequence[str]) -> DataFrame:
                 wins[order[first_of_key]] = True
             yield batch.filter(wins)
 
-    return stream.mapInArrow(keep_winners, stream.schema)
+    return map_batches(stream, keep_winners, stream.schema)
 
 
 def distinct_deliveries(stream: DataFrame, max_delay: int | None = None) -> DataFrame:
@@ -92,6 +93,8 @@ def for_each_batch(
     stream: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch and its id to ``store``, which must cope with the last one being replayed."""
+    # Shipped from inside a batch, the library would reach only the tasks of this stream's own session.
+    ship_library(stream.sparkSession)
     return _start(stream.writeStream.foreachBatch(store), output_dir, every)
 
 

@@ -48,13 +48,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into a scratch table, which lasts until the application ends, and read that."""
-    spark = df.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which lasts until the application ends."""
     folder = files.OwnFolder(spark, fresh_folder(spark, "scratch"))
     folder.remove_at_exit()
-    df.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return folder.path
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into a scratch table and read that. Unlike a checkpoint, it can be read by column."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def settle(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
