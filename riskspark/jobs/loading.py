@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.missing import nan_as_null
 from riskspark.operators.joins import attach_identity
-from riskspark.operators.narrowing import narrow
+from riskspark.operators.narrowing import narrow, number_bytes
 from riskspark.operators.selection import first_rows
 from riskspark.schema import DELIVERY, ID, RECEIVED
 from riskspark.sinks.keyed_table import KeyedTable
 from riskspark.sinks.stored_table import publish
-from riskspark.sources.tables import open_table
+from riskspark.sources.tables import open_table, require_table
 from riskspark.workspace import spread
 
 LAST_DELIVERY = "last_delivery_id"
@@ -30,9 +30,7 @@ def read_inputs(
 
     ``row_limit`` keeps the transactions of lowest id for a quick experiment; the identities are never limited.
     """
-    transactions = open_table(spark, transaction_source)
-    if transactions is None:
-        raise FileNotFoundError(f"the transaction input {transaction_source} does not exist")
+    transactions = require_table(spark, transaction_source)
     if row_limit is not None:
         transactions = first_rows(transactions, ID, row_limit)
     _report("transactions", transactions)
@@ -45,10 +43,14 @@ def read_inputs(
     return transactions, identities
 
 
-def store_merged(transactions: DataFrame, identities: DataFrame | None, folder: str) -> DataFrame:
+def store_merged(
+    transactions: DataFrame, identities: DataFrame | None, folder: str, narrow_types: bool = True
+) -> DataFrame:
     """Join, narrow the numeric types and replace the table in ``folder``. Returns it as read back."""
-    stored = publish(narrow(attach_identity(spread(transactions, ID), identities)), folder)
+    merged = attach_identity(spread(transactions, ID), identities)
+    stored = publish(narrow(merged, source=transactions) if narrow_types else nan_as_null(merged), folder)
     _report("merged", stored)
+    log.info("the numbers of a row take %d bytes instead of %d", number_bytes(stored), number_bytes(merged))
     return stored
 
 

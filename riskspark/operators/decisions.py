@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.rates import decision_rates
 from riskspark.operators import ranking
+from riskspark.operators.joins import left_join
 from riskspark.operators.ranking import FRAUDS, LEGITS, THRESHOLD
 from riskspark.schema import ID, LABEL, MODEL, SCORE, SPLIT
 from riskspark.workspace import materialize, settle
@@ -18,6 +19,9 @@ DEFAULT_THRESHOLD = 0.5
 METRIC_NAMES = (THRESHOLD, "roc_auc", "pr_auc", "precision", "recall", "f1")
 CONFUSION_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
+# A table of ``model_name`` and ``threshold``, or one threshold for all models.
+Thresholds = DataFrame | float
+
 
 def split_outcomes(scores: DataFrame, split_name: str) -> DataFrame:
     """Each model's outcomes on one split."""
@@ -34,13 +38,16 @@ def valid_thresholds(scores: DataFrame) -> DataFrame:
     return split_points(scores, "valid").groupBy(MODEL).agg(ranking.best_point()[THRESHOLD].alias(THRESHOLD))
 
 
-def with_decisions(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
+def with_decisions(scores: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Append the model's ``threshold``, 0.5 if it has none, and ``predicted``: whether the score reaches it."""
-    joined = scores.join(thresholds, MODEL, "left").fillna(DEFAULT_THRESHOLD, [THRESHOLD])
-    return joined.withColumn("predicted", (F.col(SCORE) >= F.col(THRESHOLD)).cast("int"))
+    if isinstance(thresholds, DataFrame):
+        judged = left_join(scores, thresholds, [MODEL]).fillna(DEFAULT_THRESHOLD, [THRESHOLD])
+    else:
+        judged = scores.withColumn(THRESHOLD, F.lit(float(thresholds)))
+    return judged.withColumn("predicted", (F.col(SCORE) >= F.col(THRESHOLD)).cast("int"))
 
 
-def counts_at(outcomes: DataFrame, thresholds: DataFrame, *other_figures: Column) -> DataFrame:
+def counts_at(outcomes: DataFrame, thresholds: Thresholds, *other_figures: Column) -> DataFrame:
     """Per model, its ``threshold`` and the counts ``tn``, ``fp``, ``fn`` and ``tp`` there."""
     counts = (
         F.sum(F.when(F.col("predicted") == predicted, F.col(FRAUDS if actual else LEGITS)).otherwise(0)).alias(name)
@@ -49,7 +56,7 @@ def counts_at(outcomes: DataFrame, thresholds: DataFrame, *other_figures: Column
     return with_decisions(outcomes, thresholds).groupBy(MODEL, THRESHOLD).agg(*counts, *other_figures)
 
 
-def metrics_at(points: DataFrame, thresholds: DataFrame) -> DataFrame:
+def metrics_at(points: DataFrame, thresholds: Thresholds) -> DataFrame:
     """``counts_at`` with their rates, and with each model's size, ROC-AUC and average precision."""
     figures = (*ranking.group_sizes(), ranking.roc_auc(), ranking.average_precision())
     return counts_at(points, thresholds, *figures).select("*", *decision_rates())
@@ -57,7 +64,7 @@ def metrics_at(points: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def sole_model_metrics(scores: DataFrame) -> DataFrame:
     """Exactly one row of test metrics, at the valid threshold, for scores that all come from one model."""
-    scores = scores.withColumn(MODEL, F.lit(""))
+    scores = materialize(scores.select(F.lit("").alias(MODEL), SPLIT, LABEL, SCORE))
     metrics = metrics_at(split_points(scores, "test"), settle(valid_thresholds(scores)))
     row = metrics.agg(*(F.max(name).alias(name) for name in METRIC_NAMES))
     return row.fillna({THRESHOLD: DEFAULT_THRESHOLD, "precision": 0.0, "recall": 0.0, "f1": 0.0})

@@ -12,6 +12,16 @@ from riskspark.models.stopping import refit_rounds_of
 from riskspark.sinks.run_log import BEST_PREFIX, VALID_AUC_BEST
 
 RUN = ("run_id", "experiment")
+MAIN_PARAMS = ("model", "n_trials", "split_strategy")
+MAIN_METRICS = (
+    VALID_AUC_BEST,
+    "test_roc_auc",
+    "test_pr_auc",
+    "test_threshold",
+    "test_precision",
+    "test_recall",
+    "test_f1",
+)
 # Stands in for the best round of a tree trial that did not record one.
 UNKNOWN_BEST_ROUND = 1000
 
@@ -26,7 +36,9 @@ def _entry(kind: str, key: str) -> Column:
     return F.max(F.when((F.col("entry_kind") == kind) & (F.col("entry_key") == key), F.col("entry_value")))
 
 
-def compare_runs(run_log: DataFrame, params: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def compare_runs(
+    run_log: DataFrame, params: Sequence[str] = MAIN_PARAMS, metrics: Sequence[str] = MAIN_METRICS
+) -> DataFrame:
     """One row per run: the given parameters as text, the given metrics as numbers, and its artifact count."""
     return current_entries(run_log).groupBy(*RUN).agg(
         *(_entry("param", key).alias(key) for key in params),

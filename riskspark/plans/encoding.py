@@ -140,11 +140,10 @@ def embedding_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EMBEDDING_SIZES_SQL = f"""
-WITH {sql.HISTORY}, featured AS (SELECT *, {sql.feature_columns({})} FROM train),
-{sql.ranked_words("featured", sql.FEATURE_STRINGS)}
-SELECT column_name, count(*) AS n_distinct, (least(n_distinct, 199) + 1)::INT AS n_categories,
+WITH {sql.HISTORY}, featured AS (SELECT *, {sql.feature_columns({})} FROM train)
+SELECT column_name, count(DISTINCT value) AS n_distinct, (least(n_distinct, 199) + 1)::INT AS n_categories,
        least(round(1.6 * pow(n_categories, 0.56)), 50)::INT AS embedding_dim
-FROM words GROUP BY column_name"""
+FROM {sql.padded_long_view("featured", sql.FEATURE_STRINGS, sql.as_word)} GROUP BY column_name"""
 
 
 def _rows_by_time(spark: SparkSession, data_dir: str) -> TrainingRows:

@@ -95,7 +95,7 @@ SELECT column_name, min(value) AS min_value, max(value) AS max_value,
             WHEN min_value >= -32768 AND max_value <= 32767 THEN 'smallint'
             WHEN min_value >= -2147483648 AND max_value <= 2147483647 THEN 'int'
             ELSE 'bigint' END AS target_type
-FROM {sql.long_view("history", [ID, LABEL, *sql.NUMBERS], sql.known)} GROUP BY column_name"""
+FROM {sql.padded_long_view("history", [ID, LABEL, *sql.NUMBERS], sql.known)} GROUP BY column_name"""
 
 
 def upsert_feed_into_history(

@@ -29,11 +29,15 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLUMN_PROFILE_SQL = f"WITH {sql.HISTORY}" + " UNION ALL ".join(
     f"""
-SELECT column_name, '{role}' AS role, count(*) - count(value) AS n_missing,
+SELECT column_name, '{role}' AS role, count(isfraud) - count(value) AS n_missing,
        avg((value IS NULL)::INT) FILTER (isfraud = 1) AS missing_share_fraud,
        avg((value IS NULL)::INT) FILTER (isfraud = 0) AS missing_share_legit, count(DISTINCT value) AS n_distinct
-FROM {sql.long_view("history", names, cell, LABEL)} GROUP BY column_name"""
-    for role, names, cell in (("categorical", sql.STRINGS, sql.as_text), ("numeric", sql.NUMBERS, sql.known))
+FROM {sql.padded_long_view("history", names, cell, LABEL)} GROUP BY column_name"""
+    for role, names, cell in (
+        ("categorical", sql.STRINGS, sql.as_text),
+        ("numeric", [name for name in sql.NUMBERS if sql.MERGED_TYPES[name] == "double"], sql.known),
+        ("numeric", [name for name in sql.NUMBERS if sql.MERGED_TYPES[name] == "bigint"], sql.as_text),
+    )
 )
 
 

@@ -15,7 +15,7 @@ from riskspark.schema import DELIVERY, ID, LABEL, SPLIT
 from riskspark.sinks.run_log import Run
 from riskspark.sinks.stored_table import publish
 from riskspark.sources.data_folder import DataFolder
-from riskspark.workspace import fresh_folder, local_table, materialize, settle
+from riskspark.workspace import fresh_folder, local_table, settle
 
 
 def score_feed_with_saved_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def evaluate_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     held_out = data.time_split.assign(data.history().where(data.time_split.is_held_out))
     scores = trees.score_with_trees(held_out, data.table("saved_tree"), [LABEL, SPLIT])
-    return decisions.sole_model_metrics(materialize(scores.drop(trees.LOG_ODDS)))
+    return decisions.sole_model_metrics(scores)
 
 
 TREE_BACK_TEST_SQL = f"""

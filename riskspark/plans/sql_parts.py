@@ -47,6 +47,13 @@ def long_view(table: str, names: Iterable[str], cell: Callable[[str], str], keep
     return f"(SELECT {', '.join(filter(None, columns))} FROM {table})"
 
 
+def padded_long_view(table: str, names: Iterable[str], cell: Callable[[str], str], keep: str = "") -> str:
+    """``long_view``, in which a column without cells has one row of nulls."""
+    names = list(names)
+    cells = long_view(table, names, cell, keep)
+    return f"(SELECT unnest({names}) AS column_name) LEFT JOIN {cells} USING (column_name)"
+
+
 def as_text(name: str) -> str:
     """A string or integer column as text."""
     return f"{name}::VARCHAR"

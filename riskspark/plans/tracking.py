@@ -5,20 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.operators import tracking
-from riskspark.sinks.run_log import VALID_AUC_BEST
+from riskspark.operators.tracking import MAIN_METRICS, MAIN_PARAMS
 from riskspark.sources.data_folder import DataFolder
 
-MAIN_PARAMS = ("model", "n_trials", "split_strategy")
-MAIN_METRICS = (
-    VALID_AUC_BEST,
-    "test_roc_auc",
-    "test_pr_auc",
-    "test_threshold",
-    "test_precision",
-    "test_recall",
-    "test_f1",
-)
-
 CURRENT_ENTRIES_SQL = r"""
 entries AS (
     SELECT *, CASE WHEN regexp_full_match(entry_value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
@@ -34,7 +23,7 @@ def _entry_columns(kind: str, keys: tuple[str, ...], value: str) -> str:
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per training run, with its main parameters and test metrics side by side."""
-    return tracking.compare_runs(DataFolder(spark, data_dir).table("run_log"), MAIN_PARAMS, MAIN_METRICS)
+    return tracking.compare_runs(DataFolder(spark, data_dir).table("run_log"))
 
 
 RUN_COMPARISON_SQL = f"""

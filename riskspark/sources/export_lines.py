@@ -7,20 +7,42 @@ the JVM, so a file of any size is spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskspark import files
 from riskspark.functions.csv_text import field_value_sql, header_names, parse_integer, parse_number, split_fields
 from riskspark.functions.sql_text import constant
 from riskspark.operators.joins import left_join
 from riskspark.schema import ID, IDENTITY_TYPES, LABEL, TRANSACTION_TYPES
 from riskspark.sources.csv_files import inferred_type, type_evidence
+from riskspark.workspace import materialize
 
 FILE = "file_name"
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 DECLARED_TYPES = {"transaction": TRANSACTION_TYPES, "identity": IDENTITY_TYPES}
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files ``folder/*/*.csv``. Each block of a large file is read and numbered by its own task."""
+    pattern = f"{folder.rstrip('/')}/*/*.csv"
+    if not files.exists(spark, pattern):
+        raise FileNotFoundError(f"there are no exports {pattern}")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = materialize(
+        spark.read.text(pattern).select(
+            F.substring_index(path, "/", -2).alias(FILE),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    blocks = lines.groupBy(FILE, "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("n_lines").over(Window.partitionBy(FILE).orderBy("block"))
+    shifts = blocks.select(FILE, "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    return lines.join(shifts, [FILE, "block"]).selectExpr(FILE, "serial + shift AS line_no", "line_text")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a header, with its ``file_kind`` and the canonical names in ``header``."""
     kind = F.regexp_replace(F.substring_index(FILE, "/", -1), r"\.csv\z", "")

@@ -29,6 +29,14 @@ def open_table(spark: SparkSession, source: str) -> DataFrame | None:
     return table if names == table.columns else table.toDF(*names)
 
 
+def require_table(spark: SparkSession, source: str) -> DataFrame:
+    """``open_table`` for an input without which a job cannot go on."""
+    table = open_table(spark, source)
+    if table is None:
+        raise FileNotFoundError(f"the input {source} does not exist")
+    return table
+
+
 def _read_path(spark: SparkSession, path: str) -> DataFrame:
     """CSV is parsed once into a scratch table, because the jobs go on to read a few columns at a time."""
     writes = StoredTable(spark, path).current()

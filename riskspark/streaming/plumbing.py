@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from riskspark.sources.export_lines import LINE_SCHEMA
 
 BATCH_BYTES_PER_CORE = 128 << 20
 ARRIVAL = "arrival"
+# Spark's watermark starts at 1970, so the clock's origin is placed later, or negative times would count as late.
+CLOCK_ORIGIN = 1 << 32
 
 
 def transaction_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def distinct_deliveries(stream: DataFrame, max_delay: int | None = None) -> Data
     thinned = thin(stream, DELIVERY, [DELIVERY])
     if max_delay is None:
         return thinned.dropDuplicates([DELIVERY])
-    timed = thinned.withColumn(ARRIVAL, F.timestamp_seconds(RECEIVED))
+    timed = thinned.withColumn(ARRIVAL, F.timestamp_seconds(F.col(RECEIVED) + CLOCK_ORIGIN))
     return timed.withWatermark(ARRIVAL, f"{max_delay + 1} seconds").dropDuplicates([DELIVERY, ARRIVAL])
 
 

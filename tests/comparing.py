@@ -1,9 +1,12 @@
-"""Comparing a DataFrame with what DuckDB computes from the same files."""
+"""Comparing a DataFrame with what DuckDB computes from the same files, and inspecting its plan."""
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -36,6 +39,22 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str | Path) -> N
     assert_same_rows(df.collect(), expected, [1e-6 if "float" in kind else 1e-9 for _, kind in columns])
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        df.explain("formatted")
+    return output.getvalue()
+
+
+def assert_scalable(df: DataFrame) -> None:
+    """No join of all pairs, no Python call per row, and a single task only to finish a partial aggregation."""
+    plan = plan_of(df)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    steps = plan.split("\n\n")
+    for before, step in zip(steps, steps[1:]):
+        assert "SinglePartition" not in step or "partial_" in before, step
+
+
 def assert_same_rows(
     actual: Iterable[Sequence], expected: Iterable[Sequence], tolerances: Sequence[float] | None = None
 ) -> None:
