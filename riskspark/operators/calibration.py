@@ -33,8 +33,7 @@ def reliability_table(outcomes: DataFrame, n_bins: int = 10) -> DataFrame:
     """Per model and score bin, the mean score beside the observed fraud rate, and the Brier score."""
     score, frauds, legits = F.col(SCORE), F.col(FRAUDS), F.col(LEGITS)
     n_rows = F.sum(frauds + legits)
-    bin_no = F.least(F.floor(n_bins * score), F.lit(n_bins - 1)).cast("int")
-    return outcomes.groupBy(MODEL, bin_no.alias("bin")).agg(
+    return outcomes.groupBy(MODEL, _score_bin(n_bins)).agg(
         *ranking.group_sizes(),
         (F.sum((frauds + legits) * score) / n_rows).alias("mean_score"),
         (F.sum(frauds) / n_rows).alias("fraud_rate"),
@@ -42,6 +41,30 @@ def reliability_table(outcomes: DataFrame, n_bins: int = 10) -> DataFrame:
     )
 
 
+def score_drift(history: DataFrame, feed: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Per score bin, its rows and share in both tables, and ``psi``: its part of the population stability index.
+
+    Every bin counts half a row extra, so that an empty one keeps the index finite.
+    """
+    binned = history.select(_score_bin(n_bins), F.lit("history").alias("side")).union(
+        feed.select(_score_bin(n_bins), F.lit("feed"))
+    )
+    bins = ", ".join(
+        f"struct({number} AS bin, count_if(bin = {number} AND side = 'history') AS n_history, "
+        f"count_if(bin = {number} AND side = 'feed') AS n_feed)"
+        for number in range(n_bins)
+    )
+    totals = (f"count_if(side = '{side}') AS all_{side}" for side in ("history", "feed"))
+    counted = binned.selectExpr(f"array({bins}) AS bins", *totals).select("*", F.inline("bins"))
+    before, now = ((F.col(f"n_{side}") + 0.5) / (F.col(f"all_{side}") + n_bins / 2) for side in ("history", "feed"))
+    shares = {"history_share": before, "feed_share": now, "psi": (now - before) * F.log(now / before)}
+    return counted.withColumns(shares).select("bin", "n_history", "n_feed", *shares)
+
+
+def _score_bin(n_bins: int) -> Column:
+    return F.least(F.floor(n_bins * F.col(SCORE)), F.lit(n_bins - 1)).cast("int").alias("bin")
+
+
 @dataclass(frozen=True)
 class SigmoidCalibration:
     """Platt scaling: one ``slope`` and ``intercept`` per model."""

@@ -13,7 +13,7 @@ from riskspark.operators import ranking
 from riskspark.operators.joins import left_join
 from riskspark.operators.ranking import FRAUDS, LEGITS, THRESHOLD
 from riskspark.schema import ID, LABEL, MODEL, SCORE, SPLIT
-from riskspark.workspace import materialize, settle
+from riskspark.workspace import concurrently, materialize, settle
 
 DEFAULT_THRESHOLD = 0.5
 METRIC_NAMES = (THRESHOLD, "roc_auc", "pr_auc", "precision", "recall", "f1")
@@ -62,11 +62,16 @@ def metrics_at(points: DataFrame, thresholds: Thresholds) -> DataFrame:
     return counts_at(points, thresholds, *figures).select("*", *decision_rates())
 
 
+def back_test(scores: DataFrame) -> DataFrame:
+    """Each model's test metrics at its valid threshold. The scores, which may be costly, are computed once."""
+    scores = materialize(scores.select(MODEL, SPLIT, LABEL, SCORE))
+    steps = [lambda: split_points(scores, "test"), lambda: settle(valid_thresholds(scores))]
+    return metrics_at(*concurrently(scores.sparkSession, steps)).select(MODEL, *METRIC_NAMES)
+
+
 def sole_model_metrics(scores: DataFrame) -> DataFrame:
-    """Exactly one row of test metrics, at the valid threshold, for scores that all come from one model."""
-    scores = materialize(scores.select(F.lit("").alias(MODEL), SPLIT, LABEL, SCORE))
-    metrics = metrics_at(split_points(scores, "test"), settle(valid_thresholds(scores)))
-    row = metrics.agg(*(F.max(name).alias(name) for name in METRIC_NAMES))
+    """``back_test`` of scores that all come from one model: exactly one row, even without test rows."""
+    row = back_test(scores.withColumn(MODEL, F.lit(""))).agg(*(F.max(name).alias(name) for name in METRIC_NAMES))
     return row.fillna({THRESHOLD: DEFAULT_THRESHOLD, "precision": 0.0, "recall": 0.0, "f1": 0.0})
 
 

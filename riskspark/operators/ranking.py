@@ -8,6 +8,7 @@ taken slice by slice, so neither a dominant group nor a dominant score loads a s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ LEGITS = "n_legit"
 THRESHOLD = "threshold"
 # Keeps 2PR / (P + R) defined where precision and recall are both 0.
 F1_SMOOTHING = 1e-9
+OUTLINE_RESOLUTION = 200
 
 
 def probabilities(scores: DataFrame) -> DataFrame:
@@ -62,8 +64,7 @@ def curve_points(outcomes: DataFrame, by: Sequence[str], order: SlicedOrder | No
 
 def roc_points(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC curve. A point whose step equals the next one adds nothing to its shape and is left out."""
-    is_highest = F.col("tp") + F.col("fp") == F.col(FRAUDS) + F.col(LEGITS)
-    return points.where(is_highest | ~F.col("is_straight")).select(
+    return points.where(_is_highest() | ~F.col("is_straight")).select(
         *by,
         F.col(SCORE).alias(THRESHOLD),
         "tp",
@@ -85,6 +86,32 @@ def precision_recall_points(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def outline_points(points: DataFrame, by: Sequence[str], resolution: int = OUTLINE_RESOLUTION) -> DataFrame:
+    """Both curves in at most ``2 * resolution + 1`` points per group, few enough to draw.
+
+    The highest score is kept, and every point at which either rate reaches a further multiple of 1 / resolution.
+    """
+
+    def crosses_grid(so_far: str, step: str, total: str) -> Column:
+        def cell(count: str) -> str:
+            return f"({count}) * {int(resolution)} div greatest({total}, 1)"
+
+        return F.expr(f"{cell(so_far)} > {cell(f'{so_far} - {step}')}")
+
+    is_kept = _is_highest() | crosses_grid("tp", FRAUDS, "all_fraud") | crosses_grid("fp", LEGITS, "all_legit")
+    return points.where(is_kept).select(
+        *by,
+        F.col(SCORE).alias(THRESHOLD),
+        F.try_divide("fp", "all_legit").alias("fpr"),
+        F.try_divide("tp", "all_fraud").alias("recall"),
+        point_precision().alias("precision"),
+    )
+
+
+def _is_highest() -> Column:
+    return F.col("tp") + F.col("fp") == F.col(FRAUDS) + F.col(LEGITS)
+
+
 def point_precision() -> Column:
     """The precision of a curve point."""
     return F.col("tp") / (F.col("tp") + F.col("fp"))
@@ -123,6 +150,29 @@ def ranking_quality(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return points.groupBy(*by).agg(*group_sizes(), roc_auc(), average_precision())
 
 
+def auc_intervals(points: DataFrame, by: Sequence[str], confidence: float = 0.95) -> DataFrame:
+    """The ROC-AUC of every group with its standard error and confidence interval, after DeLong et al. (1988).
+
+    A row's placement is the share of the other class that it is ranked correctly against. The variance of the
+    ROC-AUC is that of the mean placement of the frauds plus that of the legitimate rows, so it needs two of each.
+    """
+
+    def variance_of_mean(count: Column, placement: Column) -> Column:
+        n = F.sum(count)
+        spread = F.try_divide(F.sum(count * placement**2), n) - F.try_divide(F.sum(count * placement), n) ** 2
+        return F.when(n > 1, F.greatest(spread, F.lit(0.0)) / (n - 1))
+
+    frauds, legits = F.col(FRAUDS), F.col(LEGITS)
+    of_frauds = variance_of_mean(frauds, 1 - F.try_divide(F.col("fp") - legits / 2, "all_legit"))
+    of_legits = variance_of_mean(legits, F.try_divide(F.col("tp") - frauds / 2, "all_fraud"))
+    summary = points.groupBy(*by).agg(*group_sizes(), roc_auc(), F.sqrt(of_frauds + of_legits).alias("standard_error"))
+    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    low, high = F.col("roc_auc") - margin, F.col("roc_auc") + margin
+    return summary.withColumns(
+        {"low": F.when(low < 0, 0.0).otherwise(low), "high": F.when(high > 1, 1.0).otherwise(high)}
+    )
+
+
 def metrics_at_best(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC-AUC and average precision of every group, and its precision, recall and F1 where F1 peaks."""
     summary = points.groupBy(*by).agg(roc_auc(), average_precision(), best_point().alias("best"))

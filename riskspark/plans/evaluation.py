@@ -65,6 +65,54 @@ SELECT model_name, split_name, score AS threshold, tp, fp,
 FROM points"""
 
 
+def curve_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC and precision-recall curves of every model and split in a few hundred points, ready to be drawn."""
+    return ranking.outline_points(_points(spark, data_dir), SCORED_SET)
+
+
+CURVE_OUTLINES_SQL = f"""
+WITH {sql.HOLDOUT}, {sql.curves("labelled")}
+SELECT model_name, split_name, score AS threshold, fp / nullif(all_legit, 0) AS fpr,
+       tp / nullif(all_fraud, 0) AS recall, tp / (tp + fp) AS "precision"
+FROM points
+QUALIFY row_number() OVER (
+    PARTITION BY model_name, split_name, 200 * tp // nullif(all_fraud, 0), 200 * fp // nullif(all_legit, 0)
+    ORDER BY score DESC) = 1"""
+
+
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ROC-AUC with its 95 per cent confidence interval, which is wide when the frauds are few."""
+    return ranking.auc_intervals(_points(spark, data_dir), SCORED_SET)
+
+
+AUC_INTERVALS_SQL = f"""
+WITH {sql.HOLDOUT}, {sql.curves("labelled")},
+placed AS (
+    SELECT model_name, split_name, isfraud,
+           if(isfraud = 1, (all_legit - fp + legits / 2) / nullif(all_legit, 0),
+                           (tp - frauds / 2) / nullif(all_fraud, 0)) AS placement
+    FROM labelled JOIN points USING (model_name, split_name, score))
+SELECT model_name, split_name, count(*) AS n_rows, sum(isfraud)::BIGINT AS n_fraud, avg(placement) AS roc_auc,
+       sqrt(var_samp(placement) FILTER (isfraud = 1) / n_fraud
+            + var_samp(placement) FILTER (isfraud = 0) / (n_rows - n_fraud)) AS standard_error,
+       if(standard_error IS NULL, NULL, greatest(roc_auc - 1.95996398454 * standard_error, 0)) AS low,
+       if(standard_error IS NULL, NULL, least(roc_auc + 1.95996398454 * standard_error, 1)) AS high
+FROM placed GROUP BY model_name, split_name"""
+
+
+def metrics_at_given_threshold(
+    spark: SparkSession, data_dir: str, threshold: float = decisions.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Each model's test metrics at a threshold that is fixed beforehand, such as the one in production."""
+    points = decisions.split_points(DataFolder(spark, data_dir).scores(), "test")
+    return decisions.metrics_at(points, threshold).select(MODEL, *decisions.METRIC_NAMES)
+
+
+GIVEN_THRESHOLD_METRICS_SQL = f"""
+WITH {sql.HOLDOUT}, tested AS (FROM labelled WHERE split_name = 'test'), {sql.verdicts("tested")}
+SELECT model_name, threshold, roc_auc, pr_auc, "precision", recall, f1 FROM verdicts"""
+
+
 def metrics_at_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC, average precision and the best reachable F1 of every model and split."""
     return ranking.metrics_at_best(_points(spark, data_dir), SCORED_SET)

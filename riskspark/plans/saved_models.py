@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.models import trees
 from riskspark.models.boosting import TREE_BUDGET
-from riskspark.models.networks import score_with_networks
+from riskspark.models.networks import NET_NAME, score_with_networks
 from riskspark.models.stopping import EarlyStopping, refit_rounds
 from riskspark.operators import decisions
+from riskspark.operators.calibration import score_drift
 from riskspark.operators.splits import ClassCounts
 from riskspark.plans import sql_parts as sql
-from riskspark.schema import DELIVERY, ID, LABEL, SPLIT
+from riskspark.schema import DELIVERY, ID, LABEL, MODEL, SPLIT
 from riskspark.sinks.run_log import Run
 from riskspark.sinks.stored_table import publish
 from riskspark.sources.data_folder import DataFolder
@@ -39,8 +40,7 @@ def score_feed_with_saved_nets(spark: SparkSession, data_dir: str, output_dir: s
 def evaluate_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test the tree model: a threshold from the valid period, and one row of metrics on the test period."""
     data = DataFolder(spark, data_dir)
-    held_out = data.time_split.assign(data.history().where(data.time_split.is_held_out))
-    scores = trees.score_with_trees(held_out, data.table("saved_tree"), [LABEL, SPLIT])
+    scores = trees.score_with_trees(data.held_out_history(), data.table("saved_tree"), [LABEL, SPLIT])
     return decisions.sole_model_metrics(scores)
 
 
@@ -54,6 +54,35 @@ SELECT coalesce(max(threshold), 0.5) AS threshold, max(roc_auc) AS roc_auc, max(
 FROM verdicts"""
 
 
+def evaluate_saved_nets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test each saved network in the same way, so that the models can be compared on the same periods."""
+    data = DataFolder(spark, data_dir)
+    scores = score_with_networks(data.held_out_history(), data.table("saved_net"), [LABEL, SPLIT])
+    return decisions.back_test(scores.withColumnRenamed(NET_NAME, MODEL)).withColumnRenamed(MODEL, NET_NAME)
+
+
+def score_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tree model's scores of the feed differ from those of the test period, before any label is in."""
+    data = DataFolder(spark, data_dir)
+    model = data.table("saved_tree")
+    sides = (data.history().where(data.time_split.is_test), data.feed())
+    return score_drift(*(trees.score_with_trees(rows, model, [ID]) for rows in sides))
+
+
+SCORE_DRIFT_SQL = f"""
+WITH RECURSIVE {sql.HISTORY}, {sql.FEED},
+compared AS (
+    SELECT *, 'history ' || transactionid AS row_name FROM history WHERE split_name = 'test'
+    UNION ALL BY NAME SELECT *, 'feed ' || transactionid AS row_name FROM feed),
+{sql.tree_walk("compared", "row_name")}
+SELECT bin::INT AS bin, count(*) FILTER (row_name LIKE 'history%') AS n_history,
+       count(*) FILTER (row_name LIKE 'feed%') AS n_feed,
+       (n_history + 0.5) / (sum(n_history) OVER () + 5) AS history_share,
+       (n_feed + 0.5) / (sum(n_feed) OVER () + 5) AS feed_share,
+       (feed_share - history_share) * ln(feed_share / history_share) AS psi
+FROM range(10) bins(bin) LEFT JOIN tree_scores ON bin = least(floor(10 * score), 9) GROUP BY bin"""
+
+
 def early_stopping_round(spark: SparkSession, data_dir: str, patience: int = TREE_BUDGET.patience) -> DataFrame:
     """Replay early stopping on the valid period. The last row holds the best round and the refit's length."""
     data = DataFolder(spark, data_dir)

@@ -66,6 +66,10 @@ class DataFolder:
         """The same rows without their identity facts."""
         return spread(self.transactions, ID).where(self.time_split.is_train)
 
+    def held_out_history(self) -> DataFrame:
+        """The valid and the test period of ``history``, with ``split_name``."""
+        return self.time_split.assign(self.history().where(self.time_split.is_held_out))
+
     def history_parts(self) -> list[DataFrame]:
         """``history`` for statistics per column; see ``column_parts``."""
         return column_parts(spread(self.transactions, ID), self.identities)

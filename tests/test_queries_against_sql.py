@@ -49,6 +49,9 @@ STATED = [
     (evaluation.evaluate_scored_models, evaluation.TEST_METRICS_SQL),
     (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
     (evaluation.precision_recall_curve, evaluation.PRECISION_RECALL_CURVE_SQL),
+    (evaluation.curve_outlines, evaluation.CURVE_OUTLINES_SQL),
+    (evaluation.roc_auc_intervals, evaluation.AUC_INTERVALS_SQL),
+    (evaluation.metrics_at_given_threshold, evaluation.GIVEN_THRESHOLD_METRICS_SQL),
     (evaluation.metrics_at_best_threshold, evaluation.BEST_THRESHOLD_METRICS_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
@@ -59,6 +62,7 @@ STATED = [
     (calibration.calibration_table, calibration.RELIABILITY_SQL),
     (saved_models.score_feed_with_saved_trees, saved_models.FEED_TREE_SCORES_SQL),
     (saved_models.evaluate_saved_trees, saved_models.TREE_BACK_TEST_SQL),
+    (saved_models.score_drift_report, saved_models.SCORE_DRIFT_SQL),
     (saved_models.early_stopping_round, saved_models.EARLY_STOPPING_SQL),
     (saved_models.gain_importance_top30, saved_models.TOP_GAINS_SQL),
     (tracking.run_comparison, tracking.RUN_COMPARISON_SQL),

@@ -132,6 +132,7 @@ def test_null_importances_select_some_features(spark, medium_dir):
     features = {row.feature: row for row in training.null_importance_selection(spark, medium_dir).collect()}
     shares = [(row.true_share, *row.null_shares) for row in features.values()]
     assert len(features) == 140 and [sum(model) for model in zip(*shares)] == pytest.approx([1] * 6)
+    assert features["v48"][1:] == features["v49"][1:] == (0, [0] * 5, False)
     assert all(row.selected == (row.true_share > max(row.null_shares)) for row in features.values())
     selected = [row.true_share for row in features.values() if row.selected]
     assert 2 <= len(selected) <= 70 and sum(selected) >= 0.3

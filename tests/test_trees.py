@@ -1,6 +1,7 @@
 """Scoring with tree tables, fitting them with MLlib, early stopping and the search."""
 
 import random
+from dataclasses import astuple
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskspark.models import trees
 from riskspark.models.boosting import TreeSettings, tree_learner
-from riskspark.models.search import Budget, best_trial, random_search
+from riskspark.models.search import Budget, best_trial, run_trials
 from riskspark.models.stopping import EarlyStopping, refit_rounds
 from riskspark.plans.saved_models import gain_importance_top30
 from riskspark.sources.data_folder import DataFolder
@@ -118,6 +119,16 @@ def test_search_starts_no_trial_after_its_time_limit(spark, time_limit, numbers)
     def fit(valid_auc):
         return None, EarlyStopping(1).replay([valid_auc])
 
-    trials = random_search(spark, lambda _, number: (0.9, 0.5)[number % 2], fit, Budget(4, 1, 1, time_limit), seed=0)
+    trials = run_trials(spark, lambda _, number: (0.9, 0.5)[number % 2], fit, Budget(4, 1, 1, time_limit), seed=0)
     assert [trial.number for trial in trials] == numbers
     assert best_trial(trials).number == 0
+
+
+def test_later_trials_build_on_the_best_ones(spark):
+    def fit(settings):
+        return None, EarlyStopping(1).replay([settings.feature_fraction * settings.bagging_fraction])
+
+    trials, again = (run_trials(spark, TreeSettings.draw, fit, Budget(30, 1, 1), seed=42) for _ in range(2))
+    assert [trial.settings for trial in trials] == [trial.settings for trial in again]
+    assert len({astuple(trial.settings) for trial in trials}) == 30
+    assert sum(trial.valid_auc for trial in trials[20:]) > sum(trial.valid_auc for trial in trials[:10]) + 1
