@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskspark import files
-from riskspark.workspace import scratch_folder
+from riskspark.workspace import fresh_folder
 
 CHUNK_BYTES = 32 << 20
 
@@ -35,7 +35,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = files.qualified(spark, f"{scratch_folder(spark)}/{package.name}-modules.zip")
+        folder = files.OwnFolder(spark, fresh_folder(spark, "library"))
+        folder.remove_at_exit()
+        path = files.qualified(spark, f"{folder.path}/{package.name}-modules.zip")
         context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
         _shipped_to.add(context.applicationId)
 

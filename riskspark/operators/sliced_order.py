@@ -58,7 +58,8 @@ class SlicedOrder:
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.get(edges, passed + stride - 1) <= value, passed + stride).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
+        # Unless it is known not to be null, a join on the slice repeats the search in a filter.
+        return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         return df.withColumn(SLICE, self.slice_of(F.col(self.column)))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from riskspark.batches import Batches, map_batches, ship_library
 from riskspark.schema import DELIVERY, IDENTITY_TYPES, RECEIVED, TRANSACTION_TYPES
 from riskspark.sources.export_lines import LINE_SCHEMA
+from riskspark.workspace import scratch_scope
 
 BATCH_BYTES_PER_CORE = 128 << 20
 ARRIVAL = "arrival"
@@ -94,9 +95,14 @@ def for_each_batch(
     stream: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch and its id to ``store``, which must cope with the last one being replayed."""
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            store(batch, batch_id)
+
     # Shipped from inside a batch, the library would reach only the tasks of this stream's own session.
     ship_library(stream.sparkSession)
-    return _start(stream.writeStream.foreachBatch(store), output_dir, every)
+    return _start(stream.writeStream.foreachBatch(store_and_tidy), output_dir, every)
 
 
 def _start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:

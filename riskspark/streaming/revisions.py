@@ -22,8 +22,8 @@ from riskspark.sinks.stored_table import StoredTable
 from riskspark.streaming.plumbing import thin
 
 SIGN = "sign"
-# One state entry covers 2 ** 8 neighbouring ids, which bounds its size and spares most calls into Python.
-BLOCK_BITS = 8
+# One state entry covers 2 ** 10 neighbouring ids, which bounds its size and spares most calls into Python.
+BLOCK_BITS = 10
 
 
 class Fact(NamedTuple):

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ SPREAD_MIN_BYTES = 1 << 20
 
 Result = TypeVar("Result")
 
+_scoped_folders: ContextVar[list[files.OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -48,12 +51,29 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder, which lasts until the application ends."""
+    """A new folder in the shared folder, which lasts until the ``scratch_scope`` or else the application ends."""
     folder = files.OwnFolder(spark, fresh_folder(spark, "scratch"))
-    folder.remove_at_exit()
+    scope = _scoped_folders.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, so that a long job does not pile them up."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and read that. Unlike a checkpoint, it can be read by column."""
     folder = scratch_folder(df.sparkSession)

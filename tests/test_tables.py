@@ -85,6 +85,14 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    before = Path(workspace.scratch_folder(spark))
+    with workspace.scratch_scope():
+        inside = Path(workspace.scratch_folder(spark))
+        assert inside.exists()
+    assert before.exists() and not inside.exists()
+
+
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_result_is_broadcast_only_if_it_proves_small(spark, configure, max_rows, join):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
