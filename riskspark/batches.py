@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,36 +9,30 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskspark import files
-from riskspark.workspace import fresh_folder
-
 CHUNK_BYTES = 32 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 _shipping = threading.Lock()
-_shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""
-    package, context = Path(__file__).parent, spark.sparkContext
+    package = Path(__file__).parent
+    # Spark serves added files from this folder for as long as the application runs, also to new executors.
+    path = Path(SparkFiles.getRootDirectory(), f"{package.name}-modules.zip")
     with _shipping:
         # A package that is no folder was imported from an archive, which --py-files has already distributed.
-        if context.applicationId in _shipped_to or not package.is_dir():
+        if path.exists() or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        with zipfile.ZipFile(path, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = files.OwnFolder(spark, fresh_folder(spark, "library"))
-        folder.remove_at_exit()
-        path = files.qualified(spark, f"{folder.path}/{package.name}-modules.zip")
-        context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
-        _shipped_to.add(context.applicationId)
+        spark.sparkContext.addPyFile(path.resolve().as_uri())
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

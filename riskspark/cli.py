@@ -90,14 +90,16 @@ def runs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of the standard tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
+    """Run a ready-made query over a folder of the standard tables. A stream resumes from its output folder."""
+    function = ready_made_queries()[args.name]
+    stores = "output_dir" in inspect.signature(function).parameters
+    result = function(spark, args.data, output_dir=args.output) if stores else function(spark, args.data)
+    if args.output and not stores:
         result = publish(result, f"{args.output}/{args.name}")
     result.show(SHOWN_ROWS)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir)`` in the package ``plans``, by name."""
     modules = (import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__))
     return {

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskspark.schema import SCORE
+
 
 def share(part: Column, whole: Column) -> Column:
     """part / whole, and 0 where that is undefined."""
@@ -27,6 +29,11 @@ def decision_rates() -> list[Column]:
     return [precision(tp, fp), recall(tp, fn), share(2 * tp, 2 * tp + fp + fn).alias("f1")]
 
 
+def score_bin(n_bins: int) -> Column:
+    """Which of ``n_bins`` equal ranges of probability the column ``score`` lies in, from 0."""
+    return F.least(F.floor(n_bins * F.col(SCORE)), F.lit(n_bins - 1)).cast("int").alias("bin")
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to log-odds."""
     return 1.0 / (1.0 + F.exp(-log_odds))

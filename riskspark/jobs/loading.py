@@ -16,7 +16,7 @@ from riskspark.schema import DELIVERY, ID, RECEIVED
 from riskspark.sinks.keyed_table import KeyedTable
 from riskspark.sinks.stored_table import publish
 from riskspark.sources.tables import open_table, require_table
-from riskspark.workspace import spread
+from riskspark.workspace import spread_over_cores
 
 LAST_DELIVERY = "last_delivery_id"
 
@@ -47,7 +47,7 @@ def store_merged(
     transactions: DataFrame, identities: DataFrame | None, folder: str, narrow_types: bool = True
 ) -> DataFrame:
     """Join, narrow the numeric types and replace the table in ``folder``. Returns it as read back."""
-    merged = attach_identity(spread(transactions, ID), identities)
+    merged = attach_identity(spread_over_cores(transactions, ID), identities)
     stored = publish(narrow(merged, source=transactions) if narrow_types else nan_as_null(merged), folder)
     _report("merged", stored)
     log.info("the numbers of a row take %d bytes instead of %d", number_bytes(stored), number_bytes(merged))

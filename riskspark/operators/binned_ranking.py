@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskspark.operators import ranking
 from riskspark.operators.ranking import FRAUDS, LEGITS, THRESHOLD
 from riskspark.schema import SCORE
-from riskspark.workspace import settle
+from riskspark.workspace import broadcast_if_small
 
 BINS_PER_LOG_ODDS = 256
 # Bounds the log-odds, and with them a group's histogram at about 14,000 bins.
@@ -95,7 +95,7 @@ def _within_tolerance(
     outcomes: DataFrame, by: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Summarize the histograms, then summarize the groups marked ``is_loose`` again from all their scores."""
-    estimates = settle(summarize(_binned_points(outcomes, by)).fillna(False, ["is_loose"]))
+    estimates = broadcast_if_small(summarize(_binned_points(outcomes, by)).fillna(False, ["is_loose"]))
     result = estimates.where(~F.col("is_loose"))
     loose = estimates.where("is_loose").select(*by)
     if not loose.isEmpty():

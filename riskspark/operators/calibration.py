@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.batches import map_groups
-from riskspark.functions.rates import sigmoid
+from riskspark.functions.rates import score_bin, sigmoid
 from riskspark.operators import ranking
 from riskspark.operators.joins import left_join
 from riskspark.operators.ranking import FRAUDS, LEGITS
 from riskspark.operators.sliced_order import SLICE, SlicedOrder
 from riskspark.schema import MODEL, SCORE
-from riskspark.workspace import materialize, settle
+from riskspark.workspace import broadcast_if_small, materialize
 
 MAX_NEWTON_PASSES = 200
 # Newton's method doubles the correct digits with each step, so the step after one this small is negligible.
@@ -33,7 +33,7 @@ def reliability_table(outcomes: DataFrame, n_bins: int = 10) -> DataFrame:
     """Per model and score bin, the mean score beside the observed fraud rate, and the Brier score."""
     score, frauds, legits = F.col(SCORE), F.col(FRAUDS), F.col(LEGITS)
     n_rows = F.sum(frauds + legits)
-    return outcomes.groupBy(MODEL, _score_bin(n_bins)).agg(
+    return outcomes.groupBy(MODEL, score_bin(n_bins)).agg(
         *ranking.group_sizes(),
         (F.sum((frauds + legits) * score) / n_rows).alias("mean_score"),
         (F.sum(frauds) / n_rows).alias("fraud_rate"),
@@ -41,30 +41,6 @@ def reliability_table(outcomes: DataFrame, n_bins: int = 10) -> DataFrame:
     )
 
 
-def score_drift(history: DataFrame, feed: DataFrame, n_bins: int = 10) -> DataFrame:
-    """Per score bin, its rows and share in both tables, and ``psi``: its part of the population stability index.
-
-    Every bin counts half a row extra, so that an empty one keeps the index finite.
-    """
-    binned = history.select(_score_bin(n_bins), F.lit("history").alias("side")).union(
-        feed.select(_score_bin(n_bins), F.lit("feed"))
-    )
-    bins = ", ".join(
-        f"struct({number} AS bin, count_if(bin = {number} AND side = 'history') AS n_history, "
-        f"count_if(bin = {number} AND side = 'feed') AS n_feed)"
-        for number in range(n_bins)
-    )
-    totals = (f"count_if(side = '{side}') AS all_{side}" for side in ("history", "feed"))
-    counted = binned.selectExpr(f"array({bins}) AS bins", *totals).select("*", F.inline("bins"))
-    before, now = ((F.col(f"n_{side}") + 0.5) / (F.col(f"all_{side}") + n_bins / 2) for side in ("history", "feed"))
-    shares = {"history_share": before, "feed_share": now, "psi": (now - before) * F.log(now / before)}
-    return counted.withColumns(shares).select("bin", "n_history", "n_feed", *shares)
-
-
-def _score_bin(n_bins: int) -> Column:
-    return F.least(F.floor(n_bins * F.col(SCORE)), F.lit(n_bins - 1)).cast("int").alias("bin")
-
-
 @dataclass(frozen=True)
 class SigmoidCalibration:
     """Platt scaling: one ``slope`` and ``intercept`` per model."""
@@ -78,13 +54,13 @@ class SigmoidCalibration:
         Models that lack a class or have only one score are left out.
         """
         points = materialize(ranking.tally(outcomes, [MODEL]))
-        state = settle(_newton_start(points))
+        state = broadcast_if_small(_newton_start(points))
         derivatives, next_step = _newton_derivatives(), _newton_step()
         is_moving = F.greatest(F.abs("da"), F.abs("db")) / (1 + F.abs("a") + F.abs("b")) > NEWTON_TOLERANCE
         for _ in range(MAX_NEWTON_PASSES):
             fitted = left_join(points, state, [MODEL]).where(F.col("width").isNotNull())
             measured = fitted.groupBy(*state.columns).agg(*derivatives)
-            state = settle(measured.withColumns(next_step).selectExpr(*state.columns))
+            state = broadcast_if_small(measured.withColumns(next_step).selectExpr(*state.columns))
             if state.where(is_moving).isEmpty():
                 slope = (F.col("a") + F.col("da")) / F.col("width")
                 intercept = F.col("b") + F.col("db") - slope * F.col("center")
@@ -180,7 +156,7 @@ class IsotonicCalibration:
     def apply(self, scores: DataFrame) -> DataFrame:
         """The rows of fitted models with ``calibrated``: level inside a block, linear between two blocks."""
         score, rate, high = F.col(SCORE), F.col("rate"), F.col("high")
-        joined = left_join(self.order.with_slice(scores), settle(self._segments()), [MODEL, SLICE])
+        joined = left_join(self.order.with_slice(scores), broadcast_if_small(self._segments()), [MODEL, SLICE])
         rise = (F.col("next_rate") - rate) * (score - high) / (F.col("until") - high)
         calibrated = rate + F.coalesce(F.when(score > high, rise), F.lit(0.0))
         matched = joined.where((score >= F.col("since")) & (score < F.col("until")))

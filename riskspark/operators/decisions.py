@@ -13,7 +13,7 @@ from riskspark.operators import ranking
 from riskspark.operators.joins import left_join
 from riskspark.operators.ranking import FRAUDS, LEGITS, THRESHOLD
 from riskspark.schema import ID, LABEL, MODEL, SCORE, SPLIT
-from riskspark.workspace import concurrently, materialize, settle
+from riskspark.workspace import broadcast_if_small, concurrently, materialize
 
 DEFAULT_THRESHOLD = 0.5
 METRIC_NAMES = (THRESHOLD, "roc_auc", "pr_auc", "precision", "recall", "f1")
@@ -65,7 +65,7 @@ def metrics_at(points: DataFrame, thresholds: Thresholds) -> DataFrame:
 def back_test(scores: DataFrame) -> DataFrame:
     """Each model's test metrics at its valid threshold. The scores, which may be costly, are computed once."""
     scores = materialize(scores.select(MODEL, SPLIT, LABEL, SCORE))
-    steps = [lambda: split_points(scores, "test"), lambda: settle(valid_thresholds(scores))]
+    steps = [lambda: split_points(scores, "test"), lambda: broadcast_if_small(valid_thresholds(scores))]
     return metrics_at(*concurrently(scores.sparkSession, steps)).select(MODEL, *METRIC_NAMES)
 
 
@@ -128,14 +128,14 @@ def blend(scores: DataFrame, first: str, second: str) -> DataFrame:
     pairs = side_by_side(scores, first, second, SCORE)
     mean = (F.col(first) + F.col(second)) / 2
     blended = materialize(pairs.select(F.lit("blend").alias(MODEL), ID, SPLIT, LABEL, mean.alias(SCORE)))
-    return with_decisions(blended, settle(valid_thresholds(blended))).drop(MODEL)
+    return with_decisions(blended, broadcast_if_small(valid_thresholds(blended))).drop(MODEL)
 
 
 def agreement(scores: DataFrame, first: str, second: str) -> DataFrame:
     """Test transactions by label and by which of two models flags them: eight rows, empty ones included."""
     labelled = scores.where(F.col(MODEL).isin(first, second) & F.col(LABEL).isin(0, 1))
     valid = materialize(labelled.where(F.col(SPLIT) == "valid").distinct())
-    decided = with_decisions(labelled.where(F.col(SPLIT) == "test"), settle(valid_thresholds(valid)))
+    decided = with_decisions(labelled.where(F.col(SPLIT) == "test"), broadcast_if_small(valid_thresholds(valid)))
     combinations = [
         F.struct(
             F.lit(label).alias(LABEL),

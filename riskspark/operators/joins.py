@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.sql_text import quoted
 from riskspark.schema import DELIVERY, ID, LABEL, RECEIVED
-from riskspark.workspace import estimated_bytes
+from riskspark.workspace import fits_broadcast, shuffle_partitions
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -17,6 +17,15 @@ SAMPLES_PER_HOT_KEY = 100
 MAX_SALTS = 1_024
 
 
+def shuffled_if_large(table: DataFrame) -> DataFrame:
+    """Let a join broadcast ``table``, or a selection of its columns, only if the whole of it is small.
+
+    Spark estimates a few columns of a wide table by their share of its width. Ids compress far worse than sparse
+    features, so it would broadcast hundreds of megabytes in the belief that they are ten.
+    """
+    return table if fits_broadcast(table) else table.hint("merge")
+
+
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """A left outer join in which a key with more than ``hot_rows`` rows, on either side, is split up.
 
@@ -24,17 +33,17 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: in
     salt. The salt is the input partition: unlike a random number it is the same when a task is retried, and
     unlike a hash of the row it also separates exact copies. All other keys take the ordinary join.
     """
-    spark, on = left.sparkSession, list(on)
-    if estimated_bytes(right) <= spark._jconf.autoBroadcastJoinThreshold():
+    on = list(on)
+    if fits_broadcast(right):
         return left.join(right, on, "left")
     right = right.dropna(subset=on)
     common_types = left.select(on).union(right.select(on)).dtypes
     key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in common_types))
     hot_left, hot_right = _hot_keys(left, right, key, hot_rows)
     if not hot_left and not hot_right:
-        return left.join(right, on, "left")
+        return left.join(right.hint("merge"), on, "left")
 
-    n_salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    n_salts = min(shuffle_partitions(left.sparkSession), MAX_SALTS)
 
     def salted(side: DataFrame, split: list[int], repeated: list[int]) -> DataFrame:
         salts = (
@@ -44,7 +53,7 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: in
         )
         return side.withColumn("_salt", salts).withColumn("_salt", F.explode("_salt"))
 
-    partners = salted(right, hot_right, hot_left).withColumn("_matched", F.lit(True))
+    partners = salted(right, hot_right, hot_left).withColumn("_matched", F.lit(True)).hint("merge")
     joined = salted(left, hot_left, hot_right).join(partners, [*on, "_salt"], "left")
     # A key that is hot on the right has partners, so a repeated row that met none under its salt is surplus.
     return joined.where(F.col("_matched").isNotNull() | ~key.isin(hot_right)).drop("_salt", "_matched")
@@ -77,7 +86,10 @@ def attach_identity(transactions: DataFrame, identities: DataFrame | None, uniqu
     if shared:
         transactions = transactions.withColumnsRenamed({name: f"{name}_x" for name in shared})
         identities = identities.withColumnsRenamed({name: f"{name}_y" for name in shared})
-    joined = transactions.join(identities, ID, "left") if unique_ids else left_join(transactions, identities, [ID])
+    if unique_ids:
+        joined = transactions.join(shuffled_if_large(identities), ID, "left")
+    else:
+        joined = left_join(transactions, identities, [ID])
     order = [*transactions.columns, *(name for name in identities.columns if name != ID)]
     return joined if joined.columns == order else joined.selectExpr(*map(quoted, order))
 
@@ -91,7 +103,7 @@ def column_parts(transactions: DataFrame, identities: DataFrame | None) -> list[
     if identities is None:
         return [transactions]
     keys = transactions.select(*(name for name in (ID, LABEL) if name in transactions.columns))
-    return [transactions, keys.join(identities, ID, "left")]
+    return [transactions, attach_identity(keys, identities, unique_ids=True)]
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:

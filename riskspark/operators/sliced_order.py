@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.sql_text import constant
+from riskspark.workspace import shuffle_partitions
 
 SLICE = "_slice"
 MIN_SLICE_ROWS = 2_000
@@ -38,8 +39,7 @@ class SlicedOrder:
         values = df.select(column)
         data_type = values.dtypes[0][1]
         n_rows = values.count()
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(n_rows // MIN_SLICE_ROWS, SLICES_PER_PARTITION * partitions, MAX_SLICES)
+        n_slices = min(n_rows // MIN_SLICE_ROWS, SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
         if n_slices < 2:
             return cls(column, data_type, ())
         fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)

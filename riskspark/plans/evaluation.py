@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.features import WEEK, period_sql
-from riskspark.functions.missing import word_sql
 from riskspark.jobs.evaluation import evaluate
-from riskspark.operators import binned_ranking, decisions, ranking
-from riskspark.operators.joins import top_per_group
+from riskspark.operators import binned_ranking, decisions, ranking, segments
 from riskspark.plans import sql_parts as sql
-from riskspark.schema import ID, LABEL, MODEL, SCORE, SPLIT, TIME
+from riskspark.schema import MODEL, SPLIT
 from riskspark.sinks.run_log import Run
 from riskspark.sources.data_folder import DataFolder
-from riskspark.workspace import fresh_folder, materialize, settle
+from riskspark.workspace import broadcast_if_small, fresh_folder
 
 SCORED_SET = (MODEL, SPLIT)
-SEGMENTS = {"week": f"string({period_sql(TIME, WEEK)})", "productcd": word_sql("productcd"), "card1": word_sql("card1")}
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +125,7 @@ FROM (SELECT model_name, split_name, roc_auc, pr_auc, threshold, {sql.OUTCOME_CO
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's four test outcomes at the threshold chosen on its valid scores."""
     scores = DataFolder(spark, data_dir).scores()
-    thresholds = settle(decisions.valid_thresholds(scores))
+    thresholds = broadcast_if_small(decisions.valid_thresholds(scores))
     return decisions.confusion_cells(decisions.counts_at(decisions.split_outcomes(scores, "test"), thresholds))
 
 
@@ -156,13 +152,7 @@ FROM (SELECT model_name, split_name, threshold_pct, {sql.OUTCOME_COUNTS}
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a model ranks badly: its test ROC-AUC and average precision by week, product and card code."""
     data = DataFolder(spark, data_dir)
-    by = [MODEL, "segment_kind", "segment"]
-    tested = ranking.outcomes_of(data.scores().where(F.col(SPLIT) == "test"), [ID, MODEL])
-    memberships = ", ".join(f"'{kind}', {segment}" for kind, segment in SEGMENTS.items())
-    # Repeats are added up before the join, and the segments are spelled out after it.
-    joined = ranking.tally(tested, [ID, MODEL]).join(data.transactions, ID)
-    segmented = joined.selectExpr(*tested.columns, f"stack({len(SEGMENTS)}, {memberships}) AS (segment_kind, segment)")
-    return ranking.ranking_quality(ranking.curve_points(materialize(ranking.tally(segmented, by)), by), by)
+    return segments.quality_by_segment(data.scores().where(F.col(SPLIT) == "test"), data.transactions)
 
 
 SEGMENT_METRICS_SQL = f"""
@@ -208,15 +198,10 @@ FROM (SELECT *, coalesce((SELECT best_score FROM quality WHERE split_name = 'val
       FROM blended)"""
 
 
-def weekly_review_queue(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
+def weekly_review_queue(spark: SparkSession, data_dir: str, length: int = segments.QUEUE_LENGTH) -> DataFrame:
     """Each week's riskiest test transactions per model, with the precision seen when working down the list."""
     data = DataFolder(spark, data_dir)
-    tested = data.scores().where(F.col(SPLIT) == "test").select(MODEL, ID, SCORE, LABEL).distinct()
-    weeks = data.transactions.selectExpr(ID, f"{period_sql(TIME, WEEK)} AS week")
-    queue = top_per_group(tested.join(weeks, ID), [MODEL, "week"], [F.desc(SCORE), F.asc(ID)], length, "queue_rank")
-    frauds_so_far = F.count_if(F.col(LABEL) == 1).over(Window.partitionBy(MODEL, "week").orderBy("queue_rank"))
-    precision = (frauds_so_far / F.col("queue_rank")).alias("precision_so_far")
-    return queue.select(MODEL, "week", "queue_rank", ID, SCORE, LABEL, precision)
+    return segments.review_queue(data.scores().where(F.col(SPLIT) == "test"), data.transactions, length)
 
 
 WEEKLY_QUEUE_SQL = f"""

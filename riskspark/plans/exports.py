@@ -13,7 +13,7 @@ from riskspark.plans import sql_parts as sql
 from riskspark.schema import ID, IDENTITY_TYPES, TRANSACTION_TYPES
 from riskspark.sources.data_folder import DataFolder
 from riskspark.sources.export_lines import check_lines, infer_types
-from riskspark.workspace import concurrently, fresh_folder, spread
+from riskspark.workspace import concurrently, fresh_folder, spread_over_cores
 
 EXPORT_FIELDS_SQL = rf"""
 split_lines AS (
@@ -46,7 +46,7 @@ checked AS (
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(DataFolder(spark, data_dir).table("export_line"), "file_name", "line_no")
+    return spread_over_cores(DataFolder(spark, data_dir).table("export_line"), "file_name", "line_no")
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +99,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     data, output_dir = DataFolder(spark, data_dir), output_dir or fresh_folder(spark, "export")
 
     def round_trip(kind: str) -> DataFrame:
-        return exports.export_csv(spread(data.table(f"train_{kind}"), ID), f"{output_dir}/{kind}").read()
+        return exports.export_csv(spread_over_cores(data.table(f"train_{kind}"), ID), f"{output_dir}/{kind}").read()
 
     transactions, identities = concurrently(spark, [lambda: round_trip("transaction"), lambda: round_trip("identity")])
     return pack_families(attach_identity(transactions, identities, unique_ids=True))

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskspark.functions.features import provider_sql, time_features
-from riskspark.functions.missing import number_sql
-from riskspark.operators import profiling, sketches, vocabulary
+from riskspark.operators import drift, profiling, segments, sketches
 from riskspark.operators.cells import for_each_part
 from riskspark.operators.joins import latest_deliveries
 from riskspark.operators.scaling import Scaler
-from riskspark.operators.splits import ClassCounts
+from riskspark.operators.vocabulary import word_counts
 from riskspark.plans import sql_parts as sql
-from riskspark.schema import AMOUNT, ID, LABEL, MAIL_DOMAINS, NUMERIC_CODES, categorical_features, numeric_features
+from riskspark.schema import AMOUNT, LABEL, NUMERIC_CODES, categorical_features, numeric_features
 from riskspark.sources.data_folder import DataFolder
 
 
-def _fraud_figures() -> list[Column]:
-    n_rows, n_fraud = F.count("*"), F.count_if(F.col(LABEL) == 1)
-    return [n_rows.alias("n_rows"), n_fraud.alias("n_fraud"), (n_fraud / n_rows).alias("fraud_rate")]
-
-
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's role, how often it is missing in each class, and how many values it has."""
     return for_each_part(DataFolder(spark, data_dir).history_parts(), profiling.feature_profile)
@@ -44,17 +36,7 @@ FROM {sql.padded_long_view("history", names, cell, LABEL)} GROUP BY column_name"
 def fraud_rate_by_hour_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fraud rate, identity coverage and amounts vary with the hour and the day of the week."""
     data = DataFolder(spark, data_dir)
-    identified = data.table("train_identity").select(ID, F.lit(True).alias("has_identity"))
-    clock = time_features()
-    return (
-        data.transactions.join(identified, ID, "left")
-        .groupBy(*(F.expr(clock[name]).alias(name) for name in ("dayofweek", "hour")))
-        .agg(
-            *_fraud_figures(),
-            (F.count("has_identity") / F.count("*")).alias("identity_share"),
-            F.avg(F.log1p(F.expr(number_sql(AMOUNT)))).alias("mean_log_amount"),
-        )
-    )
+    return segments.fraud_rate_by_time(data.transactions, data.identities)
 
 
 FRAUD_RATE_BY_TIME_SQL = f"""
@@ -67,11 +49,7 @@ GROUP BY dayofweek, hour"""
 
 def fraud_rate_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate of each pair of payer and recipient mail providers, and its lift over the average."""
-    transactions = DataFolder(spark, data_dir).transactions
-    overall = ClassCounts.of(transactions)
-    payer, recipient = (F.expr(provider_sql(domain)) for domain in MAIL_DOMAINS)
-    pairs = transactions.groupBy(payer.alias("p_provider"), recipient.alias("r_provider")).agg(*_fraud_figures())
-    return pairs.withColumn("lift", F.try_divide("fraud_rate", F.lit(overall.n_fraud / max(overall.n_rows, 1))))
+    return segments.fraud_rate_by_provider(DataFolder(spark, data_dir).transactions)
 
 
 FRAUD_RATE_BY_PROVIDER_SQL = f"""
@@ -99,7 +77,7 @@ FROM (SELECT unnest({sql.NUMBERS}) AS column_name) LEFT JOIN quality USING (colu
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the incoming data falls outside the train vocabularies, to tell when they need refitting."""
     data = DataFolder(spark, data_dir)
-    return vocabulary.coverage(for_each_part(data.train_parts(), vocabulary.word_counts), data.feed())
+    return drift.category_drift(for_each_part(data.train_parts(), word_counts), data.feed())
 
 
 UNSEEN_CATEGORIES_SQL = f"""
@@ -115,7 +93,7 @@ LEFT JOIN words USING (column_name, value) GROUP BY column_name"""
 def numeric_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the incoming numbers, filled and scaled as in training, still have mean 0 and deviation 1."""
     data = DataFolder(spark, data_dir)
-    return Scaler.fit(data.train_transactions()).drift(latest_deliveries(data.table("feed_transaction")))
+    return drift.numeric_drift(Scaler.fit(data.train_transactions()), latest_deliveries(data.table("feed_transaction")))
 
 
 NUMERIC_DRIFT_SQL = f"""

@@ -9,14 +9,14 @@ from riskspark.models.boosting import TREE_BUDGET
 from riskspark.models.networks import NET_NAME, score_with_networks
 from riskspark.models.stopping import EarlyStopping, refit_rounds
 from riskspark.operators import decisions
-from riskspark.operators.calibration import score_drift
+from riskspark.operators.drift import score_drift
 from riskspark.operators.splits import ClassCounts
 from riskspark.plans import sql_parts as sql
 from riskspark.schema import DELIVERY, ID, LABEL, MODEL, SPLIT
 from riskspark.sinks.run_log import Run
 from riskspark.sinks.stored_table import publish
 from riskspark.sources.data_folder import DataFolder
-from riskspark.workspace import fresh_folder, local_table, settle
+from riskspark.workspace import broadcast_if_small, fresh_folder, local_table
 
 
 def score_feed_with_saved_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ WHERE round_no <= ALL (SELECT round_no FROM followed WHERE round_no - best_round
 
 def gain_importance_top30(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The thirty features that contribute most split gain, also written as tab-separated text."""
-    top = settle(trees.top_features(DataFolder(spark, data_dir).table("saved_tree")))
+    top = broadcast_if_small(trees.top_features(DataFolder(spark, data_dir).table("saved_tree")))
     run = Run(spark, output_dir or fresh_folder(spark, "importance"), "importance")
     trees.write_importance(top, run.path("feature_importance.tsv"))
     return top

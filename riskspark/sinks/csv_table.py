@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StructType
 
 from riskspark.sinks.stored_table import StoredTable
 from riskspark.sources.csv_files import DIALECT, read_csv
@@ -16,7 +17,7 @@ class CsvTable(StoredTable):
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return df.write.format("csv").options(**DIALECT)
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        types = {field.name: field.dataType.simpleString() for field in self._schema or ()}
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        types = {field.name: field.dataType.simpleString() for field in schema}
         # Each file came from one task, so it need not be split, and line breaks inside values survive.
         return read_csv(self.spark, paths, types, multi_line=True)

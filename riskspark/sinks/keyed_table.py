@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.sql_text import quoted
-from riskspark.operators.joins import first_per_key
+from riskspark.operators.joins import first_per_key, shuffled_if_large
 from riskspark.sinks.stored_table import FULL, StoredTable
-from riskspark.workspace import settle
+from riskspark.workspace import broadcast_if_small
 
 MAX_PENDING_BATCHES = 16
 
@@ -64,9 +64,9 @@ class KeyedTable(StoredTable):
             changes = pending if changes is None else pending.unionByName(changes)
         if changes is None:
             return base
-        held = base.select(F.col(self.key).alias("_key"), F.col(self.version).alias("_held"))
+        held = shuffled_if_large(base).select(F.col(self.key).alias("_key"), F.col(self.version).alias("_held"))
         version = F.col(self.version)
         is_stale = F.col("_held") <= version if self.keep_lowest else F.col("_held") >= version
         fresh = self._winners(changes).join(held, (F.col("_key") == F.col(self.key)) & is_stale, "anti")
-        untouched = base.join(settle(fresh.select(self.key)), self.key, "anti")
+        untouched = base.join(broadcast_if_small(fresh.select(self.key)), self.key, "anti")
         return untouched.selectExpr(*map(quoted, base.columns)).unionByName(fresh)

@@ -20,6 +20,7 @@ from riskspark import files
 from riskspark.functions.sql_text import quoted
 
 FULL, PART = "full", "part"
+SCHEMA_NOTE = "schema"
 MARKER = re.compile(r"(?P<path>.*/(?P<number>\d{10})-(?P<kind>full|part)-\w+)/_SUCCESS")
 
 
@@ -42,7 +43,6 @@ class StoredTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.partition_by = partition_by
-        self._schema: T.StructType | None = None
         self._own_current: list[files.OwnFolder] = []
         self._own_superseded: list[files.OwnFolder] = []
 
@@ -57,6 +57,7 @@ class StoredTable:
         return writes[max((i for i, write in enumerate(writes) if write.kind == FULL), default=0) :]
 
     def exists(self) -> bool:
+        """Whether any write has completed."""
         return bool(self.writes())
 
     def has_batch(self, batch_id: int) -> bool:
@@ -88,13 +89,13 @@ class StoredTable:
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"no completed write in {self.folder}")
-        return self._load([write.path for write in writes])
+        schema = T.StructType.fromJson(files.read_json(self.spark, f"{writes[0].path}/_{SCHEMA_NOTE}.json"))
+        return self._load([write.path for write in writes], schema)
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        if self._schema is None:
-            return self.spark.read.parquet(*paths)
-        rows = self.spark.read.schema(self._schema).parquet(*paths)
-        return rows.selectExpr(*map(quoted, self._schema.names)) if self.partition_by else rows
+    def _load(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return df.write.format("parquet").partitionBy(*self.partition_by)
@@ -104,11 +105,10 @@ class StoredTable:
             return
         number = self._last_number() + 1 if batch_id is None else batch_id
         target = files.OwnFolder(self.spark, f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-        for name, content in notes.items():
+        for name, content in {**notes, SCHEMA_NOTE: df.schema.jsonValue()}.items():
             files.write_json(self.spark, f"{target.path}/_{name}.json", content)
         writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("append").save(target.path)
-        self._schema = df.schema
         if kind == FULL:
             self._retire_own_writes()
         self._own_current.append(target)

@@ -11,7 +11,7 @@ from riskspark.operators.joins import attach_identity, column_parts, current_ide
 from riskspark.operators.ranking import probabilities
 from riskspark.operators.splits import Split, split_by_time
 from riskspark.schema import ID
-from riskspark.workspace import spread
+from riskspark.workspace import spread_over_cores
 
 TABLE_NAMES = (
     "train_transaction",
@@ -56,7 +56,7 @@ class DataFolder:
 
     def history(self) -> DataFrame:
         """The labelled transactions with their identity facts."""
-        return attach_identity(spread(self.transactions, ID), self.identities, unique_ids=True)
+        return attach_identity(spread_over_cores(self.transactions, ID), self.identities, unique_ids=True)
 
     def train_history(self) -> DataFrame:
         """The earliest 60 per cent of ``history``, on which encoders are fitted."""
@@ -64,7 +64,7 @@ class DataFolder:
 
     def train_transactions(self) -> DataFrame:
         """The same rows without their identity facts."""
-        return spread(self.transactions, ID).where(self.time_split.is_train)
+        return spread_over_cores(self.transactions, ID).where(self.time_split.is_train)
 
     def held_out_history(self) -> DataFrame:
         """The valid and the test period of ``history``, with ``split_name``."""
@@ -72,7 +72,7 @@ class DataFolder:
 
     def history_parts(self) -> list[DataFrame]:
         """``history`` for statistics per column; see ``column_parts``."""
-        return column_parts(spread(self.transactions, ID), self.identities)
+        return column_parts(spread_over_cores(self.transactions, ID), self.identities)
 
     def train_parts(self) -> list[DataFrame]:
         """``train_history`` for statistics per column."""

@@ -16,7 +16,7 @@ from riskspark.functions.sql_text import constant
 from riskspark.operators.joins import left_join
 from riskspark.schema import ID, IDENTITY_TYPES, LABEL, TRANSACTION_TYPES
 from riskspark.sources.csv_files import inferred_type, type_evidence
-from riskspark.workspace import materialize, settle
+from riskspark.workspace import broadcast_if_small, materialize
 
 FILE = "file_name"
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
@@ -56,7 +56,7 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-empty lines below a header, with ``fields``: their texts, null for a missing token."""
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     return (
-        left_join(body, settle(headers, MAX_BROADCAST_HEADERS), [FILE])
+        left_join(body, broadcast_if_small(headers, MAX_BROADCAST_HEADERS), [FILE])
         .where(F.col("file_kind").isNotNull())
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("fields", F.expr(f"transform(fields, field -> {field_value_sql('field')})"))

@@ -12,7 +12,7 @@ from riskspark.operators.joins import left_join
 from riskspark.sinks.stored_table import StoredTable
 from riskspark.sources.export_lines import DECLARED_TYPES, FILE, accepted_rows, check_lines, file_tally, rejected_lines
 from riskspark.streaming.plumbing import for_each_batch
-from riskspark.workspace import cached, concurrently
+from riskspark.workspace import cached, concurrently, spread_over_cores
 
 
 def tally_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -32,7 +32,7 @@ def load_files(output_dir: str, lines: DataFrame, batch_id: int) -> None:
     that is replayed after a stop completes the tables that it had not reached.
     """
     spark = lines.sparkSession
-    tally = tally_table(spark, output_dir)
+    tally, lines = tally_table(spark, output_dir), spread_over_cores(lines, FILE, "line_no")
     if tally.exists():
         loaded = tally.read().select(FILE, F.lit(True).alias("is_loaded"))
         lines = left_join(lines, loaded, [FILE]).where(F.col("is_loaded").isNull()).drop("is_loaded")

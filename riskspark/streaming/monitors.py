@@ -17,9 +17,9 @@ from riskspark.operators.decisions import CONFUSION_CELLS, DEFAULT_THRESHOLD
 from riskspark.operators.dictionaries import with_frequencies
 from riskspark.schema import AMOUNT, DELIVERY, ID, LABEL, RECEIVED, SCORE, TIME
 from riskspark.sinks.stored_table import StoredTable
-from riskspark.streaming.plumbing import for_each_batch, thin
+from riskspark.streaming.plumbing import batch_winners, for_each_batch
 from riskspark.streaming.revisions import SIGN, Fact, RunningTotals, revisions
-from riskspark.workspace import cached, materialize, settle
+from riskspark.workspace import broadcast_if_small, cached, materialize
 
 # Amounts are summed as decimals, so that a retraction cancels exactly. Those too large for that are kept apart.
 EXACT_AMOUNT_TYPE = "decimal(38,14)"
@@ -91,8 +91,8 @@ def start_frequency_counts(
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.select(ID, SIGN, "first.*")) as changes:
             # Asking which of the batch's ids the history has scans one column of it and shuffles none.
-            corrections = history.select(ID).join(settle(changes.select(ID).distinct()), ID, "semi")
-            counted = text_cells(changes.join(settle(corrections), ID, "anti"), columns, [SIGN])
+            corrections = history.select(ID).join(broadcast_if_small(changes.select(ID).distinct()), ID, "semi")
+            counted = text_cells(changes.join(broadcast_if_small(corrections), ID, "anti"), columns, [SIGN])
             ones = (F.lit(1).alias(name) for name in ("n_rows", "n_from_feed"))
             totals.add(counted.select(column_name(columns), VALUE, SIGN, *ones), batch_id)
 
@@ -117,7 +117,7 @@ def start_daily_outcomes(
     """Keep, per day of arrival, how the decisions on first deliveries compare with the newest labels."""
     is_labelled = F.col(LABEL).isNotNull()
     ranks = {"first_rank": _earliest_first(), "label_rank": F.when(is_labelled, F.col(DELIVERY))}
-    relevant = thin(deliveries.withColumns(ranks), ID, list(ranks)).join(materialize(identities), ID, "left")
+    relevant = batch_winners(deliveries.withColumns(ranks), ID, list(ranks)).join(materialize(identities), ID, "left")
     scored = score_with_trees(relevant, model, [ID, DELIVERY, RECEIVED, LABEL])
     day, is_flagged = F.expr(period_sql(RECEIVED, DAY)), F.col(SCORE) >= threshold
     facts = {

@@ -53,7 +53,7 @@ def _as_glob(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
-def thin(stream: DataFrame, key: str, ranks: Sequence[str]) -> DataFrame:
+def batch_winners(stream: DataFrame, key: str, ranks: Sequence[str]) -> DataFrame:
     """Within each Arrow batch, keep only the rows that rank highest for their ``key`` by one of ``ranks``.
 
     Stateful operators have no partial aggregation. This stands in for it, so that a key with a large share of
@@ -79,7 +79,7 @@ def distinct_deliveries(stream: DataFrame, max_delay: int | None = None) -> Data
     ``max_delay`` promises that no row trails the newest ``received_dt`` by more than that many seconds. Older
     state is then evicted, by a watermark on the added column ``arrival``, and rows that break it are dropped.
     """
-    thinned = thin(stream, DELIVERY, [DELIVERY])
+    thinned = batch_winners(stream, DELIVERY, [DELIVERY])
     if max_delay is None:
         return thinned.dropDuplicates([DELIVERY])
     timed = thinned.withColumn(ARRIVAL, F.timestamp_seconds(F.col(RECEIVED) + CLOCK_ORIGIN))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskspark.schema import ID
 from riskspark.sinks.stored_table import StoredTable
-from riskspark.streaming.plumbing import thin
+from riskspark.streaming.plumbing import batch_winners
 
 SIGN = "sign"
 # One state entry covers 2 ** 10 neighbouring ids, which bounds its size and spares most calls into Python.
@@ -66,7 +66,7 @@ def revisions(stream: DataFrame, facts: Mapping[str, Fact]) -> DataFrame:
             yield pd.DataFrame(changes, columns=[ID, SIGN, *names])
 
     schema = ", ".join([f"{ID} bigint", f"{SIGN} bigint", *(f"{name} string" for name in names)])
-    blocks = thin(claims, ID, ranks).fillna(0, ranks).groupBy("block")
+    blocks = batch_winners(claims, ID, ranks).fillna(0, ranks).groupBy("block")
     signed = blocks.applyInPandasWithState(revise, schema, "held string", "append", GroupStateTimeout.NoTimeout)
     return signed.withColumns({name: F.from_json(name, types[name].dataType) for name in names})
 

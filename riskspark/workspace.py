@@ -81,7 +81,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def settle(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a result that is probably small, ready to be joined.
 
     It is broadcast only if it proves to be small. Otherwise it becomes a scratch table and joins shuffle.
@@ -109,12 +109,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, the same figure by which Spark decides to broadcast."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is within the session's limit for broadcast joins."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal out a scan of a few unsplittable files to all cores. Larger inputs are returned untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(scan)

@@ -96,7 +96,7 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_result_is_broadcast_only_if_it_proves_small(spark, configure, max_rows, join):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    joined = spark.range(100).join(workspace.settle(spark.range(10), max_rows), "id")
+    joined = spark.range(100).join(workspace.broadcast_if_small(spark.range(10), max_rows), "id")
     assert join in plan_of(joined) and joined.count() == 10
 
 
