@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,12 +14,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme. Without one, parts of Spark disagree on which file system is meant."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _locate(spark, pattern)
@@ -31,20 +26,21 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(system.globStatus(location) or ()) > 0
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Write a new file and return its path. An existing file is an error."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    return path
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share in reading it."""
+    jvm = spark._jvm
+    parquet, location = jvm.org.apache.parquet.hadoop, jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> str:
-    """Write a new UTF-8 file and return its path."""
-    return write_bytes(spark, path, text.encode())
+    """Write a new UTF-8 file and return its path. An existing file is an error."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    return path
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> str:
@@ -55,11 +51,8 @@ def write_json(spark: SparkSession, path: str, content: Any) -> str:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse a small JSON file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 class OwnFolder:
@@ -73,7 +66,9 @@ class OwnFolder:
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:
+        """Delete the folder and its contents."""
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Delete it when the application ends."""
         self._system.deleteOnExit(self._location)

@@ -130,7 +130,6 @@ def _newton_step() -> dict[str, Column]:
 class IsotonicCalibration:
     """The best non-decreasing fit, as blocks: score ranges from ``low`` to ``high`` that share one fraud rate."""
 
-    order: SlicedOrder
     blocks: DataFrame
 
     @classmethod
@@ -149,20 +148,24 @@ class IsotonicCalibration:
         while True:
             blocks = map_groups(blocks, [MODEL, SLICE], _pool_violators, blocks.schema)
             if n_slices == 1:
-                return cls(order, blocks.drop(SLICE))
+                return cls(broadcast_if_small(blocks.drop(SLICE)))
             blocks = blocks.withColumn(SLICE, F.expr(f"int({SLICE} div {SLICES_PER_MERGE})"))
             n_slices = -(-n_slices // SLICES_PER_MERGE)
 
     def apply(self, scores: DataFrame) -> DataFrame:
-        """The rows of fitted models with ``calibrated``: level inside a block, linear between two blocks."""
+        """The rows of fitted models with ``calibrated``: level inside a block, linear between two blocks.
+
+        The scores are sliced where the blocks begin, so that an equi-join finds each row's block.
+        """
+        order = SlicedOrder.finest(self.blocks, "low")
         score, rate, high = F.col(SCORE), F.col("rate"), F.col("high")
-        joined = left_join(self.order.with_slice(scores), broadcast_if_small(self._segments()), [MODEL, SLICE])
+        joined = left_join(scores.withColumn(SLICE, order.slice_of(score)), self._segments(order), [MODEL, SLICE])
         rise = (F.col("next_rate") - rate) * (score - high) / (F.col("until") - high)
         calibrated = rate + F.coalesce(F.when(score > high, rise), F.lit(0.0))
         matched = joined.where((score >= F.col("since")) & (score < F.col("until")))
         return matched.select(*scores.columns, calibrated.alias("calibrated"))
 
-    def _segments(self) -> DataFrame:
+    def _segments(self, order: SlicedOrder) -> DataFrame:
         """The blocks, stretched to cover all scores and listed under every slice they touch."""
         upwards = Window.partitionBy(MODEL).orderBy("low")
         rate = F.col(FRAUDS) / F.col("n_rows")
@@ -174,8 +177,8 @@ class IsotonicCalibration:
             rate.alias("rate"),
             F.lead(rate).over(upwards).alias("next_rate"),
         )
-        touched = F.sequence(self.order.slice_of(F.col("since")), self.order.slice_of(F.col("until")))
-        return segments.withColumn(SLICE, F.explode(touched))
+        touched = F.sequence(order.slice_of(F.col("since")), order.slice_of(F.col("until")))
+        return broadcast_if_small(segments.withColumn(SLICE, F.explode(touched)))
 
 
 def _pool_violators(blocks: pa.Table) -> pa.Table:

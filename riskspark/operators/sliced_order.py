@@ -46,6 +46,13 @@ class SlicedOrder:
         sample = sorted(row[0] for row in values.sample(fraction, seed=0).collect())
         return cls(column, data_type, tuple(dict.fromkeys(sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])))
 
+    @classmethod
+    def finest(cls, df: DataFrame, column: str) -> SlicedOrder:
+        """Cut at every value, or at a sample of about ``MAX_SLICES`` values if there are more."""
+        values = df.select(column)
+        sample = values.sample(min(1.0, MAX_SLICES / max(values.count(), 1)), seed=0).collect()
+        return cls(column, values.dtypes[0][1], tuple(sorted({row[0] for row in sample})))
+
     @property
     def n_slices(self) -> int:
         return len(self.edges) + 1
@@ -55,13 +62,18 @@ class SlicedOrder:
         edges = constant(self.edges, f"array<{self.data_type}>")
         strides = constant([1 << bit for bit in reversed(range(len(self.edges).bit_length()))], "array<int>")
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(edges, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+        def search(wanted: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(edges, passed + stride - 1) <= wanted, passed + stride).otherwise(passed)
+
+            return F.aggregate(strides, F.lit(0), advance)
 
-        # Unless it is known not to be null, a join on the slice repeats the search in a filter.
-        return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
+        # The value is passed in as an argument: early in a session, Spark 4.1 can overlook a column inside a lambda
+        # and infer a filter on the wrong side of a join. Ruling out null spares joins a second search.
+        return F.coalesce(F.transform(F.array(value), search)[0], F.lit(0))
 
     def with_slice(self, df: DataFrame) -> DataFrame:
+        """Append the slice of every row."""
         return df.withColumn(SLICE, self.slice_of(F.col(self.column)))
 
     def scan(self, df: DataFrame, by: Sequence[str], counts: Sequence[str], descending: bool = False) -> DataFrame:

@@ -24,8 +24,8 @@ from riskspark import files
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
-ROW_GROUP_BYTES = 128 << 20
 SPREAD_MIN_BYTES = 1 << 20
+SPREAD_MAX_BYTES = 512 << 20
 
 Result = TypeVar("Result")
 
@@ -125,13 +125,17 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a scan of a few unsplittable files to all cores. Larger inputs are returned untouched."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    if not SPREAD_MIN_BYTES <= size <= cores * ROW_GROUP_BYTES:
+    """Repartition a small scan whose few row groups would leave most cores idle. Others are returned untouched."""
+    spark, size = scan.sparkSession, estimated_bytes(scan)
+    cores = spark.sparkContext.defaultParallelism
+    if not SPREAD_MIN_BYTES <= size <= SPREAD_MAX_BYTES:
         return scan
-    tasks = max(len(scan.inputFiles()), size // ROW_GROUP_BYTES)
-    return scan.repartition(cores, *keys) if 2 * tasks < cores else scan
+    tasks = 0
+    for uri in scan.inputFiles():
+        tasks += files.count_row_groups(spark, uri) if uri.endswith(".parquet") else 1
+        if 3 * tasks > cores:
+            return scan
+    return scan.repartition(cores, *keys)
 
 
 def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], Result]], width: int = 8) -> list[Result]:

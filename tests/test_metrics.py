@@ -182,7 +182,7 @@ def test_isotonic_query(spark, odd_dir):
 def test_isotonic_blocks_pool_across_slices(spark):
     pairs = noisy_pairs(20_000)
     fitted = IsotonicCalibration.fit(outcomes(spark, pairs))
-    assert fitted.order.n_slices > 2
+    assert SlicedOrder.sampled(ranking.tally(outcomes(spark, pairs), BY), "score").n_slices > 2
     rows = sorted(fitted.apply(outcomes(spark, pairs)).select("score", "calibrated", "n_fraud").collect())
     scores, values, labels = map(np.array, zip(*rows))
     assert len(rows) == len(pairs) and np.all(np.diff(values) >= 0)
