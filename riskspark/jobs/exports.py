@@ -24,8 +24,7 @@ def ingest_exports(lines: DataFrame, output_dir: str) -> DataFrame:
 
     ``merged`` and ``quarantine`` in ``output_dir`` are replaced, so a rerun adds no rows. Returns ``merged``.
     """
-    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    checked = materialize(check_lines(lines).withColumn("line_text", text_if_rejected))
+    checked = materialize(check_lines(lines))
 
     def by_folder(file_kind: str) -> DataFrame:
         folder = F.regexp_replace(FILE, r"/?[^/]*\z", "")

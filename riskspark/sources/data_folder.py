@@ -25,6 +25,8 @@ TABLE_NAMES = (
     "saved_tree",
     "saved_net",
 )
+# Statistics cost little more per row than a shuffle, so spreading a scan for them pays only from this size.
+STATISTICS_SPREAD_BYTES = 8 << 20
 
 
 class DataFolder:
@@ -35,9 +37,11 @@ class DataFolder:
         self.data_dir = str(data_dir).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table is stored."""
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return self.spark.read.parquet(self.path(name))
 
     @cached_property
@@ -52,6 +56,7 @@ class DataFolder:
 
     @cached_property
     def time_split(self) -> Split:
+        """The history's exact 60/20/20 split by time."""
         return split_by_time(self.transactions)
 
     def history(self) -> DataFrame:
@@ -62,17 +67,17 @@ class DataFolder:
         """The earliest 60 per cent of ``history``, on which encoders are fitted."""
         return self.history().where(self.time_split.is_train)
 
-    def train_transactions(self) -> DataFrame:
-        """The same rows without their identity facts."""
-        return spread_over_cores(self.transactions, ID).where(self.time_split.is_train)
-
     def held_out_history(self) -> DataFrame:
         """The valid and the test period of ``history``, with ``split_name``."""
         return self.time_split.assign(self.history().where(self.time_split.is_held_out))
 
     def history_parts(self) -> list[DataFrame]:
         """``history`` for statistics per column; see ``column_parts``."""
-        return column_parts(spread_over_cores(self.transactions, ID), self.identities)
+        return column_parts(self._for_statistics(), self.identities)
+
+    def train_transactions(self) -> DataFrame:
+        """The rows of ``train_history`` without their identity facts, for statistics per column."""
+        return self._for_statistics().where(self.time_split.is_train)
 
     def train_parts(self) -> list[DataFrame]:
         """``train_history`` for statistics per column."""
@@ -90,3 +95,6 @@ class DataFolder:
     def scores(self) -> DataFrame:
         """The hold-out predictions of earlier models that are probabilities."""
         return probabilities(self.table("holdout_score"))
+
+    def _for_statistics(self) -> DataFrame:
+        return spread_over_cores(self.transactions, ID, min_bytes=STATISTICS_SPREAD_BYTES)

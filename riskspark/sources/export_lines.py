@@ -67,13 +67,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Validate every data line against the declared types of its kind of file.
 
     ``reason`` is null for a good line, and otherwise the first of ``too_many_fields``, ``bad_number`` (with
-    ``bad_column``) and ``no_id``. ``values`` holds the texts in the order of the declared columns.
+    ``bad_column``) and ``no_id``. ``values`` holds the texts in the order of the declared columns, and only a
+    rejected line keeps its ``line_text``.
     """
     declared = constant(DECLARED_TYPES, "map<string,map<string,string>>")[F.col("file_kind")]
     headers = _headers(lines).where(declared.isNotNull()).withColumns(
         {
             "types": F.transform("header", lambda name: declared[name]),
-            "positions": F.transform(F.map_keys(declared), lambda name: _position_in_header(name)),
+            "positions": F.transform(F.map_keys(declared), _position_in_header),
             "id_position": _position_in_header(F.lit(ID)),
         }
     )
@@ -92,7 +93,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         F.transform("positions", lambda position: F.get(fields, position)).alias("values"),
     )
     # A filter cannot be pushed through a generator. If it were, it would split the line again for every use.
-    return measured.select(FILE, "file_kind", "line_no", "line_text", F.inline(F.array(verdict)))
+    checked = measured.select(FILE, "file_kind", "line_no", "line_text", F.inline(F.array(verdict)))
+    return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def _position_in_header(name: Column) -> Column:

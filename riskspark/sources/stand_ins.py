@@ -74,7 +74,8 @@ def stand_in_transactions(spark: SparkSession, n_rows: int, seed: int) -> DataFr
     for name, share in MISSING_SHARES.items():
         values[name] = f"if({_uniform(name + ' missing')} < {share}D, NULL, {values[name]})"
     rows = _seeded_ids(spark, n_rows, seed).selectExpr("*", f"{_uniform(LABEL)} < {FRAUD_RATE}D AS {LABEL}")
-    return _typed(rows, values, schema.TRANSACTION_TYPES)
+    # The boundary keeps later projections from merging with this one into a method too large for the JVM to compile.
+    return _typed(rows, values, schema.TRANSACTION_TYPES).coalesce(_n_tasks(spark, n_rows))
 
 
 def stand_in_identities(spark: SparkSession, n_transactions: int, seed: int) -> DataFrame:
@@ -88,9 +89,12 @@ def stand_in_identities(spark: SparkSession, n_transactions: int, seed: int) ->
     return _typed(rows, values, schema.IDENTITY_TYPES)
 
 
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+
+
 def _seeded_ids(spark: SparkSession, n_rows: int, seed: int) -> DataFrame:
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
-    ids = spark.range(FIRST_ID, FIRST_ID + n_rows, numPartitions=n_tasks)
+    ids = spark.range(FIRST_ID, FIRST_ID + n_rows, numPartitions=_n_tasks(spark, n_rows))
     return ids.selectExpr(f"id AS {ID}", f"xxhash64({int(seed)}L, id) AS row_seed")
 
 

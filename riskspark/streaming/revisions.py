@@ -8,7 +8,7 @@ stored totals add up these signed rows. No batch ever has to read the earlier tr
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +25,9 @@ SIGN = "sign"
 # One state entry covers 2 ** 10 neighbouring ids, which bounds its size and spares most calls into Python.
 BLOCK_BITS = 10
 
+# By transaction and name of the fact: the rank of the row that counts, and its value as JSON.
+Holdings = dict[int, dict[str, tuple[int, str]]]
+
 
 class Fact(NamedTuple):
     """Of the rows of a transaction in which the struct ``value`` is not null, that of highest ``rank`` counts."""
@@ -47,30 +50,37 @@ def revisions(stream: DataFrame, facts: Mapping[str, Fact]) -> DataFrame:
 
     def revise(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = dict(json.loads(state.get[0])) if state.exists else {}
-        before = {}
-        for frame in frames:
-            for name, rank_column in zip(names, ranks):
-                for key, rank, value in zip(frame[ID].tolist(), frame[rank_column].tolist(), frame[name]):
-                    known = held.get(key, {})
-                    if value is not None and (name not in known or rank > known[name][0]):
-                        before.setdefault(key, known)
-                        held[key] = {**known, name: (rank, value)}
-        if before:
-            state.update((json.dumps(list(held.items())),))
-            changes = [
-                (key, sign, *(known[name][1] if name in known else None for name in names))
-                for key, old in before.items()
-                for sign, known in ((-1, old), (1, held[key]))
-                if known
-            ]
-            yield pd.DataFrame(changes, columns=[ID, SIGN, *names])
+        revised = _outranked(held, frames, names)
+        if not revised:
+            return
+        state.update((json.dumps(list((held | revised).items())),))
+        withdrawn = [(key, -1, held[key]) for key in revised if key in held]
+        added = [(key, 1, known) for key, known in revised.items()]
+        rows = [
+            (key, sign, *(known[name][1] if name in known else None for name in names))
+            for key, sign, known in withdrawn + added
+        ]
+        yield pd.DataFrame(rows, columns=[ID, SIGN, *names])
 
     schema = ", ".join([f"{ID} bigint", f"{SIGN} bigint", *(f"{name} string" for name in names)])
+    # With a null among them, pandas would turn the ranks into floats.
     blocks = batch_winners(claims, ID, ranks).fillna(0, ranks).groupBy("block")
     signed = blocks.applyInPandasWithState(revise, schema, "held string", "append", GroupStateTimeout.NoTimeout)
     return signed.withColumns({name: F.from_json(name, types[name].dataType) for name in names})
 
 
+def _outranked(held: Holdings, frames: Iterable[pd.DataFrame], names: Sequence[str]) -> Holdings:
+    """All facts of those transactions for which a new row outranks one of the facts held."""
+    revised = {}
+    for frame in frames:
+        for name in names:
+            for key, rank, value in zip(frame[ID].tolist(), frame[f"{name}_rank"].tolist(), frame[name]):
+                known = revised.get(key) or held.get(key, {})
+                if pd.notna(value) and (name not in known or rank > known[name][0]):
+                    revised[key] = known | {name: (rank, value)}
+    return revised
+
+
 @dataclass(frozen=True)
 class RunningTotals:
     """A stored table of sums by ``keys``. ``finish`` appends derived columns and drops emptied rows."""

@@ -124,11 +124,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
+def spread_over_cores(scan: DataFrame, *keys: str, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Repartition a small scan whose few row groups would leave most cores idle. Others are returned untouched."""
     spark, size = scan.sparkSession, estimated_bytes(scan)
     cores = spark.sparkContext.defaultParallelism
-    if not SPREAD_MIN_BYTES <= size <= SPREAD_MAX_BYTES:
+    if not min_bytes <= size <= SPREAD_MAX_BYTES:
         return scan
     tasks = 0
     for uri in scan.inputFiles():

@@ -20,7 +20,7 @@ from riskspark.sinks.stored_table import StoredTable
 from riskspark.sources.data_folder import DataFolder
 from tests import brute_force
 from tests.brute_force import grouped, labelled_scores, roc_auc
-from tests.odd_tables import read_records
+from tests.odd_tables import read_records, write_file
 
 EVALUATION_ARTIFACTS = {"roc_curve", "precision_recall_curve", "confusion_matrix", "metrics"}
 
@@ -144,6 +144,23 @@ def test_constant_and_empty_features_earn_nothing(spark, odd_dir):
     assert features["v48"] == features["v49"] == (0, [0] * 5, False)
 
 
+@pytest.mark.parametrize(
+    ("query", "options", "n_rows"),
+    [
+        (training.tree_parameter_search, {"budget": Budget(2, 2, 1)}, 2),
+        (training.train_neural_model, {"budget": Budget(1, 2, 1)}, 4),
+        (training.cross_validated_scores, {"n_rounds": 1}, 4),
+        (training.null_importance_selection, {"n_rounds": 1}, 100),
+    ],
+    ids=["tree search", "network", "folds", "null importance"],
+)
+def test_four_transactions_without_a_fraud(spark, tmp_path, query, options, n_rows):
+    records = [{"transactionid": key, "isfraud": 0, "transactiondt": key} for key in range(4)]
+    write_file(tmp_path, "train_transaction", records, 0)
+    rows = query(spark, str(tmp_path), **options).collect()
+    assert len(rows) == n_rows and not any(cell != cell for row in rows for cell in row)
+
+
 def test_training_tables_can_be_read_by_split_and_carry_their_notes(spark, small_dir, tmp_path):
     encoding.build_tree_training_table(spark, small_dir, str(tmp_path))
     encoding.build_neural_training_table(spark, small_dir, str(tmp_path))

@@ -75,6 +75,16 @@ def test_the_tree_table_scores_raw_rows_as_mllib_scores_vectors(planted):
     assert all((row.score > 0.5) == row.isfraud for row in rows)
 
 
+def test_a_few_missing_numbers_are_told_from_the_lowest_ones(spark):
+    rows = spark.range(8000).selectExpr(
+        "id AS transactionid", "if(id % 400 = 0, NULL, id) AS amount", "tinyint(amount IS NULL) AS isfraud"
+    )
+    settings = TreeSettings(max_depth=1, min_child_samples=5, feature_fraction=1.0, bagging_fraction=1.0)
+    with tree_learner(rows) as learner:
+        scored = trees.score_with_trees(rows, learner.fit(settings, 1), ["isfraud"]).collect()
+    assert all((row.score > 0.5) == row.isfraud for row in scored)
+
+
 def test_a_fit_is_cut_at_its_best_round(planted):
     train, valid = planted.where("transactionid < 2400"), planted.where("transactionid >= 2400")
     with tree_learner(train) as learner:
