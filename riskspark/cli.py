@@ -8,6 +8,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from fractions import Fraction
 from importlib import import_module
 
@@ -47,8 +48,7 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join transactions and identities, narrow their types and store the table `merged`."""
-    inputs = loading.read_inputs(spark, args.transactions, args.identities, args.rows)
-    loading.store_merged(*inputs, f"{args.output}/merged", narrow_types=not args.keep_types)
+    loading.store_merged(*_inputs(spark, args), f"{args.output}/merged", narrow_types=not args.keep_types)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,8 +72,7 @@ def network(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score transactions with the model and threshold of a training run, into the table `scores`."""
-    inputs = loading.read_inputs(spark, args.transactions, args.identities, args.rows)
-    publish(score_transactions(*inputs, args.run), f"{args.output}/scores")
+    publish(score_transactions(*_inputs(spark, args), args.run), f"{args.output}/scores")
 
 
 def evaluate_scores(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,11 +109,17 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame | None]:
+    roles = loading.Roles(args.id_column, args.label_column, args.time_column, args.amount_column)
+    generated = (f"{args.output}/transaction", args.identities or f"{args.output}/identity")
+    sources = (args.transactions, args.identities) if args.transactions else generated
+    return loading.read_inputs(spark, *sources, args.rows, roles)
+
+
 def _training_rows(spark: SparkSession, args: argparse.Namespace) -> TrainingRows:
     shares = Shares(args.test_share, args.valid_share)
     options = DataOptions(args.split, shares, args.seed, args.as_categories, args.frequency_columns, args.drop_time)
-    inputs = loading.read_inputs(spark, args.transactions, args.identities, args.rows)
-    return TrainingRows.build(*inputs, options).stored()
+    return TrainingRows.build(*_inputs(spark, args), options).stored()
 
 
 def _budget(args: argparse.Namespace) -> Budget:
@@ -127,9 +132,12 @@ def _print_metrics(run: Run) -> None:
 
 
 def _add_inputs(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--transactions", required=True, help="CSV with a header, Parquet, or a catalog table")
-    parser.add_argument("--identities", help="likewise; the job carries on without it if it is absent")
-    parser.add_argument("--rows", type=int, help="use only this many transactions, those of lowest id")
+    add = parser.add_argument
+    add("--transactions", help="CSV with a header, Parquet or a catalog table; else what `generate` put in the output")
+    add("--identities", help="likewise; the job carries on without it if it is absent")
+    add("--rows", type=int, help="use only this many transactions, those of lowest id")
+    for role, name in asdict(loading.Roles()).items():
+        add(f"--{role}-column", default=name, help=f"the input column that holds the {role}")
 
 
 def _add_training_options(parser: argparse.ArgumentParser, experiment: str, steps: str, budget: Budget) -> None:

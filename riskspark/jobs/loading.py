@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.csv_text import canonical_name
 from riskspark.functions.missing import nan_as_null
 from riskspark.operators.joins import attach_identity
 from riskspark.operators.narrowing import narrow, number_bytes
 from riskspark.operators.selection import first_rows
-from riskspark.schema import DELIVERY, ID, RECEIVED
+from riskspark.schema import AMOUNT, DELIVERY, ID, LABEL, RECEIVED, TIME
 from riskspark.sinks.keyed_table import KeyedTable
 from riskspark.sinks.stored_table import publish
 from riskspark.sources.tables import open_table, require_table
@@ -23,14 +25,34 @@ LAST_DELIVERY = "last_delivery_id"
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Roles:
+    """What the input calls the columns that the jobs rely on."""
+
+    id: str = ID
+    label: str = LABEL
+    time: str = TIME
+    amount: str = AMOUNT
+
+    def rename(self, df: DataFrame) -> DataFrame:
+        """Give those of these columns that ``df`` has their standard names."""
+        return df.withColumnsRenamed(dict(zip(map(canonical_name, astuple(self)), astuple(Roles()))))
+
+
 def read_inputs(
-    spark: SparkSession, transaction_source: str, identity_source: str | None = None, row_limit: int | None = None
+    spark: SparkSession,
+    transaction_source: str,
+    identity_source: str | None = None,
+    row_limit: int | None = None,
+    roles: Roles = Roles(),
 ) -> tuple[DataFrame, DataFrame | None]:
     """Open both inputs, each CSV with a header or a table. Only the transactions must exist.
 
     ``row_limit`` keeps the transactions of lowest id for a quick experiment; the identities are never limited.
     """
-    transactions = require_table(spark, transaction_source)
+    transactions = roles.rename(require_table(spark, transaction_source))
+    if ID not in transactions.columns:
+        raise ValueError(f"the input {transaction_source} has no column {roles.id}")
     if row_limit is not None:
         transactions = first_rows(transactions, ID, row_limit)
     _report("transactions", transactions)
@@ -39,6 +61,7 @@ def read_inputs(
     if identities is None:
         log.warning("no identity input at %s; carrying on with the transactions alone", identity_source)
     else:
+        identities = roles.rename(identities)
         _report("identities", identities)
     return transactions, identities
 

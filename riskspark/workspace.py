@@ -76,7 +76,20 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and read that. Unlike a checkpoint, it can be read by column."""
-    folder = scratch_folder(df.sparkSession)
+    return _write_and_read(df, scratch_folder(df.sparkSession), partition_by)
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for a table that is needed only inside the block."""
+    folder = files.OwnFolder(df.sparkSession, fresh_folder(df.sparkSession, "scratch"))
+    try:
+        yield _write_and_read(df, folder.path, ())
+    finally:
+        folder.remove()
+
+
+def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     df.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -47,6 +47,21 @@ def test_load_can_keep_the_types(spark, stand_ins, tmp_path):
     assert merged.count() == 4000 and dict(merged.dtypes)["transactionamt"] == "double"
 
 
+def test_the_generated_files_are_the_default_input(spark, stand_ins):
+    main(["load", "--rows", "10", "--output", str(stand_ins)])
+    merged = StoredTable(spark, f"{stand_ins}/merged").read()
+    assert (merged.count(), len(merged.columns)) == (10, 142)
+
+
+def test_other_column_names_can_play_the_roles(spark, tmp_path):
+    (tmp_path / "payments.csv").write_text("PaymentNo,Disputed\n7,1\n")
+    (tmp_path / "devices.csv").write_text("PaymentNo,Kind\n7,phone\n")
+    inputs = ["--transactions", f"{tmp_path}/payments.csv", "--identities", f"{tmp_path}/devices.csv"]
+    main(["load", *inputs, "--id-column", "PaymentNo", "--label-column", "Disputed", "--output", str(tmp_path)])
+    row = StoredTable(spark, f"{tmp_path}/merged").read().first()
+    assert row.asDict() == {"transactionid": 7, "isfraud": 1, "kind": "phone"}
+
+
 def test_an_absent_input_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="nowhere.csv does not exist"):
         main(["load", "--transactions", f"{tmp_path}/nowhere.csv", "--output", str(tmp_path)])
