@@ -1,8 +1,9 @@
-"""Scoring new transactions with what a training run has saved."""
+"""Scoring new transactions with saved models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskspark.jobs.evaluation import read_metrics
 from riskspark.jobs.training_tables import FREQUENCIES, FREQUENCY_COLUMNS, model_features
@@ -32,3 +33,18 @@ def score_transactions(transactions: DataFrame, identities: DataFrame | None, ru
     metrics = read_metrics(spark, run_folder).first()
     threshold = metrics.threshold if metrics else DEFAULT_THRESHOLD
     return with_decisions(score_with(features, model, [ID]).select(ID, SCORE), threshold)
+
+
+def score_with_ensemble(rows: DataFrame, trees: DataFrame, networks: DataFrame) -> DataFrame:
+    """Per transaction: ``tree_score``, the networks' mean ``network_score``, and ``score`` halfway between them.
+
+    Without any network, the score is that of the trees.
+    """
+    by_trees = score_with_trees(rows, trees, [ID]).select(ID, F.col(SCORE).alias("tree_score"))
+    by_networks = score_with_networks(rows, networks, [ID]).select(ID, F.col(SCORE).alias("network_score"))
+    return (
+        by_trees.unionByName(by_networks, allowMissingColumns=True)
+        .groupBy(ID)
+        .agg(F.max("tree_score").alias("tree_score"), F.avg("network_score").alias("network_score"))
+        .withColumn(SCORE, (F.col("tree_score") + F.coalesce("network_score", "tree_score")) / 2)
+    )

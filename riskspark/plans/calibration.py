@@ -1,14 +1,16 @@
-"""Calibrating the stored scores: fitted on each model's valid rows and applied to its test rows."""
+"""Calibrating scores: fitted on each model's valid rows and applied to its test rows or to the feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.models.trees import score_with_trees
 from riskspark.operators.calibration import IsotonicCalibration, SigmoidCalibration, reliability_table
 from riskspark.operators.decisions import split_outcomes
+from riskspark.operators.ranking import outcomes_of
 from riskspark.plans import sql_parts as sql
-from riskspark.schema import ID, MODEL, SCORE, SPLIT
+from riskspark.schema import ID, LABEL, MODEL, SCORE, SPLIT
 from riskspark.sources.data_folder import DataFolder
 
 
@@ -39,3 +41,15 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test scores as probabilities, through the best non-decreasing fit per model."""
     valid, test = _valid_and_test(spark, data_dir)
     return IsotonicCalibration.fit(valid).apply(test)
+
+
+def calibrated_feed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved tree model's scores of the incoming transactions as probabilities, by its valid period."""
+    data = DataFolder(spark, data_dir)
+    model = data.table("saved_tree")
+
+    def scored(rows: DataFrame, kept: str) -> DataFrame:
+        return score_with_trees(rows, model, [kept]).withColumn(MODEL, F.lit("tree"))
+
+    valid = outcomes_of(scored(data.history().where(data.time_split.is_valid), LABEL), [MODEL])
+    return IsotonicCalibration.fit(valid).apply(scored(data.feed(), ID)).select(ID, SCORE, "calibrated")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskspark.jobs.scoring import score_with_ensemble
 from riskspark.models import trees
 from riskspark.models.boosting import TREE_BUDGET
 from riskspark.models.networks import NET_NAME, score_with_networks
@@ -37,6 +38,13 @@ def score_feed_with_saved_nets(spark: SparkSession, data_dir: str, output_dir: s
     return publish(score_with_networks(data.feed(), data.table("saved_net"), [ID]), f"{output_dir}/network_scores")
 
 
+def score_feed_with_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every incoming transaction's blended score, to which the trees and the networks each give half."""
+    data, output_dir = DataFolder(spark, data_dir), output_dir or fresh_folder(spark, "scores")
+    scores = score_with_ensemble(data.feed(), data.table("saved_tree"), data.table("saved_net"))
+    return publish(scores, f"{output_dir}/ensemble_scores")
+
+
 def evaluate_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test the tree model: a threshold from the valid period, and one row of metrics on the test period."""
     data = DataFolder(spark, data_dir)

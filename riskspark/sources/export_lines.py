@@ -21,8 +21,9 @@ from riskspark.workspace import broadcast_if_small, materialize
 FILE = "file_name"
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 DECLARED_TYPES = {"transaction": TRANSACTION_TYPES, "identity": IDENTITY_TYPES}
+NUMBER_TYPES = ("double", "bigint", "tinyint")
 # Up to this many files, the lines stay where they are. Beyond it they are shuffled, large files in pieces.
-MAX_BROADCAST_HEADERS = 10_000
+MAX_BROADCAST_HEADERS = 20_000
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,46 +71,52 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``bad_column``) and ``no_id``. ``values`` holds the texts in the order of the declared columns, and only a
     rejected line keeps its ``line_text``.
     """
-    declared = constant(DECLARED_TYPES, "map<string,map<string,string>>")[F.col("file_kind")]
-    headers = _headers(lines).where(declared.isNotNull()).withColumns(
-        {
-            "types": F.transform("header", lambda name: declared[name]),
-            "positions": F.transform(F.map_keys(declared), _position_in_header),
-            "id_position": _position_in_header(F.lit(ID)),
-        }
+    names = constant({kind: list(types) for kind, types in DECLARED_TYPES.items()}, "map<string,array<string>>")
+    declared, fields, positions = names[F.col("file_kind")], F.col("fields"), F.col("positions")
+    layouts = _headers(lines).where(declared.isNotNull()).select(
+        FILE,
+        "file_kind",
+        F.transform("header", _type_code).alias("type_codes"),
+        F.transform(declared, lambda name: _position(F.col("header"), name)).alias("positions"),
     )
-    fields = F.col("fields")
-    is_broken = F.zip_with(fields, F.col("types"), _is_broken)
-    measured = _data_lines(lines, headers).withColumn(
-        "bad_column", F.get("header", F.array_position(is_broken, True).cast("int") - 1)
-    )
-    is_too_long = F.size(fields) > F.size("header")
+    first_broken = _position(F.zip_with(fields, F.col("type_codes"), _is_broken), F.lit(True))
+    measured = _data_lines(lines, layouts).withColumn("first_broken", first_broken)
+
+    is_too_long, has_bad_number = F.size(fields) > F.size("type_codes"), F.col("first_broken") >= 0
+    bad_column = F.get(declared, _position(positions, F.col("first_broken")))
     verdict = F.struct(
         F.when(is_too_long, "too_many_fields")
-        .when(F.col("bad_column").isNotNull(), "bad_number")
-        .when(F.get(fields, "id_position").isNull(), "no_id")
+        .when(has_bad_number, "bad_number")
+        .when(F.get(fields, positions[_position(declared, F.lit(ID))]).isNull(), "no_id")
         .alias("reason"),
-        F.when(~is_too_long, F.col("bad_column")).alias("bad_column"),
-        F.transform("positions", lambda position: F.get(fields, position)).alias("values"),
+        F.when(has_bad_number & ~is_too_long, bad_column).alias("bad_column"),
+        F.transform(positions, lambda position: F.get(fields, position)).alias("values"),
     )
     # A filter cannot be pushed through a generator. If it were, it would split the line again for every use.
     checked = measured.select(FILE, "file_kind", "line_no", "line_text", F.inline(F.array(verdict)))
     return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
-def _position_in_header(name: Column) -> Column:
-    """From 0, and -1 for a name that the header lacks."""
-    return F.array_position("header", name).cast("int") - 1
+def _position(array: Column, element: Column) -> Column:
+    """From 0, and -1 for an element that the array lacks."""
+    return F.array_position(array, element).cast("int") - 1
 
 
-def _is_broken(text: Column, data_type: Column) -> Column:
-    return (
-        F.when(text.isNull(), False)
-        .when(data_type == "double", parse_number(text).isNull())
-        .when(data_type == "bigint", parse_integer(text, "bigint").isNull())
-        .when(data_type == "tinyint", parse_integer(text, "tinyint").isNull())
-        .otherwise(False)
-    )
+def _type_code(name: Column) -> Column:
+    """A column's position in ``NUMBER_TYPES``, null for text. One byte per column keeps the headers small."""
+    codes = {
+        kind: {column: NUMBER_TYPES.index(declared) for column, declared in types.items() if declared != "string"}
+        for kind, types in DECLARED_TYPES.items()
+    }
+    return constant(codes, "map<string,map<string,tinyint>>")[F.col("file_kind")][name]
+
+
+def _is_broken(text: Column, type_code: Column) -> Column:
+    verdict = F.when(text.isNull() | type_code.isNull(), False)
+    for code, data_type in enumerate(NUMBER_TYPES):
+        number = parse_number(text) if data_type == "double" else parse_integer(text, data_type)
+        verdict = verdict.when(type_code == code, number.isNull())
+    return verdict
 
 
 def accepted_rows(checked: DataFrame, file_kind: str) -> DataFrame:

@@ -97,7 +97,8 @@ def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str]) ->
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a result that is probably small, ready to be joined.
 
-    It is broadcast only if it proves to be small. Otherwise it becomes a scratch table and joins shuffle.
+    It is marked for broadcast only if it proves to be small. Otherwise it becomes a scratch table, which Spark joins
+    like any other.
     """
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
