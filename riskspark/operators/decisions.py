@@ -41,10 +41,10 @@ def valid_thresholds(scores: DataFrame) -> DataFrame:
 def with_decisions(scores: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Append the model's ``threshold``, 0.5 if it has none, and ``predicted``: whether the score reaches it."""
     if isinstance(thresholds, DataFrame):
-        judged = left_join(scores, thresholds, [MODEL]).fillna(DEFAULT_THRESHOLD, [THRESHOLD])
+        paired = left_join(scores, thresholds, [MODEL]).fillna(DEFAULT_THRESHOLD, [THRESHOLD])
     else:
-        judged = scores.withColumn(THRESHOLD, F.lit(float(thresholds)))
-    return judged.withColumn("predicted", (F.col(SCORE) >= F.col(THRESHOLD)).cast("int"))
+        paired = scores.withColumn(THRESHOLD, F.lit(float(thresholds)))
+    return paired.withColumn("predicted", (F.col(SCORE) >= F.col(THRESHOLD)).cast("int"))
 
 
 def counts_at(outcomes: DataFrame, thresholds: Thresholds, *other_figures: Column) -> DataFrame:

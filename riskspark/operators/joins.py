@@ -60,7 +60,7 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: in
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, key: Column, hot_rows: int) -> tuple[list[int], list[int]]:
-    """Hashes of the hottest keys, each listed for the side that has more of its rows, judged by a sample."""
+    """Hashes of the hottest keys, each listed for the side that has more of its rows, by a sample."""
     fraction = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
     sides = left.select(key.alias("key"), F.lit(1).alias("side")).union(right.select(key, F.lit(-1)))
     hottest = (

@@ -130,6 +130,7 @@ class ClassCounts:
 
     @classmethod
     def of(cls, df: DataFrame) -> ClassCounts:
+        """Count the labelled rows of a table."""
         return cls(*df.agg(*class_counts()).first())
 
     @property
@@ -142,6 +143,7 @@ class ClassCounts:
         return self.n_legit / max(self.n_fraud, 1)
 
     def row_weight(self) -> Column:
+        """``fraud_weight`` for a fraud and 1 for any other row."""
         return F.when(F.col(LABEL) == 1, self.fraud_weight).otherwise(1.0)
 
 

@@ -192,7 +192,7 @@ blended AS (
     SELECT DISTINCT transactionid, split_name, t.isfraud, (t.score + n.score) / 2 AS score
     FROM probabilities t JOIN probabilities n USING (transactionid, split_name)
     WHERE t.model_name = 'tree' AND n.model_name = 'neural'),
-judged AS (FROM blended WHERE isfraud IN (0, 1)), {sql.curves("judged", "split_name")}
+known AS (FROM blended WHERE isfraud IN (0, 1)), {sql.curves("known", "split_name")}
 SELECT *, (score >= threshold)::INT AS predicted
 FROM (SELECT *, coalesce((SELECT best_score FROM quality WHERE split_name = 'valid'), 0.5) AS threshold
       FROM blended)"""

@@ -122,6 +122,6 @@ def generate_fixture_transactions(spark: SparkSession, data_dir: str, output_dir
 
 
 def generate_fixture_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the stand-in identities that go with those transactions."""
+    """Write the stand-in identities that go with the stand-in transactions."""
     n_rows = DataFolder(spark, data_dir).transactions.count()
     return exports.write_stand_in_identities(spark, n_rows, SEED, output_dir or fresh_folder(spark, "stand-in"))

@@ -63,7 +63,7 @@ FROM verdicts"""
 
 
 def evaluate_saved_nets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-test each saved network in the same way, so that the models can be compared on the same periods."""
+    """Back-test each saved network on the periods on which the trees are, so that the models can be compared."""
     data = DataFolder(spark, data_dir)
     scores = score_with_networks(data.held_out_history(), data.table("saved_net"), [LABEL, SPLIT])
     return decisions.back_test(scores.withColumnRenamed(NET_NAME, MODEL)).withColumnRenamed(MODEL, NET_NAME)

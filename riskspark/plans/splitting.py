@@ -21,7 +21,7 @@ TIME_SPLIT_SQL = f"WITH {sql.HISTORY} SELECT transactionid, transactiondt, isfra
 
 
 def approx_time_split(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
-    """The same in fewer passes: sizes may be off by ``tolerance`` of the rows, but the parts never overlap."""
+    """A split by time in fewer passes: sizes may be off by ``tolerance`` of the rows, but parts never overlap."""
     rows = DataFolder(spark, data_dir).transactions.select(ID, TIME)
     return split_by_time(rows, tolerance=tolerance).assign(rows)
 

@@ -49,6 +49,7 @@ class KeyedTable(StoredTable):
             self.replace(self.read())
 
     def read(self) -> DataFrame:
+        """The winning row of every key, pending batches included."""
         return self._merged(None)
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ from riskspark.operators.medians import summarize
 from riskspark.operators.preprocessing import Preprocessing
 from riskspark.operators.scaling import Scaler
 from riskspark.operators.vocabulary import Vocabulary, embedding_dim
+from riskspark.plans import encoding
+from tests import odd_tables
 from tests.brute_force import is_missing
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 COLUMN_DRAWS = {
     "normal": lambda rng, i: rng.gauss(0, 1),
@@ -110,3 +112,16 @@ def test_preprocessing_survives_json_and_needs_no_label(spark):
     restored = Preprocessing.from_dict(json.loads(json.dumps(fitted.to_dict())))
     assert restored == fitted
     assert restored.apply(table.drop("isfraud")).collect() == fitted.apply(table).drop("isfraud").collect()
+
+
+def test_held_out_rows_do_not_affect_the_encoding_of_train_rows(spark, odd_dir, tmp_path):
+    rows = odd_tables.read_records(odd_dir, "train_transaction")
+    rows.sort(key=lambda row: (row["transactiondt"], row["transactionid"]))
+    n_train = len(rows) - 2 * (len(rows) // 5)
+    altered = rows[:n_train] + [row | {"c1": 1e6, "m1": "new", "isfraud": 1} for row in rows[n_train:]]
+
+    def train_vectors(records, folder):
+        odd_tables.write_file(folder, "train_transaction", records, 0)
+        return encoding.build_neural_training_table(spark, str(folder)).where("split_name = 'train'").collect()
+
+    assert_same_rows(train_vectors(altered, tmp_path / "altered"), train_vectors(rows, tmp_path / "plain"))

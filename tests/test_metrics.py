@@ -80,6 +80,15 @@ def test_the_slices_do_not_change_the_curve(spark):
     assert row.threshold == brute_force.best_threshold(pairs)
 
 
+def test_only_the_order_of_the_scores_matters(spark):
+    plain, stretched, mirrored = (
+        ranking.metrics_at_best(ranking.curve_points(outcomes(spark, noisy_pairs(300, change)), BY), BY).first()
+        for change in (lambda score: score, lambda score: score**5, lambda score: -score)
+    )
+    assert stretched.asDict() == pytest.approx(plain.asDict() | {"threshold": plain.threshold**5})
+    assert mirrored.roc_auc == pytest.approx(1 - plain.roc_auc)
+
+
 def test_sampled_slices_divide_crowded_scores_evenly(spark):
     scores = spark.range(60_000).selectExpr("0.5 + id * id * 1e-20 AS score")
     sliced = SlicedOrder.sampled(scores, "score").with_slice(scores)

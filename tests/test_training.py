@@ -1,4 +1,4 @@
-"""The training queries from end to end, judged by their accuracy on held-out rows and by what they store."""
+"""The training queries from end to end, by their accuracy on held-out rows and by what they store."""
 
 import json
 from collections import Counter
