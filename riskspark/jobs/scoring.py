@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.jobs.evaluation import read_metrics
-from riskspark.jobs.training_tables import FREQUENCIES, FREQUENCY_COLUMNS, model_features
+from riskspark.jobs.training_tables import FeatureRecipe
 from riskspark.models.networks import NET_NAME, score_with_networks
 from riskspark.models.trees import score_with_trees
 from riskspark.operators.decisions import DEFAULT_THRESHOLD, with_decisions
-from riskspark.operators.dictionaries import with_frequency_features
 from riskspark.operators.joins import attach_identity
 from riskspark.schema import ID, SCORE
 from riskspark.sinks.stored_table import StoredTable
@@ -24,11 +23,7 @@ def score_transactions(transactions: DataFrame, identities: DataFrame | None, ru
     """
     spark = transactions.sparkSession
     model = StoredTable(spark, f"{run_folder}/model").read()
-    features = model_features(attach_identity(transactions, identities))
-    frequencies = StoredTable(spark, f"{run_folder}/{FREQUENCIES}")
-    if frequencies.exists():
-        features = with_frequency_features(features, frequencies.read(), frequencies.note(FREQUENCY_COLUMNS))
-
+    features = FeatureRecipe.load(spark, run_folder).apply(attach_identity(transactions, identities))
     score_with = score_with_networks if NET_NAME in model.columns else score_with_trees
     metrics = read_metrics(spark, run_folder).first()
     threshold = metrics.threshold if metrics else DEFAULT_THRESHOLD

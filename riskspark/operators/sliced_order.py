@@ -20,6 +20,7 @@ from riskspark.workspace import shuffle_partitions
 
 SLICE = "_slice"
 MIN_SLICE_ROWS = 2_000
+FULL_SLICE_ROWS = 1_000_000
 MAX_SLICES = 16_384
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -35,11 +36,12 @@ class SlicedOrder:
 
     @classmethod
     def sampled(cls, df: DataFrame, column: str) -> SlicedOrder:
-        """Place the cuts at quantiles of a sample whose size depends on the cluster, not on the data."""
+        """Place the cuts at quantiles of a sample, whose size ``MAX_SLICES`` bounds."""
         values = df.select(column)
         data_type = values.dtypes[0][1]
         n_rows = values.count()
-        n_slices = min(n_rows // MIN_SLICE_ROWS, SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
+        wanted = max(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), n_rows // FULL_SLICE_ROWS)
+        n_slices = min(wanted, n_rows // MIN_SLICE_ROWS, MAX_SLICES)
         if n_slices < 2:
             return cls(column, data_type, ())
         fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)

@@ -21,16 +21,23 @@ from riskspark.functions.sql_text import quoted
 
 FULL, PART = "full", "part"
 SCHEMA_NOTE = "schema"
-MARKER = re.compile(r"(?P<path>.*/(?P<number>\d{10})-(?P<kind>full|part)-\w+)/_SUCCESS")
+MARKER = re.compile(r"(?P<path>.*/(?P<number>\d{10})-(?P<kind>full|part)(-batch(?P<batch>\d+))?-\w+)/_SUCCESS")
 
 
 class Write(NamedTuple):
-    """One completed write."""
+    """One completed write. ``last_batch`` is the latest batch of a stream that the table holds after it."""
 
     number: int
     kind: str
+    last_batch: int | None
     path: str
 
+    @classmethod
+    def of(cls, marker: re.Match) -> Write:
+        """The write that a match of ``MARKER`` stands for."""
+        batch = marker["batch"]
+        return cls(int(marker["number"]), marker["kind"], None if batch is None else int(batch), marker["path"])
+
 
 class StoredTable:
     """A Parquet table in ``folder``.
@@ -49,7 +56,7 @@ class StoredTable:
     def writes(self) -> list[Write]:
         """All completed writes, oldest first."""
         markers = map(MARKER.fullmatch, files.matching(self.spark, f"{self.folder}/*-*-*/_SUCCESS"))
-        return [Write(int(found["number"]), found["kind"], found["path"]) for found in markers if found]
+        return [Write.of(found) for found in markers if found]
 
     def current(self) -> list[Write]:
         """The writes that make up the table now. All other subfolders can be deleted."""
@@ -62,8 +69,8 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch is already stored. A stream can only replay its last batch."""
-        last = self._last_number()
-        if batch_id < last:
+        last = self._last_write().last_batch
+        if last is not None and batch_id < last:
             raise RuntimeError(f"{self.folder} is ahead of the stream, whose checkpoint must have been lost")
         return batch_id == last
 
@@ -83,8 +90,9 @@ class StoredTable:
         """Add ``df`` to the table."""
         self._write(df, PART, batch_id, {})
 
-    def _last_number(self) -> int:
-        return max((write.number for write in self.writes()), default=-1)
+    def _last_write(self) -> Write:
+        writes = self.writes()
+        return writes[-1] if writes else Write(-1, FULL, None, self.folder)
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
@@ -103,8 +111,10 @@ class StoredTable:
     def _write(self, df: DataFrame, kind: str, batch_id: int | None, notes: Mapping[str, Any]) -> None:
         if batch_id is not None and self.has_batch(batch_id):
             return
-        number = self._last_number() + 1 if batch_id is None else batch_id
-        target = files.OwnFolder(self.spark, f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        last = self._last_write()
+        last_batch = last.last_batch if batch_id is None else batch_id
+        label = kind if last_batch is None else f"{kind}-batch{last_batch}"
+        target = files.OwnFolder(self.spark, f"{self.folder}/{last.number + 1:010d}-{label}-{uuid.uuid4().hex[:8]}")
         for name, content in {**notes, SCHEMA_NOTE: df.schema.jsonValue()}.items():
             files.write_json(self.spark, f"{target.path}/_{name}.json", content)
         writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

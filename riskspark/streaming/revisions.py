@@ -96,8 +96,7 @@ class RunningTotals:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of rows that consist of the keys, ``sign`` and the figures to sum."""
-        write_no = batch_id + 1
-        if self.table.has_batch(write_no):
+        if self.table.has_batch(batch_id):
             # A replayed batch is already in the totals, but only running it brings the state up to date.
             changes.write.format("noop").mode("append").save()
             return
@@ -106,7 +105,7 @@ class RunningTotals:
         if self.table.exists():
             signed = signed.unionByName(self.table.read().select(*signed.columns))
         totals = signed.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in figures))
-        self.table.replace(self.finish(totals), write_no)
+        self.table.replace(self.finish(totals), batch_id)
 
 
 def _signed(figure: str) -> Column:

@@ -97,13 +97,15 @@ def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str]) ->
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a result that is probably small, ready to be joined.
 
-    It is marked for broadcast only if it proves to be small. Otherwise it becomes a scratch table, which Spark joins
+    It is kept for broadcast only if it proves to be small. Otherwise it becomes a scratch table, which Spark joins
     like any other.
     """
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
         return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    small = df.sparkSession.createDataFrame(head, df.schema)
+    # Within its own limit Spark needs no hint, and it warns of every hint that does not end up in a join.
+    return small if fits_broadcast(small) else F.broadcast(small)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from riskspark.functions.features import with_basic_features
 from riskspark.functions.missing import nan_as_null
+from riskspark.jobs.training_tables import FeatureRecipe
 from riskspark.operators.narrowing import narrow, number_bytes
 from riskspark.schema import categorical_features, numeric_features
 
@@ -39,6 +40,12 @@ def test_a_missing_label_does_not_change_the_features(spark):
     assert [row.n_missing for row in featured(spark, "isfraud tinyint", [None, 1])] == [0, 0]
 
 
+def test_a_recipe_counts_missing_cells_over_the_columns_of_training(spark):
+    recipe = FeatureRecipe({"transactionid": "bigint", "isfraud": "tinyint", "id_01": "double", "deviceinfo": "string"})
+    without_identity = spark.createDataFrame([(1, None)], "transactionid bigint, remark string")
+    assert recipe.apply(without_identity).first().n_missing == 2
+
+
 def test_other_names_can_play_the_roles(spark):
     payments = spark.createDataFrame([(2.5, 7200, "a.b")], "`net amount` double, `at.second` bigint, shop string")
     row = with_basic_features(payments, amount="net amount", time="at.second", domains=["shop"]).first()

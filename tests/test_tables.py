@@ -51,6 +51,15 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).append(spark.range(1), 0)
 
 
+def test_compacting_between_two_batches_loses_neither(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key", "version")
+    table.upsert(spark.createDataFrame([(1, 1, "a")], VERSIONED), batch_id=0)
+    table.compact()
+    assert table.has_batch(0)
+    table.upsert(spark.createDataFrame([(2, 1, "b")], VERSIONED), batch_id=1)
+    assert sorted(table.read().collect()) == [(1, 1, "a"), (2, 1, "b")]
+
+
 def test_a_job_removes_only_its_own_superseded_writes(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     publish(spark.range(1), str(tmp_path))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -84,7 +85,7 @@ def test_searches_mark_and_log_their_best_trial(spark, medium_dir, tmp_path, sea
 def test_tuning_never_reads_the_test_rows(spark, small_dir, tmp_path):
     data = TrainingRows.build(DataFolder(spark, small_dir).transactions, None, DataOptions()).stored()
     trap = F.when(F.col("split_name") == "test", F.raise_error("a test row was read")).otherwise(F.col("c1"))
-    trapped = TrainingRows(data.rows.withColumn("c1", trap), data.options, data.counts)
+    trapped = replace(data, rows=data.rows.withColumn("c1", trap))
     assert len(tune_trees(trapped, Run(spark, str(tmp_path), "trees"), Budget(1, 2, 1))) == 1
 
 
