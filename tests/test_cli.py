@@ -62,6 +62,16 @@ def test_other_column_names_can_play_the_roles(spark, tmp_path):
     assert row.asDict() == {"transactionid": 7, "isfraud": 1, "kind": "phone"}
 
 
+def test_ingest_reads_folders_of_exports(spark, tmp_path):
+    (tmp_path / "in" / "monday").mkdir(parents=True)
+    # Made up for the test, with a last line that is broken on purpose.
+    (tmp_path / "in" / "monday" / "transaction.csv").write_text("TransactionID,C1\r\n1,2\r\n2,two\r\n")
+    main(["ingest", "--exports", f"{tmp_path}/in", "--output", str(tmp_path)])
+    merged, quarantine = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("merged", "quarantine"))
+    assert merged.select("folder", "transactionid", "c1").collect() == [("monday", 1, 2.0)]
+    assert quarantine.select("line_no", "line_text").collect() == [(3, "2,two")]
+
+
 def test_an_absent_input_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="nowhere.csv does not exist"):
         main(["load", "--transactions", f"{tmp_path}/nowhere.csv", "--output", str(tmp_path)])

@@ -79,6 +79,7 @@ def test_lines_of_a_split_file_are_numbered_in_order(spark, configure, tmp_path)
 
 
 def test_ingest_quarantines_and_a_rerun_adds_no_rows(spark, tmp_path, caplog):
+    # Made up for the test, with lines that are broken on purpose.
     write(tmp_path / "in/x/transaction.csv", "TransactionID,C1", "1,2", "2,two", ",3", "4,5,6", "", "5")
     write(tmp_path / "in/x/identity.csv", "id-01,TransactionID", "0.5,1")
     with caplog.at_level(logging.INFO, "riskspark"):
