@@ -26,6 +26,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(system.globStatus(location) or ()) > 0
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark reports the files that it reads."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a path that does not exist yet."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def count_row_groups(spark: SparkSession, uri: str) -> int:
     """The number of row groups in a Parquet file, which is the most tasks that can share in reading it."""
     jvm = spark._jvm
