@@ -6,8 +6,8 @@ A word is a run of bytes other than space, tab, line feed, vertical tab, form fe
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from riskspark.batches import Batches
 
 SLICE_BYTES = 1 << 20
+ROWS_PER_BATCH = 1000
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -47,6 +48,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
         yield pa.concat_batches(held)
 
 
+def from_rows(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
+    """Tuples as batches, without holding more than one batch of them."""
+    while some := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive stretches starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -107,3 +114,12 @@ def hash_grams(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
 def concatenate_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Join the consecutive lists between each two offsets into one, such as the ids of a text's words."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
+def positions_in(known: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """Where each of a few distinct values stands among many, or -1. Only the few are put in a hash table."""
+    wanted_as = pc.index_in(known, wanted).fill_null(-1).to_numpy()
+    hits = np.flatnonzero(wanted_as >= 0)
+    positions = np.full(len(wanted), -1)
+    positions[wanted_as[hits]] = hits
+    return positions

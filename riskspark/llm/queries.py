@@ -6,17 +6,24 @@ The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, `
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.llm.exact_dedup import find_exact_copies, normalised_text
 from riskspark.llm.frames import read_table, text_or_empty
+from riskspark.llm.licences import LicenceClassifier
+from riskspark.llm.minhash import Likeness
+from riskspark.llm.near_dedup import find_near_copies
 from riskspark.llm.packing import pack_documents
+from riskspark.llm.piece_lattice import decode, encode
 from riskspark.llm.sharding import write_shards
-from riskspark.llm.substring_dedup import remove_repeated_passages
+from riskspark.llm.substring_dedup import find_repeated_passages
 from riskspark.llm.tokenizing import tokenizer_file
+from riskspark.llm.top_k import quantise, top_inner_products
+from riskspark.llm.toxicity import THRESHOLD, ToxicityModel
 from riskspark.workspace import scratch_folder
 
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
@@ -36,7 +43,7 @@ FROM texts WINDOW same AS (PARTITION BY text)
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that an earlier one holds, and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = find_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(normalised_text()), 256).alias("kept_sha256"))
 
 
@@ -72,3 +79,87 @@ def tiered_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, linked by 80 per cent of their four-word shingles."""
+    return find_near_copies(read_table(spark, data_dir, "documents"), Likeness(shingle_words=4))
+
+
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four AS shingle FROM places
+    WINDOW four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER four = 4 OR place = 1
+),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model from the folder's labels of those ``docs`` that are not held out."""
+    return ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and how many lexicon terms were found in it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = fit_toxicity(spark, docs, data_dir).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, F.size("finds").alias("n_finds"))
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantising to 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def sentencepiece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = encode(read_table(spark, data_dir, "documents"), model_path)
+    round_trip = F.xxhash64(decode(F.col("ids"), model_path)) == F.col("text_hash")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's confirmed licence families, and the paragraphs that state them."""
+    docs = read_table(spark, data_dir, "documents")
+    return LicenceClassifier.fit(docs).scan(docs)

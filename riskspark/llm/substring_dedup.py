@@ -45,17 +45,36 @@ _OUTCOME = "id_rank long, text_hash long, start int, end int, bucket long, packe
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, bucket_runs: int = BUCKET_RUNS) -> DataFrame:
-    """Cut every word that lies in ``window`` consecutive words which a document of smaller id also holds.
+def find_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+    """Find every word that lies in ``window`` consecutive words which a document of smaller id also holds.
 
-    Windows are judged on the input, and repeats within one document stay. Every row comes back with the remaining
-    ``text``, its former ``n_words``, ``n_removed``, and the ``removed_spans`` of word positions, ends excluded. A
-    remaining word keeps the white space that followed it, and a text with nothing to cut is unchanged, null included.
+    One row per input row: ``doc_id``, the ``text`` without those words, its former ``n_words``, ``n_removed``, and the
+    ``removed_spans`` of word positions, ends excluded. Windows are judged on the input, and repeats within one document
+    stay. A remaining word keeps the white space that followed it, and a text with nothing to cut is unchanged.
 
-    Rows that share an id take nothing from each other, and a null id comes after all others. Texts may have any
-    length. Other columns are kept unless they have one of the names above, and an empty table gives no rows.
+    A null text has no words and stays null, and texts may have any length. Rows that share an id take nothing from
+    each other, and a null id comes after all others. Other columns are ignored, and an empty table gives no rows.
     ``bucket_runs`` is the size from which a bucket is divided; it never changes the result.
     """
+    marked, spans, remaining = _marked(docs.select("doc_id", "text"), window, bucket_runs)
+    n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return marked.select(
+        "doc_id",
+        remaining.alias("text"),
+        F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long").alias("n_words"),
+        n_removed.alias("n_removed"),
+        spans.alias("removed_spans"),
+    )
+
+
+def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """All rows and columns of ``docs``, with the texts that ``find_repeated_passages`` leaves."""
+    marked, _, remaining = _marked(docs, window, BUCKET_RUNS)
+    return marked.withColumn("text", remaining).drop(*marked.columns[len(docs.columns) :])
+
+
+def _marked(docs: DataFrame, window: int, bucket_runs: int) -> tuple[DataFrame, Column, Column]:
+    """The documents with working columns after their own, and in terms of those the spans and the remaining text."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     found = materialize_result(docs.sparkSession, lambda: _repeated_spans(docs, window, bucket_runs))
@@ -64,13 +83,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, bucket
     spans = F.coalesce(F.col(facts)["spans"], F.array().cast(_SPANS))
     # Exploding one element has the text split once per row, rather than once per span.
     split = F.when(F.col(facts).isNotNull(), F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0))
-    results = {
-        "text": F.coalesce(_without(F.col(pieces), spans), F.col("text")),
-        "n_words": F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long"),
-        "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
-        "removed_spans": spans,
-    }
-    return joined.withColumn(pieces, F.explode(F.array(split))).withColumns(results).drop(facts, pieces)
+    marked = joined.withColumn(pieces, F.explode(F.array(split)))
+    return marked, spans, F.coalesce(_without(F.col(pieces), spans), F.col("text"))
 
 
 def _without(pieces: Column, spans: Column) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskspark.llm.arrays import concatenate_lists, offsets_of
+from riskspark.llm.arrays import concatenate_lists, offsets_of, positions_in
 
 CACHE_BYTES = 48 << 20
 WORDS_PER_CALL = 256
@@ -64,10 +64,7 @@ class TextEncoder:
             # Frequent words are met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        position = np.full(len(distinct), -1)
-        position[wanted_as[known]] = known
+        position = positions_in(self._words, distinct)
         unknown = np.flatnonzero(position < 0)
         position[unknown] = len(self._words) + np.arange(len(unknown))
         new = distinct.take(unknown)
