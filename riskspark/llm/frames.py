@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,11 +74,6 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     return rows.where(draw <= generous_share).orderBy(draw, *keys).limit(max_rows)
 
 
-def constant(value: object, schema: str) -> Column:
-    """A nested value, such as a model, as one literal. It is parsed once, when the query is planned."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)

@@ -19,7 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.frames import bounded_sample, constant, ids_and_texts
+from riskspark.functions.sql_text import constant
+from riskspark.llm.frames import bounded_sample, ids_and_texts
 from riskspark.llm.licence_texts import FAMILIES, UNKNOWN, templates
 from riskspark.workspace import materialize, scratch_scope
 

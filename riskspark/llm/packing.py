@@ -32,6 +32,7 @@ from riskspark.llm.tokenizing import TextEncoder, shared_encoder
 POOL_BYTES = 4 << 20
 ROW_BYTES = 64
 NUMBERS_PER_POOL = 1 << 32
+FILLERS_TRIED = 64
 
 _PIECES = pa.schema(
     {
@@ -186,10 +187,9 @@ def _best_fit_decreasing(ascending: list[Piece], size: int) -> list[list[Piece]]
 
 
 def _fill_gap(window: list[Piece], size: int, waiting: list[Piece]) -> None:
-    """Move in the longest waiting pieces that fit. When none does, the shortest is cut."""
     gap = size - _n_tokens(window)
     while gap and waiting:
-        piece = waiting.pop(max(bisect_right(waiting, (gap, math.inf)) - 1, 0))
+        piece = waiting.pop(_best_filler(gap, waiting))
         if piece.length > gap:
             piece, rest = piece.cut(gap)
             insort(waiting, rest)
@@ -197,6 +197,17 @@ def _fill_gap(window: list[Piece], size: int, waiting: list[Piece]) -> None:
         gap -= piece.length
 
 
+def _best_filler(gap: int, waiting: list[Piece]) -> int:
+    """A piece that closes the gap, alone or with a shorter one. Else the longest that fits, else the shortest."""
+    longest = bisect_right(waiting, (gap, math.inf)) - 1
+    for place in range(longest, max(longest - FILLERS_TRIED, -1), -1):
+        rest = gap - waiting[place].length
+        partner = bisect_left(waiting, (rest,))
+        if rest == 0 or (partner < place and waiting[partner].length == rest):
+            return place
+    return max(longest, 0)
+
+
 def _step_groups(windows: list[list[Piece]], per_step: int, n_ranks: int) -> Iterator[list[tuple[int, list[Piece]]]]:
     """Windows of similar cost share a step, where each goes to the least loaded rank that still has room."""
     costliest_first = sorted(windows, key=_attention_cost, reverse=True)

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.batches import Batches, chunks, map_batches
+from riskspark.functions.sql_text import constant
 from riskspark.llm.arrays import concatenate_lists, offsets_of, positions_in, slices
-from riskspark.llm.frames import constant, id_rank, ids_and_texts, text_hash
+from riskspark.llm.frames import id_rank, ids_and_texts, text_hash
 from riskspark.llm.piece_model import MAX_WORD_BYTES, UNKNOWN_PENALTY, PieceModel, shared_model
 from riskspark.workspace import local_table, materialize
 

@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,11 @@ SEED_TERMS = tuple(
 PRIORS = {
     "intercept": (-3.0, 3.0),
     "log_length": (0.0, 1.0),
-    "strongest_exact": (6.0, 3.0),
-    "all_exact": (1.0, 1.0),
-    "strongest_disguised": (6.0, 1.0),
-    "all_one_edit": (5.0, 2.0),
-    "all_two_edits": (3.0, 2.0),
+    "strongest_find": (6.0, 3.0),
+    "all_sure_finds": (1.0, 0.5),
+    "owed_to_one_edit": (-1.5, 2.0),
+    "owed_to_two_edits": (-2.5, 2.0),
+    "all_one_edit_finds": (0.5, 1.0),
 }
 
 _FIND = pa.struct(
@@ -182,15 +183,18 @@ def _explaining_words(docs_of: dict[str, set[int]], min_support: int) -> list[st
 
 
 def _features(finds: Iterable[Find], length: int, ordinary: Container[str] = ()) -> list[float]:
-    """The values of the ``PRIORS``. A disguised term has a digit or a sign in place of a letter."""
-    by_edits, disguised = [[0.0], [0.0], [0.0]], [0.0]
+    """The values of the ``PRIORS``.
+
+    A find is sure if it is exact, or disguised by a digit or a sign. Any other counts like a sure one, less a discount
+    on the strength that it adds. Labels that hold no misspellings thus still teach the model to catch them.
+    """
+    by_doubt = [0.0], [0.0], [0.0]
     for find in finds:
         if find.word not in ordinary:
-            by_edits[find.edits].append(find.abuse)
-            if find.edits and not find.word.isalpha():
-                disguised.append(find.abuse)
-    exact, one_edit, two_edits = (math.log1p(sum(abuse**2 for abuse in found)) for found in by_edits)
-    return [1.0, math.log1p(length / 1000), max(by_edits[0]), exact, max(disguised), one_edit, two_edits]
+            by_doubt[find.edits if find.word.isalpha() else 0].append(find.abuse)
+    sure, within_one, strongest = accumulate(map(max, by_doubt), max)
+    all_sure, all_one_edit = (math.log1p(sum(abuse**2 for abuse in found)) for found in by_doubt[:2])
+    return [1.0, math.log1p(length / 1000), strongest, all_sure, within_one - sure, strongest - within_one, all_one_edit]
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:

@@ -34,6 +34,7 @@ READ_AHEAD = 8 << 10
 
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+_EMPTY_MEMBER = zlib.compress(b"", GZIP_LEVEL, _GZIP_FORMAT)
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/\d\.\d+\r\n")
 _HEADER = re.compile(rb"WARC/\d\.\d+\r\n((?:[^\r\n]+\r\n)+)\r\n")
@@ -93,7 +94,7 @@ def write_files(archives: DataFrame, folder: str) -> None:
     """
     spark, content = archives.sparkSession, F.col("content")
     ends_in_zero = F.substring(content, -1, 1) == F.lit(b"\0")
-    closed = F.when(ends_in_zero, content).otherwise(F.concat(content, F.lit(_gzip(b""))))
+    closed = F.when(ends_in_zero, content).otherwise(F.concat(content, F.lit(_EMPTY_MEMBER)))
     lines = archives.select("file", F.substring(closed, 1, F.length(closed) - 1).cast("string"))
     staging = files.OwnFolder(spark, f"{files.OwnFolder(spark, folder).path}/_staging")
     lines.write.mode("append").partitionBy("file").text(staging.path, compression="none", lineSep="\0")
@@ -164,7 +165,9 @@ def _read_member(content: memoryview, offset: int) -> Segment | None:
     record = _read_record(plain, 0) if inflater.eof else None
     if record is None or record.length < len(plain):
         return None
-    return record._replace(offset=offset, length=end - len(inflater.unused_data) - offset)
+    end -= len(inflater.unused_data)
+    padding = len(_EMPTY_MEMBER) if content[end : end + len(_EMPTY_MEMBER)] == _EMPTY_MEMBER else 0
+    return record._replace(offset=offset, length=end + padding - offset)
 
 
 def _read_record(content: memoryview | bytes, offset: int) -> Segment | None:
