@@ -19,20 +19,11 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskspark.batches import Batches, map_batches
 from riskspark.llm.arrays import changes, hash_grams, hash_words, mix, offsets_of, slices, unfold, whole_groups
-from riskspark.llm.frames import (
-    NARROW_ROW_BYTES,
-    broadcast_if_fits,
-    id_rank,
-    join_to_rows,
-    joinable,
-    materialize_result,
-    spare_name,
-    text_hash,
-    text_or_empty,
-)
+from riskspark.llm.frames import id_rank, join_to_rows, spare_name, text_hash, text_or_empty
 from riskspark.workspace import materialize, materialized
 
 WINDOW_WORDS = 50
@@ -41,7 +32,16 @@ BUCKET_RUNS = 1024
 
 _RUN = "id_rank long, text_hash long, start int, n_windows int, minimiser long"
 # A row is either a repeated span, or a packed string that has yet to meet its equals.
-_OUTCOME = "id_rank long, text_hash long, start int, end int, bucket long, packed string"
+_OUTCOME = pa.schema(
+    {
+        "id_rank": pa.int64(),
+        "text_hash": pa.int64(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "bucket": pa.int64(),
+        "packed": pa.string(),
+    }
+)
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -77,9 +77,8 @@ def _marked(docs: DataFrame, window: int, bucket_runs: int) -> tuple[DataFrame,
     """The documents with working columns after their own, and in terms of those the spans and the remaining text."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    found = materialize_result(docs.sparkSession, lambda: _repeated_spans(docs, window, bucket_runs))
     facts, pieces = spare_name(docs, "repeats"), spare_name(docs, "pieces")
-    joined = join_to_rows(docs, broadcast_if_fits(found, NARROW_ROW_BYTES + 32 * F.size("spans")), "left", facts)
+    joined = join_to_rows(docs, _repeated_spans(docs.select("doc_id", "text"), window, bucket_runs), "left", facts)
     spans = F.coalesce(F.col(facts)["spans"], F.array().cast(_SPANS))
     # Exploding one element has the text split once per row, rather than once per span.
     split = F.when(F.col(facts).isNotNull(), F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0))
@@ -93,23 +92,25 @@ def _without(pieces: Column, spans: Column) -> Column:
 
 
 def _repeated_spans(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
-    """The merged ``spans`` of every row that has any."""
-    rows = docs.select(id_rank().alias("id_rank"), text_hash().alias("text_hash"), text_or_empty().alias("text"))
-    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words")
+    """The merged ``spans`` of every row that has any.
+
+    The texts meet their runs and later their spans on the same key in one plan, so Spark can shuffle them only once.
+    """
     travellers = (
-        rows.join(_shared_runs(rows, window, bucket_runs), ["id_rank", "text_hash"])
-        .select("id_rank", "text_hash", words, "runs")
+        join_to_rows(docs, _shared_runs(docs, window, bucket_runs), "inner", "shared")
+        .select("shared.*", F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"))
         .select("id_rank", "text_hash", "words", F.inline("runs"))
     )
     packed = travellers.withColumns(
         {
+            "end": F.col("start") + F.col("n_windows") + window - 1,
             "bucket": F.xxhash64("minimiser", F.pmod(F.xxhash64("id_rank", "text_hash", "start"), "n_parts")),
             "packed": F.array_join(F.slice("words", F.col("start") + 1, F.col("n_windows") + window - 1), " "),
         }
     )
-    first = materialize(_meet(packed.drop("words", "n_windows"), window))
-    survivors = first.where("packed IS NOT NULL").withColumns({"minimiser": F.col("bucket"), "n_parts": F.lit(1)})
-    spans = first.where("packed IS NULL").unionByName(_meet(survivors, window))
+    first = _meet(packed.drop("words", "n_windows"), window)
+    undivided = {"minimiser": F.col("bucket"), "n_parts": F.lit(1)}
+    spans = _meet(first.withColumns(undivided), window)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
     merged = F.aggregate(in_order, F.array().cast(_SPANS), _add_span)
     return spans.groupBy("id_rank", "text_hash").agg(merged.alias("spans"))
@@ -124,16 +125,17 @@ def _add_span(merged: Column, span: Column) -> Column:
     )
 
 
-def _shared_runs(rows: DataFrame, window: int, bucket_runs: int) -> DataFrame:
+def _shared_runs(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
     """Per row, the ``runs`` whose minimiser another document has too, each with the parts that its bucket needs."""
+    rows = docs.select(id_rank().alias("id_rank"), text_hash().alias("text_hash"), text_or_empty().alias("text"))
     with materialized(map_batches(rows, partial(_find_runs, window=window), _RUN)) as runs:
         counts = runs.groupBy("minimiser").agg(
             F.ceil(F.count("*") / bucket_runs).cast("int").alias("n_parts"),
             (F.min("id_rank") < F.max("id_rank")).alias("shared"),
         )
-        shared = runs.join(joinable(counts.where("shared").drop("shared")), "minimiser")
+        shared = runs.join(materialize(counts.where("shared").drop("shared")), "minimiser")
         listed = F.collect_set(F.struct("start", "n_windows", "minimiser", "n_parts")).alias("runs")
-        return joinable(shared.groupBy("id_rank", "text_hash").agg(listed), NARROW_ROW_BYTES * (1 + F.size("runs")))
+        return materialize(shared.groupBy("id_rank", "text_hash").agg(listed))
 
 
 def _find_runs(batches: Batches, window: int) -> Batches:
@@ -165,13 +167,17 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _meet(packed: DataFrame, window: int) -> DataFrame:
-    by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket")
-    return map_batches(by_bucket, partial(_count_buckets, window=window), _OUTCOME)
+    """The order is total, so a task that is run again cuts the same batches and decides the same windows."""
+    by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket", "id_rank", "text_hash", "start")
+    return map_batches(by_bucket, partial(_count_buckets, window=window), from_arrow_schema(_OUTCOME))
 
 
 def _count_buckets(batches: Batches, window: int) -> Batches:
-    for runs in whole_groups(slices(batches, "packed"), "bucket"):
-        runs = runs.sort_by("id_rank")
+    for rows in whole_groups(slices(batches, "packed"), "bucket"):
+        yield rows.filter(rows["packed"].is_null()).select(_OUTCOME.names).cast(_OUTCOME)
+        runs = rows.filter(rows["packed"].is_valid()).sort_by("id_rank")
+        if not runs.num_rows:
+            continue
         words = pc.split_pattern(runs["packed"], " ")
         offsets = words.offsets.to_numpy()
         run, place = unfold(np.diff(offsets) - window + 1)
@@ -181,7 +187,8 @@ def _count_buckets(batches: Batches, window: int) -> Batches:
         heads = np.flatnonzero(changes(run, repeated))
         tails = np.append(heads[1:], len(run)) - 1
         heads, tails = heads[repeated[heads]], tails[repeated[heads]]
-        yield _outcome(runs, run[heads], place[heads], place[tails] + window)
+        anywhere = mix(runs["id_rank"].to_numpy().view(np.uint64)[run[heads]]).view(np.int64)
+        yield _outcome(runs, run[heads], place[heads], place[tails] + window, anywhere, pa.nulls(len(heads)))
 
         undecided = ~repeated & (runs["n_parts"].to_numpy()[run] > 1)
         if undecided.any():
@@ -215,21 +222,7 @@ def _repack_by_content(
 
 
 def _outcome(
-    runs: pa.RecordBatch,
-    run: np.ndarray,
-    start: np.ndarray,
-    end: np.ndarray,
-    bucket: np.ndarray | None = None,
-    packed: pa.Array | None = None,
+    runs: pa.RecordBatch, run: np.ndarray, start: np.ndarray, end: np.ndarray, bucket: np.ndarray, packed: pa.Array
 ) -> pa.RecordBatch:
-    run_start = runs["start"].to_numpy()[run]
-    return pa.record_batch(
-        {
-            "id_rank": runs["id_rank"].take(run),
-            "text_hash": runs["text_hash"].take(run),
-            "start": (run_start + start).astype(np.int32),
-            "end": (run_start + end).astype(np.int32),
-            "bucket": pa.nulls(len(run), pa.int64()) if bucket is None else bucket,
-            "packed": pa.nulls(len(run), pa.string()) if packed is None else packed,
-        }
-    )
+    keys, run_start = runs.select(["id_rank", "text_hash"]).take(run), runs["start"].to_numpy()[run]
+    return pa.record_batch([*keys.columns, run_start + start, run_start + end, bucket, packed], schema=_OUTCOME)
