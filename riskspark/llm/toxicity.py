@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Container, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 import numpy as np
@@ -17,19 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskspark.batches import Batches, map_batches
 from riskspark.llm.arrays import slices
 from riskspark.llm.frames import bounded_sample, id_rank, ids_and_texts, join_to_rows, joinable, text_hash
 from riskspark.llm.lexicon import Find, shared_automaton
+from riskspark.llm.minhash import Likeness, sketch
 from riskspark.workspace import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 40_000
-MAX_CANDIDATES = 20_000
-MAX_LEARNED_TERMS = 1000
+MAX_CANDIDATES = 5000
 TERM_LENGTHS = 3, 40
-MIN_TERM_PRECISION = 0.9
-MAX_TERM_CHANCE = 1e-3
+MIN_TERM_PRECISION = 0.6
+# How unlikely by chance a word's share of toxic documents must be for it to be a candidate, and a certain term.
+CANDIDATE_SURPRISE, CERTAIN_SURPRISE = math.log(1e3), math.log(1e6)
+# A learned term's severity is its share of toxic documents, as if it had been seen in this many more clean ones.
+DOUBTING_DOCS = 1
 THRESHOLD = 0.5
 
 # Everyday English insults, which the filter knows without any labels.
@@ -41,7 +45,7 @@ PRIORS = {
     "intercept": (-3.0, 3.0),
     "log_length": (0.0, 1.0),
     "strongest_find": (6.0, 3.0),
-    "all_sure_finds": (1.0, 0.5),
+    "all_sure_finds": (1.0, 1.0),
     "owed_to_one_edit": (-1.5, 2.0),
     "owed_to_two_edits": (-2.5, 2.0),
     "all_one_edit_finds": (0.5, 1.0),
@@ -55,9 +59,9 @@ _VERDICT = pa.schema({"score": pa.float64(), "finds": pa.list_(_FIND)})
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the look-alikes of its terms that are ``ordinary`` words, and the weights of the ``PRIORS``."""
+    """The severity of each term, the look-alikes that are ``ordinary`` words, and the weights of the ``PRIORS``."""
 
-    terms: tuple[str, ...] = SEED_TERMS
+    terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, 1.0))
     ordinary: frozenset[str] = frozenset()
     weights: tuple[float, ...] = tuple(mean for mean, _ in PRIORS.values())
 
@@ -71,14 +75,15 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from at most ``max_rows`` documents, drawn by hash from those with a ``toxic`` label of 0 or 1.
 
-        A document with conflicting labels is toxic. Unless both classes occur, the seed terms and priors are kept.
+        Near copies count once, and the lexicon takes at most ``MAX_CANDIDATES`` of the sample's words. A document with
+        conflicting labels is toxic. Unless both classes occur, the seed terms and the priors are kept.
         """
         seeds = tuple(sorted({term.lower() for term in seed_terms}))
         with scratch_scope():
             sample = _training_sample(docs, labels, max_rows)
             n_rows, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
             if n_toxic in (0, n_rows):
-                return cls(seeds)
+                return cls(dict.fromkeys(seeds, 1.0))
             terms = _learn_terms(sample, seeds, n_toxic / n_rows)
             measured = sample.select("toxic", F.length("text").alias("length"), "text")
             examples = cls(terms)._judge(measured).drop("score").toArrow().to_pylist()
@@ -93,7 +98,7 @@ class ToxicityModel:
         # A clean example must not vouch for its own words, or unseen look-alikes would seem a sure sign of abuse.
         in_several = {word for word, n_docs in in_clean.items() if n_docs > 1}
         features = [
-            _features(found, example["length"], in_clean if example["toxic"] else in_several)
+            _features(found, example["length"], terms, in_clean if example["toxic"] else in_several)
             for example, found in zip(examples, finds)
         ]
         weights = _fit_weights(np.array(features), np.array([example["toxic"] for example in examples]))
@@ -122,18 +127,15 @@ class ToxicityModel:
                 passed = part.drop_columns("text")
                 yield pa.record_batch(passed.columns + verdicts.columns, passed.schema.names + _VERDICT.names)
 
-        schema = rows.drop("text").schema
-        for field in from_arrow_schema(_VERDICT):
-            schema.add(field)
-        return map_batches(rows, judge, schema)
+        return map_batches(rows, judge, StructType([*rows.drop("text").schema, *from_arrow_schema(_VERDICT)]))
 
     def _verdicts(self, column: pa.Array) -> pa.RecordBatch:
         texts = [text.decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()]
         finds = [[] for _ in texts]
-        for find in shared_automaton(self.terms).find(texts):
+        for find in shared_automaton(tuple(self.terms)).find(texts):
             if find.word not in self.ordinary:
                 finds[find.row].append(find)
-        odds = np.array([_features(found, len(text)) for found, text in zip(finds, texts)]) @ self.weights
+        odds = np.dot([_features(found, len(text), self.terms) for found, text in zip(finds, texts)], self.weights)
         return pa.record_batch([_sigmoid(odds), [[find[1:] for find in found] for found in finds]], schema=_VERDICT)
 
 
@@ -142,47 +144,56 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     verdicts = known.groupBy("doc_id").agg((F.max("label") == 1).alias("toxic")).join(rows, "doc_id", "left_semi")
     drawn = joinable(bounded_sample(materialize(verdicts), max_rows, "doc_id"))
-    return materialize(rows.join(drawn, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    sample = materialize(rows.join(drawn, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    return sample.join(joinable(_first_of_their_kind(sample)), "doc_id")
 
 
-def _learn_terms(sample: DataFrame, seeds: tuple[str, ...], toxic_share: float) -> tuple[str, ...]:
-    """The seeds that the labels do not contradict, and words that are nearly confined to toxic documents."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    uses = sample.select("doc_id", "toxic", F.explode(words).alias("word"))
-    counts = uses.groupBy("word").agg(F.count("*").alias("n_docs"), F.count_if("toxic").alias("n_toxic"))
-    min_support = math.ceil(math.log(MAX_TERM_CHANCE) / math.log(toxic_share))
-    telling = (F.col("n_toxic") >= min_support) & (F.col("n_toxic") >= MIN_TERM_PRECISION * F.col("n_docs"))
-    is_seed = F.col("word").isin(*seeds)
-    shortlist = counts.where(is_seed | (telling & F.length("word").between(*TERM_LENGTHS)))
-    shortlist = joinable(shortlist.orderBy(is_seed.desc(), F.desc("n_toxic"), "word").limit(MAX_CANDIDATES))
+def _first_of_their_kind(sample: DataFrame) -> DataFrame:
+    """The ids that lead all their MinHash buckets. Else every rare word of a much copied toxic text would look toxic."""
+    likeness = Likeness(shingle_words=3, n_bands=12, band_rows=3)
 
-    contradicted = {row.word for row in shortlist.where(is_seed & F.expr("n_docs > 2 * n_toxic + 2")).collect()}
-    in_toxic = uses.where("toxic").join(shortlist, "word").groupBy("word").agg(F.collect_list("doc_id")).toArrow()
-    docs_of = {word: set(ids) for word, ids in zip(*in_toxic.to_pydict().values()) if word not in contradicted}
-    return tuple(sorted({*seeds, *_explaining_words(docs_of, min_support)} - contradicted))
+    def banded(batches: Batches) -> Batches:
+        for part in slices(batches):
+            yield part.drop_columns("text").append_column("bands", sketch(part, likeness)["bands"])
+
+    bands = map_batches(sample, banded, "doc_id long, toxic boolean, bands array<long>")
+    leaders = bands.withColumn("band", F.explode("bands")).groupBy("toxic", "band").agg(F.min("doc_id").alias("doc_id"))
+    return leaders.groupBy("doc_id").count().where(F.col("count") == likeness.n_bands).select("doc_id")
 
 
-def _explaining_words(docs_of: dict[str, set[int]], min_support: int) -> list[str]:
-    """Every rare word of a much copied toxic document looks toxic. Keep only the words that add something.
+def _learn_terms(sample: DataFrame, seeds: tuple[str, ...], toxic_share: float) -> dict[str, float]:
+    """The seeds that the labels do not contradict, and words that are largely confined to toxic documents.
 
-    From the most frequent word down, one is kept if it occurs in a toxic document that no kept word explains, or if
-    it is so widespread that the two kept words it most often appears with account for less than half of its documents.
+    Among so many words some are that by chance. So a word that is not certain must occur in a toxic document which
+    no more telling one explains.
     """
-    kept, explained, words_in = [], set(), {}
-    for word in sorted(docs_of, key=lambda word: (-len(docs_of[word]), word)):
-        own = docs_of[word]
-        for _ in range(2):
-            for companion, _ in Counter(other for doc in sorted(own) for other in words_in.get(doc, ())).most_common(1):
-                own = own - docs_of[companion]
-        if docs_of[word] - explained or len(own) >= max(2 * min_support, len(docs_of[word]) / 2):
-            kept.append(word)
-            explained |= docs_of[word]
-            for doc in docs_of[word]:
-                words_in.setdefault(doc, []).append(word)
-    return kept[:MAX_LEARNED_TERMS]
-
-
-def _features(finds: Iterable[Find], length: int, ordinary: Container[str] = ()) -> list[float]:
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    uses = sample.select("doc_id", "toxic", F.explode(words).alias("word"))
+    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~uses.toxic).alias("n_clean"))
+    n_toxic, n_clean, is_seed = F.col("n_toxic"), F.col("n_clean"), F.col("word").isin(*seeds)
+    precision = n_toxic / (n_toxic + n_clean)
+    against = F.when(n_clean > 0, n_clean * F.log((1 - precision) / (1 - toxic_share))).otherwise(0.0)
+    counts = counts.withColumn("surprise", n_toxic * F.log(precision / toxic_share) + against)
+    telling = (precision > max(MIN_TERM_PRECISION, toxic_share)) & (F.col("surprise") >= CANDIDATE_SURPRISE)
+    shortlist = counts.where(is_seed | (telling & F.length("word").between(*TERM_LENGTHS)))
+    shortlist = joinable(shortlist.orderBy(is_seed.desc(), F.desc("surprise"), "word").limit(MAX_CANDIDATES))
+    in_toxic = uses.where("toxic").join(shortlist, "word").groupBy("word").agg(F.collect_list("doc_id")).toArrow()
+    docs_of = dict(zip(*in_toxic.to_pydict().values()))
+
+    terms, explained = dict.fromkeys(seeds, 1.0), set()
+    for row in sorted(shortlist.collect(), key=lambda row: (-(row.surprise or 0), row.word)):
+        own = docs_of.get(row.word, ())
+        if row.n_clean > row.n_toxic + 2:
+            del terms[row.word]
+        elif own and (row.surprise >= CERTAIN_SURPRISE or not explained.issuperset(own)):
+            terms.setdefault(row.word, row.n_toxic / (row.n_toxic + row.n_clean + DOUBTING_DOCS))
+            explained.update(own)
+    return dict(sorted(terms.items()))
+
+
+def _features(
+    finds: Iterable[Find], length: int, severities: Mapping[str, float], ordinary: Container[str] = ()
+) -> list[float]:
     """The values of the ``PRIORS``.
 
     A find is sure if it is exact, or disguised by a digit or a sign. Any other counts like a sure one, less a discount
@@ -191,10 +202,10 @@ def _features(finds: Iterable[Find], length: int, ordinary: Container[str] = ())
     by_doubt = [0.0], [0.0], [0.0]
     for find in finds:
         if find.word not in ordinary:
-            by_doubt[find.edits if find.word.isalpha() else 0].append(find.abuse)
+            by_doubt[find.edits if find.word.isalpha() else 0].append(find.abuse * severities[find.term])
     sure, within_one, strongest = accumulate(map(max, by_doubt), max)
-    all_sure, all_one_edit = (math.log1p(sum(abuse**2 for abuse in found)) for found in by_doubt[:2])
-    return [1.0, math.log1p(length / 1000), strongest, all_sure, within_one - sure, strongest - within_one, all_one_edit]
+    all_sure, all_near = (math.log1p(sum(strength**2 for strength in found)) for found in by_doubt[:2])
+    return [1.0, math.log1p(length / 1000), strongest, all_sure, within_one - sure, strongest - within_one, all_near]
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:

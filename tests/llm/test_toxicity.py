@@ -79,7 +79,7 @@ def test_odd_rows_are_clean_but_an_insult_is_found_at_the_end_of_a_long_text(spa
 @pytest.mark.parametrize("labels", [[], [(0, 1), (5, 1)], [(0, 1), (1, 0), (30, 0), (31, 0)]])
 def test_fitting_on_odd_rows_and_scant_labels_keeps_the_seeds(spark, labels):
     model = ToxicityModel.fit(documents(spark, odd_rows() if labels else []), local_table(spark, labels, LABELS))
-    assert model.terms == SEED_TERMS and model.score(documents(spark, [])).collect() == []
+    assert tuple(model.terms) == SEED_TERMS and model.score(documents(spark, [])).collect() == []
 
 
 def test_the_query_is_right_on_held_out_documents(spark, medium_dir):
