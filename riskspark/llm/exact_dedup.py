@@ -175,10 +175,10 @@ def _arrivals(rows: DataFrame, hash_bits: int) -> DataFrame:
 def _combine_equal_texts(batches: Batches) -> Batches:
     """Equal texts of a batch travel once, so that a huge group of copies does not flood its owner."""
     measures = [("id_rank", "min"), ([], "count_all"), ("doc_id", "list"), ("text_hash", "list")]
-    names = {"id_rank_min": "first_id", "count_all": "n_rows", "doc_id_list": "doc_ids", "text_hash_list": "text_hashes"}
+    keys, names = ["address", "sha256", "text"], ["first_id", "n_rows", "doc_ids", "text_hashes"]
     for batch in batches:
-        groups = pa.table(batch).group_by(["address", "sha256", "text"], use_threads=False)
-        yield from groups.aggregate(measures).rename_columns(names).to_batches()
+        groups = pa.table(batch).group_by(keys, use_threads=False)
+        yield from groups.aggregate(measures).rename_columns(keys + names).to_batches()
 
 
 def _own_key_range(batches: Batches) -> Batches:

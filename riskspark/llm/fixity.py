@@ -57,7 +57,7 @@ class _Node(NamedTuple):
 
 
 def build_tree(spark: SparkSession, folder: str, tree_dir: str | None = None) -> DataFrame:
-    """Hash the WARC files of ``folder`` in one pass, and store the nodes by ``level`` in the new folder ``tree_dir``."""
+    """Hash the WARC files of ``folder`` in one pass, and store the nodes by ``level`` in a new ``tree_dir``."""
     tree_dir = tree_dir or f"{scratch_folder(spark)}/tree"
     schema = from_arrow_schema(_NODES)
     map_batches(read_files(spark, folder), _hash_files, schema).write.partitionBy("level").parquet(tree_dir)
@@ -86,9 +86,9 @@ def descend(primary: DataFrame, replica: DataFrame) -> Iterator[DataFrame]:
 def compare_trees(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """One row for every offset of a file at which the two replicas start different records or damage.
 
-    It has ``file``, ``offset``, ``length``, ``record_id``, ``target_uri``, and a ``primary_state`` and ``replica_state``
-    that tell which side to repair: ``intact``, ``corrupt``, ``absent``, or ``moved`` for a record that the other side
-    has at another offset of the file.
+    It has ``file``, ``offset``, ``length``, ``record_id`` and ``target_uri``. ``primary_state`` and ``replica_state``
+    tell which side to repair: ``intact``, ``corrupt``, ``absent``, or ``moved`` for a record that the other side has
+    at another offset of the file.
     """
     levels = list(descend(primary, replica))
     leaves = levels[-1] if levels else primary.withColumn("in_primary", F.lit(True)).limit(0)

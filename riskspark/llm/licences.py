@@ -78,7 +78,7 @@ class LicenceClassifier:
         )
 
     def scan(self, docs: DataFrame, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
-        """One row per input row: ``doc_id``, the first confirmed ``licence`` or "unknown", all ``licences``, ``notices``.
+        """Per input row: ``doc_id``, the first confirmed ``licence`` or "unknown", all ``licences``, and ``notices``.
 
         A notice is a paragraph that more likely than not states a known licence. It has its ``paragraph`` number from
         0, ``family``, that calibrated ``probability``, its template ``similarity``, and whether that ``confirmed`` it.
@@ -157,7 +157,8 @@ def _lead_of_unknown(logits: Column) -> Column:
 
 def _similarity(grams: Column, template_pairs: Column) -> Column:
     """The largest share of a template's word pairs that the paragraph holds."""
-    return F.array_max(F.transform(template_pairs, lambda pairs: F.size(F.array_intersect(pairs, grams)) / F.size(pairs)))
+    shares = F.transform(template_pairs, lambda pairs: F.size(F.array_intersect(pairs, grams)) / F.size(pairs))
+    return F.array_max(shares)
 
 
 def _background(
@@ -165,7 +166,8 @@ def _background(
 ) -> DataFrame:
     """The ``grams`` of one paragraph of each drawn document, and a ``draw`` that stands for chance."""
     drawn = bounded_sample(ids_and_texts(docs), max_rows, "doc_id", "text").select(
-        F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 1).alias("draw"), F.split("text", paragraph_break).alias("all")
+        F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 1).alias("draw"),
+        F.split("text", paragraph_break).alias("all"),
     )
     paragraph = F.col("all")[(F.col("draw") % F.size("all")).cast("int")]
     found = drawn.select("draw", F.explode(F.array(_known_grams(_words(paragraph), vocabulary))).alias("grams"))

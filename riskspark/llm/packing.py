@@ -126,8 +126,8 @@ def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, tiers: Tiers)
     for number, (pieces, size, step, rank) in enumerate(plan_sequences(lengths, tiers), base):
         offset = 0
         for length, row, start in pieces:
-            content = ids[offsets[row] + start :][:length].tobytes()
-            records.append((doc_ids[row], start, length, content, lengths[row], number, offset, size, base + step, rank))
+            content, place = ids[offsets[row] + start :][:length].tobytes(), (number, offset, size, base + step, rank)
+            records.append((doc_ids[row], start, length, content, lengths[row], *place))
             offset += length
     return pa.table([list(column) for column in zip(*records)], schema=_PIECES)
 

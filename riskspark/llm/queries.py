@@ -42,7 +42,7 @@ FROM texts WINDOW same AS (PARTITION BY text)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to passages of 50 words that an earlier one holds, and a digest of the rest."""
+    """The words each document loses to passages of 50 that an earlier one holds, and a digest of the rest."""
     cleaned = find_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(normalised_text()), 256).alias("kept_sha256"))
 
@@ -128,7 +128,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = fit_toxicity(spark, docs, data_dir).score(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, F.size("finds").alias("n_finds"))
+    held_out, n_finds = is_held_out().alias("held_out"), F.size("finds").alias("n_finds")
+    return scored.select("doc_id", held_out, "score", predicted, n_finds)
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _first_of_their_kind(sample: DataFrame) -> DataFrame:
-    """The ids that lead all their MinHash buckets. Else every rare word of a much copied toxic text would look toxic."""
+    """The ids that lead all their MinHash buckets. Else each rare word of a much copied toxic text looks toxic."""
     likeness = Likeness(shingle_words=3, n_bands=12, band_rows=3)
 
     def banded(batches: Batches) -> Batches:

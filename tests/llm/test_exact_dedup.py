@@ -52,9 +52,9 @@ def test_overfull_buckets_split_and_every_file_owns_one_key_range(spark, configu
     assert all(row.load <= 2000 for row in directory.values())
     entries = index.table("buckets").withColumn("file", F.input_file_name()).collect()
     for entry in entries:
-        assert (entry.address + (1 << ADDRESS_BITS)) >> (ADDRESS_BITS - directory[entry.bucket].local_depth) == entry.bucket
-    files_in_key_order = [entry.file for entry in sorted(entries, key=lambda entry: entry.address)]
-    assert len(set(files_in_key_order)) > 1 and files_in_key_order == sorted(files_in_key_order, key=files_in_key_order.index)
+        assert entry.bucket in directory and f"1{entry.address:0{ADDRESS_BITS}b}".startswith(f"{entry.bucket:b}")
+    files_by_key = [entry.file for entry in sorted(entries, key=lambda entry: entry.address)]
+    assert len(set(files_by_key)) > 1 and files_by_key == sorted(files_by_key, key=files_by_key.index)
     (hot,) = (entry for entry in entries if entry.group_size == 500)
     assert len(hot.arrivals) <= 3
 

@@ -36,7 +36,7 @@ def by_all_pairs(rows, n_words):
         for (a, one), (b, other) in combinations(linkable, 2)
         if 100 * (common := len(one & other)) >= 80 * (len(one) + len(other) - common)
     )
-    return [(doc_id, len(found), least.get(doc_id, doc_id), least.get(doc_id, doc_id) == doc_id) for doc_id, found in sets]
+    return [(key, len(found), least.get(key, key), least.get(key, key) == key) for key, found in sets]
 
 
 def sketches_of(texts, likeness):
@@ -52,7 +52,8 @@ def test_odd_rows(spark):
     assert tally(find_near_copies(docs).collect()) == tally(expected)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert tally(row[:2] for row in kept.collect()) == tally(row for row, (*_, stays) in zip(odd_rows(), expected) if stays)
+    staying = [row for row, (*_, stays) in zip(odd_rows(), expected) if stays]
+    assert tally(row[:2] for row in kept.collect()) == tally(staying)
 
 
 def test_chains_borderline_groups_and_shared_passages_lose_no_link(spark):

@@ -72,7 +72,9 @@ def test_an_empty_table(spark, path):
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.integers(1, 150), max_size=80), st.sampled_from([(64,), (16, 64), (8, 16, 32, 64)]), st.integers(1, 4))
+@given(
+    st.lists(st.integers(1, 150), max_size=80), st.sampled_from([(64,), (16, 64), (8, 16, 32, 64)]), st.integers(1, 4)
+)
 def test_any_lengths_are_covered_and_all_but_one_window_is_full(lengths, sizes, n_ranks):
     sequences = list(plan_sequences(lengths, Tiers(sizes, n_ranks)))
     by_row = grouped((piece for sequence in sequences for piece in sequence.pieces), lambda piece: piece.row)
@@ -96,7 +98,7 @@ def test_steps_have_one_context_size_and_balanced_ranks():
     assert len(steps) - len(whole) <= len(tiers.sizes)
     ranks = [grouped(step, lambda sequence: sequence.rank).values() for step in whole]
     assert all(sum(sequence.context_size for sequence in own) == 4096 for step in ranks for own in step)
-    costs = np.array([[sum(p.length**2 for sequence in own for p in sequence.pieces) for own in step] for step in ranks])
+    costs = np.array([[sum(p.length**2 for window in own for p in window.pieces) for own in step] for step in ranks])
     assert costs.max(axis=1).sum() < 1.03 * costs.mean(axis=1).sum()
 
 

@@ -33,9 +33,9 @@ def tangled_rows():
 
 def assert_as_by_the_library(spark, rows, path, **options):
     library = SentencePieceProcessor(model_file=path)
-    found = encode(documents(spark, rows), path, **options).select("doc_id", "ids", decode(F.col("ids"), path)).collect()
+    found = encode(documents(spark, rows), path, **options).select("doc_id", "ids", decode(F.col("ids"), path))
     expected = ((doc_id, library.encode(text or "")) for doc_id, text in rows)
-    assert tally((doc_id, tuple(ids), text) for doc_id, ids, text in found) == tally(
+    assert tally((doc_id, tuple(ids), text) for doc_id, ids, text in found.collect()) == tally(
         (doc_id, tuple(ids), library.decode(ids) if ids else "") for doc_id, ids in expected
     )
 

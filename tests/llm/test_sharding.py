@@ -8,6 +8,7 @@ from riskspark.llm.sharding import assign_shards, write_shards
 from riskspark.workspace import local_table
 from tests.brute_force import grouped
 from tests.llm.corpora import documents, odd_rows, prose, tally
+from tests.odd_tables import read_records
 
 
 def split_one_by_one(entries, capacity, bucket=1):
@@ -59,6 +60,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_query_lists_every_document_once(spark, small_dir):
     rows = queries.hash_sharding(spark, small_dir).collect()
-    assert len({row.doc_id for row in rows}) == len(rows) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert len({row.doc_id for row in rows}) == len(rows) == len(read_records(small_dir, "documents"))
     for shard in grouped(rows, lambda row: row.shard_id).values():
         assert sum(row.n_bytes for row in shard) == shard[0].shard_bytes

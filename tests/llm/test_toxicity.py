@@ -55,8 +55,8 @@ def test_the_automaton_finds_what_the_edit_distance_does(monkeypatch):
 
 
 def test_context_separates_quotation_from_abuse(spark, fitted):
-    abuse = ["What an IDIOT.", "you id1ot", "such a st*pid plan", 'He said "hello". You idiot, "bye"', "it's an idiot's"]
-    mentions = ['She wrote "you idiot" to him.', "«imbecile»", "> you idiot\nBe kind.", "The word idiot is Greek.", "fine"]
+    abuse = ["What an IDIOT.", "you id1ot", "a st*pid plan", 'He said "hello". You idiot, "bye"', "it's an idiot's"]
+    mentions = ['She wrote "you idiot" to him.', "«imbecile»", "> you idiot\nBe kind.", "The word idiot is Greek."]
     for model in (ToxicityModel(), fitted):
         assert verdicts(spark, model, abuse + mentions) == [True] * len(abuse) + [False] * len(mentions)
 

@@ -82,7 +82,8 @@ def test_one_flipped_bit_is_reached_along_one_branch(spark, primary_tree, replic
     replica_tree = build_tree(spark, str(replica))
     assert [level.count() for level in descend(primary_tree, replica_tree)] == [2] * (LEAF_LEVEL + 1)
     about = victim.headers["warc-record-id"], victim.headers["warc-target-uri"]
-    assert compare_trees(replica_tree, primary_tree).collect() == [(path.name, *victim[:2], *about, "corrupt", "intact")]
+    found = compare_trees(replica_tree, primary_tree).collect()
+    assert found == [(path.name, *victim[:2], *about, "corrupt", "intact")]
 
 
 def test_lost_truncated_shifted_and_altered_files(spark, primary, primary_tree, replica):
