@@ -39,7 +39,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words that an earlier document holds. Every row stays, and ``n_chars`` follows its text."""
+    """Cut the passages of 50 words that an earlier document holds. Every row stays; ``n_chars`` follows its text."""
     cut = cut_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
