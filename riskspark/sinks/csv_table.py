@@ -1,23 +1,54 @@
-"""CSV exports with a header, replaced as atomically as any stored table."""
+"""CSV exports that any reader can take from their folder."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from riskspark.sinks.stored_table import StoredTable
+from riskspark import files
 from riskspark.sources.csv_files import DIALECT, read_csv
-
-
-class CsvTable(StoredTable):
-    """A stored table of CSV files, one per task, each with the header."""
-
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
-        return df.write.format("csv").options(**DIALECT)
-
-    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        types = {field.name: field.dataType.simpleString() for field in schema}
-        # Each file came from one task, so it need not be split, and line breaks inside values survive.
-        return read_csv(self.spark, paths, types, multi_line=True)
+from riskspark.workspace import concurrently
+
+TYPES_FILE = "_types.json"
+
+
+class CsvTable:
+    """A folder of CSV files, one per task and each with the header, and a note of the column types.
+
+    A new export is written aside, and takes the place of the earlier one only when it is complete. The earlier files
+    are kept in ``_replaced``, which Spark's readers skip.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def exists(self) -> bool:
+        """Whether the folder holds a complete export."""
+        return files.exists(self.spark, f"{self.folder}/{TYPES_FILE}")
+
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the export, creating the folder if need be."""
+        token = uuid.uuid4().hex
+        incoming = files.OwnFolder(self.spark, f"{self.folder}/_incoming_{token}")
+        try:
+            df.write.mode("append").options(**DIALECT).csv(incoming.path)
+            # The note goes first and comes last, so that an interrupted exchange is never taken for an export.
+            self._move(f"{self.folder}/{TYPES_FILE}", f"{self.folder}/_replaced/{token}")
+            self._move(f"{self.folder}/part-*.csv", f"{self.folder}/_replaced/{token}")
+            self._move(f"{incoming.path}/part-*.csv", self.folder)
+            files.write_json(self.spark, f"{self.folder}/{TYPES_FILE}", dict(df.dtypes))
+        finally:
+            incoming.remove()
+
+    def read(self) -> DataFrame:
+        """The rows with their own types. No file needs to be split, so line breaks inside values survive."""
+        types = files.read_json(self.spark, f"{self.folder}/{TYPES_FILE}")
+        return read_csv(self.spark, [f"{self.folder}/part-*.csv"], types, multi_line=True)
+
+    def _move(self, pattern: str, folder: str) -> None:
+        paths = files.matching(self.spark, pattern)
+        moves = [partial(files.rename, self.spark, path, f"{folder}/{path.rpartition('/')[2]}") for path in paths]
+        concurrently(self.spark, moves)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.csv_text import NUMBER_PATTERN, canonical_name, field_value_sql, parse_integer
+from riskspark.functions.csv_text import NUMBER_PATTERN, canonical_name, field_value_sql, parse_integer, split_fields
 from riskspark.functions.sql_text import project, quoted
 from riskspark.operators.cells import COLUMN_NO, VALUE, cells
 
@@ -20,6 +20,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+UNEVEN_LINE = "_uneven_line"
 
 
 def read_csv(
@@ -27,16 +28,27 @@ def read_csv(
 ) -> DataFrame:
     """Read files that share one header. Columns without an entry in ``types`` cost one pass to infer theirs.
 
-    ``multi_line`` allows line breaks inside quoted fields, at the price that a file cannot be split.
+    The tail of a short line is missing. A line with more fields than the header is an error, because its values may
+    stand in the wrong columns. ``multi_line`` allows line breaks inside quoted fields, but a file cannot be split then.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema=False)
-    raw = (reader.options(multiLine=True, lineSep="\n") if multi_line else reader).csv(list(paths))
+    raw = _checked_fields(spark, paths, {"multiLine": True, "lineSep": "\n"} if multi_line else {})
     text = raw.selectExpr(*(f"{field_value_sql(quoted(c))} AS {quoted(canonical_name(c))}" for c in raw.columns))
     declared = {name: kind for name, kind in (types or {}).items() if name in text.columns}
     kinds = declared | _infer_types(text, [name for name in text.columns if name not in declared])
     return project(text, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in kinds.items()})
 
 
+def _checked_fields(spark: SparkSession, paths: Sequence[str], options: Mapping[str, object]) -> DataFrame:
+    """Spark hands over the text of a line whose fields do not add up, provided that it parses all of them."""
+    reader = spark.read.options(**DIALECT, **options, enforceSchema=False, columnPruning=False)
+    header = reader.csv(list(paths)).schema
+    rows = reader.csv(list(paths), header[:].add(UNEVEN_LINE, "string"), columnNameOfCorruptRecord=UNEVEN_LINE)
+    line, first = F.col(UNEVEN_LINE), F.col(quoted(header.names[0]))
+    complaint = F.format_string("the CSV line that begins with %s has more fields than its header: %s", first, line)
+    fits = F.when(F.array_size(split_fields(line)) > len(header), F.raise_error(complaint)).otherwise(True)
+    return rows.where(fits).drop(UNEVEN_LINE)
+
+
 def _infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     types = dict.fromkeys(columns, "double")
     if columns:

@@ -28,10 +28,10 @@ ROWS_PER_TASK = 500_000
 # Equally likely values by column; None is a missing cell. All names are invented.
 TRANSACTION_CHOICES = {
     "productcd": ("A", "B", "E", "K", "Z"),
-    "card3": (150, 185),
+    "card3": (11, 12, 13),
     "card4": ("northpay", "solcard", "tidecard", "orbitpay", None),
     "card6": ("debit", "credit", None),
-    "addr2": (60, 87, None),
+    "addr2": (1, 2, 3, None),
     "p_emaildomain": ("postbox.example", "letterly.example", "inkmail.example", "veiled.example", None),
     "r_emaildomain": ("postbox.example", "letterly.example", None),
     **dict.fromkeys(schema.MATCH_FLAGS, ("T", "F", None)),
@@ -44,14 +44,14 @@ IDENTITY_CHOICES = {
 # Equally likely whole numbers by column.
 TRANSACTION_RANGES = {
     "card1": range(1000, 18000),
-    "card2": range(100, 600),
-    "card5": range(100, 240),
-    "addr1": range(100, 540),
+    "card2": range(1, 401),
+    "card5": range(1, 101),
+    "addr1": range(1, 301),
     **dict.fromkeys(schema.COUNTS, range(50)),
     **dict.fromkeys(schema.DAY_GAPS, range(600)),
 }
 MISSING_SHARES = {
-    "addr1": 1 / 441,
+    "addr1": 0.1,
     **dict.fromkeys(schema.DAY_GAPS, DAY_GAP_MISSING_SHARE),
     **dict.fromkeys(schema.SIGNALS, SIGNAL_MISSING_SHARE),
 }

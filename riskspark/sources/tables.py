@@ -39,10 +39,10 @@ def require_table(spark: SparkSession, source: str) -> DataFrame:
 
 def _read_path(spark: SparkSession, path: str) -> DataFrame:
     """CSV is parsed once into a scratch table, because the jobs go on to read a few columns at a time."""
-    writes = StoredTable(spark, path).current()
-    if _holds_csv(spark, writes[0].path if writes else path):
-        return materialize(CsvTable(spark, path).read() if writes else read_csv(spark, [path]))
-    return StoredTable(spark, path).read() if writes else spark.read.parquet(path)
+    export, stored = CsvTable(spark, path), StoredTable(spark, path)
+    if _holds_csv(spark, path):
+        return materialize(export.read() if export.exists() else read_csv(spark, [path]))
+    return stored.read() if stored.exists() else spark.read.parquet(path)
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:

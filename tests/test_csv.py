@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from riskspark.jobs import exports
 from riskspark.jobs.loading import read_inputs, store_merged
@@ -44,6 +45,27 @@ def test_awkward_text_and_numbers_survive_a_round_trip(spark, tmp_path):
     assert sorted(open_table(spark, str(tmp_path)).collect()) == sorted(rows)
 
 
+def test_a_new_export_takes_the_place_of_the_earlier_one(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("kept")
+    for rows in (spark.range(50, numPartitions=3), spark.range(7, 9, numPartitions=1)):
+        exports.export_csv(rows, str(tmp_path))
+    with pytest.raises(PySparkException):
+        exports.export_csv(spark.range(1).selectExpr("string(raise_error('stop')) AS id"), str(tmp_path))
+    assert sorted(spark.read.csv(str(tmp_path), header=True).collect()) == [("7",), ("8",)]
+    assert len(list(tmp_path.glob("_replaced/*/*.csv"))) == 3 and (tmp_path / "_notes.txt").exists()
+
+
+def test_a_short_line_is_filled_up_and_a_long_one_is_an_error(spark, tmp_path):
+    # Made up for the test, with a last line that is broken on purpose.
+    lines = ["TransactionID,DeviceInfo,TransactionAmt", '1,"a,b,c,d"', "2,b,7,9.5"]
+    assert read_csv(spark, [write(tmp_path / "short.csv", *lines[:2])]).collect() == [(1, "a,b,c,d", None)]
+    declared = {"transactionid": "bigint", "deviceinfo": "string", "transactionamt": "double"}
+    table = read_csv(spark, [write(tmp_path / "long.csv", *lines)], declared)
+    for action in (table.collect, table.count, table.select("deviceinfo").collect):
+        with pytest.raises(PySparkException, match="more fields than its header: 2,b,7,9.5"):
+            action()
+
+
 def test_loader_joins_narrows_and_reports(spark, tmp_path, caplog):
     transactions = write(tmp_path / "t.csv", "TransactionID,isFraud,TransactionAmt", "300,0,2.5", "1,1,", "2,0,4")
     identities = write(tmp_path / "i.csv", "TransactionID,id-01", "300,7", "2,40000", "9,5000000000")
@@ -132,7 +154,7 @@ def test_stand_in_identities_cover_a_quarter_and_depend_on_the_seed(spark):
 def test_stand_in_queries_write_what_they_return(spark, small_dir, tmp_path):
     transactions = export_queries.generate_fixture_transactions(spark, small_dir, str(tmp_path))
     identities = export_queries.generate_fixture_identity(spark, small_dir, str(tmp_path))
-    texts = (path.read_text() for path in tmp_path.glob("transaction/*/*.csv"))
+    texts = (path.read_text() for path in tmp_path.glob("transaction/*.csv"))
     written = [row for text in texts for row in csv.DictReader(text.splitlines())]
     assert list(written[0]) == list(TRANSACTION_TYPES)
     assert len(written) == len(read_records(small_dir, "train_transaction"))
