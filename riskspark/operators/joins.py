@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.sql_text import quoted
 from riskspark.schema import DELIVERY, ID, LABEL, RECEIVED
-from riskspark.workspace import fits_broadcast, shuffle_partitions
+from riskspark.workspace import broadcast_if_small, fits_broadcast, shuffle_partitions
 
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
-SAMPLES_PER_HOT_KEY = 100
-MAX_SALTS = 1_024
+HOT_KEY_ROWS = 1_000_000
+SALTS_PER_PARTITION = 4
 
 
 def shuffled_if_large(table: DataFrame) -> DataFrame:
@@ -27,51 +25,56 @@ def shuffled_if_large(table: DataFrame) -> DataFrame:
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """A left outer join in which a key with more than ``hot_rows`` rows, on either side, is split up.
+    """A left outer join in which every key that yields more than ``hot_rows`` rows is split over tasks.
 
-    The side on which a key is hot is salted, and the other side's rows of that key are repeated for every
-    salt. The salt is the input partition: unlike a random number it is the same when a task is retried, and
-    unlike a hash of the row it also separates exact copies. All other keys take the ordinary join.
+    Of such a key, the side with more rows is salted, and the other side's rows are repeated for every salt. The keys
+    are found by an exact count, which shuffles only their hashes. A small right side without repeated keys is simply
+    broadcast.
     """
-    on = list(on)
-    if fits_broadcast(right):
+    on, right = list(on), right.dropna(subset=on)
+    is_small = fits_broadcast(right)
+    if is_small and right.groupBy(on).count().where("count > 1").isEmpty():
         return left.join(right, on, "left")
-    right = right.dropna(subset=on)
     common_types = left.select(on).union(right.select(on)).dtypes
     key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in common_types))
-    hot_left, hot_right = _hot_keys(left, right, key, hot_rows)
-    if not hot_left and not hot_right:
-        return left.join(right.hint("merge"), on, "left")
-
-    n_salts = min(shuffle_partitions(left.sparkSession), MAX_SALTS)
-
-    def salted(side: DataFrame, split: list[int], repeated: list[int]) -> DataFrame:
-        salts = (
-            F.when(key.isin(split), F.array(F.spark_partition_id() % n_salts))
-            .when(key.isin(repeated), F.sequence(F.lit(0), F.lit(n_salts - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
-        return side.withColumn("_salt", salts).withColumn("_salt", F.explode("_salt"))
-
-    partners = salted(right, hot_right, hot_left).withColumn("_matched", F.lit(True)).hint("merge")
-    joined = salted(left, hot_left, hot_right).join(partners, [*on, "_salt"], "left")
-    # A key that is hot on the right has partners, so a repeated row that met none under its salt is surplus.
-    return joined.where(F.col("_matched").isNotNull() | ~key.isin(hot_right)).drop("_salt", "_matched")
-
-
-def _hot_keys(left: DataFrame, right: DataFrame, key: Column, hot_rows: int) -> tuple[list[int], list[int]]:
-    """Hashes of the hottest keys, each listed for the side that has more of its rows, by a sample."""
-    fraction = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
-    sides = left.select(key.alias("key"), F.lit(1).alias("side")).union(right.select(key, F.lit(-1)))
-    hottest = (
-        sides.sample(fraction, seed=0)
-        .groupBy("key")
-        .agg(F.count("*").alias("n_rows"), F.sum("side").alias("lean"))
-        .where(F.col("n_rows") > hot_rows * fraction)
-        .orderBy(F.desc("n_rows"))
-        .take(MAX_HOT_KEYS)
+    hot = _hot_keys(left, right, key, hot_rows)
+    if hot.isEmpty():
+        return left.join(right if is_small else right.hint("merge"), on, "left")
+
+    partners = _salted(right.withColumn("_matched", F.lit(True)), on, key, hot, ~F.col("_splits_left"))
+    joined = _salted(left, on, key, hot, F.col("_splits_left")).join(
+        partners.drop("_splits_left").hint("merge"), [*on, "_salt"], "left"
+    )
+    # A key that is split on the right has partners, so a repeated row that met none under its salt is surplus.
+    return joined.where("_matched OR _splits_left IS NOT FALSE").drop("_salt", "_matched", "_splits_left")
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, key: Column, hot_rows: int) -> DataFrame:
+    sides = left.select(key.alias("_hot_key"), F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    n_joined = n_left.cast("double") * F.greatest(n_right, F.lit(1))
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    counts = sides.groupBy("_hot_key").agg(
+        F.ceil(F.least(n_joined / hot_rows, F.lit(most_salts))).alias("_n_salts"),
+        (n_left >= n_right).alias("_splits_left"),
+    )
+    return broadcast_if_small(counts.where("_n_salts > 1"))
+
+
+def _salted(side: DataFrame, on: Sequence[str], key: Column, hot: DataFrame, is_split: Column) -> DataFrame:
+    """The salt is a row's position in its task, which separates even exact copies.
+
+    The hot rows are first put in a fixed order, so that a retried task salts them alike. The number of partitions is
+    fixed too, as Spark would merge those whose input is small, however much they yield.
+    """
+    marked = side.join(hot, key == F.col("_hot_key"), "left")
+    ordered = marked.sortWithinPartitions(F.when(is_split, F.xxhash64(*map(quoted, side.columns))).asc_nulls_last())
+    numbered = ordered.withColumn("_position", F.monotonically_increasing_id())
+    salts = F.when(is_split, F.array(F.pmod(F.xxhash64("_position"), "_n_salts"))).otherwise(
+        F.sequence(F.lit(0).cast("bigint"), F.coalesce("_n_salts", F.lit(1)) - 1)
     )
-    return [row.key for row in hottest if row.lean >= 0], [row.key for row in hottest if row.lean < 0]
+    salted = numbered.withColumn("_salt", F.explode(salts)).drop("_hot_key", "_n_salts", "_position")
+    return salted.repartition(shuffle_partitions(side.sparkSession), *on, "_salt")
 
 
 def attach_identity(transactions: DataFrame, identities: DataFrame | None, unique_ids: bool = False) -> DataFrame:

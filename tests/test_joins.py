@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators.joins import attach_identity, column_parts, latest_deliveries, left_join
@@ -27,6 +28,15 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, configure):
     assert sizes.total() == 8000 and max(sizes.values()) <= 4000
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 10 << 20])
+def test_a_key_with_few_rows_but_many_pairs_is_spread_over_tasks(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    left, right = (spark.range(n, numPartitions=1).selectExpr("if(id < 0, id, 5) AS key") for n in (300, 400))
+    joined = left_join(left, right.withColumn("b", F.col("key")), ["key"], hot_rows=1000)
+    sizes = Counter(joined.select(F.spark_partition_id().alias("task"), "b").toArrow()["task"].to_pylist())
+    assert sizes.total() == 120_000 and max(sizes.values()) <= 40_000
+
+
 def test_repeated_ids_multiply_and_shared_names_get_suffixes(spark):
     transactions = spark.createDataFrame([("a", 1), ("b", 2)], "note string, transactionid bigint")
     identities = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z")], "transactionid bigint, note string")
