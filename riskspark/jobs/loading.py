@@ -93,7 +93,7 @@ def merge_deliveries(initial: DataFrame, batches: Iterable[DataFrame], folder: s
     """
     history = history_table(initial.sparkSession, folder)
     if not history.exists():
-        history.replace(nan_as_null(initial).withColumn(LAST_DELIVERY, F.lit(None).cast("bigint")))
+        history.start_from(nan_as_null(initial).withColumn(LAST_DELIVERY, F.lit(None).cast("bigint")))
     for batch in batches:
         history.upsert(nan_as_null(batch).withColumn(LAST_DELIVERY, F.col(DELIVERY)).drop(DELIVERY, RECEIVED))
     return history

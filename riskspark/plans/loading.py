@@ -16,7 +16,7 @@ from riskspark.operators.selection import first_rows
 from riskspark.plans import sql_parts as sql
 from riskspark.schema import ID, IDENTITY_TYPES, LABEL, TRANSACTION_TYPES
 from riskspark.sources.data_folder import DataFolder
-from riskspark.workspace import fresh_folder, spread_over_cores
+from riskspark.workspace import fresh_folder
 
 
 def load_merged_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def upsert_feed_into_history(
     """Merge the feed into the stored history batch by batch, write the result as one table and read it back."""
     data, output_dir = DataFolder(spark, data_dir), output_dir or fresh_folder(spark, "upsert")
     batches = arrival_batches(data.table("feed_transaction"), n_batches)
-    history = merge_deliveries(spread_over_cores(data.transactions, ID), batches, f"{output_dir}/history")
+    history = merge_deliveries(data.transactions, batches, f"{output_dir}/history")
     history.compact()
     return pack_families(history.read())
 

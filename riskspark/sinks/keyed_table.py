@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark import files
 from riskspark.functions.sql_text import quoted
+from riskspark.operators.id_ranges import KEY_RANGE, RANGE_ROWS, by_range, range_width, ranges_in, with_keys_of
 from riskspark.operators.joins import first_per_key, shuffled_if_large
-from riskspark.sinks.stored_table import FULL, StoredTable
-from riskspark.workspace import broadcast_if_small
+from riskspark.sinks.stored_table import FULL, PART, StoredTable, Write
+from riskspark.workspace import broadcast_if_small, materialize, scratch_scope
 
 MAX_PENDING_BATCHES = 16
+LAYOUT_NOTE = "layout"
 
 
 class KeyedTable(StoredTable):
-    """For each ``key`` the row of highest ``version`` wins, or of lowest with ``keep_lowest``; null loses.
+    """For each integer ``key`` the row of highest ``version`` wins, or of lowest with ``keep_lowest``; null loses.
 
-    The outcome depends neither on the order of the upserts nor on one being repeated. An upsert stores only
-    its own rows, so its cost follows the batch and not the table. Readers merge the pending batches on the
-    fly, and every ``max_pending`` batches they are folded into a new copy of the table.
+    The outcome depends neither on the order of the upserts nor on one being repeated. An upsert stores only its own
+    rows. Readers merge the pending batches on the fly, and every ``max_pending`` batches they are folded in. The table
+    is divided into ranges of keys, and a fold rewrites only the ranges that changed. For the others it points to the
+    folders of earlier writes. A winning row that meets ``retired`` removes its key, and is itself dropped by a fold.
     """
 
     def __init__(
@@ -28,46 +34,87 @@ class KeyedTable(StoredTable):
         key: str,
         version: str,
         keep_lowest: bool = False,
+        retired: Column | None = None,
         max_pending: int = MAX_PENDING_BATCHES,
+        range_rows: int = RANGE_ROWS,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, [KEY_RANGE])
         self.key = key
         self.version = version
         self.keep_lowest = keep_lowest
+        self.is_live = F.lit(True) if retired is None else ~retired
         self.max_pending = max_pending
+        self.range_rows = range_rows
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the whole table."""
+        self._store_ranges(rows, range_width(rows, self.key, self.range_rows), kept=[])
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and replace, whole, the rows that ``changes`` outranks. Its versions are not null."""
-        if len(self.current()) < self.max_pending:
-            self.append(self._winners(changes), batch_id)
-        else:
-            self.replace(self._merged(changes), batch_id)
+        self.append(self._winners(changes), batch_id)
+        if len(self._pending()) >= self.max_pending:
+            self.compact()
 
     def compact(self) -> None:
-        """Fold the pending batches into the table, so that reading it is a plain scan."""
-        if any(write.kind != FULL for write in self.current()):
-            self.replace(self.read())
+        """Fold the pending batches into the ranges that they touch, so that reading the table is a plain scan."""
+        if not self._pending():
+            return
+        changes, ranges = self._scan(self._pending()), self.range_folders()
+        width = self.note(LAYOUT_NOTE)["width"] if ranges else range_width(changes, self.key, self.range_rows)
+        touched = ranges_in(changes, self.key, width)
+        with scratch_scope():
+            merged = self._merged(ranges[number] for number in touched & ranges.keys())
+            self._store_ranges(merged, width, [ranges[number] for number in ranges.keys() - touched])
 
     def read(self) -> DataFrame:
         """The winning row of every key, pending batches included."""
-        return self._merged(None)
+        return self._merged(self.range_folders().values())
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """The winning rows of the batch's keys. Other ranges are not read."""
+        ranges = self.range_folders()
+        touched = ranges_in(batch, self.key, self.note(LAYOUT_NOTE)["width"]) if ranges else set()
+        near = self._scan_ranges(ranges[number] for number in touched & ranges.keys())
+        if self._pending():
+            near = near.unionByName(self._scan(self._pending()))
+        return self._winners(with_keys_of(near, batch, self.key)).where(self.is_live)
+
+    def range_folders(self) -> dict[int, str]:
+        """Where each range lies as of the last fold, relative to the table's folder."""
+        writes = self.current()
+        if not writes or writes[0].kind != FULL:
+            return {}
+        own = ("/".join(path.split("/")[-2:]) for path in files.matching(self.spark, f"{writes[0].path}/{KEY_RANGE}=*"))
+        return {int(path.rpartition("=")[2]): path for path in (*self.note(LAYOUT_NOTE)["kept"], *own)}
+
+    def folders_in_use(self) -> set[str]:
+        """Those of the current writes, and of the earlier ones that still hold a range."""
+        return super().folders_in_use() | {path.partition("/")[0] for path in self.range_folders().values()}
+
+    def _pending(self) -> list[Write]:
+        return [write for write in self.current() if write.kind == PART]
+
+    def _store_ranges(self, rows: DataFrame, width: int, kept: Sequence[str]) -> None:
+        self.replace(by_range(rows, self.key, width), notes={LAYOUT_NOTE: {"width": width, "kept": sorted(kept)}})
+
+    def _scan_ranges(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in folders]
+        return self.spark.read.schema(self._schema(self.current())).parquet(*paths).drop(KEY_RANGE)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         order = F.asc_nulls_last if self.keep_lowest else F.desc_nulls_last
         return first_per_key(rows, [self.key], order(self.version))
 
-    def _merged(self, changes: DataFrame | None) -> DataFrame:
-        """The first write with all later ones applied. Few changed keys are broadcast, and then it stays put."""
-        writes = self.current()
-        base = self._scan(writes[:1])
-        if writes[1:]:
-            pending = self._scan(writes[1:])
-            changes = pending if changes is None else pending.unionByName(changes)
-        if changes is None:
+    def _merged(self, folders: Iterable[str]) -> DataFrame:
+        """Some ranges with the pending batches applied. Few changed keys are broadcast, and the ranges stay put."""
+        base = self._scan_ranges(folders)
+        if not self._pending():
             return base
         held = shuffled_if_large(base).select(F.col(self.key).alias("_key"), F.col(self.version).alias("_held"))
         version = F.col(self.version)
         is_stale = F.col("_held") <= version if self.keep_lowest else F.col("_held") >= version
-        fresh = self._winners(changes).join(held, (F.col("_key") == F.col(self.key)) & is_stale, "anti")
+        changes = self._winners(self._scan(self._pending()))
+        fresh = materialize(changes.join(held, (F.col("_key") == F.col(self.key)) & is_stale, "anti"))
         untouched = base.join(broadcast_if_small(fresh.select(self.key)), self.key, "anti")
-        return untouched.selectExpr(*map(quoted, base.columns)).unionByName(fresh)
+        return untouched.selectExpr(*map(quoted, base.columns)).unionByName(fresh.where(self.is_live))

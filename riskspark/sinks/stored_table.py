@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskspark import files
@@ -59,10 +59,14 @@ class StoredTable:
         return [Write.of(found) for found in markers if found]
 
     def current(self) -> list[Write]:
-        """The writes that make up the table now. All other subfolders can be deleted."""
+        """The writes that make up the table now."""
         writes = self.writes()
         return writes[max((i for i, write in enumerate(writes) if write.kind == FULL), default=0) :]
 
+    def folders_in_use(self) -> set[str]:
+        """The names of the subfolders that the table needs. Its other numbered subfolders can be deleted."""
+        return {write.path.rpartition("/")[2] for write in self.current()}
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.writes())
@@ -94,20 +98,17 @@ class StoredTable:
         writes = self.writes()
         return writes[-1] if writes else Write(-1, FULL, None, self.folder)
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+    def _schema(self, writes: Sequence[Write]) -> T.StructType:
         if not writes:
             raise FileNotFoundError(f"no completed write in {self.folder}")
-        schema = T.StructType.fromJson(files.read_json(self.spark, f"{writes[0].path}/_{SCHEMA_NOTE}.json"))
-        return self._load([write.path for write in writes], schema)
+        return T.StructType.fromJson(files.read_json(self.spark, f"{writes[0].path}/_{SCHEMA_NOTE}.json"))
 
-    def _load(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        schema = self._schema(writes)
+        rows = self.spark.read.schema(schema).parquet(*(write.path for write in writes))
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
-        return df.write.format("parquet").partitionBy(*self.partition_by)
-
     def _write(self, df: DataFrame, kind: str, batch_id: int | None, notes: Mapping[str, Any]) -> None:
         if batch_id is not None and self.has_batch(batch_id):
             return
@@ -117,8 +118,8 @@ class StoredTable:
         target = files.OwnFolder(self.spark, f"{self.folder}/{last.number + 1:010d}-{label}-{uuid.uuid4().hex[:8]}")
         for name, content in {**notes, SCHEMA_NOTE: df.schema.jsonValue()}.items():
             files.write_json(self.spark, f"{target.path}/_{name}.json", content)
-        writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").save(target.path)
+        writer = df.write.partitionBy(*(name for name in self.partition_by if name in df.columns))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("append").parquet(target.path)
         if kind == FULL:
             self._retire_own_writes()
         self._own_current.append(target)
@@ -127,7 +128,9 @@ class StoredTable:
         """Keep a long-running job from piling up copies. Readers get one replacement's time to finish."""
         for folder in self._own_superseded:
             folder.remove()
-        self._own_superseded, self._own_current = self._own_current, []
+        in_use, own = self.folders_in_use(), self._own_current
+        self._own_current = [folder for folder in own if folder.path.rpartition("/")[2] in in_use]
+        self._own_superseded = [folder for folder in own if folder not in self._own_current]
 
 
 def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskspark import files, workspace
+from riskspark.operators.id_ranges import RangedTable
 from riskspark.plans import loading
 from riskspark.sinks.keyed_table import KeyedTable
 from riskspark.sinks.stored_table import StoredTable, publish
@@ -77,12 +78,44 @@ def test_upserts_commute_and_can_be_repeated(spark, tmp_path, max_pending):
     batches = [[(1, 5, "old"), (3, 1, "a"), (3, 2, "b")], [(1, 9, None), (4, -7, "new")]]
     for number, order in enumerate(permutations(batches)):
         table = KeyedTable(spark, str(tmp_path / str(number)), "key", "version", max_pending=max_pending)
-        table.replace(spark.createDataFrame([(1, None, "first"), (2, None, "first")], VERSIONED))
+        table.start_from(spark.createDataFrame([(1, None, "first"), (2, None, "first")], VERSIONED))
         for batch in (*order, order[0]):
             table.upsert(spark.createDataFrame(batch, VERSIONED))
         assert sorted(table.read().collect()) == [(1, 9, None), (2, None, "first"), (3, 2, "b"), (4, -7, "new")]
 
 
+def test_small_upserts_leave_the_files_of_other_ranges_as_they_were(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key", "version", max_pending=1, range_rows=10)
+    table.start_from(spark.range(-20, 30).selectExpr("id AS key", "0L AS version", "'first' AS text"))
+    before = set(table.read().inputFiles())
+    for version in range(1, 5):
+        table.upsert(spark.createDataFrame([(-1, version, "changed"), (99, version, "new")], VERSIONED))
+    after = KeyedTable(spark, str(tmp_path), "key", "version").read()
+    assert {path.split("/")[-2] for path in before ^ set(after.inputFiles())} == {"key_range=-1", "key_range=9"}
+    assert after.count() == 51 and sorted(after.where("version > 0").collect()) == [(-1, 4, "changed"), (99, 4, "new")]
+    assert len(table.folders_in_use()) == 2 and len(table.writes()) <= 4
+
+
+def test_a_batch_reads_only_the_ranges_of_its_keys(spark, tmp_path):
+    rows = spark.range(0, 5000, 100).selectExpr("id AS key", "0L AS version")
+    batch = spark.createDataFrame([(100,), (101,), (4900,), (-7,)], "key bigint")
+    keyed = KeyedTable(spark, str(tmp_path), "key", "version", range_rows=10)
+    keyed.start_from(rows)
+    fixed = RangedTable.of(rows, "key", range_rows=10)
+    found = [table.look_up(batch) for table in (keyed, fixed)]
+    assert all(sorted(some.collect()) == [(100, 0), (4900, 0)] for some in found)
+    assert len(found[0].inputFiles()) == 2 and "PartitionFilters: [key_range" in plan_of(found[1])
+
+
+def test_a_retired_key_is_gone_before_and_after_a_fold(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key", "version", retired=F.col("text") == "gone")
+    table.start_from(spark.createDataFrame([(1, 0, "a"), (2, 0, "b")], VERSIONED))
+    table.upsert(spark.createDataFrame([(1, 1, "gone"), (3, 1, "gone")], VERSIONED))
+    assert table.read().collect() == [(2, 0, "b")]
+    table.compact()
+    assert table.read().collect() == [(2, 0, "b")]
+
+
 def test_the_merge_job_can_be_run_again_with_other_batches(spark, odd_dir, tmp_path):
     loading.upsert_feed_into_history(spark, odd_dir, str(tmp_path), n_batches=3)
     merged = loading.upsert_feed_into_history(spark, odd_dir, str(tmp_path), n_batches=2)
