@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskspark.functions.features import BASIC_FEATURES, HOUR, period_sql, with_basic_features
-from riskspark.models.trees import score_with_trees
+from riskspark.models.trees import score_with_parts, share_in_parts
 from riskspark.operators.decisions import DEFAULT_THRESHOLD
+from riskspark.operators.id_ranges import RangedTable
 from riskspark.operators.joins import attach_identity
 from riskspark.schema import DELIVERY, ID, RECEIVED, SCORE
 from riskspark.sinks.keyed_table import KeyedTable
+from riskspark.sinks.stored_table import StoredTable
 from riskspark.streaming.plumbing import ARRIVAL, append_rows, distinct_deliveries, for_each_batch
 from riskspark.workspace import materialize
 
 IDENTITY_DELIVERY = "identity_delivery_id"
+MATCHED = "matched"
 DEVICE_FACTS = ("devicetype", "deviceinfo")
 
 
@@ -47,8 +50,8 @@ def start_identity_join(
     """Match each transaction delivery with the identity deliveries received within ``max_lag`` seconds of it.
 
     An outer stream join would hold back unmatched rows until a watermark passes, the last ones for ever.
-    Instead every delivery is appended at once without facts, and every match when it is found;
-    ``read_identity_join`` lets the matches supersede the bare row. With ``max_delay`` the state is evicted.
+    Instead every match is appended to the table ``joined`` when it is found, and a delivery stands in the table
+    ``waiting`` from its arrival until its first match. With ``max_delay`` the state is evicted.
     """
     period = F.expr(period_sql(RECEIVED, max(max_lag, 1)))
     waiting = distinct_deliveries(transactions.select(DELIVERY, ID, RECEIVED), max_delay)
@@ -66,16 +69,32 @@ def start_identity_join(
     pairs = left.join(right, F.expr(f"t.{ID} = i.{ID} AND t.period = i.period") & is_near).select(
         f"t.{DELIVERY}", f"t.{ID}", F.col(f"i.{DELIVERY}").alias(IDENTITY_DELIVERY), lag.alias("lag_seconds"), *facts
     )
-    rows = pairs.unionByName(waiting.select(DELIVERY, ID), allowMissingColumns=True)
-    return append_rows(rows, output_dir, "joined", every)
+    joined, unmatched = _join_tables(transactions.sparkSession, output_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows, is_match = materialize(batch), F.col(IDENTITY_DELIVERY).isNotNull()
+        joined.append(rows.where(is_match), batch_id)
+        unmatched.upsert(rows.select(DELIVERY, ID, is_match.alias(MATCHED)), batch_id)
+
+    arrivals_and_matches = pairs.unionByName(waiting.select(DELIVERY, ID), allowMissingColumns=True)
+    return for_each_batch(arrivals_and_matches, store, output_dir, every)
 
 
 def read_identity_join(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per match so far, and one without facts for each delivery that has none."""
-    rows = spark.read.parquet(f"{output_dir}/joined")
-    is_match = F.col(IDENTITY_DELIVERY).isNotNull()
-    unmatched = rows.where(~is_match).join(rows.where(is_match).select(DELIVERY).distinct(), DELIVERY, "anti")
-    return rows.where(is_match).unionByName(unmatched)
+    joined, unmatched = _join_tables(spark, output_dir)
+    return joined.read().unionByName(unmatched.read().drop(MATCHED), allowMissingColumns=True)
+
+
+def _join_tables(spark: SparkSession, output_dir: str) -> tuple[StoredTable, KeyedTable]:
+    waiting = KeyedTable(spark, f"{output_dir}/waiting", key=DELIVERY, version=MATCHED, retired=F.col(MATCHED))
+    return StoredTable(spark, f"{output_dir}/joined"), waiting
+
+
+def batch_scorer(identities: DataFrame, model: DataFrame, keep: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Load a tree model once, for scoring batch after batch with the identity facts of its own transactions."""
+    facts, parts = RangedTable.of(identities, ID), list(share_in_parts(model))
+    return lambda batch: score_with_parts(attach_identity(batch, facts.look_up(batch)), parts, keep)
 
 
 def alert_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -93,10 +112,9 @@ def start_alerts(
 ) -> StreamingQuery:
     """Score deliveries with a tree model and upsert those that reach ``threshold`` into the ``alert_table``."""
     alerts = alert_table(deliveries.sparkSession, output_dir)
-    identities = materialize(identities)
+    score = batch_scorer(identities, model, [ID, DELIVERY, RECEIVED])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        scored = score_with_trees(attach_identity(batch, identities), model, [ID, DELIVERY, RECEIVED])
-        alerts.upsert(scored.where(F.col(SCORE) >= threshold).select(ID, DELIVERY, RECEIVED, SCORE), batch_id)
+        alerts.upsert(score(batch).where(F.col(SCORE) >= threshold).select(ID, DELIVERY, RECEIVED, SCORE), batch_id)
 
     return for_each_batch(deliveries, store, output_dir, every)

@@ -12,7 +12,7 @@ from riskspark.operators.joins import left_join
 from riskspark.sinks.stored_table import StoredTable
 from riskspark.sources.export_lines import DECLARED_TYPES, FILE, accepted_rows, check_lines, file_tally, rejected_lines
 from riskspark.streaming.plumbing import for_each_batch
-from riskspark.workspace import cached, concurrently, spread_over_cores
+from riskspark.workspace import concurrently, materialized, spread_over_cores
 
 
 def tally_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -36,7 +36,7 @@ def load_files(output_dir: str, lines: DataFrame, batch_id: int) -> None:
     if tally.exists():
         loaded = tally.read().select(FILE, F.lit(True).alias("is_loaded"))
         lines = left_join(lines, loaded, [FILE]).where(F.col("is_loaded").isNull()).drop("is_loaded")
-    with cached(check_lines(lines)) as checked:
+    with materialized(check_lines(lines)) as checked:
         contents = {kind: accepted_rows(checked, kind) for kind in DECLARED_TYPES}
         contents["quarantine"] = rejected_lines(checked)
         tables = {name: StoredTable(spark, f"{output_dir}/{name}") for name in contents}

@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from riskspark.functions import rates
 from riskspark.functions.features import DAY, HOUR, period_sql
 from riskspark.functions.missing import number_sql, text_sql
-from riskspark.models.trees import score_with_trees
 from riskspark.operators.cells import COLUMN_NAME, VALUE, column_name, count_values, text_cells
 from riskspark.operators.decisions import CONFUSION_CELLS, DEFAULT_THRESHOLD
 from riskspark.operators.dictionaries import with_frequencies
+from riskspark.operators.id_ranges import RangedTable
 from riskspark.schema import AMOUNT, DELIVERY, ID, LABEL, RECEIVED, SCORE, TIME
 from riskspark.sinks.stored_table import StoredTable
-from riskspark.streaming.plumbing import batch_winners, for_each_batch
-from riskspark.streaming.revisions import SIGN, Fact, RunningTotals, revisions
-from riskspark.workspace import broadcast_if_small, cached, materialize
+from riskspark.streaming.enrichment import batch_scorer
+from riskspark.streaming.plumbing import for_each_batch
+from riskspark.streaming.revisions import SIGN, Fact, Ledger, RunningTotals
+from riskspark.workspace import broadcast_if_small, materialize
 
 # Amounts are summed as decimals, so that a retraction cancels exactly. Those too large for that are kept apart.
 EXACT_AMOUNT_TYPE = "decimal(38,14)"
@@ -34,76 +35,75 @@ def _earliest_first() -> Column:
     return F.bitwise_not(DELIVERY)
 
 
-def start_hourly_fraud_rate(deliveries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep volume, labels and amounts per hour of transaction time, each transaction as last delivered."""
+def _totals(spark: SparkSession, folder: str, *keys: str) -> RunningTotals:
+    return RunningTotals(StoredTable(spark, folder), keys)
 
-    def finish(totals: DataFrame) -> DataFrame:
-        outsized = F.when(F.col("n_outsized") > 0, F.col("outsized_amount")).otherwise(0.0)
-        derived = {
-            "fraud_rate": F.try_divide("n_fraud", "n_labelled"),
-            "total_amount": F.col("exact_amount").cast("double") + outsized,
-            "outsized_amount": outsized,
-        }
-        return totals.where(F.col("n_rows") > 0).withColumns(derived)
 
+def start_hourly_fraud_rate(deliveries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Keep volume, labels and amounts per hour of transaction time, each transaction as last delivered."""
     hour_start = F.expr(f"{HOUR} * {period_sql(TIME, HOUR)}").alias("hour_start")
     newest = Fact(F.struct(hour_start, LABEL, F.expr(number_sql(AMOUNT)).alias(AMOUNT)), F.col(DELIVERY))
+    ledger = Ledger(deliveries.sparkSession, f"{output_dir}/ledger", {"newest": newest})
+    totals = _totals(deliveries.sparkSession, f"{output_dir}/hours", "hour_start")
     amount = F.coalesce(AMOUNT, F.lit(0.0))
     is_outsized = F.abs(amount) >= EXACT_AMOUNT_LIMIT
-    changes = (
-        revisions(deliveries, {"newest": newest})
-        .select(SIGN, "newest.*")
-        .where(F.col("hour_start").isNotNull())
-        .select(
-            "hour_start",
-            SIGN,
-            F.lit(1).alias("n_rows"),
-            _count_if(F.col(LABEL).isNotNull()).alias("n_labelled"),
-            _count_if(F.col(LABEL) == 1).alias("n_fraud"),
-            F.when(is_outsized, 0.0).otherwise(amount).cast(EXACT_AMOUNT_TYPE).alias("exact_amount"),
-            F.when(is_outsized, amount).otherwise(0.0).alias("outsized_amount"),
-            _count_if(is_outsized).alias("n_outsized"),
-        )
-    )
-    totals = RunningTotals(StoredTable(deliveries.sparkSession, f"{output_dir}/hours"), ["hour_start"], finish)
-    return for_each_batch(changes, totals.add, output_dir, every)
+    figures = [
+        F.lit(1).alias("n_rows"),
+        _count_if(F.col(LABEL).isNotNull()).alias("n_labelled"),
+        _count_if(F.col(LABEL) == 1).alias("n_fraud"),
+        F.when(is_outsized, 0.0).otherwise(amount).cast(EXACT_AMOUNT_TYPE).alias("exact_amount"),
+        F.when(is_outsized, amount).otherwise(0.0).alias("outsized_amount"),
+        _count_if(is_outsized).alias("n_outsized"),
+    ]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with ledger.revise(batch, batch_id) as changes:
+            timed = changes.select(SIGN, "newest.*").where(F.col("hour_start").isNotNull())
+            totals.add(timed.select("hour_start", SIGN, *figures), batch_id)
+
+    return for_each_batch(deliveries.select(ID, DELIVERY, TIME, LABEL, AMOUNT), store, output_dir, every)
 
 
 def read_hourly_fraud_rate(spark: SparkSession, output_dir: str) -> DataFrame:
     """The hourly rows as they stand."""
-    hours = StoredTable(spark, f"{output_dir}/hours").read()
-    return hours.select("hour_start", "n_rows", "n_labelled", "n_fraud", "fraud_rate", "total_amount")
+    hours = _totals(spark, f"{output_dir}/hours", "hour_start").read().where(F.col("n_rows") > 0)
+    outsized = F.when(F.col("n_outsized") > 0, F.col("outsized_amount")).otherwise(0.0)
+    return hours.select(
+        "hour_start",
+        "n_rows",
+        "n_labelled",
+        "n_fraud",
+        F.try_divide("n_fraud", "n_labelled").alias("fraud_rate"),
+        (F.col("exact_amount").cast("double") + outsized).alias("total_amount"),
+    )
 
 
 def start_frequency_counts(
     deliveries: DataFrame, history: DataFrame, columns: Sequence[str], output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a frequency table: the counts of ``history`` plus every new transaction as first delivered."""
-
-    def finish(counts: DataFrame) -> DataFrame:
-        return with_frequencies(counts.where(F.col("n_rows") > 0))
-
-    table = StoredTable(deliveries.sparkSession, f"{output_dir}/frequencies")
-    totals = RunningTotals(table, [COLUMN_NAME, VALUE], finish)
+    types = dict(deliveries.dtypes)
+    values = F.struct(*(F.expr(text_sql(name, types[name])).alias(name) for name in columns))
+    ledger = Ledger(deliveries.sparkSession, f"{output_dir}/ledger", {"first": Fact(values, _earliest_first())})
+    totals = _totals(deliveries.sparkSession, f"{output_dir}/frequencies", COLUMN_NAME, VALUE)
     opening = count_values(text_cells(history, columns), columns)
     totals.start_from(opening.withColumn("n_from_feed", F.lit(0).cast("bigint")))
+    history_ids = RangedTable.of(history.select(ID), ID)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select(ID, SIGN, "first.*")) as changes:
-            # Asking which of the batch's ids the history has scans one column of it and shuffles none.
-            corrections = history.select(ID).join(broadcast_if_small(changes.select(ID).distinct()), ID, "semi")
-            counted = text_cells(changes.join(broadcast_if_small(corrections), ID, "anti"), columns, [SIGN])
+        corrections = broadcast_if_small(history_ids.look_up(batch))
+        with ledger.revise(batch.join(corrections, ID, "anti"), batch_id) as changes:
+            counted = text_cells(changes.select(SIGN, "first.*"), columns, [SIGN])
             ones = (F.lit(1).alias(name) for name in ("n_rows", "n_from_feed"))
             totals.add(counted.select(column_name(columns), VALUE, SIGN, *ones), batch_id)
 
-    types = dict(deliveries.dtypes)
-    values = F.struct(*(F.expr(text_sql(name, types[name])).alias(name) for name in columns))
-    return for_each_batch(revisions(deliveries, {"first": Fact(values, _earliest_first())}), store, output_dir, every)
+    return for_each_batch(deliveries.select(ID, DELIVERY, *columns), store, output_dir, every)
 
 
 def read_frequency_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The frequency table as it stands, ready for ``with_frequency_features``."""
-    return StoredTable(spark, f"{output_dir}/frequencies").read()
+    counts = _totals(spark, f"{output_dir}/frequencies", COLUMN_NAME, VALUE).read()
+    return with_frequencies(counts.where(F.col("n_rows") > 0))
 
 
 def start_daily_outcomes(
@@ -116,33 +116,29 @@ def start_daily_outcomes(
 ) -> StreamingQuery:
     """Keep, per day of arrival, how the decisions on first deliveries compare with the newest labels."""
     is_labelled = F.col(LABEL).isNotNull()
-    ranks = {"first_rank": _earliest_first(), "label_rank": F.when(is_labelled, F.col(DELIVERY))}
-    relevant = batch_winners(deliveries.withColumns(ranks), ID, list(ranks)).join(materialize(identities), ID, "left")
-    scored = score_with_trees(relevant, model, [ID, DELIVERY, RECEIVED, LABEL])
     day, is_flagged = F.expr(period_sql(RECEIVED, DAY)), F.col(SCORE) >= threshold
     facts = {
         "decision": Fact(F.struct(day.alias("day"), is_flagged.alias("is_flagged")), _earliest_first()),
         "truth": Fact(F.when(is_labelled, F.struct(LABEL)), F.col(DELIVERY)),
     }
-    outcomes = (
+    ledger = Ledger(deliveries.sparkSession, f"{output_dir}/ledger", facts)
+    totals = _totals(deliveries.sparkSession, f"{output_dir}/days", "day")
+    score = batch_scorer(identities, model, [ID, DELIVERY, RECEIVED, LABEL])
+    outcomes = [
         _count_if((F.col(LABEL) == actual) & (F.col("is_flagged") == bool(predicted))).alias(name)
         for name, (actual, predicted) in CONFUSION_CELLS.items()
-    )
-    changes = (
-        revisions(scored, facts)
-        .select(SIGN, "decision.*", "truth.*")
-        .select("day", SIGN, *outcomes, _count_if(~is_labelled).alias("n_pending"))
-    )
+    ]
 
-    def finish(totals: DataFrame) -> DataFrame:
-        tp, fp, fn, tn, n_pending = map(F.col, ("tp", "fp", "fn", "tn", "n_pending"))
-        occupied = totals.where(tp + fp + fn + tn + n_pending > 0)
-        return occupied.select("day", tp, fp, fn, tn, n_pending, rates.precision(tp, fp), rates.recall(tp, fn))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with ledger.revise(materialize(score(batch)), batch_id) as changes:
+            decided = changes.select(SIGN, "decision.*", "truth.*")
+            totals.add(decided.select("day", SIGN, *outcomes, _count_if(~is_labelled).alias("n_pending")), batch_id)
 
-    totals = RunningTotals(StoredTable(deliveries.sparkSession, f"{output_dir}/days"), ["day"], finish)
-    return for_each_batch(changes, totals.add, output_dir, every)
+    return for_each_batch(deliveries, store, output_dir, every)
 
 
 def read_daily_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
     """The daily rows as they stand."""
-    return StoredTable(spark, f"{output_dir}/days").read()
+    tp, fp, fn, tn, n_pending = map(F.col, ("tp", "fp", "fn", "tn", "n_pending"))
+    occupied = _totals(spark, f"{output_dir}/days", "day").read().where(tp + fp + fn + tn + n_pending > 0)
+    return occupied.select("day", tp, fp, fn, tn, n_pending, rates.precision(tp, fp), rates.recall(tp, fn))

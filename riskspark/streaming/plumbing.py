@@ -6,10 +6,9 @@ trigger interval such as ``"1 minute"``, it works off what has arrived and stops
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,16 +34,24 @@ def identity_stream(spark: SparkSession, path: str, max_files: int | None = None
     return _delivery_stream(spark, path, IDENTITY_TYPES, max_files)
 
 
-def line_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines from Parquet files. A batch takes all that has landed, so it never tears a CSV file apart."""
-    return spark.readStream.schema(LINE_SCHEMA).parquet(_as_glob(path))
+def line_stream(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """Export lines from Parquet files.
+
+    ``whole_files`` promises that no CSV file is spread over several Parquet files, and a backlog is then worked off
+    in batches of bounded size. Without it a batch takes all that has landed, so as not to tear a CSV file apart.
+    """
+    options = _batch_limit(spark, None) if whole_files else {}
+    return spark.readStream.schema(LINE_SCHEMA).options(**options).parquet(_as_glob(path))
 
 
 def _delivery_stream(spark: SparkSession, path: str, types: Mapping[str, str], max_files: int | None) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in {DELIVERY: "bigint", RECEIVED: "bigint", **types}.items())
+    return spark.readStream.schema(schema).options(**_batch_limit(spark, max_files)).parquet(_as_glob(path))
+
+
+def _batch_limit(spark: SparkSession, max_files: int | None) -> dict[str, int]:
     max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batch_limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
-    return spark.readStream.schema(schema).options(**batch_limit).parquet(_as_glob(path))
+    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
 
 
 def _as_glob(path: str) -> str:
@@ -53,24 +60,13 @@ def _as_glob(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
-def batch_winners(stream: DataFrame, key: str, ranks: Sequence[str]) -> DataFrame:
-    """Within each Arrow batch, keep only the rows that rank highest for their ``key`` by one of ``ranks``.
-
-    Stateful operators have no partial aggregation. This stands in for it, so that a key with a large share of
-    the rows reaches its task as a trickle.
-    """
+def _without_repeats_in_batch(stream: DataFrame, key: str) -> DataFrame:
+    """Stateful operators have no partial aggregation. This stands in for it, so that a hot key arrives as a trickle."""
 
-    def keep_winners(batches: Batches) -> Batches:
-        for batch in batches:
-            keys = batch[key].to_numpy()
-            wins = np.zeros(batch.num_rows, bool)
-            for rank in ranks:
-                order = pc.array_sort_indices(batch[rank], order="descending").to_numpy()
-                _, first_of_key = np.unique(keys[order], return_index=True)
-                wins[order[first_of_key]] = True
-            yield batch.filter(wins)
+    def keep_first(batches: Batches) -> Batches:
+        return (batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1]) for batch in batches)
 
-    return map_batches(stream, keep_winners, stream.schema)
+    return map_batches(stream, keep_first, stream.schema)
 
 
 def distinct_deliveries(stream: DataFrame, max_delay: int | None = None) -> DataFrame:
@@ -79,7 +75,7 @@ def distinct_deliveries(stream: DataFrame, max_delay: int | None = None) -> Data
     ``max_delay`` promises that no row trails the newest ``received_dt`` by more than that many seconds. Older
     state is then evicted, by a watermark on the added column ``arrival``, and rows that break it are dropped.
     """
-    thinned = batch_winners(stream, DELIVERY, [DELIVERY])
+    thinned = _without_repeats_in_batch(stream, DELIVERY)
     if max_delay is None:
         return thinned.dropDuplicates([DELIVERY])
     timed = thinned.withColumn(ARRIVAL, F.timestamp_seconds(F.col(RECEIVED) + CLOCK_ORIGIN))

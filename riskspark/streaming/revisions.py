@@ -1,32 +1,27 @@
 """Totals that stay right when later deliveries revise earlier ones.
 
-Spark's streaming aggregates can only add. Here the state remembers what each transaction contributes now. When
-a delivery changes that, the old contribution is emitted with sign -1 and the new one with sign +1, and the
-stored totals add up these signed rows. No batch ever has to read the earlier transactions again.
+Spark's streaming aggregates can only add. Here a keyed table remembers what each transaction contributes now. When a
+batch changes that, the old contribution enters the totals with sign -1 and the new one with sign +1. A batch reads
+only the ranges of its own transactions and appends only what it changes.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskspark.schema import ID
+from riskspark.sinks.keyed_table import MAX_PENDING_BATCHES, KeyedTable
 from riskspark.sinks.stored_table import StoredTable
-from riskspark.streaming.plumbing import batch_winners
+from riskspark.workspace import materialized
 
 SIGN = "sign"
-# One state entry covers 2 ** 10 neighbouring ids, which bounds its size and spares most calls into Python.
-BLOCK_BITS = 10
-
-# By transaction and name of the fact: the rank of the row that counts, and its value as JSON.
-Holdings = dict[int, dict[str, tuple[int, str]]]
+REVISED_IN = "revised_in"
 
 
 class Fact(NamedTuple):
@@ -35,77 +30,71 @@ class Fact(NamedTuple):
     value: Column
     rank: Column
 
+    def claim(self) -> Column:
+        """A struct whose maximum is the row that counts."""
+        return F.when(self.value.isNotNull(), F.struct(self.rank.alias("rank"), self.value.alias("value")))
+
+
+class Ledger:
+    """The facts that count for each transaction so far."""
 
-def revisions(stream: DataFrame, facts: Mapping[str, Fact]) -> DataFrame:
-    """Signed rows of ``transactionid`` and one struct per fact. They cancel down to one row per transaction."""
-    names = list(facts)
-    types = stream.select(*(fact.value.alias(name) for name, fact in facts.items())).schema
-    ranks = [f"{name}_rank" for name in names]
-    claims = stream.select(
-        F.shiftright(ID, BLOCK_BITS).alias("block"),
-        ID,
-        *(F.to_json(fact.value).alias(name) for name, fact in facts.items()),
-        *(F.when(fact.value.isNotNull(), fact.rank).alias(rank) for rank, fact in zip(ranks, facts.values())),
-    )
-
-    def revise(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = dict(json.loads(state.get[0])) if state.exists else {}
-        revised = _outranked(held, frames, names)
-        if not revised:
-            return
-        state.update((json.dumps(list((held | revised).items())),))
-        withdrawn = [(key, -1, held[key]) for key in revised if key in held]
-        added = [(key, 1, known) for key, known in revised.items()]
-        rows = [
-            (key, sign, *(known[name][1] if name in known else None for name in names))
-            for key, sign, known in withdrawn + added
-        ]
-        yield pd.DataFrame(rows, columns=[ID, SIGN, *names])
-
-    schema = ", ".join([f"{ID} bigint", f"{SIGN} bigint", *(f"{name} string" for name in names)])
-    # With a null among them, pandas would turn the ranks into floats.
-    blocks = batch_winners(claims, ID, ranks).fillna(0, ranks).groupBy("block")
-    signed = blocks.applyInPandasWithState(revise, schema, "held string", "append", GroupStateTimeout.NoTimeout)
-    return signed.withColumns({name: F.from_json(name, types[name].dataType) for name in names})
-
-
-def _outranked(held: Holdings, frames: Iterable[pd.DataFrame], names: Sequence[str]) -> Holdings:
-    """All facts of those transactions for which a new row outranks one of the facts held."""
-    revised = {}
-    for frame in frames:
-        for name in names:
-            for key, rank, value in zip(frame[ID].tolist(), frame[f"{name}_rank"].tolist(), frame[name]):
-                known = revised.get(key) or held.get(key, {})
-                if pd.notna(value) and (name not in known or rank > known[name][0]):
-                    revised[key] = known | {name: (rank, value)}
-    return revised
+    def __init__(self, spark: SparkSession, folder: str, facts: Mapping[str, Fact]) -> None:
+        self.table = KeyedTable(spark, folder, key=ID, version=REVISED_IN)
+        self.facts = facts
+
+    @contextmanager
+    def revise(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Rows of ``transactionid``, ``sign`` and one struct per fact, for the transactions that the batch changes.
+
+        The ledger is updated only after the block has stored their effect, so a stop in between loses nothing.
+        """
+        names = list(self.facts)
+        claims = batch.select(ID, *(fact.claim().alias(name) for name, fact in self.facts.items()))
+        rows = claims.withColumn(REVISED_IN, F.lit(None).cast("bigint"))
+        if self.table.exists():
+            rows = rows.unionByName(self.table.look_up(batch))
+        was_held = F.col(REVISED_IN).isNotNull()
+        old = F.struct(*(F.max(F.when(was_held, F.col(name))).alias(name) for name in names))
+        new = F.struct(*(F.max(name).alias(name) for name in names))
+        compared = rows.groupBy(ID).agg(F.when(F.bool_or(was_held), old).alias("old"), new.alias("new"))
+        with materialized(compared.where("NOT old <=> new")) as revised:
+
+            def signed(side: str, sign: int) -> DataFrame:
+                values = (F.col(side)[name]["value"].alias(name) for name in names)
+                return revised.where(F.col(side).isNotNull()).select(ID, F.lit(sign).alias(SIGN), *values)
+
+            yield signed("old", -1).union(signed("new", 1))
+            self.table.upsert(revised.select(ID, "new.*", F.lit(batch_id).cast("bigint").alias(REVISED_IN)), batch_id)
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A stored table of sums by ``keys``. ``finish`` appends derived columns and drops emptied rows."""
+    """Sums by ``keys``. Each batch appends its own, and every ``max_pending`` batches they are added up."""
 
     table: StoredTable
     keys: Sequence[str]
-    finish: Callable[[DataFrame], DataFrame]
+    max_pending: int = MAX_PENDING_BATCHES
 
     def start_from(self, totals: DataFrame) -> None:
         """Store opening totals, unless the stream has run before."""
         if not self.table.exists():
-            self.table.replace(self.finish(totals))
+            self.table.replace(totals)
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a batch of rows that consist of the keys, ``sign`` and the figures to sum."""
-        if self.table.has_batch(batch_id):
-            # A replayed batch is already in the totals, but only running it brings the state up to date.
-            changes.write.format("noop").mode("append").save()
-            return
+        """Add a batch of rows that consist of the keys, ``sign`` and the figures to sum. A replay adds nothing."""
         figures = [name for name in changes.columns if name not in (*self.keys, SIGN)]
         signed = changes.select(*self.keys, *(_signed(name).alias(name) for name in figures))
-        if self.table.exists():
-            signed = signed.unionByName(self.table.read().select(*signed.columns))
-        totals = signed.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in figures))
-        self.table.replace(self.finish(totals), batch_id)
+        self.table.append(self._summed(signed), batch_id)
+        if len(self.table.current()) > self.max_pending:
+            self.table.replace(self.read())
+
+    def read(self) -> DataFrame:
+        """The totals as they stand. A key whose contributions were all withdrawn has zeros."""
+        return self._summed(self.table.read())
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums)
 
 
 def _signed(figure: str) -> Column:

@@ -115,16 +115,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached inside the block. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

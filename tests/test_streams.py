@@ -1,15 +1,18 @@
 """The streams end at the same result however their input arrives, also across stops and replayed batches."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskspark.plans import streams
 from riskspark.sinks.stored_table import StoredTable
 from riskspark.streaming import enrichment
 from riskspark.streaming.plumbing import identity_stream, transaction_stream
+from riskspark.streaming.revisions import Fact, Ledger, RunningTotals
 from tests import odd_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 STREAMS = [
     (streams.stream_basic_features, streams.DELIVERY_FEATURES_SQL, ["feed_transaction"]),
@@ -48,6 +51,32 @@ def test_shuffled_arrivals_with_a_crash_in_between(spark, tmp_path, tables, quer
     assert_matches_sql(result, statement, data_dir)
 
 
+def test_the_joined_table_holds_only_matches(spark, odd_dir, tmp_path):
+    result = streams.stream_identity_join(spark, odd_dir, str(tmp_path))
+    matches = result.where("identity_delivery_id IS NOT NULL").collect()
+    assert 0 < len(matches) < result.count()
+    assert_same_rows(StoredTable(spark, str(tmp_path / "joined")).read().collect(), matches)
+
+
+def test_totals_survive_folds_and_a_stop_before_the_ledger_is_written(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"), {"newest": Fact(F.struct("shop"), F.col("delivery_id"))})
+    totals = RunningTotals(StoredTable(spark, str(tmp_path / "totals")), ["shop"], max_pending=1)
+
+    def store(batch_id, rows, stop=False):
+        batch = spark.createDataFrame(rows, "transactionid bigint, delivery_id bigint, shop string")
+        with suppress(InterruptedError), ledger.revise(batch, batch_id) as changes:
+            totals.add(changes.select("newest.shop", "sign", F.lit(1).alias("n_rows")), batch_id)
+            if stop:
+                raise InterruptedError
+
+    store(0, [(1, 1, "a"), (2, 5, "a")])
+    ledger.table.compact()
+    for stop in (True, False):
+        store(1, [(1, 2, "b"), (2, 3, "late")], stop)
+    store(2, [(1, 4, "c")])
+    assert sorted(totals.read().collect()) == [("a", 1), ("b", 0), ("c", 1)]
+
+
 def test_each_export_is_loaded_once(spark, tmp_path, tables):
     data_dir, output_dir = tmp_path / "data", tmp_path / "output"
     lines = tables["export_line"]
