@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +54,13 @@ def provider_sql(domain: str) -> str:
     return f"coalesce(substring_index({quoted(domain)}, '.', 1), '{MISSING_WORD}')"
 
 
+def missing_count_sql(df: DataFrame, further_cells: Iterable[str] = ()) -> str:
+    """SQL for the number of a row's missing cells, and of the null ones among further SQL expressions."""
+    cells = (f"nanvl({quoted(name)}, NULL)" if kind in FRACTIONAL_TYPES else quoted(name) for name, kind in df.dtypes)
+    is_missing = ", ".join(f"{cell} IS NULL" for cell in (*cells, *further_cells))
+    return f"size(array_remove(array({is_missing}), false))"
+
+
 def with_basic_features(
     df: DataFrame,
     amount: str = AMOUNT,
@@ -76,12 +83,6 @@ def with_basic_features(
     if time in types:
         derived.update(time_features(time))
 
-    counted = [
-        f"nanvl({quoted(name)}, NULL)" if kind in FRACTIONAL_TYPES else quoted(name)
-        for name, kind in types.items()
-        if name not in uncounted
-    ]
-    is_missing = ", ".join(f"{cell} IS NULL" for cell in (*counted, *derived.values()))
-    derived[MISSING_COUNT] = f"size(array_remove(array({is_missing}), false))"
+    derived[MISSING_COUNT] = missing_count_sql(df.drop(*uncounted), derived.values())
     derived.update({f"{domain}_bin": provider_sql(domain) for domain in domains if domain in types})
     return project(df, derived)

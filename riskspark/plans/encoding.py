@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.features import BASIC_FEATURES, with_basic_features
+from riskspark.functions.features import with_basic_features
 from riskspark.functions.packing import pack_families
-from riskspark.jobs.training_tables import DataOptions, TrainingRows, store_network_table, store_tree_table
+from riskspark.jobs.training_tables import (
+    DataOptions,
+    TrainingRows,
+    basic_feature_table,
+    store_network_table,
+    store_tree_table,
+)
 from riskspark.operators import dictionaries, vocabulary
 from riskspark.operators.cells import for_each_part
 from riskspark.operators.joins import first_per_key
@@ -23,8 +29,8 @@ HIGH_CARDINALITY = ("card1", "card2", "addr1", "p_emaildomain", "r_emaildomain",
 
 def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount, time, completeness and mail-provider features of every transaction."""
-    featured = with_basic_features(DataFolder(spark, data_dir).history())
-    return featured.select(ID, *(name for name in BASIC_FEATURES if name in featured.columns))
+    data = DataFolder(spark, data_dir)
+    return basic_feature_table(data.transactions, data.identities)
 
 
 BASIC_FEATURES_SQL = f"WITH {sql.HISTORY} SELECT transactionid, {sql.feature_columns(sql.MERGED_TYPES)} FROM history"
