@@ -8,7 +8,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from fractions import Fraction
 from importlib import import_module
 
@@ -22,12 +22,13 @@ from riskspark.jobs.scoring import score_transactions
 from riskspark.jobs.training_tables import DataOptions, TrainingRows
 from riskspark.jobs.tree_training import train_trees
 from riskspark.models.boosting import TREE_BUDGET
-from riskspark.models.network_training import BATCH_SIZE, NETWORK_BUDGET
+from riskspark.models.network_training import NETWORK_BUDGET
 from riskspark.models.search import Budget
 from riskspark.operators import tracking
 from riskspark.operators.ranking import probabilities
 from riskspark.operators.splits import SEED, STRATEGIES, Shares
 from riskspark.operators.vocabulary import MAX_WORDS
+from riskspark.schema import MODEL
 from riskspark.session import build_session
 from riskspark.sinks.run_log import Run, read_run_log
 from riskspark.sinks.stored_table import publish
@@ -66,7 +67,7 @@ def trees(spark: SparkSession, args: argparse.Namespace) -> None:
 def network(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, fit, evaluate and save a neural network with category embeddings."""
     run = Run(spark, args.output, args.experiment)
-    train_network(_training_rows(spark, args), run, _budget(args), args.seed, args.batch_size, args.max_words)
+    train_network(_training_rows(spark, args), run, _budget(args), args.seed, args.max_words)
     _print_metrics(run)
 
 
@@ -91,9 +92,16 @@ def runs(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of the standard tables. A stream resumes from its output folder."""
     function = ready_made_queries()[args.name]
-    stores = "output_dir" in inspect.signature(function).parameters
-    result = function(spark, args.data, output_dir=args.output) if stores else function(spark, args.data)
-    if args.output and not stores:
+    parameters, options = inspect.signature(function).parameters, {}
+    if "output_dir" in parameters:
+        options["output_dir"] = args.output
+    limits = {name: getattr(args, name) for name in ("n_trials", "max_steps", "patience") if getattr(args, name)}
+    if limits:
+        if "budget" not in parameters:
+            raise SystemExit(f"riskspark: {args.name} has no budget to set")
+        options["budget"] = replace(parameters["budget"].default, **limits)
+    result = function(spark, args.data, **options)
+    if args.output and "output_dir" not in parameters:
         result = publish(result, f"{args.output}/{args.name}")
     result.show(SHOWN_ROWS)
 
@@ -127,8 +135,11 @@ def _budget(args: argparse.Namespace) -> Budget:
 
 
 def _print_metrics(run: Run) -> None:
-    metrics = [row.asDict() for row in read_metrics(run.spark, run.folder).take(SHOWN_ROWS)]
-    print(json.dumps({"run": run.folder, "test_metrics": metrics}, indent=2))
+    metrics = read_metrics(run.spark, run.folder)
+    report = {"run": run.folder, "test_metrics": [row.asDict() for row in metrics.orderBy(MODEL).take(SHOWN_ROWS)]}
+    if n_others := metrics.count() - len(report["test_metrics"]):
+        report["not_shown"] = f"{n_others} more models; all are in {run.path('metrics')}"
+    print(json.dumps(report, indent=2))
 
 
 def _add_inputs(parser: argparse.ArgumentParser) -> None:
@@ -189,7 +200,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("train-network", network)
     _add_training_options(sub, "networks", "epochs", NETWORK_BUDGET)
-    sub.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="the most rows of a mini-batch")
     sub.add_argument("--max-words", type=int, default=MAX_WORDS, help="the most values kept per string column")
 
     sub = command("score", score)
@@ -206,6 +216,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("query", query, needs_output=False)
     sub.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of %(choices)s")
     sub.add_argument("--data", required=True, help="the folder of the standard tables")
+    sub.add_argument("--trials", type=int, dest="n_trials", help="of a training query, instead of its default")
+    sub.add_argument("--steps", type=int, dest="max_steps", help="its most rounds or epochs per trial")
+    sub.add_argument("--patience", type=int, help="its rounds or epochs without improvement")
     return parser
 
 

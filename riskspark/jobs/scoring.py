@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskspark.jobs.evaluation import read_metrics
 from riskspark.jobs.training_tables import FeatureRecipe
-from riskspark.models.networks import NET_NAME, score_with_networks
+from riskspark.models.boosting import BoostedTrees
+from riskspark.models.networks import NET_NAME, mean_network_score, score_with_networks
 from riskspark.models.trees import score_with_trees
 from riskspark.operators.decisions import DEFAULT_THRESHOLD, with_decisions
 from riskspark.operators.joins import attach_identity
@@ -24,22 +25,21 @@ def score_transactions(transactions: DataFrame, identities: DataFrame | None, ru
     spark = transactions.sparkSession
     model = StoredTable(spark, f"{run_folder}/model").read()
     features = FeatureRecipe.load(spark, run_folder).apply(attach_identity(transactions, identities))
-    score_with = score_with_networks if NET_NAME in model.columns else score_with_trees
+    if NET_NAME in model.columns:
+        scored = score_with_networks(features, model, [ID])
+    else:
+        scored = BoostedTrees.load(spark, f"{run_folder}/model").score(features, [ID])
     metrics = read_metrics(spark, run_folder).first()
     threshold = metrics.threshold if metrics else DEFAULT_THRESHOLD
-    return with_decisions(score_with(features, model, [ID]).select(ID, SCORE), threshold)
+    return with_decisions(scored.select(ID, SCORE), threshold)
 
 
 def score_with_ensemble(rows: DataFrame, trees: DataFrame, networks: DataFrame) -> DataFrame:
     """Per transaction: ``tree_score``, the networks' mean ``network_score``, and ``score`` halfway between them.
 
-    Without any network, the score is that of the trees.
+    Both kinds score a row in the task that reads it. Without any network, the score is that of the trees.
     """
-    by_trees = score_with_trees(rows, trees, [ID]).select(ID, F.col(SCORE).alias("tree_score"))
-    by_networks = score_with_networks(rows, networks, [ID]).select(ID, F.col(SCORE).alias("network_score"))
-    return (
-        by_trees.unionByName(by_networks, allowMissingColumns=True)
-        .groupBy(ID)
-        .agg(F.max("tree_score").alias("tree_score"), F.avg("network_score").alias("network_score"))
-        .withColumn(SCORE, (F.col("tree_score") + F.coalesce("network_score", "tree_score")) / 2)
-    )
+    by_networks = rows.withColumn("network_score", mean_network_score(rows, networks))
+    by_both = score_with_trees(by_networks, trees, [ID, "network_score"])
+    blend = (F.col(SCORE) + F.coalesce("network_score", SCORE)) / 2
+    return by_both.select(ID, F.col(SCORE).alias("tree_score"), "network_score", blend.alias(SCORE))

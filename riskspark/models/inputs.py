@@ -48,14 +48,19 @@ class ModelInputs:
 
 
 def select_inputs(df: DataFrame, models: Sequence[ModelInputs], keep: Sequence[str]) -> DataFrame:
-    """Only the columns in ``keep`` and those the models read. A feature that ``df`` lacks is missing."""
+    """Only the columns in ``keep`` and those the models read."""
+    return df.selectExpr(*map(quoted, keep), *input_sql(df, models))
+
+
+def input_sql(df: DataFrame, models: Sequence[ModelInputs]) -> list[str]:
+    """SQL for the columns that the models read. A feature that ``df`` lacks is missing."""
     types, inputs = dict(df.dtypes), {}
     for model in models:
         for name in model.numeric:
             inputs[NUMBER_PREFIX + name] = f"try_cast({quoted(name)} AS double)" if name in types else "double(NULL)"
         for name, _ in model.categorical:
             inputs[TEXT_PREFIX + name] = text_sql(name, types[name]) if name in types else "string(NULL)"
-    return df.selectExpr(*map(quoted, keep), *(f"{sql} AS {quoted(name)}" for name, sql in inputs.items()))
+    return [f"{sql} AS {quoted(name)}" for name, sql in inputs.items()]
 
 
 def load_in_parts(model: DataFrame, key: str, part_bytes: int) -> Iterator[list[Mapping[str, Any]]]:

@@ -11,19 +11,20 @@ the JVM will compile.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark import files
-from riskspark.batches import Batches, chunks, map_batches
+from riskspark.batches import Batches, map_batches
 from riskspark.functions.rates import sigmoid
-from riskspark.models.inputs import ABSENT, ModelInputs, load_in_parts, select_inputs
+from riskspark.models.inputs import ABSENT, UNKNOWN, ModelInputs, load_in_parts, select_inputs
 from riskspark.operators.column_auc import auc_list
 from riskspark.schema import LABEL, SCORE
 from riskspark.workspace import BROADCAST_BYTES, materialize
@@ -36,50 +37,52 @@ TREE_SCHEMA = """
 """
 LOG_ODDS = "log_odds"
 TOP_FEATURES = 30
+CODE_SPACE = 1 << 32
 
 Node = Mapping[str, Any]
 
 
-class _NumberTest(NamedTuple):
-    input_no: int
-    threshold: float
-    missing_left: bool
+class Tree(NamedTuple):
+    """A tree as arrays by node position. A leaf has the ``input_no`` -1, and ``children`` holds right, then left.
 
-    def goes_left(self, values: np.ndarray) -> np.ndarray:
-        return ~(values > self.threshold) if self.missing_left else values <= self.threshold
+    ``left_codes`` lists, sorted, every ``position * CODE_SPACE + code`` that a categorical fork sends left.
+    """
 
-
-class _CategoryTest(NamedTuple):
-    """``left_codes`` includes that of a missing value, if those go left."""
-
-    input_no: int
+    input_no: np.ndarray
+    threshold: np.ndarray
+    missing_left: np.ndarray
+    children: np.ndarray
     left_codes: np.ndarray
-    n_codes: int
-
-    def goes_left(self, codes: np.ndarray) -> np.ndarray:
-        is_left = np.zeros(self.n_codes, bool)
-        is_left[self.left_codes] = True
-        return is_left.take(codes)
-
-
-class _Tree(NamedTuple):
-    """``steps`` lists a fork after its right and then its left subtree, and a leaf as its number in that order."""
-
-    steps: Sequence[_NumberTest | _CategoryTest | int]
-    leaf_values: np.ndarray
-
-    def values_reached(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """Test every fork on all rows, bottom up, which vectorises far better than following each row down."""
-        leaf_number = np.min_scalar_type(len(self.leaf_values)).type
-        reached = []
-        for step in self.steps:
-            if isinstance(step, int):
-                reached.append(leaf_number(step))
-            else:
-                # The leaves on the left have the higher numbers, so they prevail wherever they are not zeroed.
-                on_the_left = reached.pop() * step.goes_left(columns[step.input_no]).view(np.uint8)
-                reached.append(np.maximum(on_the_left, reached.pop()))
-        return self.leaf_values.take(reached.pop())
+    leaf_value: np.ndarray
+
+    def goes_left(self, node: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Whether each value goes left at the fork beside it. A categorical fork's threshold is NaN."""
+        threshold = self.threshold.take(node)
+        left = (values <= threshold) | (np.isnan(values) & self.missing_left.take(node))
+        if len(self.left_codes):
+            coded = np.flatnonzero(np.isnan(threshold) & (values > UNKNOWN))
+            wanted = node[coded] * CODE_SPACE + values[coded].astype(np.int64)
+            left[coded] = self.left_codes.take(self.left_codes.searchsorted(wanted), mode="clip") == wanted
+        return left
+
+    def leaves_reached(self, inputs: np.ndarray) -> np.ndarray:
+        """Walk all rows down together, one level per step, so that the cost follows the depth and not the size."""
+        n_rows = inputs.shape[1]
+        rows, node, leaves = np.arange(n_rows), np.zeros(n_rows, np.int64), np.zeros(n_rows, np.int64)
+        for _ in self.input_no:
+            input_no = self.input_no.take(node)
+            if input_no.min(initial=0) < 0:
+                leaves[rows] = node
+                walking = np.flatnonzero(input_no >= 0)
+                rows, node, input_no = rows.take(walking), node.take(walking), input_no.take(walking)
+            if not len(rows):
+                return leaves
+            node = self.children.take(2 * node + self.goes_left(node, inputs.take(input_no * n_rows + rows)))
+        raise ValueError("the nodes do not form a tree")
+
+    def values_reached(self, inputs: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches."""
+        return self.leaf_value.take(self.leaves_reached(inputs))
 
 
 @dataclass(frozen=True)
@@ -87,14 +90,13 @@ class Forest:
     """Consecutive trees in the form in which tasks score with them."""
 
     inputs: ModelInputs
-    trees: Sequence[_Tree]
+    trees: Sequence[Tree]
 
     @classmethod
     def of(cls, rows: Sequence[Mapping[str, Any]]) -> Forest:
-        """Number the features and categories that some rows of a tree table use, and put their nodes in order."""
-        trees = [_bottom_up(row["nodes"]) for row in rows]
+        """Number the features and categories that some rows of a tree table use, and turn their nodes into arrays."""
         numeric, codes = {}, {}
-        for fork in (node for nodes in trees for node in nodes if node["feature"] is not None):
+        for fork in (node for row in rows for node in row["nodes"] if node["feature"] is not None):
             if fork["categories"] is None:
                 numeric.setdefault(fork["feature"], len(numeric))
                 continue
@@ -103,105 +105,109 @@ class Forest:
                 known.setdefault(value, len(known) + 1)
         categorical = {feature: number for number, feature in enumerate(codes, len(numeric))}
 
-        def test_of(fork: Node) -> _NumberTest | _CategoryTest:
-            feature = fork["feature"]
-            if fork["categories"] is None:
-                return _NumberTest(numeric[feature], fork["threshold"], fork["missing_left"])
-            left = [codes[feature][value] for value in fork["categories"]] + ([ABSENT] if fork["missing_left"] else [])
-            return _CategoryTest(categorical[feature], np.array(left, np.intp), len(codes[feature]) + 2)
-
-        def prepare(nodes: Sequence[Node]) -> _Tree:
-            steps, leaf_values = [], []
-            for node in nodes:
-                if node["feature"] is None:
-                    steps.append(len(leaf_values))
-                    leaf_values.append(node["leaf_value"])
-                else:
-                    steps.append(test_of(node))
-            return _Tree(steps, np.array(leaf_values, np.float64))
+        def as_arrays(nodes: Sequence[Node]) -> Tree:
+            left_codes = [
+                position * CODE_SPACE + codes[node["feature"]][value]
+                for position, node in enumerate(nodes)
+                for value in node["categories"] or ()
+            ]
+            return Tree(
+                np.array([(numeric if n["categories"] is None else categorical).get(n["feature"], -1) for n in nodes]),
+                np.array([node["threshold"] if node["categories"] is None else None for node in nodes], np.float64),
+                np.array([node["missing_left"] for node in nodes], bool),
+                np.array([node[child] or 0 for node in nodes for child in ("right_child", "left_child")]),
+                np.array(sorted(left_codes), np.int64),
+                np.array([node["leaf_value"] for node in nodes], np.float64),
+            )
 
         inputs = ModelInputs(list(numeric), [(feature, list(known)) for feature, known in codes.items()])
-        return cls(inputs, [prepare(nodes) for nodes in trees])
+        return cls(inputs, [as_arrays(row["nodes"]) for row in rows])
 
-    def columns(self, batch: pa.RecordBatch) -> list[np.ndarray]:
-        """The batch's inputs: the numeric ones, then the codes of the categorical ones."""
-        return self.inputs.numbers(batch) + self.inputs.codes(batch, null_as_word=False)
+    def input_matrix(self, batch: pa.RecordBatch) -> np.ndarray:
+        """One row per input: the numbers, then the codes of the strings, both with NaN where missing."""
+        codes = (np.where(column == ABSENT, np.nan, column) for column in self.inputs.codes(batch, null_as_word=False))
+        columns = [*self.inputs.numbers(batch), *codes]
+        return np.array(columns, np.float64).reshape(len(columns), batch.num_rows)
 
     def running_log_odds(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The batch's ``log_odds`` after each further tree."""
-        columns, total = self.columns(batch), batch[LOG_ODDS].to_numpy()
+        inputs, total = self.input_matrix(batch), batch[LOG_ODDS].to_numpy()
         for tree in self.trees:
-            total = total + tree.values_reached(columns)
+            total = total + tree.values_reached(inputs)
             yield total
 
     def log_odds(self, batch: pa.RecordBatch) -> np.ndarray:
         """The batch's ``log_odds`` after all these trees."""
-        columns = self.columns(batch)
-        return sum((tree.values_reached(columns) for tree in self.trees), batch[LOG_ODDS].to_numpy())
+        inputs = self.input_matrix(batch)
+        return sum((tree.values_reached(inputs) for tree in self.trees), batch[LOG_ODDS].to_numpy())
+
+
+class SharedForest(NamedTuple):
+    """A part of a model that has been broadcast."""
+
+    inputs: ModelInputs
+    n_trees: int
+    forest: Broadcast[Forest]
 
     def add_log_odds(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep``, and ``log_odds`` raised by these trees."""
-        shared = df.sparkSession.sparkContext.broadcast(self)
+        shared = self.forest
 
         def score(batches: Batches) -> Batches:
-            for chunk in chunks(batches):
-                yield chunk.select(keep).append_column(LOG_ODDS, pa.array(shared.value.log_odds(chunk)))
+            for batch in batches:
+                yield batch.select(keep).append_column(LOG_ODDS, pa.array(shared.value.log_odds(batch)))
 
         rows = select_inputs(df, [self.inputs], [*keep, LOG_ODDS])
         return map_batches(rows, score, rows.schema[: len(keep) + 1])
 
     def auc_by_round(self, valid: DataFrame, n_rows: int) -> list[float | None]:
         """The ROC-AUC on ``valid``, which has ``log_odds`` to start from, after each of these trees."""
-        shared = valid.sparkSession.sparkContext.broadcast(self)
-        rows = select_inputs(valid, [self.inputs], [LABEL, LOG_ODDS])
-        try:
-            return auc_list(rows, n_rows, lambda batch: shared.value.running_log_odds(batch), len(self.trees))
-        finally:
-            shared.destroy()
-
-
-def _bottom_up(nodes: Sequence[Node]) -> list[Node]:
-    """The nodes of a tree, each after its right and then its left subtree."""
-    top_down, waiting = [], [nodes[0]]
-    while waiting:
-        top_down.append(node := waiting.pop())
-        if node["feature"] is not None:
-            waiting += [nodes[node["right_child"]], nodes[node["left_child"]]]
-        if len(top_down) > len(nodes):
-            raise ValueError("the nodes do not form a tree")
-    return top_down[::-1]
-
-
-def _passes(df: DataFrame, model: DataFrame, part_bytes: int) -> Iterator[tuple[Forest, DataFrame]]:
-    """Each part of the model that is small enough to broadcast, with the rows scored by the parts before it."""
+        shared, rows = self.forest, select_inputs(valid, [self.inputs], [LABEL, LOG_ODDS])
+        return auc_list(rows, n_rows, lambda batch: shared.value.running_log_odds(batch), self.n_trees)
+
+
+def share_in_parts(model: DataFrame, part_bytes: int = BROADCAST_BYTES) -> Iterator[SharedForest]:
+    """Load a tree table and broadcast it, in parts of about ``part_bytes``. A stream keeps them for all its batches."""
+    for forest in map(Forest.of, load_in_parts(model, "tree_no", part_bytes)):
+        yield SharedForest(forest.inputs, len(forest.trees), model.sparkSession.sparkContext.broadcast(forest))
+
+
+def _passes(df: DataFrame, parts: Iterable[SharedForest]) -> Iterator[tuple[SharedForest, DataFrame]]:
+    """Each part of the model, with the rows scored by the parts before it."""
     scored, previous = df.withColumn(LOG_ODDS, F.lit(0.0)), None
-    for rows in load_in_parts(model, "tree_no", part_bytes):
+    for part in parts:
         if previous:
             scored = previous.add_log_odds(scored, df.columns)
             scored = scored if scored.isStreaming else materialize(scored)
-        previous = Forest.of(rows)
-        yield previous, scored
+        previous = part
+        yield part, scored
 
 
-def score_with_trees(
-    df: DataFrame, model: DataFrame, keep: Sequence[str], part_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """The columns in ``keep``, ``log_odds`` and ``score``. A model beyond ``part_bytes`` takes several passes."""
-    last_pass = deque(_passes(df, model, part_bytes), maxlen=1)
+def score_with_parts(df: DataFrame, parts: Iterable[SharedForest], keep: Sequence[str]) -> DataFrame:
+    """The columns in ``keep``, ``log_odds`` and ``score``, in one pass per part."""
+    last_pass = deque(_passes(df, parts), maxlen=1)
     if last_pass:
-        forest, rows = last_pass.pop()
-        scored = forest.add_log_odds(rows, keep)
+        part, rows = last_pass.pop()
+        scored = part.add_log_odds(rows, keep)
     else:
         scored = df.select(*keep, F.lit(0.0).alias(LOG_ODDS))
     return scored.withColumn(SCORE, sigmoid(F.col(LOG_ODDS)))
 
 
+def score_with_trees(
+    df: DataFrame, model: DataFrame, keep: Sequence[str], part_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The columns in ``keep``, ``log_odds`` and ``score``. A model beyond ``part_bytes`` takes several passes."""
+    return score_with_parts(df, share_in_parts(model, part_bytes), keep)
+
+
 def auc_by_round(
     valid: DataFrame, n_rows: int, model: DataFrame, part_bytes: int = BROADCAST_BYTES
 ) -> Iterator[float | None]:
     """The exact ROC-AUC on the ``n_rows`` valid rows after each round. Parts never asked for are never scored."""
-    for forest, rows in _passes(valid, model, part_bytes):
-        yield from forest.auc_by_round(rows, n_rows)
+    for part, rows in _passes(valid, share_in_parts(model, part_bytes)):
+        yield from part.auc_by_round(rows, n_rows)
+        part.forest.unpersist()
 
 
 def feature_gains(model: DataFrame) -> DataFrame:

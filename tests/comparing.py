@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -17,6 +18,8 @@ from riskspark.sources.data_folder import TABLE_NAMES
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
+_explaining = threading.Lock()
+
 
 def run_sql(statement: str, data_dir: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark spells them, and the rows of a statement."""
@@ -41,14 +44,14 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str | Path) -> N
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as output:
+    with _explaining, redirect_stdout(io.StringIO()) as output:
         df.explain("formatted")
     return output.getvalue()
 
 
-def assert_scalable(df: DataFrame) -> None:
+def assert_scalable(df: DataFrame, earlier_plans: Iterable[str] = ()) -> None:
     """No join of all pairs, no Python call per row, and a single task only to finish a partial aggregation."""
-    plan = plan_of(df)
+    plan = "\n\n".join([*earlier_plans, plan_of(df)])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     steps = plan.split("\n\n")
     for before, step in zip(steps, steps[1:]):

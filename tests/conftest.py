@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from riskspark.session import build_session
 from tests import odd_tables
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +43,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of everything that the test writes, scratch tables and the batches of streams included."""
+    plans, writer = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: plans.append(plan_of(df)) or writer(df)))
+    return plans
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """The command line, from stand-in files to scores."""
 
 import json
+import re
 
 import pytest
 
@@ -88,3 +89,10 @@ def test_queries_run_by_name(spark, small_dir, tmp_path, capsys):
     assert "class_weight" in capsys.readouterr().out
     assert StoredTable(spark, f"{tmp_path}/split_class_balance").read().count() == 3
     assert all(query.__doc__ for query in ready_made_queries().values())
+
+
+def test_a_training_query_takes_its_budget_from_the_command_line(spark, small_dir, capsys):
+    main(["query", "neural_epoch_history", "--data", small_dir, "--steps", "2"])
+    assert len(re.findall("true|false", capsys.readouterr().out)) == 2
+    with pytest.raises(SystemExit, match="no budget"):
+        main(["query", "time_split", "--data", small_dir, "--trials", "2"])

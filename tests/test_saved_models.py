@@ -5,12 +5,13 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from riskspark.jobs.scoring import score_with_ensemble
 from riskspark.models.networks import score_with_networks
 from riskspark.plans import calibration, saved_models
 from riskspark.sources.data_folder import DataFolder
 from tests import brute_force
 from tests.brute_force import network_score
-from tests.comparing import assert_same_rows, assert_scalable
+from tests.comparing import assert_same_rows, assert_scalable, plan_of
 from tests.odd_tables import read_records
 
 
@@ -64,6 +65,14 @@ def test_the_ensemble_weighs_trees_and_networks_equally(spark, odd_dir, feed, ne
     assert_same_rows(saved_models.score_feed_with_ensemble(spark, odd_dir).collect(), expected)
 
 
+@pytest.mark.parametrize("n_networks", [0, 2])
+def test_the_ensemble_needs_no_shuffle(spark, odd_dir, n_networks):
+    data = DataFolder(spark, odd_dir)
+    scores = score_with_ensemble(data.transactions, data.table("saved_tree"), data.table("saved_net").limit(n_networks))
+    assert "Exchange" not in plan_of(scores)
+    assert all(row.score == row.tree_score for row in scores.collect()) == (n_networks == 0)
+
+
 def test_feed_scores_are_calibrated_by_the_valid_period(spark, odd_dir, feed, periods, tree_score):
     fit = brute_force.isotonic_fit([(row["isfraud"], tree_score(row)) for row in periods["valid"]])
     scores = {key: tree_score(row) for key, row in feed.items()}

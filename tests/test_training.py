@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.jobs.training_tables import COLUMN_ROLES, PREPROCESSING, DataOptions, TrainingRows
-from riskspark.jobs.tree_training import tune_trees
+from riskspark.jobs.tree_training import null_importances, tune_trees
 from riskspark.models.boosting import TreeSettings
 from riskspark.models.search import Budget
 from riskspark.operators import tracking
 from riskspark.operators.preprocessing import Preprocessing
 from riskspark.operators.vocabulary import embedding_dim
-from riskspark.plans import encoding, evaluation, training
+from riskspark.plans import encoding, evaluation, quick_training, training
 from riskspark.sinks.run_log import Run, read_run_log
 from riskspark.sinks.stored_table import StoredTable
 from riskspark.sources.data_folder import DataFolder
@@ -65,13 +65,13 @@ def test_tree_job_by_time(spark, medium_dir, tmp_path):
 
 
 def test_neural_job(spark, medium_dir, tmp_path):
-    rows = training.train_neural_model(spark, medium_dir, str(tmp_path)).collect()
+    rows = quick_training.quick_neural_model(spark, medium_dir, str(tmp_path)).collect()
     assert_complete_run(spark, rows, medium_dir, tmp_path, min_auc=0.7)
     assert {"best__hidden", "best__lr", "pos_weight"} <= set(logged(spark, tmp_path, "param"))
 
 
 @pytest.mark.parametrize(
-    ("search", "min_auc"), [(training.tree_parameter_search, 0.75), (training.neural_parameter_search, 0.7)]
+    ("search", "min_auc"), [(quick_training.quick_tree_search, 0.75), (quick_training.quick_neural_search, 0.7)]
 )
 def test_searches_mark_and_log_their_best_trial(spark, medium_dir, tmp_path, search, min_auc):
     trials = sorted(search(spark, medium_dir, str(tmp_path)).collect())
@@ -82,6 +82,13 @@ def test_searches_mark_and_log_their_best_trial(spark, medium_dir, tmp_path, sea
     assert float(logged(spark, tmp_path, "metric")["valid_auc_best"]) == best.valid_auc >= min_auc
 
 
+def test_a_trial_of_the_tree_search_ends_by_patience(spark, medium_dir, tmp_path):
+    data = DataFolder(spark, medium_dir)
+    rows = TrainingRows.build(data.transactions, data.identities, DataOptions()).stored()
+    (trial,) = tune_trees(rows, Run(spark, str(tmp_path), "trees"), Budget(1, 2000, 3))
+    assert len(trial.history.steps) == trial.history.best.number + 3 and trial.valid_auc >= 0.75
+
+
 def test_tuning_never_reads_the_test_rows(spark, small_dir, tmp_path):
     data = TrainingRows.build(DataFolder(spark, small_dir).transactions, None, DataOptions()).stored()
     trap = F.when(F.col("split_name") == "test", F.raise_error("a test row was read")).otherwise(F.col("c1"))
@@ -145,6 +152,19 @@ def test_constant_and_empty_features_earn_nothing(spark, odd_dir):
     assert features["v48"] == features["v49"] == (0, [0] * 5, False)
 
 
+def test_presence_flags_are_selected(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS transactionid",
+        "if(pmod(hash(id, 1), 20) = 0, 'T', NULL) AS word_flag",
+        "if(pmod(hash(id, 2), 20) = 0, 1D, NULL) AS number_flag",
+        "if(pmod(hash(id, 3), 2) = 0, 1D, NULL) AS idle_flag",
+        "hash(id, 4) AS noise",
+        "tinyint(word_flag IS NOT NULL OR number_flag IS NOT NULL) AS isfraud",
+    )
+    selected = null_importances(rows, TreeSettings(feature_fraction=1.0), n_rounds=2).where("selected")
+    assert sorted(row.feature for row in selected.collect()) == ["number_flag", "word_flag"]
+
+
 @pytest.mark.parametrize(
     ("query", "options", "n_rows"),
     [

@@ -4,14 +4,18 @@ import random
 from dataclasses import astuple
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskspark.jobs.tree_training import fit_and_save_trees
 from riskspark.models import trees
-from riskspark.models.boosting import TreeSettings, tree_learner
+from riskspark.models.boosting import BoostedTrees, TreeSettings, tree_learner
 from riskspark.models.search import Budget, best_trial, run_trials
 from riskspark.models.stopping import EarlyStopping, refit_rounds
+from riskspark.operators.fraud_rates import FraudRates
+from riskspark.operators.splits import ClassCounts
 from riskspark.plans.saved_models import gain_importance_top30
 from riskspark.sources.data_folder import DataFolder
 from tests import brute_force
@@ -69,8 +73,10 @@ def test_the_tree_table_scores_raw_rows_as_mllib_scores_vectors(planted):
     with tree_learner(planted) as learner:
         model = learner.fit_in_mllib(TreeSettings(max_depth=5, min_child_samples=20, feature_fraction=1.0), 3)
         probability = vector_to_array("probability")[1]
-        expected = dict(model.transform(learner.vectors).select("transactionid", probability).collect())
-        rows = trees.score_with_trees(planted, learner.tree_table(model), ["transactionid", "isfraud"]).collect()
+        vectors = learner.encoding.as_vectors(learner.encoding.encode(learner.rates.apply(planted)))
+        expected = dict(model.transform(vectors).select("transactionid", probability).collect())
+        boosted = BoostedTrees(learner.tree_table(model), learner.rates)
+        rows = boosted.score(planted, ["transactionid", "isfraud"]).collect()
     assert {row.transactionid: row.score for row in rows} == pytest.approx(expected, rel=1e-12)
     assert all((row.score > 0.5) == row.isfraud for row in rows)
 
@@ -81,16 +87,60 @@ def test_a_few_missing_numbers_are_told_from_the_lowest_ones(spark):
     )
     settings = TreeSettings(max_depth=1, min_child_samples=5, feature_fraction=1.0, bagging_fraction=1.0)
     with tree_learner(rows) as learner:
-        scored = trees.score_with_trees(rows, learner.fit(settings, 1), ["isfraud"]).collect()
+        scored = learner.fit(settings, 1).score(rows, ["isfraud"]).collect()
     assert all((row.score > 0.5) == row.isfraud for row in scored)
 
 
+def test_every_value_of_a_string_reaches_the_saved_model(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(
+        "id AS transactionid", "format_string('device %02d', id % 100) AS device", "tinyint(id % 100 >= 97) AS isfraud"
+    )
+    saved = fit_and_save_trees(rows, TreeSettings(), 1, str(tmp_path))
+    assert saved.rates.dictionary.count() == 100
+    assert all((row.score > 0.5) == row.isfraud for row in saved.score(rows, ["isfraud"]).collect())
+
+
+def test_a_train_row_does_not_see_its_own_label_in_its_rate(spark):
+    rows = spark.range(100).selectExpr("id AS transactionid", "string(id) AS own", "tinyint(id % 4 = 0) AS isfraud")
+    rates = FraudRates.fit(rows, ClassCounts.of(rows))
+    assert {row.own for row in rates.apply_out_of_fold(rows).collect()} == {0}
+    new = spark.createDataFrame([("0",), ("1",), ("unseen",), (None,)], "own string")
+    assert [row.own for row in rates.apply(new).collect()] == [0.75 / 21, -0.25 / 21, 0, None]
+
+
+def test_the_number_of_cores_does_not_change_the_trees(spark, configure):
+    def scores(n_cores):
+        for setting in ("leafNodeDefaultParallelism", "files.minPartitionNum", "shuffle.partitions"):
+            configure(f"spark.sql.{setting}", n_cores)
+        rows = spark.range(40_000).selectExpr(
+            "id AS transactionid", "hash(id) AS x", "string(id % 7) AS kind", "tinyint(x > hash(id, 1)) AS isfraud"
+        )
+        with tree_learner(rows) as learner:
+            return dict(learner.fit(TreeSettings(), 3).score(rows, ["transactionid"]).drop("log_odds").collect())
+
+    assert scores(2) == pytest.approx(scores(4), rel=1e-9)
+
+
+def test_a_full_deep_tree_is_walked_in_one_step_per_level(monkeypatch):
+    depth, steps, goes_left = 14, [], trees.Tree.goes_left
+    leaf = dict.fromkeys(("feature", "threshold", "categories", "missing_left", "left_child", "right_child"))
+    nodes = [leaf | {"leaf_value": float(place + 1 - 2**depth)} for place in range(2 ** (depth + 1) - 1)]
+    for place in range(2**depth - 1):
+        middle = (2 * place + 3 << depth - (place + 1).bit_length()) - 2**depth - 0.5
+        nodes[place] |= {"feature": "x", "threshold": middle, "left_child": 2 * place + 1, "right_child": 2 * place + 2}
+    monkeypatch.setattr(trees.Tree, "goes_left", lambda *arguments: steps.append(1) or goes_left(*arguments))
+    (tree,), values = trees.Forest.of([{"nodes": nodes}]).trees, np.arange(2.0**depth)
+    assert (tree.values_reached(values[None]) == values).all() and len(steps) == depth
+
+
 def test_a_fit_is_cut_at_its_best_round(planted):
-    train, valid = planted.where("transactionid < 2400"), planted.where("transactionid >= 2400")
+    noisy = planted.withColumn("isfraud", F.expr("tinyint(isfraud != int(pmod(hash(transactionid, 6), 4) = 0))"))
+    train, valid = noisy.where("transactionid < 2400"), noisy.where("transactionid >= 2400")
     with tree_learner(train) as learner:
-        model, history = learner.fit_until_stalled(TreeSettings(feature_fraction=1.0), valid, 600, Budget(1, 500, 2))
+        rated = learner.rates.apply(valid)
+        model, history = learner.fit_until_stalled(TreeSettings(feature_fraction=1.0), rated, 600, Budget(1, 500, 2))
     assert history.has_stopped and len(history.steps) == history.best.number + 2
-    assert model.count() == history.best.number
+    assert model.table.count() == history.best.number
 
 
 def test_training_needs_labelled_rows(planted):
@@ -117,7 +167,7 @@ def test_refit_rounds():
 
 def test_drawn_settings_cover_their_ranges():
     rng = random.Random(0)
-    drawn = [TreeSettings.draw(rng, trial_no) for trial_no in range(500)]
+    drawn = [TreeSettings.draw(rng, trial_no=1) for _ in range(500)]
     assert {settings.max_depth for settings in drawn} == set(range(4, 17))
     assert all(0.01 <= s.learning_rate <= 0.1 and 20 <= s.min_child_samples <= 400 for s in drawn)
     assert all(0.4 <= s.feature_fraction <= 1 and 0.4 <= s.bagging_fraction <= 1 for s in drawn)
