@@ -80,8 +80,8 @@ STATED = [
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "statement"), STATED, ids=[query.__name__ for query, _ in STATED])
-def test_query_matches_its_sql(spark, request, query, statement, folder):
+def test_query_matches_its_sql(spark, request, written_plans, query, statement, folder):
     data_dir = request.getfixturevalue(folder)
     result = query(spark, data_dir)
-    assert_scalable(result)
+    assert_scalable(result, written_plans)
     assert_matches_sql(result, statement, data_dir)
