@@ -65,3 +65,14 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> B
 def as_numbers(column: pa.Array) -> np.ndarray:
     """A column of doubles with NaN for null."""
     return column.to_numpy(zero_copy_only=False)
+
+
+def as_matrix(column: pa.ListArray) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row each."""
+    values = column.flatten().to_numpy()
+    return values.reshape(len(column), len(values) // max(len(column), 1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``as_matrix``."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

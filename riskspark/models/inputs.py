@@ -29,6 +29,17 @@ class ModelInputs:
     numeric: Sequence[str]
     categorical: Sequence[tuple[str, Sequence[str]]]
 
+    @property
+    def features(self) -> list[str]:
+        """The numeric features, then the categorical ones."""
+        return [*self.numeric, *(name for name, _ in self.categorical)]
+
+    @property
+    def column_names(self) -> list[str]:
+        """What ``features`` are called in the batches of a task."""
+        prefixes = [NUMBER_PREFIX] * len(self.numeric) + [TEXT_PREFIX] * len(self.categorical)
+        return [prefix + name for prefix, name in zip(prefixes, self.features)]
+
     def numbers(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         """One array per numeric feature, with NaN where it is missing."""
         return [as_numbers(batch[NUMBER_PREFIX + name]) for name in self.numeric]
@@ -52,14 +63,19 @@ def select_inputs(df: DataFrame, models: Sequence[ModelInputs], keep: Sequence[s
     return df.selectExpr(*map(quoted, keep), *input_sql(df, models))
 
 
-def input_sql(df: DataFrame, models: Sequence[ModelInputs]) -> list[str]:
-    """SQL for the columns that the models read. A feature that ``df`` lacks is missing."""
+def input_sql(df: DataFrame, models: Sequence[ModelInputs], prefix: str = "") -> list[str]:
+    """SQL for what the models read, from the columns of ``prefix`` and the feature's name. An absent one is missing."""
     types, inputs = dict(df.dtypes), {}
+
+    def number(column: str) -> str:
+        return f"try_cast({quoted(column)} AS double)" if column in types else "double(NULL)"
+
+    def text(column: str) -> str:
+        return text_sql(column, types[column]) if column in types else "string(NULL)"
+
     for model in models:
-        for name in model.numeric:
-            inputs[NUMBER_PREFIX + name] = f"try_cast({quoted(name)} AS double)" if name in types else "double(NULL)"
-        for name, _ in model.categorical:
-            inputs[TEXT_PREFIX + name] = text_sql(name, types[name]) if name in types else "string(NULL)"
+        inputs.update({NUMBER_PREFIX + name: number(prefix + name) for name in model.numeric})
+        inputs.update({TEXT_PREFIX + name: text(prefix + name) for name, _ in model.categorical})
     return [f"{sql} AS {quoted(name)}" for name, sql in inputs.items()]
 
 

@@ -10,20 +10,21 @@ the JVM will compile.
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark import files
 from riskspark.batches import Batches, map_batches
 from riskspark.functions.rates import sigmoid
+from riskspark.functions.sql_text import quoted
 from riskspark.models.inputs import ABSENT, UNKNOWN, ModelInputs, load_in_parts, select_inputs
 from riskspark.operators.column_auc import auc_list
 from riskspark.schema import LABEL, SCORE
@@ -146,7 +147,7 @@ class SharedForest(NamedTuple):
     """A part of a model that has been broadcast."""
 
     inputs: ModelInputs
-    n_trees: int
+    tree_sizes: Sequence[int]
     forest: Broadcast[Forest]
 
     def add_log_odds(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -163,34 +164,33 @@ class SharedForest(NamedTuple):
     def auc_by_round(self, valid: DataFrame, n_rows: int) -> list[float | None]:
         """The ROC-AUC on ``valid``, which has ``log_odds`` to start from, after each of these trees."""
         shared, rows = self.forest, select_inputs(valid, [self.inputs], [LABEL, LOG_ODDS])
-        return auc_list(rows, n_rows, lambda batch: shared.value.running_log_odds(batch), self.n_trees)
+        return auc_list(rows, n_rows, lambda batch: shared.value.running_log_odds(batch), len(self.tree_sizes))
 
 
 def share_in_parts(model: DataFrame, part_bytes: int = BROADCAST_BYTES) -> Iterator[SharedForest]:
     """Load a tree table and broadcast it, in parts of about ``part_bytes``. A stream keeps them for all its batches."""
     for forest in map(Forest.of, load_in_parts(model, "tree_no", part_bytes)):
-        yield SharedForest(forest.inputs, len(forest.trees), model.sparkSession.sparkContext.broadcast(forest))
+        sizes = [len(tree.input_no) for tree in forest.trees]
+        yield SharedForest(forest.inputs, sizes, model.sparkSession.sparkContext.broadcast(forest))
 
 
-def _passes(df: DataFrame, parts: Iterable[SharedForest]) -> Iterator[tuple[SharedForest, DataFrame]]:
-    """Each part of the model, with the rows scored by the parts before it."""
-    scored, previous = df.withColumn(LOG_ODDS, F.lit(0.0)), None
-    for part in parts:
-        if previous:
-            scored = previous.add_log_odds(scored, df.columns)
-            scored = scored if scored.isStreaming else materialize(scored)
-        previous = part
-        yield part, scored
+def in_passes(
+    df: DataFrame,
+    parts: Iterable[SharedForest],
+    sums: Mapping[str, Column],
+    add: Callable[[SharedForest, DataFrame, Sequence[str]], DataFrame],
+    keep: Sequence[str],
+) -> DataFrame:
+    """The columns in ``keep``, and ``sums`` as raised by ``add(part, rows, columns to pass on)`` for every part."""
+    rows = df.withColumns(sums)
+    for part, following in pairwise(chain(parts, [None])):
+        rows = materialize(add(part, rows, df.columns)) if following else add(part, rows, keep)
+    return rows.selectExpr(*map(quoted, [*keep, *sums]))
 
 
 def score_with_parts(df: DataFrame, parts: Iterable[SharedForest], keep: Sequence[str]) -> DataFrame:
     """The columns in ``keep``, ``log_odds`` and ``score``, in one pass per part."""
-    last_pass = deque(_passes(df, parts), maxlen=1)
-    if last_pass:
-        part, rows = last_pass.pop()
-        scored = part.add_log_odds(rows, keep)
-    else:
-        scored = df.select(*keep, F.lit(0.0).alias(LOG_ODDS))
+    scored = in_passes(df, parts, {LOG_ODDS: F.lit(0.0)}, SharedForest.add_log_odds, keep)
     return scored.withColumn(SCORE, sigmoid(F.col(LOG_ODDS)))
 
 
@@ -205,9 +205,12 @@ def auc_by_round(
     valid: DataFrame, n_rows: int, model: DataFrame, part_bytes: int = BROADCAST_BYTES
 ) -> Iterator[float | None]:
     """The exact ROC-AUC on the ``n_rows`` valid rows after each round. Parts never asked for are never scored."""
-    for part, rows in _passes(valid, share_in_parts(model, part_bytes)):
+    rows, previous = valid.withColumn(LOG_ODDS, F.lit(0.0)), None
+    for part in share_in_parts(model, part_bytes):
+        if previous:
+            rows = materialize(previous.add_log_odds(rows, valid.columns))
         yield from part.auc_by_round(rows, n_rows)
-        part.forest.unpersist()
+        previous = part
 
 
 def feature_gains(model: DataFrame) -> DataFrame:

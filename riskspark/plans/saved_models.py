@@ -8,6 +8,8 @@ from riskspark.jobs.scoring import score_with_ensemble
 from riskspark.models import trees
 from riskspark.models.boosting import TREE_BUDGET
 from riskspark.models.networks import NET_NAME, score_with_networks
+from riskspark.models.scrambling import permutation_importances
+from riskspark.models.shapley import explain_scores
 from riskspark.models.stopping import EarlyStopping, refit_rounds
 from riskspark.operators import decisions
 from riskspark.operators.drift import score_drift
@@ -118,6 +120,20 @@ SELECT *, (floor(1.1 * best_round) + 50)::INT AS refit_rounds FROM followed
 WHERE round_no <= ALL (SELECT round_no FROM followed WHERE round_no - best_round >= 80)"""
 
 
+def explain_feed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature pushes the tree model's log-odds of each incoming transaction from the history's mean."""
+    data = DataFolder(spark, data_dir)
+    history = data.history()
+    return explain_scores(data.feed(), history, data.table("saved_tree"), history.drop(ID, LABEL).columns, [ID])
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC-AUC on the valid period that each saved model loses when one feature is scrambled."""
+    data = DataFolder(spark, data_dir)
+    valid, models = data.history().where(data.time_split.is_valid), map(data.table, ("saved_tree", "saved_net"))
+    return permutation_importances(valid, *models, valid.drop(ID, LABEL).columns)
+
+
 def gain_importance_top30(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The thirty features that contribute most split gain, also written as tab-separated text."""
     top = broadcast_if_small(trees.top_features(DataFolder(spark, data_dir).table("saved_tree")))

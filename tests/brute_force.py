@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
+from itertools import combinations
+from statistics import fmean
 from typing import Any
 
 Record = Mapping[str, Any]
@@ -77,22 +80,30 @@ def sigmoid(log_odds: float) -> float:
     return (1 + math.tanh(log_odds / 2)) / 2
 
 
+def child_taken(fork: Record, row: Record) -> int:
+    value = row.get(fork["feature"])
+    if is_missing(value):
+        goes_left = fork["missing_left"]
+    else:
+        goes_left = value in fork["categories"] if isinstance(value, str) else value <= fork["threshold"]
+    return fork["left_child" if goes_left else "right_child"]
+
+
 def tree_log_odds(trees: Iterable[Record], row: Record) -> float:
     total = 0.0
     for tree in sorted(trees, key=lambda tree: tree["tree_no"]):
         node = tree["nodes"][0]
         while node["feature"] is not None:
-            value = row.get(node["feature"])
-            if is_missing(value):
-                goes_left = node["missing_left"]
-            else:
-                goes_left = value in node["categories"] if isinstance(value, str) else value <= node["threshold"]
-            node = tree["nodes"][node["left_child" if goes_left else "right_child"]]
+            node = tree["nodes"][child_taken(node, row)]
         total += node["leaf_value"]
     return total
 
 
 def network_score(network: Record, row: Record) -> float:
+    return sigmoid(network_log_odds(network, row))
+
+
+def network_log_odds(network: Record, row: Record) -> float:
     signal = []
     for entry in network["numeric_inputs"]:
         value = row.get(entry["feature"])
@@ -104,9 +115,41 @@ def network_score(network: Record, row: Record) -> float:
         units = zip(layer["weights"], layer["bias"])
         outputs = [sum(w * x for w, x in zip(weights, signal, strict=True)) + bias for weights, bias in units]
         signal = [max(output, 0.0) for output in outputs]
-    return sigmoid(outputs[0])
+    return outputs[0]
 
 
 def newest(deliveries: Iterable[Record]) -> dict[int, Record]:
     """Each transaction's delivery of highest id."""
     return {row["transactionid"]: row for row in sorted(deliveries, key=lambda row: row["delivery_id"])}
+
+
+def shapley_values(tree: Record, background: Sequence[Record], row: Record) -> tuple[float, dict[str, float]]:
+    """One tree's worth without any feature, and each of its features' mean gain over all subsets of the others."""
+    nodes = tree["nodes"]
+
+    @cache
+    def arrivals(path: tuple[int, ...]) -> list[Record]:
+        if len(path) == 1:
+            return list(background)
+        return [other for other in arrivals(path[:-1]) if child_taken(nodes[path[-2]], other) == path[-1]]
+
+    @cache
+    def worth(known: frozenset[str], path: tuple[int, ...] = (0,)) -> float:
+        node = nodes[path[-1]]
+        if node["feature"] is None:
+            return node["leaf_value"]
+        if node["feature"] in known:
+            return worth(known, (*path, child_taken(node, row)))
+        children = [(*path, node[side]) for side in ("left_child", "right_child")]
+        counts = [len(arrivals(child)) for child in children]
+        return fmean([worth(known, child) for child in children], counts if any(counts) else None)
+
+    features = {node["feature"] for node in nodes} - {None}
+    values = {
+        name: fmean(
+            fmean(worth(some | {name}) - worth(some) for some in map(frozenset, combinations(features - {name}, size)))
+            for size in range(len(features))
+        )
+        for name in features
+    }
+    return worth(frozenset()), values

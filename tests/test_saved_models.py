@@ -1,5 +1,6 @@
 """The queries on saved models that SQL does not state, against scoring one row at a time."""
 
+from functools import partial
 from statistics import fmean
 
 import numpy as np
@@ -7,13 +8,18 @@ import pytest
 
 from riskspark.jobs.scoring import score_with_ensemble
 from riskspark.models.networks import score_with_networks
+from riskspark.models.scrambling import permutation_importances
+from riskspark.models.shapley import explain_scores
 from riskspark.plans import calibration, saved_models
+from riskspark.schema import IDENTITY_TYPES, TRANSACTION_TYPES
 from riskspark.sources.data_folder import DataFolder
 from tests import brute_force
 from tests.brute_force import network_score
 from tests.comparing import assert_same_rows, assert_scalable, plan_of
 from tests.odd_tables import read_records
 
+FEATURES = list(TRANSACTION_TYPES | IDENTITY_TYPES)[2:]
+
 
 @pytest.fixture(scope="module")
 def feed(odd_dir):
@@ -23,12 +29,16 @@ def feed(odd_dir):
 
 
 @pytest.fixture(scope="module")
-def periods(odd_dir):
+def history(odd_dir):
     identities = {row["transactionid"]: row for row in read_records(odd_dir, "train_identity")}
     rows = [row | identities.get(row["transactionid"], {}) for row in read_records(odd_dir, "train_transaction")]
-    rows.sort(key=lambda row: (row["transactiondt"], row["transactionid"]))
-    fifth = len(rows) // 5
-    return {"valid": rows[-2 * fifth : -fifth], "test": rows[-fifth:]}
+    return sorted(rows, key=lambda row: (row["transactiondt"], row["transactionid"]))
+
+
+@pytest.fixture(scope="module")
+def periods(history):
+    fifth = len(history) // 5
+    return {"valid": history[-2 * fifth : -fifth], "test": history[-fifth:]}
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +90,39 @@ def test_feed_scores_are_calibrated_by_the_valid_period(spark, odd_dir, feed, pe
     result = calibration.calibrated_feed_scores(spark, odd_dir)
     assert_scalable(result)
     assert_same_rows(result.collect(), expected)
+
+
+def test_explanations_are_the_shapley_values_over_all_subsets(spark, odd_dir, feed, history):
+    trees, data = read_records(odd_dir, "saved_tree"), DataFolder(spark, odd_dir)
+    rows = saved_models.explain_feed_scores(spark, odd_dir).collect()
+    assert {row[0]: row.log_odds for row in rows} == {key: brute_force.tree_log_odds(trees, feed[key]) for key in feed}
+    assert all(row.base_value + sum(row.contributions) == pytest.approx(row.log_odds, abs=1e-9) for row in rows)
+    for row in rows[:5]:
+        bases, values = zip(*(brute_force.shapley_values(tree, history, feed[row.transactionid]) for tree in trees))
+        expected = [sum(bases), *(sum(of_tree.get(name, 0) for of_tree in values) for name in FEATURES)]
+        assert [row.base_value, *row.contributions] == pytest.approx(expected, abs=1e-10)
+    in_parts = explain_scores(data.feed(), data.history(), data.table("saved_tree"), FEATURES, ["transactionid"], 9000)
+    assert_same_rows(in_parts.collect(), rows)
+
+
+def test_importances_agree_with_scrambling_one_feature_at_a_time(spark, odd_dir, periods, networks):
+    valid, trees = periods["valid"], read_records(odd_dir, "saved_tree")
+    donors = valid[len(valid) // 2 :] + valid[: len(valid) // 2]
+    models = {("tree", "tree"): partial(brute_force.tree_log_odds, trees)}
+    models |= {("neural", net["net_name"]): partial(brute_force.network_log_odds, net) for net in networks}
+
+    def auc(log_odds, name=None):
+        pairs = [(row["isfraud"], log_odds(row | {name: donor.get(name)})) for row, donor in zip(valid, donors)]
+        return brute_force.roc_auc(pairs)
+
+    aucs = [(*model, name, auc(scorer), auc(scorer, name)) for model, scorer in models.items() for name in FEATURES]
+    expected = [(*row, row[-2] - row[-1]) for row in aucs]
+    assert sum(row[-1] != 0 for row in expected) > 5
+    assert_same_rows(saved_models.permutation_importance(spark, odd_dir).collect(), expected)
+
+
+def test_explanations_and_importances_of_empty_tables(spark, odd_dir, empty_dir):
+    assert saved_models.explain_feed_scores(spark, empty_dir).collect() == []
+    models = map(DataFolder(spark, odd_dir).table, ("saved_tree", "saved_net"))
+    importances = permutation_importances(DataFolder(spark, empty_dir).history(), *models, FEATURES).collect()
+    assert len(importances) == 3 * len(FEATURES) and {row[3:] for row in importances} == {(None, None, None)}
