@@ -23,12 +23,13 @@ from riskspark.batches import Batches, chunks, map_batches
 from riskspark.functions.sql_text import constant
 from riskspark.llm.arrays import concatenate_lists, offsets_of, positions_in, slices
 from riskspark.llm.frames import id_rank, ids_and_texts, text_hash
-from riskspark.llm.piece_model import MAX_WORD_BYTES, UNKNOWN_PENALTY, PieceModel, shared_model
+from riskspark.llm.piece_model import MAX_WORD_BYTES, POSITION_BITS, UNKNOWN_PENALTY, Piece, PieceModel, shared_model
 from riskspark.workspace import local_table, materialize
 
 FREQUENT_WORD_BYTES = 128 << 20
-TEXT_BYTES_PER_STEP = 4 << 20
+TEXT_BYTES_PER_STEP = 2 << 20
 AFTER_ALL_MERGES = 2**31 - 1
+ID_BITS = 32
 
 _IDS = pa.list_(pa.int32())
 
@@ -54,8 +55,9 @@ def encode(docs: DataFrame, model_path: str, broadcast_bytes: int = FREQUENT_WOR
     if min_uses:
         list_others = partial(_list_other_words, model=shared, frequent=frequent)
         others = map_batches(rows, list_others, "id_rank long, text_hash long, word string")
-        rare = others.join(table.where(F.col("n_uses") < min_uses), "word").groupBy("id_rank", "text_hash")
-        rows = rows.join(rare.agg(F.collect_set(F.struct("word", "ids")).alias("rare")), ["id_rank", "text_hash"], "left")
+        rare = others.join(table.where(F.col("n_uses") < min_uses), "word")
+        by_row = rare.groupBy("id_rank", "text_hash").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+        rows = rows.join(by_row, ["id_rank", "text_hash"], "left")
     assemble = partial(_assemble, model=shared, frequent=frequent)
     return map_batches(rows, assemble, "doc_id long, ids array<int>, text_hash long")
 
@@ -72,40 +74,47 @@ def decode(ids: Column, model_path: str) -> Column:
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """The distinct normalised ``word`` and ``n_uses`` of the input, with the ``ids`` of each word's cheapest path."""
     pieces = model.pieces()
-    cost_type = "float" if model.is_unigram else "array<int>"
     # The piece table has the size of the model file.
-    table = F.broadcast(local_table(words.sparkSession, pieces, f"piece string, id int, cost {cost_type}"))
+    table = F.broadcast(local_table(words.sparkSession, (piece[:2] for piece in pieces), "piece string, id long"))
     longest = max(len(piece.piece) for piece in pieces)
 
     start, end, length = F.col("start"), F.col("end"), F.col("length")
     substrings = (
         words.withColumn("length", F.length("word"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
+        .withColumn("end", F.explode(F.sequence(F.lit(1), length)))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
-    # A character that the model lacks is an edge too, without an id.
-    unknown_cost = F.lit(max(piece.cost for piece in pieces) + UNKNOWN_PENALTY) if model.is_unigram else F.array()
+    # A character that the model lacks is an edge too, with the first id beyond the model's.
     edges = substrings.join(table, "piece", "left").where(F.col("id").isNotNull() | (end == start + 1))
-    edge = F.struct("end", "start", "id", F.coalesce("cost", unknown_cost.cast(cost_type)).alias("cost"))
+    edge = F.shiftleft((end * MAX_WORD_BYTES + start).cast("long"), ID_BITS) + F.coalesce("id", F.lit(model.n_ids))
     lattices = edges.groupBy("word", "n_uses").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select("word", "n_uses", _viterbi(F.col("edges"), model, cost_type).alias("ids"))
+    return lattices.select("word", "n_uses", _viterbi(F.col("edges"), model, pieces).alias("ids"))
+
 
+def _viterbi(edges: Column, model: PieceModel, pieces: list[Piece]) -> Column:
+    """The state is the cheapest path to every position so far.
 
-def _viterbi(edges: Column, model: PieceModel, cost_type: str) -> Column:
-    """The state is the cheapest path to every position so far. Edges come by their end, so their start is settled."""
+    An edge is one number made of its end, start and id. So the edges come by their end, and their start is settled.
+    """
+    cost_type = "float" if model.is_unigram else "array<int>"
+    costs = [max(piece.cost for piece in pieces) + UNKNOWN_PENALTY if model.is_unigram else []] * (model.n_ids + 1)
+    for piece in pieces:
+        costs[piece.id] = piece.cost
 
     def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
+        span, piece_id = F.shiftright(edge, ID_BITS).cast("int"), (edge % (1 << ID_BITS)).cast("int")
+        start, end = span % MAX_WORD_BYTES, F.shiftright(span, POSITION_BITS)
+        before, own_cost = best[start], constant(costs, f"array<{cost_type}>")[piece_id]
         if model.is_unigram:
-            cost = before["cost"] + edge["cost"]
+            cost = before["cost"] + own_cost
         else:
-            cost = F.sort_array(F.concat(before["cost"], F.transform(edge["cost"], lambda merge: merge + edge["start"])))
-        ids = F.when(edge["id"].isNotNull(), F.array_append(before["ids"], edge["id"])).otherwise(
-            F.concat(before["ids"], _fallback(F.substring("word", edge["end"], 1), model))
-        )
-        path = F.struct(cost.alias("cost"), edge["start"].alias("last_start"), ids.alias("ids"))
-        return F.array_append(F.slice(best, 1, edge["end"]), F.least(F.get(best, edge["end"]), path))
+            merges = F.concat(before["cost"], F.transform(own_cost, lambda merge: merge + start))
+            cost = F.when(end == start + 1, before["cost"]).otherwise(F.sort_array(merges))
+        spelled_out = _fallback(F.substring("word", end, 1), model)
+        own_ids = F.when(piece_id < model.n_ids, F.array(piece_id)).otherwise(spelled_out)
+        path = F.struct(cost.alias("cost"), start.alias("last_start"), F.concat(before["ids"], own_ids).alias("ids"))
+        return F.concat(F.slice(best, 1, end), F.array(F.least(F.get(best, end), path)))
 
     empty_path = {"cost": 0.0 if model.is_unigram else [AFTER_ALL_MERGES], "last_start": 0, "ids": []}
     origin = constant([empty_path], f"array<struct<cost: {cost_type}, last_start: int, ids: array<int>>>")
@@ -133,40 +142,39 @@ def _least_uses_within(table: DataFrame, max_bytes: int, id_bytes: int) -> int:
 def _count_words(batches: Batches, model: Broadcast) -> Batches:
     def counted() -> Batches:
         for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
-            counts = pa.RecordBatch.from_struct_array(shared_model(model.value).split(part["text"]).values.value_counts())
-            yield counts.filter(pc.less_equal(pc.binary_length(counts["values"]), MAX_WORD_BYTES))
+            words, texts = shared_model(model.value).split(part["text"])
+            counts = pa.record_batch({"word": words, "n_uses": np.bincount(texts.values.to_numpy())})
+            yield counts.filter(pc.less_equal(pc.binary_length(words), MAX_WORD_BYTES))
 
     for chunk in chunks(counted()):
-        sums = pa.table(chunk).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        sums = pa.table(chunk).group_by("word", use_threads=False).aggregate([("n_uses", "sum")])
         yield from sums.rename_columns(["word", "n_uses"]).to_batches()
 
 
 def _list_other_words(batches: Batches, model: Broadcast, frequent: Broadcast) -> Batches:
     for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
-        words = shared_model(model.value).split(part["text"])
-        coded = words.values.dictionary_encode()
-        other = (positions_in(frequent.value[0], coded.dictionary) < 0)[coded.indices.to_numpy()]
-        keys = part.select(["id_rank", "text_hash"]).take(words.value_parent_indices().filter(other))
-        yield keys.append_column("word", words.values.filter(other))
+        words, texts = shared_model(model.value).split(part["text"])
+        other = (positions_in(frequent.value[0], words) < 0)[texts.values.to_numpy()]
+        keys = part.select(["id_rank", "text_hash"]).take(texts.value_parent_indices().filter(other))
+        yield keys.append_column("word", words.take(texts.values.filter(other)))
 
 
 def _assemble(batches: Batches, model: Broadcast, frequent: Broadcast) -> Batches:
     pieces, (frequent_words, frequent_ids) = shared_model(model.value), frequent.value
     for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
-        words = pieces.split(part["text"])
-        coded = words.values.dictionary_encode()
-        position = positions_in(frequent_words, coded.dictionary)
+        words, texts = pieces.split(part["text"])
+        position = positions_in(frequent_words, words)
         found, others = np.flatnonzero(position >= 0), np.flatnonzero(position < 0)
 
         joined = part["rare"].flatten().to_pylist() if "rare" in part.schema.names else []
         rare = {entry["word"]: entry["ids"] for entry in joined}
         other_ids = [
             pieces.encode_long_word(word) if len(word.encode()) > MAX_WORD_BYTES else rare[word]
-            for word in coded.dictionary.take(others).to_pylist()
+            for word in words.take(others).to_pylist()
         ]
         known = pa.concat_arrays([frequent_ids.take(position[found]).cast(_IDS), pa.array(other_ids, _IDS)])
         place = np.argsort(np.concatenate([found, others]))
-        ids = concatenate_lists(known.take(place[coded.indices.to_numpy()]), words.offsets)
+        ids = concatenate_lists(known.take(place).take(texts.values), texts.offsets)
         if pieces.first_byte_id is None:
             ids = _fuse_unknown(ids, pieces.unknown_id)
         yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "text_hash": part["text_hash"]})

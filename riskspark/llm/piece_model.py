@@ -14,15 +14,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from riskspark.llm.arrays import offsets_of
+from riskspark.llm.arrays import GOLDEN, concatenate_lists, offsets_of, unfold
 
-MAX_WORD_BYTES = 256
+POSITION_BITS = 8
+MAX_WORD_BYTES = 1 << POSITION_BITS
 SPACE_MARK = "▁"
 # How much less than the rarest piece a unigram model gives to a character that it lacks.
 UNKNOWN_PENALTY = 10.0
 
+# Characters before and after a border: a whole piece, the start of one, the end of one, and the inside of one.
+_STRADDLES = (1, 1), (1, 2), (2, 1), (2, 2)
+_GRAM_BITS = 20
 # Appended to a model, this protocol buffer field turns off add_dummy_prefix and remove_extra_whitespaces.
 _LEAVE_SPACES_ALONE = b"\x1a\x04\x18\x00\x20\x00"
 
@@ -76,33 +81,61 @@ class PieceModel:
             surfaces[self.first_byte_id : self.first_byte_id + 256] = [bytes([byte]) for byte in range(256)]
         return surfaces
 
-    def split(self, texts: pa.Array) -> pa.ListArray:
-        """Normalise the texts and cut them into words, wherever no piece has the two bytes next to each other.
+    def split(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """Normalise the texts and cut them into words. Returns the distinct words, and each text as their numbers.
 
-        No path can cross such a cut, so a text's ids are those of its words in a row.
+        A word ends wherever it is certain that no piece lies across, so a text's ids are those of its words in a row.
+        A quick test on pairs of bytes finds most such places, and a closer one looks only at the distinct chunks.
         """
         normalised = [self._processor.normalize(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-        text_starts = offsets_of([len(text) for text in normalised])
-        joined = b"".join(normalised)
-        data = np.frombuffer(joined, np.uint8)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self._may_cut[(data[:-1].astype(np.uint16) << 8) | data[1:]]
-        cut[text_starts] = True
-        starts = np.flatnonzero(cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(joined))
-        return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), words)
+        data, text_starts = np.frombuffer(b"".join(normalised), np.uint8), offsets_of(list(map(len, normalised)))
+        byte_pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
+        chunks = _cut(data, text_starts, np.flatnonzero(self._strange_byte_pairs[byte_pairs]) + 1)
+        coded_chunks = chunks.values.dictionary_encode()
+        words = self._cut_closely(coded_chunks.dictionary)
+        coded = words.values.dictionary_encode()
+        by_chunk = pa.ListArray.from_arrays(words.offsets, coded.indices)
+        return coded.dictionary, concatenate_lists(by_chunk.take(coded_chunks.indices), chunks.offsets)
 
     def encode_long_word(self, word: str) -> list[int]:
         """The library's own ids for a word beyond ``MAX_WORD_BYTES``, whose lattice would not fit one row."""
         return self._within_text.encode(word)
 
+    def _cut_closely(self, chunks: pa.Array) -> pa.ListArray:
+        """A piece across a border holds the one or two characters on either side in one of the ``_STRADDLES``."""
+        chunk_starts = offsets_of(pc.binary_length(chunks).to_numpy())
+        data = np.frombuffer(chunks.buffers()[2] or b"", np.uint8, chunk_starts[-1])
+        points, lengths = _code_points(data.tobytes().decode()), pc.utf8_length(chunks).to_numpy()
+        chunk, place = unfold(lengths)
+        open_borders, n_after = np.flatnonzero(place), lengths[chunk] - place
+        for (before, after), occurs in zip(_STRADDLES, self._straddling_grams):
+            fits = (place[open_borders] >= before) & (n_after[open_borders] >= after)
+            fits[fits] = occurs[_gram_slots(points, open_borders[fits] - before, before + after)]
+            open_borders = open_borders[~fits]
+        return _cut(data, chunk_starts, np.flatnonzero(data & 0xC0 != 0x80)[open_borders])
+
     @cached_property
-    def _may_cut(self) -> np.ndarray:
-        allowed = np.ones((256, 256), bool)
-        allowed[:, 0x80:0xC0] = False
+    def _strange_byte_pairs(self) -> np.ndarray:
+        """Whether two bytes are of different characters and next to each other in no piece."""
+        strange = np.ones((256, 256), bool)
+        strange[:, 0x80:0xC0] = False
         for pair in {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}:
-            allowed[pair] = False
-        return allowed.ravel()
+            strange[pair] = False
+        return strange.ravel()
+
+    @cached_property
+    def _straddling_grams(self) -> np.ndarray:
+        """For each of the ``_STRADDLES``, a hashed set of what pieces show there. A collision only spares a cut."""
+        kinds = (
+            [piece for piece in self._ids if len(piece) == 2],
+            [piece[:3] for piece in self._ids if len(piece) > 2],
+            [piece[-3:] for piece in self._ids if len(piece) > 2],
+            [piece[start : start + 4] for piece in self._ids for start in range(len(piece) - 3)],
+        )
+        occurs = np.zeros((len(kinds), 1 << _GRAM_BITS), bool)
+        for row, grams, size in zip(occurs, kinds, map(sum, _STRADDLES)):
+            row[_gram_slots(_code_points("".join(grams)), size * np.arange(len(grams)), size)] = True
+        return occurs
 
 
 @lru_cache(maxsize=1)
@@ -111,6 +144,26 @@ def shared_model(serialised: bytes) -> PieceModel:
     return PieceModel(serialised)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _gram_slots(points: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    slots = np.zeros(len(starts), np.uint64)
+    for shift in range(size):
+        slots = (slots + points[starts + shift]) * GOLDEN
+    return slots >> (64 - _GRAM_BITS)
+
+
+def _cut(data: np.ndarray, string_starts: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    """Consecutive UTF-8 strings, each as the list of its parts between the cuts. No byte is copied."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[cuts] = is_start[string_starts] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, string_starts), parts)
+
+
 def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
     """What BPE does to the piece's own text, each merge as one number of its rank and the border that it removes."""
     borders, done = list(range(len(piece) + 1)), []
