@@ -79,13 +79,15 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     longest = max(len(piece.piece) for piece in pieces)
 
     start, end, length = F.col("start"), F.col("end"), F.col("length")
+    # With the words in order, the sort that gathers their edges has nothing left to do.
     substrings = (
-        words.withColumn("length", F.length("word"))
+        words.sortWithinPartitions("word")
+        .withColumn("length", F.length("word"))
         .withColumn("end", F.explode(F.sequence(F.lit(1), length)))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
-    # A character that the model lacks is an edge too, with the first id beyond the model's.
+    # An edge is one number made of its end, start and id. A character that the model lacks gets the first free id.
     edges = substrings.join(table, "piece", "left").where(F.col("id").isNotNull() | (end == start + 1))
     edge = F.shiftleft((end * MAX_WORD_BYTES + start).cast("long"), ID_BITS) + F.coalesce("id", F.lit(model.n_ids))
     lattices = edges.groupBy("word", "n_uses").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
@@ -93,32 +95,46 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _viterbi(edges: Column, model: PieceModel, pieces: list[Piece]) -> Column:
-    """The state is the cheapest path to every position so far.
-
-    An edge is one number made of its end, start and id. So the edges come by their end, and their start is settled.
-    """
+    """Fold over the positions of ``word``, keeping for each the cost and the last edge of the cheapest path there."""
     cost_type = "float" if model.is_unigram else "array<int>"
     costs = [max(piece.cost for piece in pieces) + UNKNOWN_PENALTY if model.is_unigram else []] * (model.n_ids + 1)
     for piece in pieces:
         costs[piece.id] = piece.cost
 
-    def relax(best: Column, edge: Column) -> Column:
-        span, piece_id = F.shiftright(edge, ID_BITS).cast("int"), (edge % (1 << ID_BITS)).cast("int")
-        start, end = span % MAX_WORD_BYTES, F.shiftright(span, POSITION_BITS)
-        before, own_cost = best[start], constant(costs, f"array<{cost_type}>")[piece_id]
+    def extended(best: Column, edge: Column) -> Column:
+        before, own = best[_start(edge)]["cost"], constant(costs, f"array<{cost_type}>")[_id(edge)]
         if model.is_unigram:
-            cost = before["cost"] + own_cost
+            cost = before + own
         else:
-            merges = F.concat(before["cost"], F.transform(own_cost, lambda merge: merge + start))
-            cost = F.when(end == start + 1, before["cost"]).otherwise(F.sort_array(merges))
-        spelled_out = _fallback(F.substring("word", end, 1), model)
-        own_ids = F.when(piece_id < model.n_ids, F.array(piece_id)).otherwise(spelled_out)
-        path = F.struct(cost.alias("cost"), start.alias("last_start"), F.concat(before["ids"], own_ids).alias("ids"))
-        return F.concat(F.slice(best, 1, end), F.array(F.least(F.get(best, end), path)))
-
-    empty_path = {"cost": 0.0 if model.is_unigram else [AFTER_ALL_MERGES], "last_start": 0, "ids": []}
-    origin = constant([empty_path], f"array<struct<cost: {cost_type}, last_start: int, ids: array<int>>>")
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
+            merges = F.flatten(F.array(before, F.transform(own, lambda merge: merge + _start(edge))))
+            cost = F.when(F.size(own) == 0, before).otherwise(F.sort_array(merges))
+        return F.struct(cost.alias("cost"), edge.alias("edge"))
+
+    def advance(best: Column, end: Column) -> Column:
+        arriving = F.filter(edges, lambda edge: F.shiftright(edge, ID_BITS + POSITION_BITS) == end)
+        return F.array_append(best, F.array_min(F.transform(arriving, lambda edge: extended(best, edge))))
+
+    def trace_back(best: Column) -> Column:
+        def step_back(path: Column, _: Column) -> Column:
+            return F.when(_start(path[0]) > 0, F.array_prepend(path, best[_start(path[0])]["edge"])).otherwise(path)
+
+        return F.flatten(F.transform(F.aggregate(best, F.array(F.element_at(best, -1)["edge"]), step_back), ids_of))
+
+    def ids_of(edge: Column) -> Column:
+        spelled_out = _fallback(F.substring("word", _start(edge) + 1, 1), model)
+        return F.when(_id(edge) < model.n_ids, F.array(_id(edge))).otherwise(spelled_out)
+
+    empty_path = {"cost": 0.0 if model.is_unigram else [AFTER_ALL_MERGES]}
+    origin = constant([empty_path], f"array<struct<cost: {cost_type}, edge: long>>")
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), F.length("word")), origin, advance, trace_back)
+
+
+def _start(edge: Column) -> Column:
+    return F.shiftright(edge, ID_BITS).bitwiseAND(MAX_WORD_BYTES - 1).cast("int")
+
+
+def _id(edge: Column) -> Column:
+    return edge.bitwiseAND((1 << ID_BITS) - 1).cast("int")
 
 
 def _fallback(character: Column, model: PieceModel) -> Column:

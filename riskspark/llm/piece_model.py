@@ -9,6 +9,7 @@ keeps their order, which is all that Viterbi needs.
 
 from __future__ import annotations
 
+import sys
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
@@ -25,9 +26,9 @@ SPACE_MARK = "▁"
 # How much less than the rarest piece a unigram model gives to a character that it lacks.
 UNKNOWN_PENALTY = 10.0
 
-# Characters before and after a border: a whole piece, the start of one, the end of one, and the inside of one.
-_STRADDLES = (1, 1), (1, 2), (2, 1), (2, 2)
 _GRAM_BITS = 20
+_GRAM_MULTIPLIER = np.uint32(GOLDEN >> 32)
+_NO_CHARACTER = sys.maxunicode + 1
 # Appended to a model, this protocol buffer field turns off add_dummy_prefix and remove_extra_whitespaces.
 _LEAVE_SPACES_ALONE = b"\x1a\x04\x18\x00\x20\x00"
 
@@ -90,7 +91,7 @@ class PieceModel:
         normalised = [self._processor.normalize(text) for text in texts.cast(pa.large_binary()).to_pylist()]
         data, text_starts = np.frombuffer(b"".join(normalised), np.uint8), offsets_of(list(map(len, normalised)))
         byte_pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
-        chunks = _cut(data, text_starts, np.flatnonzero(self._strange_byte_pairs[byte_pairs]) + 1)
+        chunks = _cut(data, text_starts, np.flatnonzero(self._strange_byte_pairs.take(byte_pairs)) + 1)
         coded_chunks = chunks.values.dictionary_encode()
         words = self._cut_closely(coded_chunks.dictionary)
         coded = words.values.dictionary_encode()
@@ -102,17 +103,16 @@ class PieceModel:
         return self._within_text.encode(word)
 
     def _cut_closely(self, chunks: pa.Array) -> pa.ListArray:
-        """A piece across a border holds the one or two characters on either side in one of the ``_STRADDLES``."""
+        """Of the characters ``ab|cd``, a piece across is ``bc``, ``bcd...``, ``...abc`` or holds all four."""
         chunk_starts = offsets_of(pc.binary_length(chunks).to_numpy())
         data = np.frombuffer(chunks.buffers()[2] or b"", np.uint8, chunk_starts[-1])
-        points, lengths = _code_points(data.tobytes().decode()), pc.utf8_length(chunks).to_numpy()
-        chunk, place = unfold(lengths)
-        open_borders, n_after = np.flatnonzero(place), lengths[chunk] - place
-        for (before, after), occurs in zip(_STRADDLES, self._straddling_grams):
-            fits = (place[open_borders] >= before) & (n_after[open_borders] >= after)
-            fits[fits] = occurs[_gram_slots(points, open_borders[fits] - before, before + after)]
-            open_borders = open_borders[~fits]
-        return _cut(data, chunk_starts, np.flatnonzero(data & 0xC0 != 0x80)[open_borders])
+        ends = offsets_of(pc.utf8_length(chunks).to_numpy())
+        points = np.insert(_code_points(data.tobytes().decode()), ends, _NO_CHARACTER)
+        (pairs, triples, fours), (whole, opening, closing, inside) = _gram_slots(points), self._grams_of_pieces
+        crossed = np.zeros(len(points), bool)
+        crossed[2:-1] = whole.take(pairs[1:-1]) | opening.take(triples[1:]) | closing.take(triples[:-1])
+        crossed[2:-1] |= inside.take(fours)
+        return _cut(data, chunk_starts, np.flatnonzero(data & 0xC0 != 0x80)[~crossed[points != _NO_CHARACTER]])
 
     @cached_property
     def _strange_byte_pairs(self) -> np.ndarray:
@@ -124,17 +124,17 @@ class PieceModel:
         return strange.ravel()
 
     @cached_property
-    def _straddling_grams(self) -> np.ndarray:
-        """For each of the ``_STRADDLES``, a hashed set of what pieces show there. A collision only spares a cut."""
+    def _grams_of_pieces(self) -> np.ndarray:
+        """Hashed sets of the four ways in which pieces lie across a border. A collision only spares a cut."""
         kinds = (
-            [piece for piece in self._ids if len(piece) == 2],
-            [piece[:3] for piece in self._ids if len(piece) > 2],
-            [piece[-3:] for piece in self._ids if len(piece) > 2],
-            [piece[start : start + 4] for piece in self._ids for start in range(len(piece) - 3)],
+            (2, [piece for piece in self._ids if len(piece) == 2]),
+            (3, [piece[:3] for piece in self._ids if len(piece) > 2]),
+            (3, [piece[-3:] for piece in self._ids if len(piece) > 2]),
+            (4, [piece[start : start + 4] for piece in self._ids for start in range(len(piece) - 3)]),
         )
         occurs = np.zeros((len(kinds), 1 << _GRAM_BITS), bool)
-        for row, grams, size in zip(occurs, kinds, map(sum, _STRADDLES)):
-            row[_gram_slots(_code_points("".join(grams)), size * np.arange(len(grams)), size)] = True
+        for row, (size, grams) in zip(occurs, kinds):
+            row[_gram_slots(_code_points("".join(grams)))[size - 2][::size]] = True
         return occurs
 
 
@@ -148,11 +148,13 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _gram_slots(points: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    slots = np.zeros(len(starts), np.uint64)
-    for shift in range(size):
-        slots = (slots + points[starts + shift]) * GOLDEN
-    return slots >> (64 - _GRAM_BITS)
+def _gram_slots(points: np.ndarray) -> list[np.ndarray]:
+    """Short hashes of every two, three and four consecutive characters."""
+    hashes, slots = points * _GRAM_MULTIPLIER, []
+    for shift in (1, 2, 3):
+        hashes = (hashes[:-1] + points[shift:]) * _GRAM_MULTIPLIER
+        slots.append(hashes >> (32 - _GRAM_BITS))
+    return slots
 
 
 def _cut(data: np.ndarray, string_starts: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
