@@ -65,9 +65,9 @@ def test_tree_job_by_time(spark, medium_dir, tmp_path):
 
 
 def test_neural_job(spark, medium_dir, tmp_path):
-    rows = quick_training.quick_neural_model(spark, medium_dir, str(tmp_path)).collect()
+    rows = training.train_neural_model(spark, medium_dir, str(tmp_path), Budget(2, 2, 1)).collect()
     assert_complete_run(spark, rows, medium_dir, tmp_path, min_auc=0.7)
-    assert {"best__hidden", "best__lr", "pos_weight"} <= set(logged(spark, tmp_path, "param"))
+    assert {"best__hidden", "best__iterations", "pos_weight"} <= set(logged(spark, tmp_path, "param"))
 
 
 @pytest.mark.parametrize(
