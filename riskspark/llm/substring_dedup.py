@@ -5,8 +5,8 @@ neighbouring windows mostly do. A run of windows with one minimiser, a super-k-m
 string to that minimiser's bucket, where the windows are sorted and compared word for word. Hashes only route.
 
 Two things keep the shuffle small and even. A run whose minimiser occurs in no other document stays at home. A
-frequent minimiser is divided into parts, first by document; the few windows that survive within their part then meet
-again, divided by their content.
+frequent minimiser is divided into parts, first by document. The windows that survive within their part then meet
+again, each under its own hash, so that a common line or passage fills no bucket.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskspark.batches import Batches, map_batches
-from riskspark.llm.arrays import changes, hash_grams, hash_words, mix, offsets_of, slices, unfold, whole_groups
+from riskspark.llm.arrays import changes, hash_grams, hash_words, mix, slices, unfold, whole_groups
 from riskspark.llm.frames import id_rank, join_to_rows, spare_name, text_hash, text_or_empty
 from riskspark.workspace import materialize, materialized
 
@@ -108,21 +108,18 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame
             "packed": F.array_join(F.slice("words", F.col("start") + 1, F.col("n_windows") + window - 1), " "),
         }
     )
-    first = _meet(packed.drop("words", "n_windows"), window)
-    undivided = {"minimiser": F.col("bucket"), "n_parts": F.lit(1)}
-    spans = _meet(first.withColumns(undivided), window)
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    merged = F.aggregate(in_order, F.array().cast(_SPANS), _add_span)
-    return spans.groupBy("id_rank", "text_hash").agg(merged.alias("spans"))
-
-
-def _add_span(merged: Column, span: Column) -> Column:
-    last = F.try_element_at(merged, F.lit(-1))
-    extended = last.withField("end", F.greatest(last["end"], span["end"]))
-    but_last = F.slice(merged, 1, F.size(merged) - 1)
-    return F.when(span["start"] <= last["end"], F.array_append(but_last, extended)).otherwise(
-        F.array_append(merged, span)
-    )
+    first = _meet(packed.drop("words", "n_windows", "minimiser"), window)
+    spans = _meet(first.withColumn("n_parts", F.lit(1)), window)
+    borders = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
+    by_row = spans.groupBy("id_rank", "text_hash").agg(*borders)
+    return by_row.select("id_rank", "text_hash", _merged(F.col("starts"), F.col("ends")).alias("spans"))
+
+
+def _merged(starts: Column, ends: Column) -> Column:
+    """With the starts and the ends sorted apart, there is a gap wherever a start lies beyond the end before it."""
+    opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
+    return F.arrays_zip(opening, closing).cast(_SPANS)
 
 
 def _shared_runs(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
@@ -192,7 +189,7 @@ def _count_buckets(batches: Batches, window: int) -> Batches:
 
         undecided = ~repeated & (runs["n_parts"].to_numpy()[run] > 1)
         if undecided.any():
-            yield _repack_by_content(runs, words, run[undecided], place[undecided], window)
+            yield _lone_windows(runs, words, run[undecided], place[undecided], window)
 
 
 def _seen_in_smaller_id(words: pa.Array, first_word: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
@@ -203,22 +200,15 @@ def _seen_in_smaller_id(words: pa.Array, first_word: np.ndarray, ids: np.ndarray
     return ids > ids[first][group]
 
 
-def _repack_by_content(
+def _lone_windows(
     runs: pa.RecordBatch, words: pa.ListArray, run: np.ndarray, place: np.ndarray, window: int
 ) -> pa.RecordBatch:
-    """One string per run and part, from its first window of that part to its last. Those between do no harm."""
-    offsets = words.offsets.to_numpy()
-    content = hash_grams(hash_words(runs["packed"])[0], window)[offsets[run] + place]
-    part = content % runs["n_parts"].to_numpy().astype(np.uint64)[run]
-    bucket = mix(runs["minimiser"].to_numpy().view(np.uint64)[run] + part).view(np.int64)
-    order = np.lexsort((bucket, run))
-    heads = np.flatnonzero(changes(run[order], bucket[order]))
-    first, last = order[heads], order[np.append(heads[1:], len(order)) - 1]
-    sizes = place[last] - place[first] + window
-    string, step = unfold(sizes)
-    chosen = words.values.take((offsets[run[first]] + place[first])[string] + step)
-    packed = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), chosen), " ")
-    return _outcome(runs, run[first], place[first], place[first] + sizes, bucket[first], packed)
+    """Each of these windows as a string of its own, bound for the bucket of its own hash."""
+    first_word = words.offsets.to_numpy()[run] + place
+    bucket = hash_grams(hash_words(runs["packed"])[0], window)[first_word].view(np.int64)
+    chosen = words.values.take((first_word[:, None] + np.arange(window)).ravel())
+    packed = pc.binary_join(pa.ListArray.from_arrays(window * np.arange(len(run) + 1), chosen), " ")
+    return _outcome(runs, run, place, place + window, bucket, packed)
 
 
 def _outcome(
