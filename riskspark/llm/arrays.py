@@ -6,8 +6,10 @@ A word is a run of bytes other than space, tab, line feed, vertical tab, form fe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import lru_cache
 from itertools import islice, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,25 @@ ROWS_PER_BATCH = 1000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+Made = TypeVar("Made")
+
 _LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 
+@lru_cache(maxsize=1)
+def resident(make: Callable[..., Made], *arguments: Hashable) -> Made:
+    """``make(*arguments)``, kept for the next tasks of this process until another operator needs the room."""
+    resident.cache_clear()
+    release_memory()
+    return make(*arguments)
+
+
+def release_memory() -> None:
+    """Have Arrow and the C library give freed memory back. Each would keep its own high-water mark."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that each slice holds at most ``max_bytes`` of ``column`` plus one value."""
     for batch in batches:

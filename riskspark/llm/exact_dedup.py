@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark import files
-from riskspark.batches import Batches, map_batches
+from riskspark.batches import Batches
 from riskspark.llm.arrays import slices
 from riskspark.llm.directory import ADDRESS_BITS, Directory, first_address
 from riskspark.llm.frames import (
@@ -28,6 +28,7 @@ from riskspark.llm.frames import (
     ids_and_texts,
     join_to_rows,
     joinable,
+    map_texts,
     materialize_result,
     spare_name,
     text_hash,
@@ -79,7 +80,7 @@ class TextIndex:
             .repartitionByRange("key_range")
             .sortWithinPartitions("address", "first_id")
         )
-        map_batches(owned, _own_key_range, _ENTRY).write.parquet(f"{folder}/buckets")
+        map_texts(owned, _own_key_range, _ENTRY).write.parquet(f"{folder}/buckets")
         files.write_json(spark, f"{folder}/settings.json", {"hash_bits": hash_bits, "bucket_bytes": bucket_bytes})
         return cls(spark, folder)
 
@@ -168,7 +169,7 @@ def _arrivals(rows: DataFrame, hash_bits: int) -> DataFrame:
     )
     contested = joinable(keys.join(shared, "address", "left_semi").select("id_rank", "text_hash"))
     fetched = _addressed(join_to_rows(rows, contested, "left_semi"), hash_bits)
-    combined = map_batches(fetched, _combine_equal_texts, _ARRIVAL)
+    combined = map_texts(fetched, _combine_equal_texts, _ARRIVAL)
     return alone.unionByName(combined).withColumn("arrival", F.monotonically_increasing_id())
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskspark.batches import Batches, map_batches
+from riskspark.batches import Batches
 from riskspark.llm.arrays import from_rows
+from riskspark.llm.frames import map_texts
 from riskspark.llm.warc import named_contents, read_files, segments
 from riskspark.workspace import broadcast_if_small, scratch_folder
 
@@ -60,7 +61,7 @@ def build_tree(spark: SparkSession, folder: str, tree_dir: str | None = None) ->
     """Hash the WARC files of ``folder`` in one pass, and store the nodes by ``level`` in a new ``tree_dir``."""
     tree_dir = tree_dir or f"{scratch_folder(spark)}/tree"
     schema = from_arrow_schema(_NODES)
-    map_batches(read_files(spark, folder), _hash_files, schema).write.partitionBy("level").parquet(tree_dir)
+    map_texts(read_files(spark, folder), _hash_files, schema).write.partitionBy("level").parquet(tree_dir)
     file_roots = spark.read.schema(schema).parquet(tree_dir).where(F.col("level") == FILE_LEVEL)
     shelves = _level_above(file_roots, SHELF_LEVEL)
     shelves.union(_level_above(shelves, ROOT_LEVEL)).write.mode("append").partitionBy("level").parquet(tree_dir)

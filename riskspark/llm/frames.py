@@ -6,11 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskspark.batches import Batches, map_batches
 from riskspark.workspace import BROADCAST_BYTES, materialize, scratch_folder, scratch_scope, spread_over_cores
 
 LAST_ID = 2**63 - 1
 NARROW_ROW_BYTES = 64
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_over_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
+def map_texts(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``map_batches`` over texts. It lowers the session's limit on an Arrow batch, unless the user has set one.
+
+    Under Spark's own limit, each task would hold some hundred megabytes outside the heap.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return map_batches(df, function, schema)
+
+
 def text_or_empty() -> Column:
     """The text, with null as the empty string."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -11,7 +11,6 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from riskspark.llm.arrays import hash_grams, hash_words, mix
+from riskspark.llm.arrays import hash_grams, hash_words, mix, resident
 
 RING_BITS = 22
 PARITY_BITS = 2048
@@ -85,7 +84,7 @@ def hashed_shingles(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
 
 def sketch(docs: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
     """The ``SKETCH`` of each document: what banding and screening need in place of its text."""
-    scatter, shifted_values = _permutations(likeness.seed, likeness.n_coordinates)
+    scatter, shifted_values = resident(_permutations, likeness.seed, likeness.n_coordinates)
     signatures = np.full((docs.num_rows, likeness.n_coordinates), 1 << RING_BITS, np.uint32)
     sizes, digests, parities = [], [], []
     for signature, shingles in zip(signatures, hashed_shingles(docs["text"], likeness.shingle_words)):
@@ -136,7 +135,6 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return data.view(kind).reshape(len(rows), -1)
 
 
-@lru_cache(maxsize=1)
 def _permutations(seed: int, n_coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view of the second whose row ``p`` holds its values at ``p`` under every shift."""
     random = np.random.default_rng(seed)

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.batches import Batches, map_batches
+from riskspark.batches import Batches
 from riskspark.llm.arrays import slices, unfold, whole_groups
 from riskspark.llm.components import connected_components
-from riskspark.llm.frames import broadcast_if_fits, ids_and_texts, joinable, materialize_result, spare_name
+from riskspark.llm.frames import broadcast_if_fits, ids_and_texts, joinable, map_texts, materialize_result, spare_name
 from riskspark.llm.minhash import SKETCH, Likeness, hashed_shingles, may_be_alike, sketch
 from riskspark.workspace import materialize
 
@@ -52,7 +52,7 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
 
 def _components(rows: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
-    sketches = materialize(map_batches(rows, partial(_sketch, likeness=likeness), SKETCH))
+    sketches = materialize(map_texts(rows, partial(_sketch, likeness=likeness), SKETCH))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("partner"), F.count("*").alias("n_rows"))
     marked = linkable.join(joinable(sets.where("n_rows > 1").drop("n_rows")), "set_digest", "left")
@@ -105,7 +105,7 @@ def _screen_against_leaders(members: DataFrame, candidates: DataFrame, likeness:
     sides = candidates.select("doc_id", F.struct(*_SCREENED_BY))
     pairs = members.where("doc_id > partner").select("doc_id", "partner").distinct()
     paired = pairs.join(sides.toDF("doc_id", "one"), "doc_id").join(sides.toDF("partner", "other"), "partner")
-    return map_batches(paired, screen, _LINK)
+    return map_texts(paired, screen, _LINK)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -125,7 +125,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
         return named.join(broadcast_if_fits(pairs.select(key)), key, "left_semi")
 
     paired = pairs.join(side("doc_id", "one"), "doc_id").join(side("partner", "other"), "partner")
-    return map_batches(paired, confirm, _LINK)
+    return map_texts(paired, confirm, _LINK)
 
 
 def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def _strangers(texts: DataFrame, likeness: Likeness) -> DataFrame:
             sets = [shingles.view(np.int64) for shingles in hashed_shingles(part["text"], likeness.shingle_words)]
             yield pa.record_batch({"doc_id": part["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    sets = map_batches(texts, listed, "doc_id long, shingles array<long>")
+    sets = map_texts(texts, listed, "doc_id long, shingles array<long>")
     owners = (
         sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -181,7 +181,7 @@ def _screen_in_tiles(members: DataFrame, likeness: Likeness, tile_rows: int) ->
         F.xxhash64("bucket", "row", "column").alias("tile"), "probe", "doc_id", "component_id", *_SCREENED_BY
     )
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
-    return map_batches(by_tile, partial(_screen_tiles, likeness=likeness), _LINK).distinct()
+    return map_texts(by_tile, partial(_screen_tiles, likeness=likeness), _LINK).distinct()
 
 
 def _screen_tiles(batches: Batches, likeness: Likeness) -> Batches:

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskspark.batches import map_groups
+from riskspark.llm.arrays import release_memory, resident
 from riskspark.llm.frames import ids_and_texts
-from riskspark.llm.tokenizing import TextEncoder, shared_encoder
+from riskspark.llm.tokenizing import TextEncoder
 
 POOL_BYTES = 4 << 20
 ROW_BYTES = 64
@@ -108,7 +109,7 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def pack(pool: pa.Table) -> pa.Table:
-        return _pack_pool(pool, shared_encoder(definition.value), end_id, tiers)
+        return _pack_pool(pool, resident(TextEncoder, definition.value), end_id, tiers)
 
     return map_groups(pooled, ["pool"], pack, from_arrow_schema(_PIECES))
 
@@ -116,6 +117,7 @@ def pack_documents(
 def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, tiers: Tiers) -> pa.Table:
     pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     encoded = encoder.encode(pool["text"].combine_chunks())
+    release_memory()
     bare_offsets = encoded.offsets.to_numpy()
     ids = np.insert(encoded.values.to_numpy(), bare_offsets[1:], end_id).astype("<u4")
     offsets = bare_offsets + np.arange(len(bare_offsets))

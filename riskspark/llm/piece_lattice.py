@@ -19,11 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.batches import Batches, chunks, map_batches
+from riskspark.batches import Batches, chunks
 from riskspark.functions.sql_text import constant
-from riskspark.llm.arrays import concatenate_lists, offsets_of, positions_in, slices
-from riskspark.llm.frames import id_rank, ids_and_texts, text_hash
-from riskspark.llm.piece_model import MAX_WORD_BYTES, POSITION_BITS, UNKNOWN_PENALTY, Piece, PieceModel, shared_model
+from riskspark.llm.arrays import concatenate_lists, offsets_of, positions_in, resident, slices
+from riskspark.llm.frames import id_rank, ids_and_texts, map_texts, text_hash
+from riskspark.llm.piece_model import MAX_WORD_BYTES, POSITION_BITS, UNKNOWN_PENALTY, Piece, PieceModel
 from riskspark.workspace import local_table, materialize
 
 FREQUENT_WORD_BYTES = 128 << 20
@@ -42,10 +42,10 @@ def encode(docs: DataFrame, model_path: str, broadcast_bytes: int = FREQUENT_WOR
     rows. ``broadcast_bytes`` bounds the table of frequent words, and never changes the result.
     """
     context, serialised = docs.sparkSession.sparkContext, Path(model_path).read_bytes()
-    model, shared = shared_model(serialised), context.broadcast(serialised)
+    model, shared = PieceModel(serialised), context.broadcast(serialised)
     rows = ids_and_texts(docs).withColumns({"id_rank": id_rank(), "text_hash": text_hash()})
 
-    counts = map_batches(rows.select("text"), partial(_count_words, model=shared), "word string, n_uses long")
+    counts = map_texts(rows.select("text"), partial(_count_words, model=shared), "word string, n_uses long")
     table = materialize(segment_words(counts.groupBy("word").agg(F.sum("n_uses").alias("n_uses")), model))
 
     short_ids = F.col("ids").cast("array<short>" if model.n_ids <= 1 << 15 else "array<int>")
@@ -54,17 +54,17 @@ def encode(docs: DataFrame, model_path: str, broadcast_bytes: int = FREQUENT_WOR
     frequent = context.broadcast([column.combine_chunks() for column in frequent.columns])
     if min_uses:
         list_others = partial(_list_other_words, model=shared, frequent=frequent)
-        others = map_batches(rows, list_others, "id_rank long, text_hash long, word string")
+        others = map_texts(rows, list_others, "id_rank long, text_hash long, word string")
         rare = others.join(table.where(F.col("n_uses") < min_uses), "word")
         by_row = rare.groupBy("id_rank", "text_hash").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
         rows = rows.join(by_row, ["id_rank", "text_hash"], "left")
     assemble = partial(_assemble, model=shared, frequent=frequent)
-    return map_batches(rows, assemble, "doc_id long, ids array<int>, text_hash long")
+    return map_texts(rows, assemble, "doc_id long, ids array<int>, text_hash long")
 
 
 def decode(ids: Column, model_path: str) -> Column:
     """The text of an array of ids. Control, null and foreign ids stand for nothing, and broken bytes for U+FFFD."""
-    model = shared_model(Path(model_path).read_bytes())
+    model = PieceModel(Path(model_path).read_bytes())
     surfaces = constant([surface.hex() for surface in model.surfaces()], "array<string>")
     in_hex = F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), "")
     text = F.make_valid_utf8(F.unhex(in_hex).cast("string"))
@@ -158,7 +158,7 @@ def _least_uses_within(table: DataFrame, max_bytes: int, id_bytes: int) -> int:
 def _count_words(batches: Batches, model: Broadcast) -> Batches:
     def counted() -> Batches:
         for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
-            words, texts = shared_model(model.value).split(part["text"])
+            words, texts = resident(PieceModel, model.value).split(part["text"])
             counts = pa.record_batch({"word": words, "n_uses": np.bincount(texts.values.to_numpy())})
             yield counts.filter(pc.less_equal(pc.binary_length(words), MAX_WORD_BYTES))
 
@@ -169,14 +169,14 @@ def _count_words(batches: Batches, model: Broadcast) -> Batches:
 
 def _list_other_words(batches: Batches, model: Broadcast, frequent: Broadcast) -> Batches:
     for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
-        words, texts = shared_model(model.value).split(part["text"])
+        words, texts = resident(PieceModel, model.value).split(part["text"])
         other = (positions_in(frequent.value[0], words) < 0)[texts.values.to_numpy()]
         keys = part.select(["id_rank", "text_hash"]).take(texts.value_parent_indices().filter(other))
         yield keys.append_column("word", words.take(texts.values.filter(other)))
 
 
 def _assemble(batches: Batches, model: Broadcast, frequent: Broadcast) -> Batches:
-    pieces, (frequent_words, frequent_ids) = shared_model(model.value), frequent.value
+    pieces, (frequent_words, frequent_ids) = resident(PieceModel, model.value), frequent.value
     for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
         words, texts = pieces.split(part["text"])
         position = positions_in(frequent_words, words)

@@ -10,7 +10,7 @@ keeps their order, which is all that Viterbi needs.
 from __future__ import annotations
 
 import sys
-from functools import cached_property, lru_cache
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from riskspark.llm.arrays import GOLDEN, concatenate_lists, offsets_of, unfold
+from riskspark.llm.arrays import GOLDEN, concatenate_lists, offsets_of
 
 POSITION_BITS = 8
 MAX_WORD_BYTES = 1 << POSITION_BITS
@@ -138,12 +138,6 @@ class PieceModel:
         return occurs
 
 
-@lru_cache(maxsize=1)
-def shared_model(serialised: bytes) -> PieceModel:
-    """One model per process."""
-    return PieceModel(serialised)
-
-
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskspark.batches import Batches, map_batches
+from riskspark.batches import Batches
 from riskspark.llm.arrays import changes, hash_grams, hash_words, mix, slices, unfold, whole_groups
-from riskspark.llm.frames import id_rank, join_to_rows, spare_name, text_hash, text_or_empty
+from riskspark.llm.frames import id_rank, join_to_rows, map_texts, spare_name, text_hash, text_or_empty
 from riskspark.workspace import materialize, materialized
 
 WINDOW_WORDS = 50
@@ -125,7 +125,7 @@ def _merged(starts: Column, ends: Column) -> Column:
 def _shared_runs(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
     """Per row, the ``runs`` whose minimiser another document has too, each with the parts that its bucket needs."""
     rows = docs.select(id_rank().alias("id_rank"), text_hash().alias("text_hash"), text_or_empty().alias("text"))
-    with materialized(map_batches(rows, partial(_find_runs, window=window), _RUN)) as runs:
+    with materialized(map_texts(rows, partial(_find_runs, window=window), _RUN)) as runs:
         counts = runs.groupBy("minimiser").agg(
             F.ceil(F.count("*") / bucket_runs).cast("int").alias("n_parts"),
             (F.min("id_rank") < F.max("id_rank")).alias("shared"),
@@ -166,7 +166,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _meet(packed: DataFrame, window: int) -> DataFrame:
     """The order is total, so a task that is run again cuts the same batches and decides the same windows."""
     by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket", "id_rank", "text_hash", "start")
-    return map_batches(by_bucket, partial(_count_buckets, window=window), from_arrow_schema(_OUTCOME))
+    return map_texts(by_bucket, partial(_count_buckets, window=window), from_arrow_schema(_OUTCOME))
 
 
 def _count_buckets(batches: Batches, window: int) -> Batches:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskspark.llm.arrays import concatenate_lists, offsets_of, positions_in
+from riskspark.llm.arrays import concatenate_lists, offsets_of
 
 CACHE_BYTES = 48 << 20
 WORDS_PER_CALL = 256
@@ -47,8 +46,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _encodes_words_alone(json.loads(definition))
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -60,17 +58,16 @@ class TextEncoder:
         return concatenate_lists(self._ids_of(coded.dictionary).take(coded.indices), words.offsets)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        position = positions_in(self._words, distinct)
-        unknown = np.flatnonzero(position < 0)
-        position[unknown] = len(self._words) + np.arange(len(unknown))
-        new = distinct.take(unknown)
-        calls = [self._encode_words(new[at : at + WORDS_PER_CALL]) for at in range(0, len(new), WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *calls])
-        return self._ids.take(position)
+        """Frequent words are met early, so a full memory simply takes no more."""
+        wanted_as = pc.index_in(self._known["word"], distinct)
+        found, remembered = wanted_as.drop_null().to_numpy(), self._known["ids"].filter(wanted_as.is_valid())
+        others = np.setdiff1d(np.arange(len(distinct)), found, assume_unique=True)
+        new = distinct.take(others)
+        calls = (self._encode_words(new[at : at + WORDS_PER_CALL]) for at in range(0, len(new) + 1, WORDS_PER_CALL))
+        new_ids = pa.concat_arrays(calls)
+        if self._known.nbytes < CACHE_BYTES and len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
+        return pa.concat_arrays([*remembered.chunks, new_ids]).take(np.argsort(np.concatenate([found, others])))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
@@ -78,12 +75,6 @@ class TextEncoder:
         return pa.ListArray.from_arrays(offsets_of(sizes), np.array(encoding.ids, np.int32))
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> TextEncoder:
-    """One encoder per worker process, so that its words outlast a task."""
-    return TextEncoder(definition)
-
-
 def _encodes_words_alone(definition: dict) -> bool:
     normaliser, splitter = definition.get("normalizer"), definition.get("pre_tokenizer")
     if not splitter:

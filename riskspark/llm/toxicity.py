@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskspark.batches import Batches, map_batches
-from riskspark.llm.arrays import slices
-from riskspark.llm.frames import bounded_sample, id_rank, ids_and_texts, join_to_rows, joinable, text_hash
-from riskspark.llm.lexicon import Find, shared_automaton
+from riskspark.batches import Batches
+from riskspark.llm.arrays import resident, slices
+from riskspark.llm.frames import bounded_sample, id_rank, ids_and_texts, join_to_rows, joinable, map_texts, text_hash
+from riskspark.llm.lexicon import Find, LexiconAutomaton
 from riskspark.llm.minhash import Likeness, sketch
 from riskspark.workspace import materialize, scratch_scope
 
@@ -127,12 +127,12 @@ class ToxicityModel:
                 passed = part.drop_columns("text")
                 yield pa.record_batch(passed.columns + verdicts.columns, passed.schema.names + _VERDICT.names)
 
-        return map_batches(rows, judge, StructType([*rows.drop("text").schema, *from_arrow_schema(_VERDICT)]))
+        return map_texts(rows, judge, StructType([*rows.drop("text").schema, *from_arrow_schema(_VERDICT)]))
 
     def _verdicts(self, column: pa.Array) -> pa.RecordBatch:
         texts = [text.decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()]
         finds = [[] for _ in texts]
-        for find in shared_automaton(tuple(self.terms)).find(texts):
+        for find in resident(LexiconAutomaton, tuple(self.terms)).find(texts):
             if find.word not in self.ordinary:
                 finds[find.row].append(find)
         odds = np.dot([_features(found, len(text), self.terms) for found, text in zip(finds, texts)], self.weights)
@@ -156,7 +156,7 @@ def _first_of_their_kind(sample: DataFrame) -> DataFrame:
         for part in slices(batches):
             yield part.drop_columns("text").append_column("bands", sketch(part, likeness)["bands"])
 
-    bands = map_batches(sample, banded, "doc_id long, toxic boolean, bands array<long>")
+    bands = map_texts(sample, banded, "doc_id long, toxic boolean, bands array<long>")
     leaders = bands.withColumn("band", F.explode("bands")).groupBy("toxic", "band").agg(F.min("doc_id").alias("doc_id"))
     return leaders.groupBy("doc_id").count().where(F.col("count") == likeness.n_bands).select("doc_id")
 

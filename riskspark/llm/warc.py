@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskspark import files
-from riskspark.batches import Batches, map_batches
+from riskspark.batches import Batches
 from riskspark.llm.arrays import from_rows, slices
+from riskspark.llm.frames import map_texts
 from riskspark.workspace import concurrently
 
 FILE_BYTES = 32 << 20
@@ -82,7 +83,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
         F.coalesce("html", F.lit("")).cast("binary").alias("html"),
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    packed = map_batches(rows, partial(_pack_files, date=date, file_bytes=file_bytes), "file string, content binary")
+    packed = map_texts(rows, partial(_pack_files, date=date, file_bytes=file_bytes), "file string, content binary")
     write_files(packed, folder)
 
 
@@ -124,7 +125,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 payload = part.block.partition(_BLANK_LINE)[2] if is_http else part.block
                 yield name, part.offset, part.length, part.intact, part.headers, payload
 
-    return map_batches(
+    return map_texts(
         read_files(spark, folder), lambda batches: from_rows(rows(batches), _RECORDS), from_arrow_schema(_RECORDS)
     )
 
