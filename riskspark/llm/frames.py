@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskspark.batches import Batches, map_batches
+from riskspark.batches import Batches, ship_library
 from riskspark.workspace import BROADCAST_BYTES, materialize, scratch_folder, scratch_scope, spread_over_cores
 
 LAST_ID = 2**63 - 1
@@ -21,14 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_over_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
-def map_texts(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``map_batches`` over texts. It lowers the session's limit on an Arrow batch, unless the user has set one.
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library, and lower the session's limit on an Arrow batch unless the user has set one.
 
-    Under Spark's own limit, each task would hold some hundred megabytes outside the heap.
+    Under Spark's own limit, each task would hold some hundred megabytes of text outside the heap.
     """
-    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    return map_batches(df, function, schema)
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_texts(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in small batches, with a function that may use this package."""
+    prepare_for_texts(df.sparkSession)
+    return df.mapInArrow(function, schema)
 
 
 def text_or_empty() -> Column:

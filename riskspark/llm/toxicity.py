@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from riskspark.batches import Batches
 from riskspark.llm.arrays import resident, slices
-from riskspark.llm.frames import bounded_sample, id_rank, ids_and_texts, join_to_rows, joinable, map_texts, text_hash
+from riskspark.llm.frames import bounded_sample, ids_and_texts, joinable, map_texts, prepare_for_texts, text_or_empty
 from riskspark.llm.lexicon import Find, LexiconAutomaton
 from riskspark.llm.minhash import Likeness, sketch
 from riskspark.workspace import materialize, scratch_scope
@@ -114,9 +114,13 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
-        keyed = ids_and_texts(docs).select(id_rank().alias("id_rank"), text_hash().alias("text_hash"), "text")
-        toxic = self._judge(keyed).where(F.col("score") >= threshold).select("id_rank", "text_hash")
-        return join_to_rows(docs, joinable(toxic), "left_anti")
+
+        def score(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch({"text": texts})])
+            return pa.concat_arrays([self._verdicts(part["text"])["score"] for part in parts])
+
+        prepare_for_texts(docs.sparkSession)
+        return docs.where(F.arrow_udf(score, "double")(text_or_empty()) < threshold)
 
     def _judge(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by ``score`` and ``finds``."""

@@ -10,6 +10,7 @@ from riskspark.llm.lexicon import LexiconAutomaton, allowed_edits
 from riskspark.llm.toxicity import SEED_TERMS, ToxicityModel
 from riskspark.workspace import local_table
 from tests.brute_force import roc_auc
+from tests.comparing import plan_of
 from tests.llm.corpora import documents, edited, odd_rows, prose, tally
 from tests.odd_tables import read_records
 
@@ -93,6 +94,10 @@ def test_the_query_is_right_on_held_out_documents(spark, medium_dir):
     assert roc_auc(held_out) >= 0.8
 
 
+def test_filtering_needs_no_shuffle(spark, small_dir):
+    assert "Exchange" not in plan_of(ToxicityModel().drop_toxic(spark.read.parquet(f"{small_dir}/documents.parquet")))
+
+
 def test_held_out_labels_are_not_learned_from(spark, small_dir, tmp_path):
     docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(queries.is_held_out().cast("int")))
