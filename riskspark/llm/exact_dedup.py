@@ -2,24 +2,26 @@
 
 The index has one entry per distinct text, which points to the document that stays. Its directory doubles until no
 bucket is overfull, and each owner task writes the buckets of one key range. Entries with the same address form a
-chain, in which equality is decided by the bytes of the texts and never by a hash. Only those texts travel: a document
-that is alone at its address has nothing to be compared with.
+chain, in which equality is decided by the bytes of the texts and never by a hash. Only those texts go to an owner: a
+document that is alone at its address has nothing to be compared with.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskspark import files
 from riskspark.batches import Batches
-from riskspark.llm.arrays import slices
+from riskspark.llm.arrays import from_rows, slices
 from riskspark.llm.directory import ADDRESS_BITS, Directory, first_address
 from riskspark.llm.frames import (
     LAST_ID,
@@ -38,13 +40,31 @@ from riskspark.workspace import materialize, scratch_folder
 
 BUCKET_BYTES = 256 << 10
 ENTRY_BYTES = 64
-ENTRIES_PER_BATCH = 10_000
-
-_ARRIVAL = (
-    "address long, sha256 binary, text binary, first_id long, n_rows long, "
-    "doc_ids array<long>, text_hashes array<long>"
+COMBINED_BYTES = 16 << 20
+
+# Rows of one text on their way to its owner, and what the owner makes of all those.
+_ARRIVAL = pa.schema(
+    {
+        "address": pa.int64(),
+        "sha256": pa.binary(),
+        "text": pa.binary(),
+        "first_id": pa.int64(),
+        "n_rows": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "text_hashes": pa.list_(pa.int64()),
+    }
+)
+_ENTRY = pa.schema(
+    {
+        "bucket": pa.int64(),
+        "address": pa.int64(),
+        "link": pa.int64(),
+        "sha256": pa.binary(),
+        "keep_id": pa.int64(),
+        "group_size": pa.int64(),
+        "arrivals": pa.list_(pa.int64()),
+    }
 )
-_ENTRY = "bucket long, address long, link long, sha256 binary, keep_id long, group_size long, arrivals array<long>"
 
 
 def normalised_text() -> Column:
@@ -80,7 +100,7 @@ class TextIndex:
             .repartitionByRange("key_range")
             .sortWithinPartitions("address", "first_id")
         )
-        map_texts(owned, _own_key_range, _ENTRY).write.parquet(f"{folder}/buckets")
+        map_texts(owned, _own_key_range, from_arrow_schema(_ENTRY)).write.parquet(f"{folder}/buckets")
         files.write_json(spark, f"{folder}/settings.json", {"hash_bits": hash_bits, "bucket_bytes": bucket_bytes})
         return cls(spark, folder)
 
@@ -169,42 +189,43 @@ def _arrivals(rows: DataFrame, hash_bits: int) -> DataFrame:
     )
     contested = joinable(keys.join(shared, "address", "left_semi").select("id_rank", "text_hash"))
     fetched = _addressed(join_to_rows(rows, contested, "left_semi"), hash_bits)
-    combined = map_texts(fetched, _combine_equal_texts, _ARRIVAL)
+    combined = map_texts(fetched, _combine_equal_texts, from_arrow_schema(_ARRIVAL))
     return alone.unionByName(combined).withColumn("arrival", F.monotonically_increasing_id())
 
 
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for part in slices(batches) for row in part.to_pylist())
+
+
 def _combine_equal_texts(batches: Batches) -> Batches:
-    """Equal texts of a batch travel once, so that a huge group of copies does not flood its owner."""
-    measures = [("id_rank", "min"), ([], "count_all"), ("doc_id", "list"), ("text_hash", "list")]
-    keys, names = ["address", "sha256", "text"], ["first_id", "n_rows", "doc_ids", "text_hashes"]
-    for batch in batches:
-        groups = pa.table(batch).group_by(keys, use_threads=False)
-        yield from groups.aggregate(measures).rename_columns(keys + names).to_batches()
+    """Equal texts of a task travel once, so that a huge group of copies does not flood its owner."""
+    rows = _rows(batches)
+    for first in rows:
+        groups, n_bytes = defaultdict(list), 0
+        for row in chain([first], rows):
+            members = groups[row["address"], row["sha256"], row["text"]]
+            n_bytes += ENTRY_BYTES + (0 if members else len(row["text"]))
+            members.append((row["id_rank"], row["doc_id"], row["text_hash"]))
+            if n_bytes >= COMBINED_BYTES:
+                break
+        columns = ((key, *zip(*members)) for key, members in groups.items())
+        yield from from_rows(((*key, min(ranks), len(ranks), *lists) for key, ranks, *lists in columns), _ARRIVAL)
 
 
 def _own_key_range(batches: Batches) -> Batches:
-    entries = _chain(row for part in slices(batches) for row in part.to_pylist())
-    while some := list(islice(entries, ENTRIES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
+    return from_rows(_entries(_rows(batches)), _ENTRY)
 
 
-def _chain(arrivals: Iterator[dict]) -> Iterator[dict]:
-    """Arrivals come by address and id, so only one chain is held, and the first of each text is the one that stays."""
-    for address, colliding in groupby(arrivals, itemgetter("address")):
-        chain: list[tuple[bytes | None, dict]] = []
+def _entries(arrivals: Iterator[dict]) -> Iterator[tuple]:
+    """Arrivals come by address, so only one chain is held at a time. Each is compared with its links in turn."""
+    for (bucket, address), colliding in groupby(arrivals, itemgetter("bucket", "address")):
+        texts, links = [], []
         for arrival in colliding:
-            entry = next((entry for text, entry in chain if text == arrival["text"]), None)
-            if entry is None:
-                entry = {
-                    "bucket": arrival["bucket"],
-                    "address": address,
-                    "link": len(chain),
-                    "sha256": arrival["sha256"],
-                    "keep_id": arrival["first_id"],
-                    "group_size": 0,
-                    "arrivals": [],
-                }
-                chain.append((arrival["text"], entry))
-            entry["group_size"] += arrival["n_rows"]
-            entry["arrivals"].append(arrival["arrival"])
-        yield from (entry for _, entry in chain)
+            if arrival["text"] not in texts:
+                texts.append(arrival["text"])
+                links.append((arrival["sha256"], []))
+            _, members = links[texts.index(arrival["text"])]
+            members.append((arrival["first_id"], arrival["n_rows"], arrival["arrival"]))
+        for link, (sha256, members) in enumerate(links):
+            first_ids, sizes, numbers = zip(*members)
+            yield bucket, address, link, sha256, min(first_ids), sum(sizes), numbers

@@ -4,8 +4,8 @@ The leaves are the stored bytes of the records, and of any damage between them.
 offsets, then the files, shelves of files, and one root. Ranges go by offset rather than by record number, so damage
 that fuses or splits records leaves the branches after it alone.
 
-A tree is a table that can be built where its replica lies, and kept. The audit reads a level only below the nodes
-that differ, so two sound replicas cost one comparison.
+A tree is a table that can be built where its replica lies, and kept. The audit compares a level only below the
+nodes that differ, so two sound replicas cost one comparison.
 """
 
 from __future__ import annotations

@@ -109,7 +109,10 @@ def _screen_against_leaders(members: DataFrame, candidates: DataFrame, likeness:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose full sets of shingles are similar enough."""
+    """The pairs whose full sets of shingles are similar enough.
+
+    Each side's texts are stored first, so that Spark can split the pairs of a partner that leads a huge group.
+    """
 
     def confirm(batches: Batches) -> Batches:
         shingles = lru_cache(maxsize=4)(likeness.shingles)
@@ -122,7 +125,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
 
     def side(key: str, name: str) -> DataFrame:
         named = texts.select(F.col("doc_id").alias(key), F.col("text").cast("binary").alias(name))
-        return named.join(broadcast_if_fits(pairs.select(key)), key, "left_semi")
+        return materialize(named.join(joinable(pairs.select(key).distinct()), key))
 
     paired = pairs.join(side("doc_id", "one"), "doc_id").join(side("partner", "other"), "partner")
     return map_texts(paired, confirm, _LINK)
