@@ -134,10 +134,13 @@ def concatenate_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
-def positions_in(known: pa.Array, wanted: pa.Array) -> np.ndarray:
-    """Where each of a few distinct values stands among many, or -1. Only the few are put in a hash table."""
-    wanted_as = pc.index_in(known, wanted).fill_null(-1).to_numpy()
-    hits = np.flatnonzero(wanted_as >= 0)
-    positions = np.full(len(wanted), -1)
-    positions[wanted_as[hits]] = hits
-    return positions
+def ids_of_words(words: pa.Array, known: pa.Table, otherwise: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of distinct words: from a much larger table of ``word`` and ``ids``, and else from ``otherwise``.
+
+    Only the few wanted words are put in a hash table, and the large one is not copied.
+    """
+    wanted_as = pc.index_in(known["word"], words)
+    found = wanted_as.drop_null().to_numpy()
+    others = np.setdiff1d(np.arange(len(words)), found, assume_unique=True)
+    remembered, made = known["ids"].filter(wanted_as.is_valid()), otherwise(words.take(others))
+    return pa.concat_arrays([*remembered.cast(made.type).chunks, made]).take(np.argsort(np.append(found, others)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskspark.batches import Batches, chunks
 from riskspark.functions.sql_text import constant
-from riskspark.llm.arrays import concatenate_lists, offsets_of, positions_in, resident, slices
+from riskspark.llm.arrays import concatenate_lists, ids_of_words, offsets_of, release_memory, resident, slices
 from riskspark.llm.frames import id_rank, ids_and_texts, map_texts, text_hash
 from riskspark.llm.piece_model import MAX_WORD_BYTES, POSITION_BITS, UNKNOWN_PENALTY, Piece, PieceModel
 from riskspark.workspace import local_table, materialize
@@ -50,8 +50,8 @@ def encode(docs: DataFrame, model_path: str, broadcast_bytes: int = FREQUENT_WOR
 
     short_ids = F.col("ids").cast("array<short>" if model.n_ids <= 1 << 15 else "array<int>")
     min_uses = _least_uses_within(table, broadcast_bytes, 2 if model.n_ids <= 1 << 15 else 4)
-    frequent = table.where(F.col("n_uses") >= min_uses).select("word", short_ids).toArrow()
-    frequent = context.broadcast([column.combine_chunks() for column in frequent.columns])
+    frequent = context.broadcast(table.where(F.col("n_uses") >= min_uses).select("word", short_ids).toArrow())
+    release_memory()
     if min_uses:
         list_others = partial(_list_other_words, model=shared, frequent=frequent)
         others = map_texts(rows, list_others, "id_rank long, text_hash long, word string")
@@ -170,32 +170,33 @@ def _count_words(batches: Batches, model: Broadcast) -> Batches:
 def _list_other_words(batches: Batches, model: Broadcast, frequent: Broadcast) -> Batches:
     for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
         words, texts = resident(PieceModel, model.value).split(part["text"])
-        other = (positions_in(frequent.value[0], words) < 0)[texts.values.to_numpy()]
+        other = pc.invert(pc.is_in(texts.values, pc.index_in(frequent.value["word"], words).drop_null()))
         keys = part.select(["id_rank", "text_hash"]).take(texts.value_parent_indices().filter(other))
         yield keys.append_column("word", words.take(texts.values.filter(other)))
 
 
 def _assemble(batches: Batches, model: Broadcast, frequent: Broadcast) -> Batches:
-    pieces, (frequent_words, frequent_ids) = resident(PieceModel, model.value), frequent.value
+    pieces = resident(PieceModel, model.value)
+    release_memory()
     for part in slices(batches, max_bytes=TEXT_BYTES_PER_STEP):
         words, texts = pieces.split(part["text"])
-        position = positions_in(frequent_words, words)
-        found, others = np.flatnonzero(position >= 0), np.flatnonzero(position < 0)
-
         joined = part["rare"].flatten().to_pylist() if "rare" in part.schema.names else []
-        rare = {entry["word"]: entry["ids"] for entry in joined}
-        other_ids = [
-            pieces.encode_long_word(word) if len(word.encode()) > MAX_WORD_BYTES else rare[word]
-            for word in words.take(others).to_pylist()
-        ]
-        known = pa.concat_arrays([frequent_ids.take(position[found]).cast(_IDS), pa.array(other_ids, _IDS)])
-        place = np.argsort(np.concatenate([found, others]))
-        ids = concatenate_lists(known.take(place).take(texts.values), texts.offsets)
+        known = ids_of_words(words, frequent.value, partial(_ids_of_others, joined=joined, model=pieces))
+        ids = concatenate_lists(known.take(texts.values), texts.offsets)
         if pieces.first_byte_id is None:
             ids = _fuse_unknown(ids, pieces.unknown_id)
         yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "text_hash": part["text_hash"]})
 
 
+def _ids_of_others(words: pa.Array, joined: list[dict], model: PieceModel) -> pa.ListArray:
+    rare = {entry["word"]: entry["ids"] for entry in joined}
+
+    def ids_of(word: str) -> list[int]:
+        return model.encode_long_word(word) if len(word.encode()) > MAX_WORD_BYTES else rare[word]
+
+    return pa.array(map(ids_of, words.to_pylist()), _IDS)
+
+
 def _fuse_unknown(ids: pa.ListArray, unknown_id: int) -> pa.ListArray:
     """Without bytes to fall back on, a run of unknown characters is one id."""
     unknown, row = ids.values.to_numpy() == unknown_id, ids.value_parent_indices().to_numpy()

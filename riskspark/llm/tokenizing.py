@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskspark.llm.arrays import concatenate_lists, offsets_of
+from riskspark.llm.arrays import concatenate_lists, ids_of_words, offsets_of
 
 CACHE_BYTES = 48 << 20
 WORDS_PER_CALL = 256
@@ -55,19 +55,16 @@ class TextEncoder:
             return pa.array(ids, pa.list_(pa.int32()))
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.values.dictionary_encode()
-        return concatenate_lists(self._ids_of(coded.dictionary).take(coded.indices), words.offsets)
+        ids = ids_of_words(coded.dictionary, self._known, self._learn)
+        return concatenate_lists(ids.take(coded.indices), words.offsets)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def _learn(self, new: pa.Array) -> pa.ListArray:
         """Frequent words are met early, so a full memory simply takes no more."""
-        wanted_as = pc.index_in(self._known["word"], distinct)
-        found, remembered = wanted_as.drop_null().to_numpy(), self._known["ids"].filter(wanted_as.is_valid())
-        others = np.setdiff1d(np.arange(len(distinct)), found, assume_unique=True)
-        new = distinct.take(others)
         calls = (self._encode_words(new[at : at + WORDS_PER_CALL]) for at in range(0, len(new) + 1, WORDS_PER_CALL))
-        new_ids = pa.concat_arrays(calls)
+        ids = pa.concat_arrays(calls)
         if self._known.nbytes < CACHE_BYTES and len(new):
-            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
-        return pa.concat_arrays([*remembered.chunks, new_ids]).take(np.argsort(np.concatenate([found, others])))
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": ids})])
+        return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)

@@ -1,6 +1,7 @@
 """The relational lattice against the SentencePiece library."""
 
 import random
+import struct
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,19 @@ def test_a_unigram_model(spark, path, tmp_path):
     assert_as_by_the_library(spark, list(enumerate(f"t{text}" for text in texts)), str(tmp_path / "unigram.model"))
 
 
+def test_a_unigram_model_that_has_no_bytes_to_fall_back_on(spark, tmp_path):
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    scores = {"▁": -2, "a": -2, "b": -3, "ab": -4, "ba": -4, "▁a": -3.5, "aa": -4, "bab": -6.5, "bc": -1}
+    unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
+    pieces = (field(1, field(1, piece.encode()) + struct.pack("<Bf", 0x15, score)) for piece, score in scores.items())
+    (tmp_path / "small.model").write_bytes(unknown + b"".join(pieces))
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aaabbb cx中", k=rng.randrange(25))) for _ in range(400)]
+    assert_as_by_the_library(spark, list(enumerate(texts)), str(tmp_path / "small.model"))
+
+
 def test_an_empty_table(spark, path):
     assert encode(documents(spark, []), path).collect() == []
 
