@@ -36,6 +36,7 @@ _QUOTED_LINE = re.compile(r"\n>[^\n]*\Z")
 _WORD = re.compile(r"\w+")
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
+_NOTHING = 0
 
 
 class Find(NamedTuple):
@@ -59,6 +60,8 @@ class LexiconAutomaton:
 
     A state is the set of trie nodes that the characters read so far can reach, each with its fewest edits. States
     and transitions are built when first needed and kept in a table, through which all words of a batch step together.
+
+    Swapping two neighbouring letters is one edit: the first of them reaches a node that still owes the other.
     """
 
     def __init__(self, terms: Sequence[str]) -> None:
@@ -119,35 +122,41 @@ class LexiconAutomaton:
         self._states, self._numbers, self._verdicts = [], {}, []
         self._table = np.full(self._n_symbols, _UNKNOWN, np.int32)
         self._state_of([])
-        self._state_of([(0, 0)])
+        self._state_of([(0, _NOTHING, 0)])
 
     def _build(self, move: int) -> None:
-        """The character is an insertion at a node, or leads to a child as a match or a substitution."""
+        """The character is an insertion, a match or substitution that leads to a child, or one half of a swap."""
         state, symbol = divmod(move, self._n_symbols)
         offers = []
-        for node, edits in self._states[state]:
+        for (node, owed), edits in self._states[state]:
+            if owed:
+                if symbol == owed:
+                    offers.append((node, _NOTHING, edits))
+                continue
             children = self._children[node]
             if symbol in children:
-                offers.append((children[symbol], edits))
+                offers.append((children[symbol], _NOTHING, edits))
             if edits < self._slack[node]:
-                offers += [(reached, edits + 1) for reached in (node, *children.values())]
+                offers += [(reached, _NOTHING, edits + 1) for reached in (node, *children.values())]
+                onward = ((skipped, self._children[child]) for skipped, child in children.items())
+                offers += [(below[symbol], skipped, edits + 1) for skipped, below in onward if symbol in below]
         target = self._state_of(offers)
         self._table[move] = target
 
-    def _state_of(self, offers: list[tuple[int, int]]) -> int:
+    def _state_of(self, offers: list[tuple[int, int, int]]) -> int:
         """The number of the state made of these nodes and of all that deletions reach from them."""
         fewest = {}
         while offers:
-            node, edits = offers.pop()
-            if edits < fewest.get(node, self._slack[node] + 1):
-                fewest[node] = edits
-                if edits < self._slack[node]:
-                    offers += [(child, edits + 1) for child in self._children[node].values()]
+            node, owed, edits = offers.pop()
+            if edits < fewest.get((node, owed), self._slack[node] + 1):
+                fewest[node, owed] = edits
+                if not owed and edits < self._slack[node]:
+                    offers += [(child, _NOTHING, edits + 1) for child in self._children[node].values()]
         state = tuple(sorted(fewest.items()))
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-            ends = [(edits, self._terms[node]) for node, edits in state if node in self._terms]
+            ends = [(edits, self._terms[node]) for (node, owed), edits in state if node in self._terms and not owed]
             self._verdicts.append(min((end for end in ends if end[0] <= allowed_edits(end[1])), default=None))
             if len(self._states) * self._n_symbols > len(self._table):
                 self._table = np.concatenate([self._table, np.full_like(self._table, _UNKNOWN)])

@@ -18,11 +18,14 @@ LABELS = "doc_id long, toxic int"
 
 
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
+    """Insertions, deletions, substitutions and swaps of neighbours count one each."""
+    above, row = [], list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
-        above, row = row, [i]
+        two_above, above, row = above, row, [i]
         for j, b in enumerate(other, 1):
             row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (a != b)))
+            if min(i, j) > 1 and (a, b) == (other[j - 2], one[i - 2]):
+                row[j] = min(row[j], two_above[j - 2] + 1)
     return row[-1]
 
 
@@ -62,6 +65,12 @@ def test_context_separates_quotation_from_abuse(spark, fitted):
         assert verdicts(spark, model, abuse + mentions) == [True] * len(abuse) + [False] * len(mentions)
 
 
+def test_swapped_letters_do_not_hide_a_short_term(spark, fitted):
+    texts = ["you idoit", "you stuipd thing", "you diiot", 'She wrote "idoit".', "you dioit"]
+    for model in (ToxicityModel(), fitted):
+        assert verdicts(spark, model, texts) == [True, True, True, False, False]
+
+
 def test_labels_teach_terms_and_ordinary_look_alikes(spark, fitted):
     assert set(fitted.terms) == set(SEED_TERMS) - {"loser"} | {"grumblewort", "snarfle"}
     texts = ["you grumblewort", "you grumblwort", "you snarflle", "you snaffle", "you loser", "you bystander"]
