@@ -4,6 +4,8 @@ The index has one entry per distinct text, which points to the document that sta
 bucket is overfull, and each owner task writes the buckets of one key range. Entries with the same address form a
 chain, in which equality is decided by the bytes of the texts and never by a hash. Only those texts go to an owner: a
 document that is alone at its address has nothing to be compared with.
+
+An index grows batch by batch. Its entries then meet the new rows at the owners, and a bucket either stays or splits.
 """
 
 from __future__ import annotations
@@ -62,9 +64,11 @@ _ENTRY = pa.schema(
         "sha256": pa.binary(),
         "keep_id": pa.int64(),
         "group_size": pa.int64(),
+        "load": pa.int64(),
         "arrivals": pa.list_(pa.int64()),
     }
 )
+_MEMBERS = ["arrival", "doc_ids", "text_hashes"]
 
 
 def normalised_text() -> Column:
@@ -85,24 +89,49 @@ class TextIndex:
     ) -> TextIndex:
         """Index all documents in a new folder, by default a scratch one. Fewer ``hash_bits`` only lengthen chains."""
         spark = docs.sparkSession
-        folder = folder or scratch_folder(spark)
+        index = cls(spark, folder or scratch_folder(spark))
         arrivals = materialize_result(spark, lambda: _arrivals(ids_and_texts(docs), hash_bits))
-        arrivals.select("arrival", "doc_ids", "text_hashes").write.parquet(f"{folder}/members")
-
-        load = ENTRY_BYTES + F.coalesce(F.octet_length("text"), F.lit(0))
-        directory = Directory.plan(arrivals.select("address", load.alias("load")), bucket_bytes)
-        directory.buckets.write.parquet(f"{folder}/directory")
-
-        located = directory.locate(arrivals.drop("doc_ids", "text_hashes"), F.col("address"), "place")
+        settings = {"hash_bits": hash_bits, "bucket_bytes": bucket_bytes}
+        index._store(arrivals.select(_MEMBERS), _new_claims(arrivals), settings)
+        return index
+
+    def extend(self, docs: DataFrame, corpus: DataFrame, folder: str | None = None) -> TextIndex:
+        """The index of the indexed ``corpus`` and the new ``docs`` together, in a new folder. This one stays as it is.
+
+        Its ``documents`` are those that one build over both gives, so a new row of smaller id takes over its group.
+        Only those texts of ``corpus`` are hashed and compared again whose address a new row reaches; it is an error if
+        one of them is gone.
+        """
+        spark, settings = self.spark, self._settings()
+        index, hash_bits = TextIndex(spark, folder or scratch_folder(spark)), settings["hash_bits"]
+        entries, members = self.table("buckets"), self.table("members")
+        taken = entries.where("link = 0").select("address")
+        first_free = members.agg(F.max("arrival") + 1).first()[0] or 0
+        arrivals = materialize_result(spark, lambda: _arrivals(ids_and_texts(docs), hash_bits, taken))
+        arrivals = arrivals.withColumn("arrival", F.col("arrival") + first_free)
+        earlier = materialize_result(spark, lambda: _earlier_claims(entries, arrivals, corpus, hash_bits))
+        index._store(members.union(arrivals.select(_MEMBERS)), earlier.unionByName(_new_claims(arrivals)), settings)
+        return index
+
+    def _settings(self) -> dict[str, int]:
+        return files.read_json(self.spark, f"{self.folder}/settings.json")
+
+    def _store(self, members: DataFrame, claims: DataFrame, settings: dict[str, int]) -> None:
+        """Split the buckets that the claims to an entry overfill, and let the owners settle those claims."""
+        members.write.parquet(f"{self.folder}/members")
+        claims = claims.withColumn("load", F.greatest("load", ENTRY_BYTES + F.octet_length("text").cast("long")))
+        directory = Directory.plan(claims.select("address", "load"), settings["bucket_bytes"])
+        directory.buckets.write.parquet(f"{self.folder}/directory")
+
+        located = directory.locate(claims, F.col("address"), "place")
         owned = (
             located.withColumns({"bucket": F.col("place.bucket"), "key_range": first_address(F.col("place"))})
             .drop("place")
             .repartitionByRange("key_range")
             .sortWithinPartitions("address", "first_id")
         )
-        map_texts(owned, _own_key_range, from_arrow_schema(_ENTRY)).write.parquet(f"{folder}/buckets")
-        files.write_json(spark, f"{folder}/settings.json", {"hash_bits": hash_bits, "bucket_bytes": bucket_bytes})
-        return cls(spark, folder)
+        map_texts(owned, _own_key_range, from_arrow_schema(_ENTRY)).write.parquet(f"{self.folder}/buckets")
+        files.write_json(self.spark, f"{self.folder}/settings.json", settings)
 
     def table(self, name: str) -> DataFrame:
         """One of the index's tables."""
@@ -124,7 +153,7 @@ class TextIndex:
 
     def look_up(self, docs: DataFrame, corpus: DataFrame) -> DataFrame:
         """``doc_id`` and ``keep_id`` of those new documents whose text the indexed ``corpus`` already holds."""
-        hash_bits = files.read_json(self.spark, f"{self.folder}/settings.json")["hash_bits"]
+        hash_bits = self._settings()["hash_bits"]
         probes = Directory(self.table("directory")).locate(
             _addressed(ids_and_texts(docs), hash_bits), F.col("address"), "place"
         )
@@ -174,10 +203,11 @@ def _addressed(rows: DataFrame, hash_bits: int) -> DataFrame:
     return digests.withColumns({"id_rank": id_rank(), "address": address, "sha256": F.unhex("sha256")})
 
 
-def _arrivals(rows: DataFrame, hash_bits: int) -> DataFrame:
-    """What goes to the owners: rows that are alone at their address without text, the others with it."""
+def _arrivals(rows: DataFrame, hash_bits: int, taken: DataFrame | None = None) -> DataFrame:
+    """What goes to the owners: rows that are alone at an address not yet ``taken`` without text, the others with it."""
     keys = materialize(_addressed(rows, hash_bits).drop("text"))
-    shared = joinable(keys.groupBy("address").count().where("count > 1").select("address"))
+    addresses = keys.select("address") if taken is None else keys.select("address").union(taken)
+    shared = joinable(addresses.groupBy("address").count().where("count > 1").select("address"))
     alone = keys.join(shared, "address", "left_anti").select(
         "address",
         "sha256",
@@ -193,6 +223,24 @@ def _arrivals(rows: DataFrame, hash_bits: int) -> DataFrame:
     return alone.unionByName(combined).withColumn("arrival", F.monotonically_increasing_id())
 
 
+def _new_claims(arrivals: DataFrame) -> DataFrame:
+    claims = arrivals.withColumns({"load": F.lit(ENTRY_BYTES).cast("long"), "arrivals": F.array("arrival")})
+    return claims.drop(*_MEMBERS)
+
+
+def _earlier_claims(entries: DataFrame, arrivals: DataFrame, corpus: DataFrame, hash_bits: int) -> DataFrame:
+    """The entries of an index. Those at an address that arrivals reach come with the text they point to."""
+    claims = entries.drop("bucket", "link").withColumnsRenamed({"keep_id": "first_id", "group_size": "n_rows"})
+    reached = joinable(arrivals.where("text IS NOT NULL").select("address").distinct())
+    contested = materialize(claims.join(reached, "address", "left_semi"))
+    pointed_to = broadcast_if_fits(contested.select("first_id"))
+    kept = ids_and_texts(corpus).join(pointed_to, id_rank() == F.col("first_id"), "left_semi")
+    texts = _addressed(kept, hash_bits).select(F.col("id_rank").alias("first_id"), "sha256", "text").distinct()
+    text = F.coalesce("text", F.raise_error("the corpus lacks a text that the index points to"))
+    fetched = contested.join(texts, ["first_id", "sha256"], "left").withColumn("text", text)
+    return fetched.unionByName(claims.join(reached, "address", "left_anti"), allowMissingColumns=True)
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for part in slices(batches) for row in part.to_pylist())
 
@@ -216,16 +264,21 @@ def _own_key_range(batches: Batches) -> Batches:
     return from_rows(_entries(_rows(batches)), _ENTRY)
 
 
-def _entries(arrivals: Iterator[dict]) -> Iterator[tuple]:
-    """Arrivals come by address, so only one chain is held at a time. Each is compared with its links in turn."""
-    for (bucket, address), colliding in groupby(arrivals, itemgetter("bucket", "address")):
+def _entries(claims: Iterator[dict]) -> Iterator[tuple]:
+    """Claims come by address, so only one chain is held at a time. Each is compared with its links in turn.
+
+    A claim without text is already known to equal no other.
+    """
+    for (bucket, address), colliding in groupby(claims, itemgetter("bucket", "address")):
         texts, links = [], []
-        for arrival in colliding:
-            if arrival["text"] not in texts:
-                texts.append(arrival["text"])
-                links.append((arrival["sha256"], []))
-            _, members = links[texts.index(arrival["text"])]
-            members.append((arrival["first_id"], arrival["n_rows"], arrival["arrival"]))
+        for claim in colliding:
+            text = claim["text"]
+            link = texts.index(text) if text is not None and text in texts else len(links)
+            if link == len(links):
+                texts.append(text)
+                links.append((claim["sha256"], []))
+            _, members = links[link]
+            members.append((claim["first_id"], claim["n_rows"], claim["load"], claim["arrivals"]))
         for link, (sha256, members) in enumerate(links):
-            first_ids, sizes, numbers = zip(*members)
-            yield bucket, address, link, sha256, min(first_ids), sum(sizes), numbers
+            first_ids, sizes, loads, numbers = zip(*members)
+            yield bucket, address, link, sha256, min(first_ids), sum(sizes), sum(loads), list(chain(*numbers))

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskspark.llm import queries
@@ -59,6 +60,36 @@ def test_overfull_buckets_split_and_every_file_owns_one_key_range(spark, configu
     assert len(hot.arrivals) <= 3
 
 
+@pytest.mark.parametrize("hash_bits", [3, ADDRESS_BITS])
+def test_an_index_that_grows_in_batches_equals_one_built_at_once(spark, hash_bits):
+    rows = odd_rows()
+    index, indexed = TextIndex.build(documents(spark, []), hash_bits=hash_bits), []
+    for batch in (rows[1::2], rows[::2], []):
+        index = index.extend(documents(spark, batch), documents(spark, indexed))
+        indexed = indexed + batch
+        assert tally(index.documents().drop("text_hash").collect()) == tally(by_dictionary(indexed))
+
+
+def test_growth_splits_only_the_buckets_that_it_overfills(spark):
+    rows = [(number, prose(number % 700, 8)) for number in range(800)]
+    corpus = documents(spark, rows[:600])
+    index = TextIndex.build(corpus, bucket_bytes=2500)
+    grown = index.extend(documents(spark, rows[600:]), corpus)
+    assert tally(grown.documents().drop("text_hash").collect()) == tally(by_dictionary(rows))
+
+    after = {f"{row.bucket:b}": row.load for row in grown.table("directory").collect()}
+    before = [f"{row.bucket:b}" for row in index.table("directory").collect()]
+    parts = [[load for prefix, load in after.items() if prefix.startswith(old)] for old in before]
+    assert sum(map(len, parts)) == len(after) and max(after.values()) <= 2500
+    assert {(len(loads) > 1, sum(loads) > 2500) for loads in parts} == {(False, False), (True, True)}
+
+
+def test_growth_fails_if_a_text_to_compare_with_is_gone(spark):
+    index = TextIndex.build(documents(spark, [(1, "first words")]))
+    with pytest.raises(PySparkException, match="the corpus lacks a text"):
+        index.extend(documents(spark, [(2, "first words")]), documents(spark, [(1, "rewritten words")]))
+
+
 def test_one_row_of_each_text_stays_with_its_columns(spark):
     docs = documents(spark, odd_rows())
     kept = drop_exact_copies(docs)
