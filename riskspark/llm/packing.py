@@ -21,17 +21,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskspark.batches import map_groups
 from riskspark.llm.arrays import release_memory, resident
-from riskspark.llm.frames import ids_and_texts
+from riskspark.llm.frames import ids_and_texts, joinable
 from riskspark.llm.tokenizing import TextEncoder
 
 POOL_BYTES = 4 << 20
 ROW_BYTES = 64
+PORTIONS_PER_POOL = 16
 NUMBERS_PER_POOL = 1 << 32
 FILLERS_TRIED = 64
 
@@ -101,11 +103,10 @@ def pack_documents(
     in ``step_id`` on ``step_rank``. Sequence and step ids are unique but not consecutive.
 
     A null or empty text is ``end_id`` alone, and a text of any length is cut into as many pieces as it needs. Every row
-    is packed, also with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
+    is packed, also with a null id and however often it is repeated. Other columns are ignored, and an empty table gives
+    no rows.
     """
-    rows = ids_and_texts(docs)
-    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
-    pooled = rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_bytes / pool_bytes))))
+    pooled = _pooled(ids_and_texts(docs), pool_bytes)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -114,8 +115,35 @@ def pack_documents(
     return map_groups(pooled, ["pool"], pack, from_arrow_schema(_PIECES))
 
 
+def _pooled(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """The rows with their ``pool``, each standing for a number of ``copies``.
+
+    The repeats of a row hash alike. Where they would weigh on one pool, they are counted and dealt out in portions.
+    """
+    key, n_bytes = F.xxhash64("doc_id", "text"), F.octet_length("text").cast("long") + ROW_BYTES
+    portion_bytes = pool_bytes / PORTIONS_PER_POOL
+    loads = rows.groupBy(key.alias("key")).agg(F.sum(n_bytes).alias("load"), F.count("*").alias("n_rows"))
+    is_heavy = (F.col("n_rows") > 1) & (F.col("load") > portion_bytes)
+    total, n_heavy = loads.agg(F.sum("load"), F.count_if(is_heavy)).first()
+
+    def dealt(some: DataFrame, draw: Column, copies: Column) -> DataFrame:
+        pool = F.pmod(draw, F.lit(math.ceil((total or 1) / pool_bytes)))
+        return some.select("doc_id", "text", pool.alias("pool"), copies.alias("copies"))
+
+    if not n_heavy:
+        return dealt(rows, key, F.lit(1))
+    heavy = joinable(loads.where(is_heavy).select("key"))
+    others, repeats = (rows.join(heavy, key == F.col("key"), how) for how in ("left_anti", "left_semi"))
+    first, count, per_portion = F.col("first"), F.col("count"), F.ceil(portion_bytes / n_bytes)
+    firsts = F.sequence(F.lit(0).cast("long"), count - 1, per_portion)
+    portions = repeats.groupBy("doc_id", "text").count().withColumn("first", F.explode(firsts))
+    spread = dealt(portions, F.xxhash64(key, first), F.least(per_portion, count - first))
+    return dealt(others, key, F.lit(1)).union(spread)
+
+
 def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, tiers: Tiers) -> pa.Table:
-    pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    order = pc.sort_indices(pool, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    pool = pool.take(np.repeat(order, pool["copies"].to_numpy()[order]))
     encoded = encoder.encode(pool["text"].combine_chunks())
     release_memory()
     bare_offsets = encoded.offsets.to_numpy()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskspark.llm import queries
-from riskspark.llm.packing import Tiers, pack_documents, plan_sequences
+from riskspark.llm.packing import NUMBERS_PER_POOL, Tiers, pack_documents, plan_sequences
 from riskspark.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.brute_force import grouped
 from tests.llm.corpora import documents, odd_rows, prose, tally
@@ -67,6 +67,15 @@ def test_odd_rows_come_back_whole_however_they_are_partitioned(spark, path, ids_
     assert tally(placed) == tally((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_pools(spark, path, ids_of):
+    rows = [(number, prose(number, 5)) if number % 3 else (None, "the same again") for number in range(3003)]
+    pieces = pack_documents(documents(spark, rows), path, 2, pool_bytes=20_000).collect()
+    pools = grouped((piece for piece in pieces if piece.start == 0), lambda p: p.sequence_id // NUMBERS_PER_POOL)
+    assert max(map(len, pools.values())) < 2 * len(rows) / len(pools)
+    placed = ((p.doc_id, *token) for p in pieces for token in enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start))
+    assert tally(placed) == tally((doc_id, *token) for doc_id, text in rows for token in enumerate(ids_of(text)))
+
+
 def test_an_empty_table(spark, path):
     assert pack_documents(documents(spark, []), path, 2).collect() == []
 
