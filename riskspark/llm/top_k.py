@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskspark.batches import ship_library
 from riskspark.llm.arrays import unfold
+from riskspark.workspace import materialize
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
@@ -52,9 +53,10 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
+    queries = _usable(queries).distinct()
+    candidates, n_candidates = _without_spare_repeats(_usable(candidates), k)
     n_blocks = max(math.ceil(queries.count() / block_rows), 1)
-    n_shards = max(math.ceil(candidates.count() / shard_rows), 1)
+    n_shards = max(math.ceil(n_candidates / shard_rows), 1)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(n_own)))
@@ -76,6 +78,17 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _without_spare_repeats(rows: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The rows that can rank, and their number. No ranking has room for over ``k`` repeats, which share a shard."""
+    n_rows, most = rows.groupBy("vec_id").count().agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or most <= k:
+        return rows, n_rows or 0
+    repeats = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    thinned = rows.groupBy("vec_id", "vector").count().select("vec_id", F.explode(repeats).alias("vector"))
+    stored = materialize(thinned)
+    return stored, stored.count()
+
+
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     found = {"query_id": [], "vec_id": [], "score": []}
     if block.num_rows and shard.num_rows:
