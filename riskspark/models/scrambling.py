@@ -1,7 +1,7 @@
 """How much a saved model relies on each feature: the ROC-AUC it loses when that feature is taken from other rows.
 
 One join hands every row the cells of its donor. All features are then scrambled in turn inside the task that holds
-the row, so the table is not shuffled once per feature.
+the row, so the table is not shuffled once per feature. Only what a feature can change is computed again for it.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from riskspark.batches import Batches, as_lists, as_matrix, map_batches
 from riskspark.functions.sql_text import quoted
 from riskspark.models.inputs import ModelInputs, input_sql, load_in_parts
 from riskspark.models.networks import NET_NAME, SavedNetwork
-from riskspark.models.trees import SharedForest, in_passes, share_in_parts
+from riskspark.models.trees import Forest, SharedForest, Tree, share_in_parts
 from riskspark.operators.column_auc import auc_list
 from riskspark.operators.sliced_order import SlicedOrder
 from riskspark.schema import ID, LABEL, TIME
 from riskspark.workspace import BROADCAST_BYTES, local_table, materialize
 
+# The partial sums of this many rows stay in a core's cache.
+BLOCK_ROWS = 120
 DONOR_PREFIX = "donor_"
 VARIANTS = "log_odds_by_variant"
 IMPORTANCE_SCHEMA = "model_kind string, model_name string, feature string, base_auc double, scrambled_auc double"
@@ -66,41 +68,105 @@ def _donated(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _tree_aucs(
     paired: DataFrame, n_rows: int, parts: Iterator[SharedForest], features: Sequence[str]
 ) -> list[float | None]:
-    """Unscrambled first, then by feature. A tree is walked again only for the features that it splits on."""
-
-    def add(part: SharedForest, rows: DataFrame, passed: Sequence[str]) -> DataFrame:
-        forest, variant_of = part.forest, np.array([features.index(name) + 1 for name in part.inputs.features], int)
+    """Unscrambled first, then by feature. The last part's scores are ranked in the task that computes them."""
+    n_variants, passed = len(features) + 1, paired.columns
 
+    def add(part: SharedForest, rows: DataFrame) -> DataFrame:
         def walk(batches: Batches) -> Batches:
             for batch in batches:
-                own, donated = map(forest.value.input_matrix, (batch, _donated(batch)))
-                totals, inputs = as_matrix(batch[VARIANTS]).T.copy(), own.copy()
-                for tree in forest.value.trees:
-                    values = np.tile(tree.values_reached(own), (len(totals), 1))
-                    for variant in np.unique(variant_of[tree.input_no[tree.input_no >= 0]]):
-                        swapped = variant_of == variant
-                        inputs[swapped] = donated[swapped]
-                        values[variant] = tree.values_reached(inputs)
-                        inputs[swapped] = own[swapped]
-                    totals += values
+                totals = _forest_variants(part.forest.value, batch, features)
                 yield batch.select(passed).append_column(VARIANTS, as_lists(totals.T))
 
         selected = _both_inputs(rows, part.inputs, [*passed, VARIANTS])
         return map_batches(selected, walk, selected.schema[: len(passed) + 1].toNullable())
 
-    scored = in_passes(paired, parts, {VARIANTS: F.array_repeat(F.lit(0.0), len(features) + 1)}, add, [LABEL])
-    return auc_list(scored, n_rows, lambda batch: as_matrix(batch[VARIANTS]).T, len(features) + 1)
+    scored, last = paired.withColumn(VARIANTS, F.array_repeat(F.lit(0.0), n_variants)), next(parts, None)
+    if last is None:
+        return auc_list(paired.select(LABEL), n_rows, lambda batch: [np.zeros(batch.num_rows)], 1) * n_variants
+    for following in parts:
+        scored, last = materialize(add(last, scored)), following
+    inputs = _both_inputs(scored, last.inputs, [LABEL, VARIANTS])
+    return auc_list(inputs, n_rows, lambda batch: _forest_variants(last.forest.value, batch, features), n_variants)
 
 
-def _network_aucs(paired: DataFrame, n_rows: int, saved: SavedNetwork, features: Sequence[str]) -> list[float | None]:
-    shared, used = paired.sparkSession.sparkContext.broadcast(saved), saved.inputs.features
+def _forest_variants(forest: Forest, batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    """The batch's log-odds after these trees, one row per variant."""
+    variant_of = np.array([features.index(name) + 1 for name in forest.inputs.features], int)
+    own, donated = map(forest.input_matrix, (batch, _donated(batch)))
+    totals = as_matrix(batch[VARIANTS]).T.copy()
+    for tree in forest.trees:
+        _add_tree(totals, tree, own, donated, variant_of)
+    return totals
+
+
+def _add_tree(totals: np.ndarray, tree: Tree, own: np.ndarray, donated: np.ndarray, variant_of: np.ndarray) -> None:
+    """A row is walked again only for the features whose donated value turns it the other way at a fork on its path."""
+    n_rows, turning = own.shape[1], [np.zeros(0, int)]
+
+    def own_values(rows: np.ndarray, node: np.ndarray, input_no: np.ndarray) -> np.ndarray:
+        cells = input_no * n_rows + rows
+        values = own.take(cells)
+        turning.append(cells.compress(tree.goes_left(node, values) != tree.goes_left(node, donated.take(cells))))
+        return values
+
+    leaves = tree.walk(n_rows, own_values)
+    turning_input, row = np.divmod(np.concatenate(turning), n_rows)
+    variant = variant_of.take(turning_input)
 
-    def variants(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        donated = _donated(batch)
-        yield shared.value.log_odds(batch)
-        for name in shared.value.inputs.column_names:
-            yield shared.value.log_odds(batch.set_column(batch.schema.get_field_index(name), name, donated[name]))
+    def scrambled_values(turns: np.ndarray, _: np.ndarray, input_no: np.ndarray) -> np.ndarray:
+        cells = input_no * n_rows + row.take(turns)
+        return np.where(variant_of.take(input_no) == variant.take(turns), donated.take(cells), own.take(cells))
 
-    base, *others = auc_list(_both_inputs(paired, saved.inputs, [LABEL]), n_rows, variants, len(used) + 1)
+    turned = totals[variant, row] + tree.leaf_value.take(tree.walk(len(row), scrambled_values))
+    totals += tree.leaf_value.take(leaves)
+    totals[variant, row] = turned
+
+
+def _network_aucs(paired: DataFrame, n_rows: int, saved: SavedNetwork, features: Sequence[str]) -> list[float | None]:
+    shared, used = paired.sparkSession.sparkContext.broadcast(saved), list(dict.fromkeys(saved.inputs.features))
+    inputs = _both_inputs(paired, saved.inputs, [LABEL])
+    base, *others = auc_list(inputs, n_rows, lambda batch: _network_variants(shared.value, batch, used), len(used) + 1)
     by_feature = dict(zip(used, others))
     return [base, *(by_feature.get(name, base) for name in features)]
+
+
+def _network_variants(saved: SavedNetwork, batch: pa.RecordBatch, used: Sequence[str]) -> np.ndarray:
+    """The batch's log-odds, unscrambled and then by used feature. Rows and donors are encoded once for all of these."""
+    network, (weights, bias) = saved.network, saved.network.layers[0]
+    widths = [1] * len(saved.inputs.numeric) + [table.shape[1] for table in network.embeddings]
+    feature_no = np.array([used.index(name) for name, n in zip(saved.inputs.features, widths) for _ in range(n)])
+    order = np.argsort(feature_no, stable=True)
+    bounds, weights = feature_no[order].searchsorted(range(len(used) + 1)).tolist(), weights.T[order]
+
+    sides, variants = (saved.encode(batch), saved.encode(_donated(batch))), np.empty((len(used) + 1, batch.num_rows))
+    variants[0] = network.log_odds(*sides[0])
+    for start in range(0, batch.num_rows, BLOCK_ROWS):
+        rows = slice(start, start + BLOCK_ROWS)
+        own, donated = (
+            network.input_vectors(numbers[rows], [column[rows] for column in codes]).T[order]
+            for numbers, codes in sides
+        )
+        for variant, sums in enumerate(_scrambled_sums(own, donated, weights, bounds, bias), 1):
+            variants[variant, rows] = network.after_first_layer(sums)
+    return variants
+
+
+def _scrambled_sums(
+    own: np.ndarray, donated: np.ndarray, weights: np.ndarray, bounds: Sequence[int], outside: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The first layer's sums with each span of inputs between ``bounds`` donated in turn, on top of ``outside``.
+
+    The spans of one half share the sum over the other half. Subtracting a span from the whole sum would be less
+    work, but a huge value would wipe out all others, and rows that become equal would not tie.
+    """
+
+    def plus(inputs: np.ndarray, first: int, end: int) -> np.ndarray:
+        sums = np.dot(inputs[first:end].T, weights[first:end])
+        return np.add(sums, outside, out=sums)
+
+    middle = len(bounds) // 2
+    if len(bounds) == 2:
+        yield plus(donated, *bounds)
+    elif len(bounds) > 2:
+        yield from _scrambled_sums(own, donated, weights, bounds[: middle + 1], plus(own, bounds[middle], bounds[-1]))
+        yield from _scrambled_sums(own, donated, weights, bounds[middle:], plus(own, bounds[0], bounds[middle]))

@@ -154,7 +154,7 @@ FROM {sql.padded_long_view("featured", sql.FEATURE_STRINGS, sql.as_word)} GROUP
 
 def _rows_by_time(spark: SparkSession, data_dir: str) -> TrainingRows:
     data = DataFolder(spark, data_dir)
-    return TrainingRows.build(data.transactions, data.identities, DataOptions(strategy="time"))
+    return TrainingRows.build(data.transactions, data.identities, DataOptions(strategy="time"), unique_ids=True)
 
 
 def build_tree_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from riskspark.jobs.training_tables import COLUMN_ROLES, PREPROCESSING, DataOptions, TrainingRows
 from riskspark.jobs.tree_training import null_importances, tune_trees
-from riskspark.models.boosting import TreeSettings
+from riskspark.models.boosting import TreeEncoding, TreeSettings
 from riskspark.models.search import Budget
-from riskspark.operators import tracking
+from riskspark.operators import joins, tracking
 from riskspark.operators.preprocessing import Preprocessing
 from riskspark.operators.vocabulary import embedding_dim
 from riskspark.plans import encoding, evaluation, quick_training, training
@@ -152,6 +152,14 @@ def test_constant_and_empty_features_earn_nothing(spark, odd_dir):
     assert features["v48"] == features["v49"] == (0, [0] * 5, False)
 
 
+def test_all_labellings_share_one_count_of_the_gaps(spark, monkeypatch):
+    scans, fit = [], TreeEncoding.fit
+    monkeypatch.setattr(TreeEncoding, "fit", lambda rows: scans.append(1) or fit(rows))
+    rows = spark.range(600).selectExpr("id AS transactionid", "id AS amount", "tinyint(id < 200) AS isfraud")
+    assert null_importances(rows, TreeSettings(), n_rounds=1, n_permutations=2).first().true_share == 1
+    assert len(scans) == 1
+
+
 def test_presence_flags_are_selected(spark):
     rows = spark.range(3000).selectExpr(
         "id AS transactionid",
@@ -195,6 +203,14 @@ def test_training_tables_can_be_read_by_split_and_carry_their_notes(spark, small
     assert (preprocessing.scaler.columns, preprocessing.vocabulary.columns) == (roles["numeric"], roles["categorical"])
 
 
+def test_the_tree_table_needs_neither_a_sort_by_split_nor_a_search_for_hot_ids(spark, small_dir, monkeypatch):
+    setting, limits, write = "spark.sql.maxConcurrentOutputFileWriters", [], StoredTable._write
+    monkeypatch.setattr(StoredTable, "_write", lambda *given: limits.append(spark.conf.get(setting)) or write(*given))
+    monkeypatch.setattr(joins, "left_join", lambda *_: pytest.fail("the ids were counted"))
+    encoding.build_tree_training_table(spark, small_dir)
+    assert limits == ["4"] and spark.conf.get(setting) == "0"
+
+
 def test_evaluation_stores_and_logs_every_model(spark, small_dir, tmp_path):
     rows = evaluation.evaluate_scored_models(spark, small_dir, str(tmp_path)).drop("n_test").collect()
     artifacts = logged(spark, tmp_path, "artifact")

@@ -1,17 +1,18 @@
 """Scoring with tree tables, fitting them with MLlib, early stopping and the search."""
 
 import random
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskspark.jobs.tree_training import fit_and_save_trees
-from riskspark.models import trees
-from riskspark.models.boosting import BoostedTrees, TreeSettings, tree_learner
+from riskspark.models import boosting, trees
+from riskspark.models.boosting import BoostedTrees, TreeEncoding, TreeSettings, tree_learner
 from riskspark.models.search import Budget, best_trial, run_trials
 from riskspark.models.stopping import EarlyStopping, refit_rounds
 from riskspark.operators.fraud_rates import FraudRates
@@ -19,6 +20,7 @@ from riskspark.operators.splits import ClassCounts
 from riskspark.plans.saved_models import gain_importance_top30
 from riskspark.sources.data_folder import DataFolder
 from tests import brute_force
+from tests.comparing import plan_of
 from tests.odd_tables import read_records
 
 
@@ -91,6 +93,19 @@ def test_a_few_missing_numbers_are_told_from_the_lowest_ones(spark):
     assert all((row.score > 0.5) == row.isfraud for row in scored)
 
 
+def test_gaps_are_counted_by_batch_and_added_up(spark, configure):
+    batch = pa.record_batch({"number": [1.0, None, np.nan], "word": ["NaN", "", None]})
+    assert [gaps["n_missing"].to_pylist() for gaps in boosting._count_gaps([batch])] == [[2, 1]]
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = spark.range(640).selectExpr(
+        "id AS full",
+        "CASE WHEN id < 9 THEN NULL WHEN id < 19 THEN double('NaN') ELSE 1 END AS rare",
+        "if(id < 20, NULL, 1) AS common",
+        "if(id = 600, NULL, 'a') AS word",
+    )
+    assert TreeEncoding.fit(rows).rarely_missing == ["rare", "word"]
+
+
 def test_every_value_of_a_string_reaches_the_saved_model(spark, tmp_path):
     rows = spark.range(20_000).selectExpr(
         "id AS transactionid", "format_string('device %02d', id % 100) AS device", "tinyint(id % 100 >= 97) AS isfraud"
@@ -108,6 +123,24 @@ def test_a_train_row_does_not_see_its_own_label_in_its_rate(spark):
     assert [row.own for row in rates.apply(new).collect()] == [0.75 / 21, -0.25 / 21, 0, None]
 
 
+def test_small_dictionaries_need_no_join_and_give_the_same_rates_as_one(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS transactionid",
+        "string(id % 701) AS device",
+        "if(id % 9 = 0, NULL, string(id % 301)) AS mail",
+        "string(NULL) AS empty",
+        "tinyint(id % 4 = 0) AS isfraud",
+    )
+    train = rows.where("device != '5'")
+    rates = FraudRates.fit(train, ClassCounts.of(train))
+    for apply in (FraudRates.apply, FraudRates.apply_out_of_fold):
+        shared = apply(rates, rows)
+        assert "Join" not in plan_of(shared)
+        for limit in (-1, 20_000):
+            joined = apply(replace(rates, broadcast_bytes=limit), rows)
+            assert "Join" in plan_of(joined) and joined.select(rows.columns).collect() == shared.collect()
+
+
 def test_the_number_of_cores_does_not_change_the_trees(spark, configure):
     def scores(n_cores):
         for setting in ("leafNodeDefaultParallelism", "files.minPartitionNum", "shuffle.partitions"):
@@ -121,6 +154,18 @@ def test_the_number_of_cores_does_not_change_the_trees(spark, configure):
     assert scores(2) == pytest.approx(scores(4), rel=1e-9)
 
 
+@pytest.mark.parametrize("n_rows", [600_000, 6_000_000, 60_000_000])
+def test_the_rows_of_a_task_stay_bounded(n_rows):
+    assert 50_000 <= n_rows / TreeSettings().layout.n_partitions(n_rows) <= 100_000
+
+
+def test_deep_trees_send_fewer_histograms_and_cache_no_node_ids(planted):
+    deep = TreeSettings(max_depth=14)
+    assert deep.layout.n_partitions(4_000_000) <= TreeSettings().layout.n_partitions(4_000_000) / 2
+    with tree_learner(planted) as learner:
+        assert not learner.fit_in_mllib(deep, 1).getCacheNodeIds()
+
+
 def test_a_full_deep_tree_is_walked_in_one_step_per_level(monkeypatch):
     depth, steps, goes_left = 14, [], trees.Tree.goes_left
     leaf = dict.fromkeys(("feature", "threshold", "categories", "missing_left", "left_child", "right_child"))
@@ -143,6 +188,12 @@ def test_a_fit_is_cut_at_its_best_round(planted):
     assert model.table.count() == history.best.number
 
 
+def test_fits_read_vectors_that_were_converted_once(planted):
+    with tree_learner(planted) as learner:
+        assert "UDF" not in plan_of(learner.vectors)
+        assert len(learner.vectors.first().features) == len(learner.encoding.features)
+
+
 def test_training_needs_labelled_rows(planted):
     with pytest.raises(ValueError, match="no labelled rows"), tree_learner(planted.limit(0)):
         pass
