@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.jobs.training_tables import COLUMN_ROLES, PREPROCESSING, DataOptions, TrainingRows
-from riskspark.jobs.tree_training import null_importances, tune_trees
+from riskspark.jobs.tree_training import null_importances, out_of_fold_scores, tune_trees
 from riskspark.models.boosting import TreeEncoding, TreeSettings
 from riskspark.models.search import Budget
 from riskspark.operators import joins, tracking
@@ -136,6 +136,16 @@ def test_out_of_fold_scores(spark, medium_dir):
     assert sorted(aucs) == [0, 1, 2, 3, 4] and 0.75 <= sum(aucs.values()) / 5 <= 0.98
 
 
+def rows_of_seven_kinds(spark):
+    columns = ("id AS transactionid", "string(id % 7) AS kind", "tinyint(id % 7 < 3) AS isfraud")
+    return spark.range(600, numPartitions=1).selectExpr(*columns)
+
+
+def test_all_folds_share_one_count_of_the_strings(spark, written_plans):
+    assert out_of_fold_scores(rows_of_seven_kinds(spark), TreeSettings(), n_rounds=1, n_folds=2).count() == 600
+    assert sum("Generate" in plan and "kind" in plan for plan in written_plans) == 1
+
+
 def test_null_importances_select_some_features(spark, medium_dir):
     features = {row.feature: row for row in training.null_importance_selection(spark, medium_dir).collect()}
     shares = [(row.true_share, *row.null_shares) for row in features.values()]

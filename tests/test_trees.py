@@ -194,6 +194,21 @@ def test_fits_read_vectors_that_were_converted_once(planted):
         assert len(learner.vectors.first().features) == len(learner.encoding.features)
 
 
+@pytest.mark.parametrize("shared", [["device", "mail"], ["mail"]], ids=["broadcast", "one joined"])
+def test_learners_that_share_their_passes_get_the_vectors_they_would_get_alone(planted, monkeypatch, shared):
+    monkeypatch.setattr(FraudRates, "small_columns", shared)
+    odd = F.expr("CASE transactionid WHEN 2 THEN NULL WHEN 3 THEN double('inf') ELSE -0.0D END")
+    rows = planted.withColumn("odd", odd).coalesce(1)
+    halves = [F.col("transactionid") % 2 == half for half in (0, 1)]
+    with boosting.tree_learners(rows, [F.when(half, F.col("isfraud")) for half in halves]) as learner_of:
+        for number, train in enumerate(map(rows.where, halves)):
+            counts, encoding = ClassCounts.of(train), TreeEncoding.fit(train)
+            expected = encoding.as_vectors(encoding.encode(FraudRates.fit(train, counts).apply_out_of_fold(train)))
+            with learner_of(number) as learner:
+                assert (learner.counts, learner.encoding) == (counts, encoding)
+                assert sorted(learner.vectors.collect()) == sorted(expected.collect())
+
+
 def test_training_needs_labelled_rows(planted):
     with pytest.raises(ValueError, match="no labelled rows"), tree_learner(planted.limit(0)):
         pass
