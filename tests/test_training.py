@@ -170,6 +170,11 @@ def test_all_labellings_share_one_count_of_the_gaps(spark, monkeypatch):
     assert len(scans) == 1
 
 
+def test_all_labellings_share_one_count_of_the_strings(spark, written_plans):
+    assert null_importances(rows_of_seven_kinds(spark), TreeSettings(), 1, n_permutations=1).first().true_share == 1
+    assert sum("Generate" in plan and "kind" in plan for plan in written_plans) == 1
+
+
 def test_presence_flags_are_selected(spark):
     rows = spark.range(3000).selectExpr(
         "id AS transactionid",
