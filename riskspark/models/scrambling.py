@@ -1,12 +1,15 @@
 """How much a saved model relies on each feature: the ROC-AUC it loses when that feature is taken from other rows.
 
-One join hands every row the cells of its donor. All features are then scrambled in turn inside the task that holds
-the row, so the table is not shuffled once per feature. Only what a feature can change is computed again for it.
+Each row's inputs are packed into three cells, and one join hands it those of its donor. All features are then scrambled
+in turn inside the task that holds the row, so the table is not shuffled once per feature. Only what a feature can
+change is computed again for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +18,13 @@ from pyspark.sql import functions as F
 
 from riskspark.batches import Batches, as_lists, as_matrix, map_batches
 from riskspark.functions.sql_text import quoted
-from riskspark.models.inputs import ModelInputs, input_sql, load_in_parts
+from riskspark.models.inputs import PACKED_CELLS, ModelInputs, load_in_parts, select_inputs
 from riskspark.models.networks import NET_NAME, SavedNetwork
 from riskspark.models.trees import Forest, SharedForest, Tree, share_in_parts
 from riskspark.operators.column_auc import auc_list
 from riskspark.operators.sliced_order import SlicedOrder
 from riskspark.schema import ID, LABEL, TIME
-from riskspark.workspace import BROADCAST_BYTES, local_table, materialize
+from riskspark.workspace import BROADCAST_BYTES, concurrently, local_table, materialize
 
 # The partial sums of this many rows stay in a core's cache.
 BLOCK_ROWS = 120
@@ -34,11 +37,16 @@ def permutation_importances(
     valid: DataFrame, trees: DataFrame, networks: DataFrame, features: Sequence[str], part_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Per model and feature: the exact ROC-AUC before and after scrambling, and ``auc_drop``, 0 if it is unused."""
-    paired = materialize(with_donors(materialize(valid)))
-    n_rows = paired.count()
-    aucs = {("tree", "tree"): _tree_aucs(paired, n_rows, share_in_parts(trees, part_bytes), features)}
-    for saved in (SavedNetwork.of(row) for rows in load_in_parts(networks, NET_NAME, part_bytes) for row in rows):
-        aucs["neural", saved.name] = _network_aucs(paired, n_rows, saved, features)
+    inputs = _inputs_read(trees, networks)
+    paired = materialize(with_donors(materialize(_packed(valid, inputs))))
+    n_rows, aucs = paired.count(), {}
+    waiting = {("tree", "tree"): partial(_tree_aucs, paired, inputs, n_rows, share_in_parts(trees, part_bytes))}
+    for part in chain(load_in_parts(networks, NET_NAME, part_bytes), [[]]):
+        for saved in map(SavedNetwork.of, part):
+            waiting["neural", saved.name] = partial(_network_aucs, paired, inputs, n_rows, saved)
+        found = concurrently(valid.sparkSession, [partial(measure, features) for measure in waiting.values()])
+        aucs.update(zip(waiting, found))
+        waiting.clear()
     rows = [(*model, name, base, auc) for model, (base, *others) in aucs.items() for name, auc in zip(features, others)]
     table = local_table(valid.sparkSession, rows, IMPORTANCE_SCHEMA)
     return table.withColumn("auc_drop", F.col("base_auc") - F.col("scrambled_auc"))
@@ -56,9 +64,34 @@ def with_donors(rows: DataFrame) -> DataFrame:
     return placed.join(donors, "_wanted").drop("_place", "_wanted")
 
 
-def _both_inputs(paired: DataFrame, inputs: ModelInputs, keep: Sequence[str]) -> DataFrame:
-    donated = ", ".join(["0", *input_sql(paired, [inputs], DONOR_PREFIX)])
-    return paired.selectExpr(*map(quoted, keep), *input_sql(paired, [inputs]), f"struct({donated}) AS _donated")
+def _inputs_read(trees: DataFrame, networks: DataFrame) -> ModelInputs:
+    """The features that any of the models reads as a number, and those that any reads as a text."""
+    reads = (
+        trees.select(F.inline("nodes"))
+        .select("feature", F.col("categories").isNotNull())
+        .union(networks.select(F.explode("numeric_inputs.feature"), F.lit(False)))
+        .union(networks.select(F.explode("category_inputs.feature"), F.lit(True)))
+    )
+    found = sorted(reads.where(F.col("feature").isNotNull()).distinct().collect())
+    numeric = [name for name, is_text in found if not is_text]
+    return ModelInputs(numeric, [(name, ()) for name, is_text in found if is_text])
+
+
+def _packed(rows: DataFrame, inputs: ModelInputs) -> DataFrame:
+    keep = [ID, TIME, LABEL]
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch([*batch.select(keep).columns, *inputs.pack(batch)], [*keep, *PACKED_CELLS])
+
+    shape = rows.selectExpr(*keep, *(f"binary(NULL) AS {name}" for name in PACKED_CELLS))
+    return map_batches(select_inputs(rows, [inputs], keep), pack, shape.schema)
+
+
+def _both_inputs(batch: pa.RecordBatch, inputs: ModelInputs) -> pa.RecordBatch:
+    """A batch of paired rows, with their own inputs as further columns and those of their donors as a struct."""
+    donated = pa.record_batch({LABEL: batch[LABEL], **inputs.unpack(batch, DONOR_PREFIX)}).to_struct_array()
+    return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | inputs.unpack(batch) | {"_donated": donated})
 
 
 def _donated(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -66,7 +99,7 @@ def _donated(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _tree_aucs(
-    paired: DataFrame, n_rows: int, parts: Iterator[SharedForest], features: Sequence[str]
+    paired: DataFrame, inputs: ModelInputs, n_rows: int, parts: Iterator[SharedForest], features: Sequence[str]
 ) -> list[float | None]:
     """Unscrambled first, then by feature. The last part's scores are ranked in the task that computes them."""
     n_variants, passed = len(features) + 1, paired.columns
@@ -74,19 +107,21 @@ def _tree_aucs(
     def add(part: SharedForest, rows: DataFrame) -> DataFrame:
         def walk(batches: Batches) -> Batches:
             for batch in batches:
-                totals = _forest_variants(part.forest.value, batch, features)
+                totals = _forest_variants(part.forest.value, _both_inputs(batch, inputs), features)
                 yield batch.select(passed).append_column(VARIANTS, as_lists(totals.T))
 
-        selected = _both_inputs(rows, part.inputs, [*passed, VARIANTS])
-        return map_batches(selected, walk, selected.schema[: len(passed) + 1].toNullable())
+        return map_batches(rows, walk, rows.schema.toNullable())
 
     scored, last = paired.withColumn(VARIANTS, F.array_repeat(F.lit(0.0), n_variants)), next(parts, None)
     if last is None:
         return auc_list(paired.select(LABEL), n_rows, lambda batch: [np.zeros(batch.num_rows)], 1) * n_variants
     for following in parts:
         scored, last = materialize(add(last, scored)), following
-    inputs = _both_inputs(scored, last.inputs, [LABEL, VARIANTS])
-    return auc_list(inputs, n_rows, lambda batch: _forest_variants(last.forest.value, batch, features), n_variants)
+
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        return _forest_variants(last.forest.value, _both_inputs(batch, inputs), features)
+
+    return auc_list(scored, n_rows, scores, n_variants)
 
 
 def _forest_variants(forest: Forest, batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
@@ -122,10 +157,15 @@ def _add_tree(totals: np.ndarray, tree: Tree, own: np.ndarray, donated: np.ndarr
     totals[variant, row] = turned
 
 
-def _network_aucs(paired: DataFrame, n_rows: int, saved: SavedNetwork, features: Sequence[str]) -> list[float | None]:
+def _network_aucs(
+    paired: DataFrame, inputs: ModelInputs, n_rows: int, saved: SavedNetwork, features: Sequence[str]
+) -> list[float | None]:
     shared, used = paired.sparkSession.sparkContext.broadcast(saved), list(dict.fromkeys(saved.inputs.features))
-    inputs = _both_inputs(paired, saved.inputs, [LABEL])
-    base, *others = auc_list(inputs, n_rows, lambda batch: _network_variants(shared.value, batch, used), len(used) + 1)
+
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        return _network_variants(shared.value, _both_inputs(batch, inputs), used)
+
+    base, *others = auc_list(paired, n_rows, scores, len(used) + 1)
     by_feature = dict(zip(used, others))
     return [base, *(by_feature.get(name, base) for name in features)]
 

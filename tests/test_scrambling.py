@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from riskspark.models import scrambling
-from riskspark.models.inputs import ModelInputs
+from riskspark.models.inputs import PACKED_CELLS, ModelInputs
 from riskspark.models.networks import SavedNetwork
 from riskspark.models.trees import LOG_ODDS, Forest, Tree
 from tests.odd_tables import read_records
@@ -50,3 +50,13 @@ def test_rows_are_encoded_once_and_a_huge_value_leaves_no_trace_when_swapped(sma
         lookups.clear()
         assert scrambling._network_variants(saved, paired, saved.inputs.features) == pytest.approx(expected, rel=1e-9)
         assert len(lookups) == 2
+
+
+@pytest.mark.parametrize(("numeric", "strings"), [(["x"], ["a", "b"]), (["x"], []), ([], ["b"]), ([], [])])
+def test_inputs_travel_as_three_cells_and_come_back_unchanged(numeric, strings):
+    inputs = ModelInputs(numeric, [(name, ()) for name in strings])
+    cells = {"_number_x": [0.0, -np.inf, None, 1e-300], "_text_a": ["first", "", None, "ü\0"], "_text_b": [None] * 4}
+    batch = pa.record_batch(cells, pa.schema(zip(cells, [pa.float64(), pa.string(), pa.string()])))
+    back = inputs.unpack(pa.record_batch(inputs.pack(batch), list(PACKED_CELLS)).slice(1))
+    found = {name: [cell if cell == cell else None for cell in column.to_pylist()] for name, column in back.items()}
+    assert found == {name: cells[name][1:] for name in inputs.column_names}
