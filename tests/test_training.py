@@ -226,6 +226,13 @@ def test_the_tree_table_needs_neither_a_sort_by_split_nor_a_search_for_hot_ids(s
     assert limits == ["4"] and spark.conf.get(setting) == "0"
 
 
+def test_each_split_of_the_tree_table_is_read_by_tasks_of_its_own(spark, small_dir, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    table = encoding.build_tree_training_table(spark, small_dir)
+    tasks = table.select(F.spark_partition_id(), "split_name").distinct().collect()
+    assert len(dict(tasks)) == len(tasks) == 3
+
+
 def test_evaluation_stores_and_logs_every_model(spark, small_dir, tmp_path):
     rows = evaluation.evaluate_scored_models(spark, small_dir, str(tmp_path)).drop("n_test").collect()
     artifacts = logged(spark, tmp_path, "artifact")
