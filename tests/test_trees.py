@@ -194,6 +194,15 @@ def test_fits_read_vectors_that_were_converted_once(planted):
         assert len(learner.vectors.first().features) == len(learner.encoding.features)
 
 
+def test_the_trials_of_a_search_read_rows_that_were_laid_out_once(planted, monkeypatch):
+    layouts, plans, lay_out, fit = [], [], boosting.laid_out, boosting.GBTClassifier.fit
+    monkeypatch.setattr(boosting, "laid_out", lambda *given: layouts.append(1) or lay_out(*given))
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", lambda *given: plans.append(plan_of(given[1])) or fit(*given))
+    with tree_learner(planted) as learner:
+        learner.search(planted, Budget(3, 1, 1))
+    assert (len(layouts), len(plans)) == (1, 3) and not any("Exchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("shared", [["device", "mail"], ["mail"]], ids=["broadcast", "one joined"])
 def test_learners_that_share_their_passes_get_the_vectors_they_would_get_alone(planted, monkeypatch, shared):
     monkeypatch.setattr(FraudRates, "small_columns", shared)
