@@ -141,6 +141,18 @@ def test_small_dictionaries_need_no_join_and_give_the_same_rates_as_one(spark):
             assert "Join" in plan_of(joined) and joined.select(rows.columns).collect() == shared.collect()
 
 
+def test_strings_become_rates_in_the_pass_that_scores_them(planted):
+    with tree_learner(planted.where("transactionid < 2400")) as learner:
+        model = learner.fit(TreeSettings(max_depth=5, min_child_samples=20, feature_fraction=1.0), 2)
+    assert {"device", "mail"} <= {row.feature for row in trees.feature_gains(model.table).collect()}
+    keep, partly_joined = ["transactionid"], replace(model, rates=replace(model.rates, broadcast_bytes=1000))
+    assert "ArrowEvalPython" not in plan_of(model.score(planted, keep))
+    assert partly_joined.rates.small_columns == ["mail"]
+    for rows in (planted, planted.drop("mail")):
+        expected = sorted(trees.score_with_trees(model.rates.apply(rows), model.table, keep).collect())
+        assert all(sorted(each.score(rows, keep).collect()) == expected for each in (model, partly_joined))
+
+
 def test_the_number_of_cores_does_not_change_the_trees(spark, configure):
     def scores(n_cores):
         for setting in ("leafNodeDefaultParallelism", "files.minPartitionNum", "shuffle.partitions"):
