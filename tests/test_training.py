@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.jobs.training_tables import COLUMN_ROLES, PREPROCESSING, DataOptions, TrainingRows
-from riskspark.jobs.tree_training import null_importances, out_of_fold_scores, tune_trees
+from riskspark.jobs.tree_training import null_importances, out_of_fold_scores, train_trees, tune_trees
 from riskspark.models.boosting import TreeEncoding, TreeSettings
 from riskspark.models.search import Budget
 from riskspark.operators import joins, tracking
@@ -146,6 +146,14 @@ def test_all_folds_share_one_count_of_the_strings(spark, written_plans):
     assert sum("Generate" in plan and "kind" in plan for plan in written_plans) == 1
 
 
+def test_the_search_and_the_refit_share_one_count_and_one_packing(spark, tmp_path, written_plans):
+    data = TrainingRows.build(rows_of_seven_kinds(spark), None, DataOptions())
+    decided = train_trees(data, Run(spark, str(tmp_path), "trees"), Budget(1, 1, 1)).collect()
+    assert len(decided) == 600 and all(row.predicted == row.isfraud for row in decided)
+    assert sum("Generate" in plan and "_fold" in plan for plan in written_plans) == 1
+    assert sum("pack_batches" in plan for plan in written_plans) == 1
+
+
 def test_null_importances_select_some_features(spark, medium_dir):
     features = {row.feature: row for row in training.null_importance_selection(spark, medium_dir).collect()}
     shares = [(row.true_share, *row.null_shares) for row in features.values()]
